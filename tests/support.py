@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+import itertools
 import math
 import os
 from collections.abc import Iterable, Mapping
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tillbook.plain_sql import plain_sql
+from tillbook.sources import files
 from tillbook.tables import CORE_TABLES, EXPORT_LINES, ORDER_UPDATES, Kind, Table
 
 ALL_TABLES = (*CORE_TABLES, ORDER_UPDATES, EXPORT_LINES)
@@ -28,6 +32,31 @@ _SPARK_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop_before_commit(after: int = 0):
+    """Let ``after`` batches commit, then stop with the next one written but not committed."""
+    touch, calls = files.touch, itertools.count()
+
+    def commit_or_stop(spark, path):
+        if next(calls) == after:
+            raise Stopped
+        touch(spark, path)
+
+    return mock.patch.object(files, "touch", commit_or_stop)
+
+
+def saved_csv(folder: Path) -> list[dict]:
+    """The records in a folder of CSV part files, in order, as read by Python."""
+    found = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as text:
+            found += csv.DictReader(text)
+    return found
+
+
 def sample_dir(size: str) -> str:
     """The folder of the sample tables of one size."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)

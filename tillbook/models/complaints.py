@@ -34,15 +34,15 @@ def complaint_terms(comments: DataFrame) -> dict[str, float]:
     """The vocabulary of complaints, each term weighted by the log of its lift over other reviews."""
     is_low = has_low_score()
     complaints, others = comments.agg(F.count_if(is_low), F.count_if(~is_low)).first()
-    low_share = F.col("complaints") / max(complaints, 1)
-    other_share = (F.col("others") + 1) / max(others, complaints, 1)
+    # How many complaints would use a term if they used it like the other reviews, plus one.
+    expected = F.col("others") * (complaints / max(others, 1)) + 1
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     fillers = sorted({part for word in stop_words for part in word.split("'")} - {"not", "no"})
     terms = (
         comments.select("review_score", F.explode("words").alias("term"))
         .groupBy("term")
         .agg(F.count_if(is_low).alias("complaints"), F.count_if(~is_low).alias("others"))
-        .withColumn("lift", low_share / other_share)
+        .withColumn("lift", F.col("complaints") / expected)
         .where((F.col("complaints") >= MIN_COMPLAINTS) & (F.col("lift") >= MIN_LIFT))
         .where(~F.col("term").isin(fillers))
         .orderBy(F.desc("complaints"), "term")

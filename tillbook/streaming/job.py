@@ -26,16 +26,16 @@ _STATE_DEFAULTS = {
 
 
 def stream_tables(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, *, files_per_batch: int | None = None
 ) -> Marketplace:
-    """The Parquet tables in ``data_dir`` as streams with their declared schemas.
+    """The Parquet tables in ``folder`` as streams with their declared schemas.
 
     A table that is a folder is watched for new files. A backlog is cut into batches by size, or
     by ``files_per_batch`` if given.
     """
 
     def read(table: Table) -> DataFrame:
-        path = table.parquet_path(data_dir)
+        path = table.parquet_path(folder)
         if files.is_file(spark, path):
             # Spark streams a single file only when it is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
