@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ROUTE = "_route"
+from tillbook.functions.parsing import quoted
 
 
 def spread_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which a hot key of ``rows`` is split over many tasks.
+    """An inner or left equi-join in which a hot key of ``rows`` is split over many tasks.
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from
     a shuffle and nothing downstream relies on the join's partitioning. A plain join to a table
@@ -25,12 +25,16 @@ def spread_join(
     either side; any other join only those of ``rows``, so aggregate ``other`` by the key first.
     Where both sides have one row per key, use a plain join and save the shuffle.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"Spark cannot split a hot key of the left side in a {how} join.")
     keys = [on] if isinstance(on, str) else list(on)
     unlike = [key for key in keys if rows.schema[key].dataType != other.schema[key].dataType]
     if unlike:
         raise TypeError(f"Join keys must have the same type on both sides: {unlike}")
-    route = F.xxhash64(*keys).alias(_ROUTE)
-    return rows.select("*", route).join(other.select("*", route), [_ROUTE, *keys], how).drop(_ROUTE)
+    renamed = {key: f"_other_{key}" for key in keys}
+    equal = (f"{a} = {b}" for a, b in zip(_with_hash(keys), _with_hash(renamed.values())))
+    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(" AND ".join(equal)), how)
+    return joined.drop(*renamed.values())
 
 
 def lookup(rows: DataFrame, details: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -46,3 +50,8 @@ def fan_out(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
     """
     unmatched = spread_join(rows, matches.select(on).distinct(), on, "left_anti")
     return spread_join(rows, matches, on).unionByName(unmatched, allowMissingColumns=True)
+
+
+def _with_hash(keys: Iterable[str]) -> list[str]:
+    names = [quoted(key) for key in keys]
+    return [f"xxhash64({', '.join(names)})", *names]

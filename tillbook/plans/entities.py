@@ -3,6 +3,9 @@
 Repeats are settled the same way everywhere: the earliest time and the smallest label win. Joining
 to these tables therefore never multiplies rows. Spark drops the aggregates that a job does not
 select, so each job pays only for the columns it uses.
+
+The standard reports count every repeat instead. They join to the ``..._copies`` tables, which hold
+equal rows once with their number, to be used as a weight.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ ORDER_TIMES = {
     "delivered_at": "order_delivered_customer_date",
     "promised_at": "order_estimated_delivery_date",
 }
+COUNTRY = ("customer_country", "customer_country_code")
 _CUSTOMER_DETAILS = ("subscriber_id", "customer_country", "age", "gender")
 
 
@@ -56,6 +60,11 @@ def buyer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return known.select("order_id", "subscriber_id", "purchased_at")
 
 
+def priced(items: DataFrame) -> DataFrame:
+    """Add each unit's ``revenue``. Ahead of a join, one amount is then shuffled instead of two."""
+    return items.withColumn("revenue", item_revenue())
+
+
 def order_revenue(items: DataFrame) -> DataFrame:
     """``order_id`` and ``revenue`` of every order that has items."""
     per_order = having(items, "order_id").groupBy("order_id")
@@ -111,3 +120,21 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(rows, categories, "product_id").withColumn(
         "product_category_name", or_unknown("product_category_name")
     )
+
+
+def order_copies(orders: DataFrame) -> DataFrame:
+    """Each order with its purchase time and the number of ``order_rows`` it has."""
+    counted = order_times(orders, F.count("*").alias("order_rows"))
+    return counted.select("order_id", "purchased_at", "order_rows")
+
+
+def category_copies(products: DataFrame) -> DataFrame:
+    """Each pair of product and category with the number of ``product_rows`` it has."""
+    entries = having(products, "product_id").groupBy("product_id", "product_category_name")
+    return entries.agg(F.count("*").alias("product_rows"))
+
+
+def country_copies(customers: DataFrame) -> DataFrame:
+    """Each pair of customer id and country with the number of ``customer_rows`` it has."""
+    entries = having(customers, "customer_trx_id").groupBy("customer_trx_id", *COUNTRY)
+    return entries.agg(F.count("*").alias("customer_rows"))

@@ -1,6 +1,8 @@
 """Row-level extracts: the typed and joined rows behind the reports, for analysts to drill into.
 
-Like the standard reports they remove no repeats, so their rows add up to the reported figures.
+Like the standard reports they lose no repeats, so they add up to the reported figures. Where a row
+meets several equal partners it appears once, with their number in a ``..._rows`` column; an id
+that repeats in both tables would otherwise square the result.
 """
 
 from __future__ import annotations
@@ -8,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import item_revenue, ratio
+from tillbook.functions.money import item_revenue, or_zero, ratio
 from tillbook.functions.scores import has_valid_score
 from tillbook.functions.text import or_unknown
 from tillbook.functions.times import year_and_month
 from tillbook.operators.frames import as_doubles
-from tillbook.operators.joins import fan_out, spread_join
-from tillbook.plans.entities import having
+from tillbook.operators.joins import lookup, spread_join
+from tillbook.plans.entities import category_copies, country_copies, having, order_copies, priced
 from tillbook.plans.revenue import REPORT_YEAR
 from tillbook.sources.marketplace import Marketplace
 
@@ -76,31 +78,37 @@ def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair order rows with their customer rows; unpaired rows on either side drop out."""
+    """Pair order rows with their customers' countries; unpaired rows on either side drop out."""
     shop = Marketplace.from_parquet(spark, data_dir)
-    return spread_join(shop.orders, shop.customers, "customer_trx_id").select(
-        "order_id", "customer_trx_id", "customer_city", "customer_country"
-    )
+    places = country_copies(shop.customers)
+    return spread_join(shop.orders, places, "customer_trx_id").select("order_id", *places.columns)
 
 
 def items_in_year(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
-    """Pair one year's order rows with their units."""
+    """List the units of the orders bought in one year, with their purchase time in that year."""
     shop = Marketplace.from_parquet(spark, data_dir)
-    sold = spread_join(shop.items, shop.orders_in(year), "order_id")
-    return as_doubles(
-        sold.select(*_UNIT, "order_purchase_timestamp", item_revenue().alias("revenue"))
-    )
+    sold = spread_join(priced(shop.items), order_copies(shop.orders_in(year)), "order_id")
+    return as_doubles(sold.select(*_UNIT, "revenue", "purchased_at", "order_rows"))
 
 
 def item_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every unit with its product's catalogue entries, keeping unknown products."""
+    """Pair every unit with each category of its product, keeping unknown products."""
     shop = Marketplace.from_parquet(spark, data_dir)
-    category = or_unknown("product_category_name").alias("product_category_name")
-    return fan_out(shop.items, shop.products, "product_id").select(*_UNIT, category)
+    return lookup(shop.items, category_copies(shop.products), "product_id").select(
+        *_UNIT,
+        or_unknown("product_category_name").alias("product_category_name"),
+        or_zero("product_rows").alias("product_rows"),
+    )
 
 
 def item_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every unit with each valid review of its order, keeping units without one."""
+    """Pair every unit with each valid score given to its order, keeping units without one."""
     shop = Marketplace.from_parquet(spark, data_dir)
-    valid = shop.reviews.where(has_valid_score())
-    return fan_out(shop.items, valid, "order_id").select(*_UNIT, "review_id", "review_score")
+    scores = (
+        shop.reviews.where(has_valid_score())
+        .groupBy("order_id", "review_score")
+        .agg(F.count("*").alias("review_rows"))
+    )
+    return lookup(shop.items, scores, "order_id").select(
+        *_UNIT, "review_score", or_zero("review_rows").alias("review_rows")
+    )

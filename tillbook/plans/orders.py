@@ -10,7 +10,7 @@ from tillbook.functions.times import day_of, seconds_between, year_and_month
 from tillbook.operators.calendars import fill_calendar
 from tillbook.operators.frames import as_doubles
 from tillbook.operators.joins import spread_join
-from tillbook.plans.entities import having, order_ratings, order_times
+from tillbook.plans.entities import COUNTRY, country_copies, having, order_ratings, order_times
 from tillbook.sources.delimited import publish
 from tillbook.sources.marketplace import Marketplace
 
@@ -22,13 +22,11 @@ def count_by_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Orders without a customer drop out, and an order that reaches two countries counts in both.
     """
-    country = ["customer_country", "customer_country_code"]
-    places = customers.select("customer_trx_id", *country).distinct()
     return (
-        spread_join(orders, places, "customer_trx_id")
-        .groupBy(*country)
+        spread_join(orders, country_copies(customers), "customer_trx_id")
+        .groupBy(*COUNTRY)
         .agg(F.count_distinct("order_id").alias("total_orders"))
-        .orderBy(F.desc("total_orders"), *country)
+        .orderBy(F.desc("total_orders"), *COUNTRY)
     )
 
 

@@ -12,7 +12,14 @@ from tillbook.functions.times import day_of, in_year
 from tillbook.operators.frames import as_doubles
 from tillbook.operators.joins import fan_out, lookup, spread_join
 from tillbook.operators.ordered import dense_rank, running_total
-from tillbook.plans.entities import catalogue, dated_orders, having, order_ratings, with_category
+from tillbook.plans.entities import (
+    catalogue,
+    dated_orders,
+    having,
+    order_ratings,
+    priced,
+    with_category,
+)
 from tillbook.plans.revenue import REPORT_YEAR
 from tillbook.sources.delimited import publish
 from tillbook.sources.marketplace import Marketplace
@@ -20,7 +27,7 @@ from tillbook.workspace import pin
 
 
 def _sales() -> list[Column]:
-    revenue = F.round(F.sum(item_revenue()), MONEY_PLACES)
+    revenue = F.round(F.sum("revenue"), MONEY_PLACES)
     return [F.count("*").alias("quantity_sold"), revenue.alias("total_revenue")]
 
 
@@ -30,7 +37,7 @@ def _best_first() -> list[Column]:
 
 def sum_sales(items: DataFrame) -> DataFrame:
     """Units and revenue, to the cent, of each product sold. Items without a product are one row."""
-    return items.groupBy("product_id").agg(*_sales())
+    return priced(items).groupBy("product_id").agg(*_sales())
 
 
 def rate_sales(items: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -42,7 +49,7 @@ def rate_sales(items: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     review_count = F.when(F.col("product_id").isNotNull(), total("review_count"))
     return (
-        lookup(items, order_ratings(reviews), "order_id")
+        lookup(priced(items), order_ratings(reviews), "order_id")
         .groupBy("product_id")
         .agg(
             *_sales(),

@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import MONEY_PLACES, item_revenue, ratio, total
+from tillbook.functions.money import MONEY_PLACES, ratio, total
 from tillbook.functions.text import UNKNOWN, or_unknown
 from tillbook.functions.times import month_of, year_and_month
 from tillbook.operators.calendars import fill_calendar
 from tillbook.operators.frames import as_doubles
 from tillbook.operators.joins import lookup, spread_join
 from tillbook.plans.entities import (
+    category_copies,
     customer_orders,
     dated_orders,
     having,
+    order_copies,
     order_revenue,
-    order_times,
+    priced,
     with_category,
     with_revenue,
 )
@@ -26,33 +28,21 @@ from tillbook.sources.marketplace import Marketplace
 REPORT_YEAR = 2024
 
 
-def order_copies(orders: DataFrame) -> DataFrame:
-    """Each order with its purchase time and the number of ``order_rows`` it has."""
-    counted = order_times(orders, F.count("*").alias("order_rows"))
-    return counted.select("order_id", "purchased_at", "order_rows")
-
-
-def category_copies(products: DataFrame) -> DataFrame:
-    """Each pair of product and category with the number of ``product_rows`` it has."""
-    entries = having(products, "product_id").groupBy("product_id", "product_category_name")
-    return entries.agg(F.count("*").alias("product_rows"))
-
-
 def category_sales(
     items: DataFrame, orders: DataFrame, categories: DataFrame, unknown: str = UNKNOWN
 ) -> DataFrame:
-    """``revenue`` and ``units`` per category and order, from the two tables of copies above.
+    """``revenue`` and ``units`` per category and order, from order and category copies.
 
     An item counts once for each row of its order and of its product. Weighting it by the number
     of copies gives the figures of the plain joins without producing their multiplied rows.
     """
     pairs = F.col("order_rows") * F.coalesce("product_rows", F.lit(1))
     return (
-        lookup(spread_join(items, orders, "order_id"), categories, "product_id")
+        lookup(spread_join(priced(items), orders, "order_id"), categories, "product_id")
         .withColumn("product_category_name", or_unknown("product_category_name", unknown))
         .groupBy("product_category_name", "order_id")
         .agg(
-            F.sum(item_revenue() * pairs).alias("revenue"),
+            F.sum(F.col("revenue") * pairs).alias("revenue"),
             F.sum(pairs).alias("units"),
             F.min("purchased_at").alias("purchased_at"),
         )
@@ -127,9 +117,9 @@ def build_cube(
     )
     # From here on even the largest order has only one row per category.
     per_category = (
-        with_category(items, products)
+        with_category(priced(items), products)
         .groupBy("order_id", "product_category_name")
-        .agg(F.sum(item_revenue()).alias("revenue"), F.count("*").alias("units"))
+        .agg(F.sum("revenue").alias("revenue"), F.count("*").alias("units"))
     )
     place_in_order = F.row_number().over(
         Window.partitionBy("order_id").orderBy("product_category_name")

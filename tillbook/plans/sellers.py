@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import MONEY_PLACES, item_revenue, rounded_mean, total
+from tillbook.functions.money import MONEY_PLACES, rounded_mean, total
 from tillbook.functions.times import day_of, month_of, year_and_month
 from tillbook.operators.frames import as_doubles
 from tillbook.operators.joins import spread_join
 from tillbook.operators.ordered import dense_rank
-from tillbook.plans.entities import dated_orders, having
+from tillbook.plans.entities import dated_orders, having, priced
 from tillbook.sources.delimited import publish
 from tillbook.sources.marketplace import Marketplace
 
@@ -20,11 +20,12 @@ def sum_by_seller(items: DataFrame) -> DataFrame:
 
     The distinct count makes Spark shuffle by seller and order, which spreads the largest seller.
     """
-    return items.groupBy("seller_id").agg(
-        F.sum(item_revenue()).alias("revenue"),
+    per_seller = priced(items).groupBy("seller_id")
+    return per_seller.agg(
+        F.sum("revenue").alias("revenue"),
         F.count_distinct("order_id").alias("orders"),
         F.count("*").alias("units"),
-        F.count(item_revenue()).alias("priced_units"),
+        F.count("revenue").alias("priced_units"),
     )
 
 
@@ -49,10 +50,10 @@ def rank_sellers(sums: DataFrame) -> DataFrame:
 
 def _sales_per(period: Column, orders: DataFrame, items: DataFrame) -> DataFrame:
     return (
-        spread_join(having(items, "seller_id"), dated_orders(orders), "order_id")
+        spread_join(having(priced(items), "seller_id"), dated_orders(orders), "order_id")
         .groupBy("seller_id", period)
         .agg(
-            total(item_revenue()).alias("total_revenue"),
+            total("revenue").alias("total_revenue"),
             F.count_distinct("order_id").alias("total_orders"),
         )
     )

@@ -2,6 +2,9 @@
 items AS (
     SELECT *, price + freight_value AS revenue FROM item_rows
 ),
+numbered_items AS (
+    SELECT *, row_number() OVER () AS row_no FROM items
+),
 scored_reviews AS (
     SELECT * FROM review_rows WHERE review_score BETWEEN 1 AND 5
 ),

@@ -8,13 +8,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import TOTAL_TYPE, item_revenue, or_zero
-from tillbook.functions.times import month_of, year_and_month
+from tillbook.functions.money import TOTAL_TYPE, or_zero
 from tillbook.functions.text import or_unknown
+from tillbook.functions.times import month_of, year_and_month
 from tillbook.operators.frames import as_doubles
 from tillbook.operators.joins import lookup, spread_join
 from tillbook.operators.ordered import number_runs
-from tillbook.plans.entities import customer_orders, dated_orders, having, with_category
+from tillbook.plans.entities import customer_orders, dated_orders, having, priced, with_category
 from tillbook.plans.revenue import sum_by_month
 from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import MergedTable, replace_partitions, replace_table
@@ -29,13 +29,13 @@ def build_item_facts(
     items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Exactly one row per unit sold, with its purchase time, buyer, country and category."""
-    facts = lookup(with_category(items, products), customer_orders(orders, customers), "order_id")
-    return facts.select(
+    units = with_category(priced(items), products)
+    return lookup(units, customer_orders(orders, customers), "order_id").select(
         "order_id",
         "order_item_id",
         "product_id",
         "seller_id",
-        item_revenue().alias("revenue"),
+        "revenue",
         "purchased_at",
         *year_and_month("purchased_at"),
         "subscriber_id",

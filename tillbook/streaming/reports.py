@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import TOTAL_TYPE, item_revenue, total
 from tillbook.functions.times import year_and_month
 from tillbook.operators.frames import as_doubles, union_all
-from tillbook.plans.entities import having
-from tillbook.plans.revenue import (
-    REPORT_YEAR,
-    category_copies,
-    category_sales,
-    order_copies,
-    rank_categories,
-)
+from tillbook.plans.entities import category_copies, having, order_copies
+from tillbook.plans.revenue import REPORT_YEAR, category_sales, rank_categories
 from tillbook.plans.sellers import rank_sellers
 from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import AppendedTable, MergedTable, adding_up
