@@ -2,7 +2,9 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from functools import cache
+from itertools import pairwise
 from statistics import median
 
 import numpy as np
@@ -27,7 +29,6 @@ from tillbook.models.freight import freight_model
 from tillbook.models.late_delivery import late_delivery_model
 from tillbook.models.repeat_purchase import repeat_purchase_model
 from tillbook.models.review_text import low_review_text_model
-from tillbook.operators.baskets import Baskets
 from tillbook.operators.frames import small_table
 from tillbook.plans.entities import buyer_orders, order_times
 from tillbook.sources.marketplace import Marketplace
@@ -249,22 +250,32 @@ def test_recommendations_equal_scoring_every_product(spark):
     rng = np.random.default_rng(4)
     products = [f"p{number:02}" for number in range(60)]
     sizes = [1, 2, 3, 6] * 30 + [25, 40, 55, 60]
-    owned = {f"b{n}": set(rng.choice(products, k, False).tolist()) for n, k in enumerate(sizes)}
-    fans = {p: {buyer for buyer, own in owned.items() if p in own} for p in products}
+    chains = {f"b{n}": rng.choice(products, k, False).tolist() for n, k in enumerate(sizes)}
+    chains |= {f"fan{n}": ["p00", products[1 + n % 45]] for n in range(100)}
+    fans = Counter(product for chain in chains.values() for product in chain)
+    together = Counter(frozenset(pair) for chain in chains.values() for pair in pairwise(chain))
+
+    def confidence(owned, product):
+        buyers = together[frozenset((owned, product))]
+        share = buyers / (fans[owned] + recommendations.PRIOR_BUYERS)
+        is_rule = buyers >= recommendations.MIN_BUYERS and share >= recommendations.MIN_CONFIDENCE
+        return round(Decimal(share), 7) if is_rule else 0
 
     def score(own, product):
-        popularity, prior = len(fans[product]) / len(owned), recommendations.PRIOR_BUYERS
-        shared = {source: len(fans[source] & fans[product]) for source in own}
-        claims = [(n + prior * popularity) / (len(fans[s]) + prior) for s, n in shared.items() if n > 1]
-        return max([popularity, *claims])
+        return fans[product] / len(chains) + float(sum(confidence(p, product) for p in own))
 
     expected = []
-    for buyer, own in owned.items():
-        ranked = sorted((-score(own, product), product) for product in set(products) - own)
+    for buyer, own in chains.items():
+        ranked = sorted((-score(own, product), product) for product in set(products) - set(own))
         expected += [(buyer, place, p) for place, (_, p) in enumerate(ranked[:10], start=1)]
-    rows = [(buyer, product) for buyer, own in owned.items() for product in own]
-    history = Baskets(small_table(spark, rows * 2, "b string, p string"), "b", "p", small=20)
-    assert_same_rows(rows_of(recommendations.recommend(history)), expected)
+    rows = [
+        (buyer, product, datetime(2024, 1, 1) + timedelta(days=step // 2), step % 2)
+        for buyer, own in chains.items()
+        for step, product in enumerate([*own, None])
+    ]
+    schema = "subscriber_id string, product_id string, purchased_at timestamp_ntz, order_item_id int"
+    purchases = small_table(spark, rows * 2, schema)
+    assert_same_rows(rows_of(recommendations.recommend(purchases)), expected)
 
 
 def test_planted_complaints_become_topics(spark, tmp_path):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +11,37 @@ from tillbook.models.learning import SEED, as_features, log_size
 from tillbook.plans.customers import with_habits
 from tillbook.plans.entities import buyers
 from tillbook.sources.marketplace import Marketplace
-from tillbook.workspace import side_by_side, stage
+from tillbook.workspace import pin, side_by_side, stage
 
 MEASURES = ("total_orders", "avg_order_value", "avg_days_between_orders")
+# The grid covers this many standard deviations each way; its outer cells hold everything beyond.
+GRID_REACH = 4.0
+GRID_STEPS = 48
+# No row of the summary weighs more than one part in this many.
+SUMMARY_PARTS = 10_000
+
+
+def summarize_points(points: DataFrame, dimensions: int) -> DataFrame:
+    """A summary of bounded size that stands in for the standardised ``features`` of all rows.
+
+    The rows in a cell of the grid become their mean, with their number as its ``weight``. Spark
+    seeds k-means without regard to weights, so crowded cells are repeated in lighter parts.
+    """
+    axes = [F.col("features")[axis] for axis in range(dimensions)]
+    cell = (F.width_bucket(axis, F.lit(-GRID_REACH), F.lit(GRID_REACH), GRID_STEPS) for axis in axes)
+    cells = points.groupBy(*cell).agg(
+        F.count("*").alias("rows"), array_to_vector(F.array(*map(F.avg, axes))).alias("mean")
+    )
+    parts = F.ceil(F.col("rows") * SUMMARY_PARTS / points.count()).cast("int")
+    weights = F.array_repeat(F.col("rows") / parts, parts)
+    return cells.select("mean", F.explode(weights).alias("weight"))
 
 
 def cluster_buyers(buyer_totals: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
     """Assign each buyer a ``cluster`` by k-means over the standardised logarithms of ``MEASURES``.
 
-    A single start of k-means can settle badly, so the tightest of several ``starts`` is kept.
+    The iterations run on a summary of all buyers, so their cost does not grow with the data. A
+    single start can settle badly, so the tightest of several ``starts`` is kept.
     """
     habits = stage(with_habits(buyer_totals).select("subscriber_id", *MEASURES), "habits")
     logs = [log_size(measure) for measure in MEASURES]
@@ -30,12 +53,17 @@ def cluster_buyers(buyer_totals: DataFrame, clusters: int = 5, starts: int = 3)
 
     varying = [(log - mean) / spread for log, mean, spread in zip(logs, means, spreads) if spread]
     points = habits.select("*", as_features(varying))
-    fits = side_by_side(
-        habits.sparkSession,
-        lambda seed: KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster").fit(points),
-        range(SEED, SEED + starts),
-    )
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
+    # In a fixed order and one piece, the summary gives the same groups on any cluster.
+    summary = pin(summarize_points(points, len(varying)).repartition(1).sortWithinPartitions("mean"))
+
+    def fit(seed: int) -> KMeansModel:
+        columns = {"featuresCol": "mean", "weightCol": "weight", "predictionCol": "cluster"}
+        return KMeans(k=clusters, seed=seed, tol=0.01, **columns).fit(summary)
+
+    fits = side_by_side(habits.sparkSession, fit, range(SEED, SEED + starts))
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    assigned = best.transform(points.withColumn("mean", array_to_vector("features")))
+    return assigned.select(*habits.columns, "cluster")
 
 
 def customer_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 5) -> DataFrame:

@@ -15,40 +15,41 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import total
 from tillbook.functions.scores import has_low_score, has_valid_score
 from tillbook.functions.text import comment_words
 from tillbook.models.learning import SEED
 from tillbook.sources.marketplace import Marketplace
 from tillbook.workspace import stage
 
-OTHER_TOPIC = (0, "other")
 # A complaint term is in at least this many complaints, and this many times as common there.
 MIN_COMPLAINTS = 3
 MIN_LIFT = 3
-# The model's size: its vocabulary is this many of the most frequent complaint terms.
-VOCABULARY_SIZE = 10_000
+# A term recurs if it is one in this many words of the complaints, which bounds the vocabulary.
+RECURRING_ONE_IN = 100_000
 LABEL_TERMS = 4
 
 
 def complaint_terms(comments: DataFrame) -> dict[str, float]:
-    """The vocabulary of complaints, each term weighted by the log of its lift over other reviews."""
+    """The vocabulary of complaints, each term weighted by the log of its lift."""
     is_low = has_low_score()
-    complaints, others = comments.agg(F.count_if(is_low), F.count_if(~is_low)).first()
+    complaints, others, words = comments.agg(
+        F.count_if(is_low), F.count_if(~is_low), total(F.when(is_low, F.size("words")))
+    ).first()
+    needed = max(MIN_COMPLAINTS, words / RECURRING_ONE_IN)
     # How many complaints would use a term if they used it like the other reviews, plus one.
     expected = F.col("others") * (complaints / max(others, 1)) + 1
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    fillers = sorted({part for word in stop_words for part in word.split("'")} - {"not", "no"})
+    fillers = {part for word in stop_words for part in word.split("'")} - {"not", "no"}
     terms = (
         comments.select("review_score", F.explode("words").alias("term"))
         .groupBy("term")
         .agg(F.count_if(is_low).alias("complaints"), F.count_if(~is_low).alias("others"))
         .withColumn("lift", F.col("complaints") / expected)
-        .where((F.col("complaints") >= MIN_COMPLAINTS) & (F.col("lift") >= MIN_LIFT))
-        .where(~F.col("term").isin(fillers))
-        .orderBy(F.desc("complaints"), "term")
-        .limit(VOCABULARY_SIZE)
+        .where((F.col("complaints") >= needed) & (F.col("lift") >= MIN_LIFT))
     )
-    return dict(terms.select("term", F.ln("lift")).collect())
+    weights = sorted(terms.select("term", F.ln("lift")).collect())
+    return {term: weight for term, weight in weights if term not in fillers}
 
 
 def find_topics(reviews: DataFrame, topics: int = 20) -> DataFrame:
@@ -68,17 +69,16 @@ def find_topics(reviews: DataFrame, topics: int = 20) -> DataFrame:
     weights = complaint_terms(comments)
     vocabulary = list(weights)
     complaints = comments.where(has_low_score())
-    has_term = F.exists("words", lambda word: word.isin(vocabulary))
-    other = complaints.where(~has_term).select(*review, *map(F.lit, OTHER_TOPIC))
-    other = other.toDF(*review, "topic", "topic_terms")
     if not vocabulary:
-        return other
+        return _as_other(complaints.select(*review))
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present")
     weigher = ElementwiseProduct(
         scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="features"
     )
-    points = weigher.transform(counter.transform(complaints.where(has_term)))
+    counted = counter.transform(complaints)
+    has_term = F.size(F.unwrap_udt("present")["values"]) > 0
+    points = weigher.transform(counted.where(has_term))
     model = KMeans(k=topics, seed=SEED, distanceMeasure="cosine").fit(points)
 
     numbers = np.argsort(np.argsort(np.negative(model.summary.clusterSizes), kind="stable")) + 1
@@ -88,7 +88,11 @@ def find_topics(reviews: DataFrame, topics: int = 20) -> DataFrame:
         F.get(F.lit(numbers.tolist()), "prediction").alias("topic"),
         F.get(F.lit(labels), "prediction").alias("topic_terms"),
     )
-    return assigned.unionByName(other)
+    return assigned.unionByName(_as_other(counted.where(~has_term).select(*review)))
+
+
+def _as_other(reviews: DataFrame) -> DataFrame:
+    return reviews.withColumns({"topic": F.lit(0), "topic_terms": F.lit("other")})
 
 
 def _label(centre: np.ndarray, vocabulary: Sequence[str]) -> str:

@@ -70,9 +70,8 @@ def quote_freight(
         ratio(F.sum("freight_value") + prior, F.sum(tariff) + prior).alias("factor")
     )
     quote = tariff * F.coalesce("factor", F.lit(1.0))
-    return lookup(parcels.where(~F.col("is_training")), factors, "country").select(
-        *unit, "freight_value", quote.alias("predicted_freight")
-    )
+    scored = lookup(parcels.where(~F.col("is_training")), stage(factors, "factors"), "country")
+    return scored.select(*unit, "freight_value", quote.alias("predicted_freight"))
 
 
 def freight_model(spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF) -> DataFrame:

@@ -5,20 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.workspace import new_folder
-
 CUT_OFF = date(2024, 7, 1)
 SEED = 7
 
 
 def as_features(values: Sequence[Column]) -> Column:
-    """A ``features`` vector of non-null numbers."""
-    return array_to_vector(F.array(*(value.cast("double") for value in values))).alias("features")
+    """A ``features`` array of non-null numbers."""
+    return F.array(*values).cast("array<double>").alias("features")
 
 
 def log_size(value: Column | str) -> Column:
@@ -26,6 +24,12 @@ def log_size(value: Column | str) -> Column:
     return F.log1p(F.greatest(value, F.lit(0)))
 
 
+def one_sided_rate(training: DataFrame, outcome: str) -> float | None:
+    """The smoothed rate of a boolean ``outcome`` that never varies; none if it can be learned."""
+    rows, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
+    return (positives + 1) / (rows + 2) if positives in (0, rows) else None
+
+
 def predict_probability(
     training: DataFrame,
     scored: DataFrame,
@@ -37,16 +41,15 @@ def predict_probability(
 ) -> DataFrame:
     """Add to ``scored`` the probability ``name`` of a boolean ``outcome``, given ``features``.
 
-    The model is a logistic regression with a ridge ``penalty``. If the training rows do not show
-    both outcomes there is nothing to learn, and every row gets their smoothed rate.
+    The model is a logistic regression with a ridge ``penalty``, applied as a column expression.
     """
-    rows, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
-    if positives in (0, rows):
-        return scored.withColumn(name, F.lit((positives + 1) / (rows + 2)))
-    learner = LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=1e-4)
-    model = learner.fit(training.select("features", F.col(outcome).cast("double").alias("label")))
-    # A fresh model holds on to its session, which Spark cannot always send to the executors.
-    saved = new_folder(training.sparkSession, f"{name}_model")
-    model.save(saved)
-    predicted = LogisticRegressionModel.load(saved).transform(scored)
-    return predicted.select(*scored.columns, vector_to_array("probability")[1].alias(name))
+    rate = one_sided_rate(training, outcome)
+    if rate is not None:
+        return scored.withColumn(name, F.lit(rate))
+    examples = training.select(
+        array_to_vector("features").alias("features"), F.col(outcome).cast("double").alias("label")
+    )
+    model = LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=1e-4).fit(examples)
+    weights = enumerate(model.coefficients.toArray().tolist())
+    margin = sum((F.col("features")[place] * weight for place, weight in weights), model.intercept)
+    return scored.withColumn(name, 1 / (1 + F.exp(-margin)))

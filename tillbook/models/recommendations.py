@@ -1,95 +1,112 @@
-"""Product recommendations from what the same people bought.
+"""Product recommendations from what other people bought one after the other.
 
-A product's score for a buyer is its best claim on them: the share of all buyers who bought it, or
-the share among the buyers of one of their own products. Each source of claims is a ranked list. A
-buyer who owns ``n`` products finds their best ``k`` new ones within the first ``n + k`` entries of
-each list, so reading lists to that depth gives the exact result without scoring every product.
+A buyer's distinct products, in the order first bought, form a chain. Where many buyers of a product
+have the same neighbour beside it, that becomes a rule. A product's score for a buyer is the share
+of all buyers who have it, plus the confidence of each rule that leads to it from one they own.
+
+The work grows in step with the purchases, also for a buyer who holds most of them: a purchase has
+two neighbours, so the confidences of a product's rules add up to less than two.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import total
 from tillbook.functions.times import midnight
 from tillbook.models.learning import CUT_OFF
-from tillbook.operators.baskets import Baskets
+from tillbook.operators.frames import both_ways, union_all
 from tillbook.operators.joins import spread_join
 from tillbook.operators.ordered import number_runs
-from tillbook.plans.entities import buyer_orders
+from tillbook.plans.entities import buyer_orders, having
 from tillbook.sources.marketplace import Marketplace
 from tillbook.workspace import stage
 
-# A product's buyers are padded with this many average ones, so that chance meetings count little.
-PRIOR_BUYERS = 30
-# Lists are joined in pages of this many entries, so that nobody meets a long list in full.
-PAGE_SIZE = 16
-# Names the list of overall popularity. No product has this id, since empty text is null.
-_EVERYONE = ""
-
-
-def recommend(history: Baskets, count: int = 10) -> DataFrame:
-    """The best ``count`` products that each buyer lacks; the baskets are buyers' purchases."""
-    lists = _ranked_lists(history)
-    pages = lists.groupBy("source").agg(F.max("page").alias("last_page"))
-    owned = history.members.groupBy("basket").agg((F.count("*") + count).alias("depth"))
-    sources = (
-        spread_join(history.members, owned, "basket")
-        .withColumnRenamed("item", "source")
-        .unionByName(owned.withColumn("source", F.lit(_EVERYONE)))
-    )
-    to_read = F.sequence(F.lit(0), F.least(_page_of("depth"), "last_page"))
-    wanted = spread_join(sources, pages, "source").withColumn("page", F.explode(to_read))
-    claims = (
-        spread_join(wanted, lists, ["source", "page"])
-        .where(F.col("place") <= F.col("depth"))
-        .select("basket", "item", "score")
-    )
-    # An owned product joins the claims without a score, which rules it out in the same shuffle.
-    eligible = (
-        claims.unionByName(history.members, allowMissingColumns=True)
-        .groupBy("basket", "item")
-        .agg(F.max("score").alias("score"), F.count_if(F.isnull("score")).alias("owned"))
-        .where(F.col("owned") == 0)
+# A rule needs this many buyers behind it, and this share of the buyers of the product it starts at.
+MIN_BUYERS = 2
+MIN_CONFIDENCE = 0.02
+# A product's buyers are padded with this many more, so that chance meetings count little.
+PRIOR_BUYERS = 10
+
+
+def chain_purchases(purchases: DataFrame) -> DataFrame:
+    """Each ``subscriber_id`` and ``product_id`` once, with its ``step`` in the buyer's chain."""
+    firsts = (
+        having(purchases, "subscriber_id", "product_id")
+        .groupBy("subscriber_id", "product_id")
+        .agg(F.min("purchased_at").alias("time"), F.min("order_item_id").alias("line"))
     )
-    position = F.row_number().over(Window.partitionBy("basket").orderBy(F.desc("score"), "item"))
-    return (
-        eligible.select("basket", position.alias("position"), "item")
-        .where(F.col("position") <= count)
-        .toDF("subscriber_id", "position", "product_id")
+    chained = number_runs(
+        firsts,
+        "step",
+        of=["product_id"],
+        order_by=["time", "line", "product_id"],
+        within=["subscriber_id"],
     )
+    return chained.drop("time", "line")
 
 
-def _ranked_lists(history: Baskets) -> DataFrame:
-    """For each ``source``, the items it speaks for, with ``score``, ``place`` and ``page``."""
-    share = F.col("baskets") / max(history.count, 1)
-    products = stage(history.item_counts().withColumn("popularity", share), "popularity")
-    both_ways = F.inline(
-        F.array(
-            F.struct(F.col("item").alias("source"), F.col("partner").alias("item")),
-            F.struct(F.col("partner").alias("source"), "item"),
-        )
+def rank_by_popularity(chains: DataFrame) -> DataFrame:
+    """Each product with its ``buyers``, their share as its ``popularity``, and its ``place``."""
+    everyone = max(chains.where(F.col("step") == 1).count(), 1)
+    counted = chains.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    best_first = [F.desc("buyers"), "product_id"]
+    return number_runs(counted, "place", of=["product_id"], order_by=best_first).withColumn(
+        "popularity", F.col("buyers") / everyone
     )
-    links = history.repeated_pairs().select(both_ways, "together")
-    links = spread_join(links, products.select("item", "popularity"), "item")
-    links = spread_join(links, products.select(F.col("item").alias("source"), "baskets"), "source")
-    popularity = F.col("popularity")
-    score = (F.col("together") + PRIOR_BUYERS * popularity) / (F.col("baskets") + PRIOR_BUYERS)
-    claims = (
-        links.where(score > popularity)
-        .select("source", "item", score.alias("score"))
-        .union(products.select(F.lit(_EVERYONE), "item", popularity))
+
+
+def learn_rules(chains: DataFrame, ranking: DataFrame) -> DataFrame:
+    """The rules from an ``owned`` product to a ``product_id``, each with its ``confidence``."""
+    before = chains.selectExpr("subscriber_id", "step + 1 AS step", "product_id AS owned")
+    neighbours = chains.join(before, ["subscriber_id", "step"]).select("owned", "product_id")
+    counted = (
+        both_ways(neighbours, "owned", "product_id")
+        .groupBy("owned", "product_id")
+        .agg(F.count("*").alias("together"))
+        .where(F.col("together") >= MIN_BUYERS)
     )
-    ranked = number_runs(
-        claims, "place", of=["item"], order_by=[F.desc("score"), "item"], within=["source"]
+    confidence = F.col("together") / (F.col("buyers") + PRIOR_BUYERS)
+    return (
+        spread_join(counted, ranking.selectExpr("product_id AS owned", "buyers"), "owned")
+        .select("owned", "product_id", confidence.alias("confidence"))
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
-    return stage(ranked.withColumn("page", _page_of("place")), "ranked_lists")
 
 
-def _page_of(place: str) -> Column:
-    return F.floor((F.col(place) - 1) / PAGE_SIZE).cast("int")
+def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` highest-scoring products that each buyer lacks, as if all had been scored.
+
+    A product that no rule leads to scores its popularity alone. For a buyer who owns ``n``
+    products, the best of those lie within the first ``n + count`` places of the ranking.
+    """
+    chains = stage(chain_purchases(purchases), "chains")
+    ranking = stage(rank_by_popularity(chains), "popularity")
+    rules = spread_join(learn_rules(chains, ranking), ranking, "product_id")
+    by_rule = spread_join(chains.withColumnRenamed("product_id", "owned"), rules, "owned")
+
+    step = F.col("step")
+    places = F.sequence(F.when(step == 1, 1).otherwise(step + count), step + count)
+    by_place = spread_join(
+        chains.select("subscriber_id", F.explode(places).alias("place")), ranking, "place"
+    )
+
+    # Decimals add up alike in any order, so that a rerun breaks ties the same way.
+    score = F.max("popularity") + total(F.col("confidence").cast("decimal(8,7)"))
+    scored = (
+        union_all([by_rule.drop("step"), by_place, chains])
+        .groupBy("subscriber_id", "product_id")
+        .agg(score.alias("score"), F.count("step").alias("owned"))
+        .where(F.col("owned") == 0)
+    )
+    best_first = Window.partitionBy("subscriber_id").orderBy(F.desc("score"), "product_id")
+    # Spark applies this limit in every task before the shuffle, so no buyer gathers in one.
+    return scored.select(
+        "subscriber_id", F.row_number().over(best_first).alias("position"), "product_id"
+    ).where(F.col("position") <= count)
 
 
 def recommend_products(
@@ -97,7 +114,7 @@ def recommend_products(
 ) -> DataFrame:
     """Ten new products for everyone who bought before ``cut_off``, learned from those orders."""
     earlier = buyer_orders(orders, customers).where(F.col("purchased_at") < midnight(cut_off))
-    return recommend(Baskets(spread_join(items, earlier, "order_id"), "subscriber_id", "product_id"))
+    return recommend(spread_join(items, earlier, "order_id"))
 
 
 def product_recommendations(

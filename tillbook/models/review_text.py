@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.scores import has_low_score, has_valid_score
 from tillbook.functions.text import comment_words
 from tillbook.functions.times import midnight
-from tillbook.models.learning import CUT_OFF, predict_probability
+from tillbook.models.learning import CUT_OFF, one_sided_rate
 from tillbook.plans.entities import having
 from tillbook.sources.marketplace import Marketplace
 
 # Terms are hashed into this many weights, which fixes the model's size whatever the vocabulary.
 TERM_SLOTS = 1 << 16
+# The weight that every slot starts with; small, as a term weighs well below 1 in a comment.
+SMOOTHING = 0.01
 
 
 def with_term_features(reviews: DataFrame) -> DataFrame:
@@ -33,17 +37,23 @@ def with_term_features(reviews: DataFrame) -> DataFrame:
 
 
 def predict_low_scores(reviews: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
-    """``is_low`` and ``low_probability`` of each commented review written from ``cut_off`` on."""
+    """``is_low`` and ``low_probability`` of each commented review written from ``cut_off`` on.
+
+    The model is naive Bayes, which learns from a single pass over the earlier comments.
+    """
     commented = having(reviews.where(has_valid_score()), "review_comment_message_en")
     examples = with_term_features(commented.withColumn("is_low", has_low_score()))
     is_earlier = F.col("review_creation_date") < midnight(cut_off)
-    return predict_probability(
-        examples.where(is_earlier),
-        examples.where(~is_earlier),
-        "is_low",
-        "low_probability",
-        penalty=0.1,
-    ).select("review_id", "order_id", "is_low", "low_probability")
+    training, scored = examples.where(is_earlier), examples.where(~is_earlier)
+
+    rate = one_sided_rate(training, "is_low")
+    if rate is None:
+        labelled = training.select("features", F.col("is_low").cast("double").alias("label"))
+        scored = NaiveBayes(smoothing=SMOOTHING).fit(labelled).transform(scored)
+        probability = vector_to_array("probability")[1]
+    else:
+        probability = F.lit(rate)
+    return scored.select("review_id", "order_id", "is_low", probability.alias("low_probability"))
 
 
 def low_review_text_model(

@@ -8,7 +8,6 @@ kept as plain membership rows and handled without expanding them:
   third of all rows is the anchor of all its items and so costs no pairs at all. This is the
   prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006).
 * Where large baskets overlap, the items they share are paired in tiles of bounded size.
-* Scores travel through a large basket as one sum instead of along each of its pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
+from tillbook.operators.frames import both_ways
 from tillbook.operators.joins import lookup, spread_join
 from tillbook.workspace import stage
 
@@ -26,14 +26,18 @@ SMALL_BASKET = 256
 
 
 class Baskets:
-    """The distinct items of each basket. Rows without a basket or an item are left out."""
+    """The distinct items of each basket. Rows without a basket or an item are left out.
+
+    ``members`` has a row for each ``basket`` and ``item``, ``sizes`` gives each basket's ``size``,
+    and ``count`` is the number of baskets.
+    """
 
     def __init__(self, rows: DataFrame, basket: str, item: str, small: int = SMALL_BASKET):
         pairs = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
         self.members = stage(pairs.dropna().distinct(), "basket_members")
         self._small = small
-        self._sizes = self.members.groupBy("basket").agg(F.count("*").alias("size"))
-        self.count, largest = self._sizes.agg(F.count("*"), or_zero(F.max("size"))).first()
+        self.sizes = self.members.groupBy("basket").agg(F.count("*").alias("size"))
+        self.count, largest = self.sizes.agg(F.count("*"), or_zero(F.max("size"))).first()
         self._has_large = largest > small
 
     def item_counts(self) -> DataFrame:
@@ -60,10 +64,10 @@ class Baskets:
 
     def partner_counts(self) -> DataFrame:
         """Each ``item`` that shares a basket, with its number of distinct ``partners``."""
+        met = both_ways(self._small_pairs().distinct(), "item", "partner")
         if not self._has_large:
-            return self._small_links.groupBy("item").agg(F.count("*").alias("partners"))
-        beyond_small = self._tiled_pairs(self._overlaps, self._large)
-        met = self._small_links.select("item", "partner").unionByName(beyond_small).distinct()
+            return met.groupBy("item").agg(F.count("*").alias("partners"))
+        met = met.unionByName(self._tiled_pairs(self._overlaps, self._large)).distinct()
         outside_anchor = spread_join(
             lookup(met, self._anchors.select("item", "anchor.basket"), "item"),
             self._large.select("basket", F.col("item").alias("partner")),
@@ -78,55 +82,22 @@ class Baskets:
             .agg(F.sum("partners").alias("partners"))
         )
 
-    def page_rank(self, iterations: int, damping: float) -> DataFrame:
-        """The ``score`` of each linked ``item``; a link weighs as many as the baskets behind it."""
-        weights = self._small_links.select("item", "weight")
-        if self._has_large:
-            weights = weights.union(self._large.select("item", F.col("size") - 1))
-        strengths = stage(weights.groupBy("item").agg(F.sum("weight").alias("strength")), "strength")
-        linked = max(strengths.count(), 1)
-
-        share = (F.col("weight") / F.col("strength")).alias("share")
-        links = spread_join(self._small_links, strengths, "item").select("item", "partner", share)
-        links = stage(links, "link_shares")
-        if self._has_large:
-            seats = spread_join(self._large.withColumn("weight", F.lit(1)), strengths, "item")
-            seats = stage(seats.select("item", "basket", share), "basket_shares")
-
-        scores = strengths.select("item", F.lit(1 / linked).alias("score"))
-        passed = (F.col("score") * F.col("share")).alias("passed")
-        new_score = ((1 - damping) / linked + damping * F.sum("passed")).alias("score")
-        for _ in range(iterations):
-            received = spread_join(links, scores, "item").select(
-                F.col("partner").alias("item"), passed
-            )
-            if self._has_large:
-                offered = spread_join(seats, scores, "item").select("item", "basket", passed)
-                received = received.unionByName(_from_basket_mates(offered))
-            scores = stage(received.groupBy("item").agg(new_score), "scores")
-        return scores
-
     def _small_pairs(self) -> DataFrame:
-        """``item`` and ``partner``, both ways, once for each small basket that holds the two."""
+        """``item`` and larger ``partner``, once for each small basket that holds the two."""
         members = self.members
         if self._has_large:
             members = spread_join(members, self._large_sizes, "basket", "left_anti")
+        later_items = F.slice("items", F.col("place") + 2, F.size("items"))
         return (
             members.groupBy("basket")
-            .agg(F.collect_list("item").alias("items"))
-            .select(F.explode("items").alias("item"), "items")
-            .select("item", F.explode("items").alias("partner"))
-            .where(F.col("item") != F.col("partner"))
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .select("items", F.posexplode("items").alias("place", "item"))
+            .select("item", F.explode(later_items).alias("partner"))
         )
 
-    @cached_property
-    def _small_links(self) -> DataFrame:
-        weighted = self._small_pairs().groupBy("item", "partner").agg(F.count("*").alias("weight"))
-        return stage(weighted, "links")
-
     @cached_property
     def _large_sizes(self) -> DataFrame:
-        return stage(self._sizes.where(F.col("size") > self._small), "large_baskets")
+        return stage(self.sizes.where(F.col("size") > self._small), "large_baskets")
 
     @cached_property
     def _large(self) -> DataFrame:
@@ -177,11 +148,3 @@ class Baskets:
         return lookup(anchored.withColumn("probe", probe), seats, "probe").select(
             "item", "partner", (F.col("together") + or_zero("hit")).alias("together")
         )
-
-
-def _from_basket_mates(offered: DataFrame) -> DataFrame:
-    """What each member receives when all in a basket pass a value to each of the others."""
-    pots = offered.groupBy("basket").agg(F.sum("passed").alias("pot"))
-    return spread_join(offered, pots, "basket").select(
-        "item", (F.col("pot") - F.col("passed")).alias("passed")
-    )

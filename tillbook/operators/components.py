@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.frames import both_ways
 from tillbook.operators.joins import lookup, spread_join
 from tillbook.workspace import stage
 
@@ -19,9 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The label is the id of one of the component's nodes, not any particular one.
     """
-    a, b = links.columns
-    both_ways = F.inline(F.array(_edge(a, b), _edge(b, a)))
-    edges = stage(links.select(both_ways), "edges")
+    edges = stage(both_ways(links.toDF("node", "neighbour"), "node", "neighbour"), "edges")
     merges: list[DataFrame] = []
     while not edges.isEmpty():
         merges.append(stage(_choose_leaders(edges, seed=len(merges)), "leaders"))
@@ -36,10 +35,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _edge(node: str, neighbour: str) -> Column:
-    return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
-
-
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("id"))

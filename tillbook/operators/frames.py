@@ -25,6 +25,12 @@ def labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return stacked.orderBy("_place").drop("_place")
 
 
+def both_ways(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Each row as it is and with columns ``a`` and ``b`` swapped, from a single pass."""
+    swapped = F.struct(F.col(b).alias(a), F.col(a).alias(b))
+    return links.select(F.inline(F.array(F.struct(a, b), swapped)), *links.drop(a, b).columns)
+
+
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Turn exact decimal columns into doubles, once all adding and comparing is done."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]

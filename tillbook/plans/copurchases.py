@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio
 from tillbook.operators.baskets import Baskets
+from tillbook.operators.centrality import page_rank
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup, spread_join
 from tillbook.plans.entities import having, with_category
@@ -54,7 +55,7 @@ def group_products(baskets: Baskets) -> DataFrame:
 
 def rank_by_centrality(baskets: Baskets, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each product bought with another: its number of partners and its weighted PageRank."""
-    ranked = baskets.partner_counts().join(baskets.page_rank(iterations, damping), "item")
+    ranked = baskets.partner_counts().join(page_rank(baskets, iterations, damping), "item")
     return ranked.toDF("product_id", "linked_products", "score")
 
 

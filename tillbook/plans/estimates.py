@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
@@ -20,15 +20,19 @@ from tillbook.workspace import new_folder
 # HyperLogLog sketches of 2^14 one-byte registers have a standard error of 0.8%.
 SKETCH_BITS = 14
 PERCENTILES = (25, 50, 75, 90, 99)
+LANES = 512
 
 
 def estimate_headlines(shop: Marketplace) -> DataFrame:
     """Estimated distinct orders, customers and sellers; all missing ids count as one more."""
 
     def estimate(metric: str, rows: DataFrame, column: str) -> DataFrame:
-        ids = F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS))
-        missing = or_zero(F.max(F.isnull(column).cast("int")))
-        return rows.agg(F.lit(metric).alias("metric"), (ids + missing).alias("estimate"))
+        lanes = _in_lanes(rows).agg(
+            F.hll_sketch_agg(column, SKETCH_BITS).alias("ids"),
+            F.max(F.isnull(column).cast("int")).alias("missing"),
+        )
+        ids = F.hll_sketch_estimate(F.hll_union_agg("ids")) + or_zero(F.max("missing"))
+        return lanes.agg(F.lit(metric).alias("metric"), ids.alias("estimate"))
 
     return union_all(
         estimate(metric, shop.typed(table), column)
@@ -78,18 +82,33 @@ def estimate_price_quantiles(
 def find_heavy_sellers(items: DataFrame, one_in: int = 1000) -> DataFrame:
     """The products that hold at least one in ``one_in`` units, without counting all the others.
 
-    A first pass keeps a Misra-Gries summary of ``2 * one_in`` counters, which cannot miss such a
-    product. A second pass counts those candidates and lumps the rest together as one row.
+    A first pass keeps a frequent-items sketch of ``10 * one_in`` counters. It errs by at most a
+    third of that share, so every such product is among its ``2 * one_in`` leaders. A second pass
+    counts those few exactly.
     """
     sold = having(items, "product_id").select("product_id")
-    candidates = sold.freqItems(["product_id"], support=1 / (2 * one_in)).first()[0]
-    product = F.col("product_id")
-    counted = sold.groupBy(F.when(product.isin(candidates), product).alias("product_id")).agg(
-        F.count("*").alias("approx_quantity")
+    lanes = _in_lanes(sold).agg(
+        F.expr(f"approx_top_k_accumulate(product_id, {10 * one_in})").alias("sketch"),
+        F.count("*").alias("units"),
     )
-    return counted.withColumn(
-        "total_items", F.sum("approx_quantity").over(Window.partitionBy())
-    ).where(product.isNotNull() & (F.col("approx_quantity") * one_in >= F.col("total_items")))
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {2 * one_in})")
+    # Spark cannot combine no sketches at all; grouped by a constant, no input gives no row.
+    candidates = (
+        lanes.groupBy(F.lit("all"))
+        .agg(leaders.alias("leaders"), F.sum("units").alias("total_items"))
+        .select(F.explode("leaders.item").alias("product_id"), "total_items")
+    )
+    return (
+        sold.join(F.broadcast(candidates), "product_id")
+        .groupBy("product_id")
+        .agg(F.count("*").alias("approx_quantity"), F.max("total_items").alias("total_items"))
+        .where(F.col("approx_quantity") * one_in >= F.col("total_items"))
+    )
+
+
+def _in_lanes(rows: DataFrame) -> GroupedData:
+    """Group the reading tasks into ``LANES``, so that no one task merges a sketch from each."""
+    return rows.withColumn("lane", F.spark_partition_id() % LANES).groupBy("lane")
 
 
 def approx_overview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
