@@ -50,12 +50,18 @@ def _fitting_types(name: str) -> Column:
     def mask(*labels: str) -> int:
         return sum(_BIT[label] for label in labels)
 
-    unpadded = F.col(quoted(name)).rlike(r"\A[+-]?\d++\z")
+    # A glance at the value picks the one layout that it can have, which saves trying them all.
+    text = F.col(quoted(name))
+    unpadded = text.rlike(r"\A[+-]?\d++\z")
+    number = (
+        F.when(~unpadded, mask("double"))
+        .when(fits(Kind.INTEGER), mask("integer", "long", "double"))
+        .when(fits(Kind.LONG), mask("long", "double"))
+        .otherwise(mask("double"))
+    )
     return (
-        F.when(unpadded & fits(Kind.INTEGER), mask("integer", "long", "double"))
-        .when(unpadded & fits(Kind.LONG), mask("long", "double"))
-        .when(fits(Kind.NUMBER), mask("double"))
-        .when(fits(Kind.DATE), mask("date", "timestamp"))
-        .when(fits(Kind.TIME), mask("timestamp"))
+        F.when(text.contains(":"), F.when(fits(Kind.TIME), mask("timestamp")).otherwise(mask()))
+        .when(fits(Kind.NUMBER), number)
+        .when(text.contains("-") & fits(Kind.DATE), mask("date", "timestamp"))
         .when(fits(Kind.TEXT), mask())
     )

@@ -21,7 +21,7 @@ SEPARATOR = ";"
 # A doubled quote inside quotes is one quote, and a backslash is plain text.
 STANDARD_QUOTING = {"quote": '"', "escape": '"'}
 RAGGED = "_ragged"
-LINES_PER_BLOCK = 100_000
+LINES_PER_BLOCK = 10_000
 
 _BLOCK = ["file_name", "block"]
 
@@ -62,8 +62,9 @@ def assemble_records(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
     ends_record = ~F.when(F.col("_entered_open"), F.col("_stays_open")).otherwise(F.col("_opens"))
     ended_in_block = F.count_if("_ends").over(_earlier(in_block))
+    # Every block has an entry; the left join only keeps Spark from broadcasting the lines.
     placed = (
-        scanned.join(_block_entries(scanned), _BLOCK)
+        scanned.join(_block_entries(scanned), _BLOCK, "left")
         .withColumn("_ends", ends_record)
         .withColumns(
             {

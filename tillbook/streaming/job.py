@@ -22,6 +22,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -51,21 +52,21 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, once, in the batch in which it first appears.
 
     ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges copies
-    before the shuffle instead, and keeps the time of the batch that first held the row. Spark
-    logs that time with the batch, so a repeated batch finds the same rows new.
+    before the shuffle instead. It keeps the times of the earliest and the latest batch that held
+    the row, which is new as long as they agree. Spark logs that time with the batch, so a repeated
+    batch finds the same rows new.
     """
-    batch_time = F.current_timestamp()
     return (
-        stream.withColumn("_seen", batch_time)
+        stream.withColumn("_batch", F.current_timestamp())
         .groupBy(*stream.columns)
-        .agg(F.min("_seen").alias("_first_seen"))
-        .where(F.col("_first_seen") == batch_time)
-        .drop("_first_seen")
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
     )
 
 
 class StreamJob(ABC):
-    """A job that keeps tables under ``folder`` current. The same folder resumes where it stopped."""
+    """A job that keeps tables under ``folder`` current, and resumes there after a stop."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -73,7 +74,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, streams: Marketplace) -> DataFrame:
-        """The streaming rows that :meth:`store` receives in batches."""
+        """The streaming rows that the job works on."""
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Reduce a batch of those rows to what :meth:`store` needs, which is then cached."""
+        return batch
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -102,7 +107,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(self.condense(batch)) as rows:
             # State is committed only for a batch read in full, even one that is already stored.
-            batch.count()
-            self.store(batch, batch_id)
+            rows.count()
+            self.store(rows, batch_id)

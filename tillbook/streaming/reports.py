@@ -26,12 +26,14 @@ class MonthlyOrders(StreamJob):
         self.counts = MergedTable(spark, f"{folder}/counts", schema, adding_up("year", "month"))
 
     def prepare(self, streams: Marketplace) -> DataFrame:
-        dated = having(streams.orders, "order_purchase_timestamp")
-        return first_sightings(dated.select(*year_and_month("order_purchase_timestamp"), "order_id"))
+        months = streams.orders.select(*year_and_month("order_purchase_timestamp"), "order_id")
+        return first_sightings(having(months, "year"))
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("year", "month").agg(F.count("order_id").alias("total_orders"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new_orders = batch.groupBy("year", "month").agg(F.count("order_id").alias("total_orders"))
-        self.counts.merge(new_orders, batch_id)
+        self.counts.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read().orderBy("year", F.desc("month"))
@@ -54,14 +56,16 @@ class SellerRanking(StreamJob):
         orders = first_sightings(having(streams.items, "order_id").select("seller_id", "order_id"))
         return union_all([units, orders])
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        gains = batch.groupBy("seller_id").agg(
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("seller_id").agg(
             F.sum("revenue").alias("revenue"),
             F.count("order_id").alias("orders"),
             F.count_if(F.isnull("order_id")).alias("units"),
             F.count("revenue").alias("priced_units"),
         )
-        self.totals.merge(gains, batch_id)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.totals.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
         return as_doubles(rank_sellers(self.totals.read()))
@@ -99,24 +103,24 @@ class CategoryRevenue(StreamJob):
     def prepare(self, streams: Marketplace) -> DataFrame:
         return streams.items.select("order_id", "product_id", "price", "freight_value")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def condense(self, batch: DataFrame) -> DataFrame:
         month = F.year("purchased_at") * 100 + F.month("purchased_at")
-        with cached(
-            category_sales(batch, self._orders, self._categories).withColumn("month", month)
-        ) as sales:
-            known = self._counted.read(before=batch_id, partitions_of=sales)
-            new_orders = sales.join(known, self._KEY, "left_anti").select(*self._KEY, "month")
-            self._counted.append(new_orders, batch_id)
-            gains = (
-                union_all([sales.drop("order_id"), new_orders])
-                .groupBy("product_category_name")
-                .agg(
-                    F.sum("revenue").alias("total_revenue"),
-                    total("units").alias("total_items_sold"),
-                    F.count("order_id").alias("total_orders"),
-                )
+        return category_sales(batch, self._orders, self._categories).withColumn("month", month)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        known = self._counted.read(before=batch_id, partitions_of=batch)
+        new_orders = batch.join(known, self._KEY, "left_anti").select(*self._KEY, "month")
+        self._counted.append(new_orders, batch_id)
+        gains = (
+            union_all([batch.drop("order_id"), new_orders])
+            .groupBy("product_category_name")
+            .agg(
+                F.sum("revenue").alias("total_revenue"),
+                total("units").alias("total_items_sold"),
+                F.count("order_id").alias("total_orders"),
             )
-            self.report.merge(gains, batch_id)
+        )
+        self.report.merge(gains, batch_id)
 
     def result(self) -> DataFrame:
         return as_doubles(rank_categories(self.report.read()))
