@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 
 from tillbook.plain_sql import plain_sql
 from tillbook.sources import files
-from tillbook.tables import CORE_TABLES, EXPORT_LINES, ORDER_UPDATES, Kind, Table
+from tillbook.tables import ALL_TABLES, Kind, Table
 
-ALL_TABLES = (*CORE_TABLES, ORDER_UPDATES, EXPORT_LINES)
 _ARROW_TYPES = {Kind.INTEGER: pa.int32(), Kind.LONG: pa.int64(), Kind.TIME: pa.timestamp("us")}
 _SPARK_TYPES = {
     "VARCHAR": "string",

@@ -13,7 +13,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
-    ALL_TABLES,
     assert_same_rows,
     records,
     rows_of,
@@ -32,6 +31,7 @@ from tillbook.models.review_text import low_review_text_model
 from tillbook.operators.frames import small_table
 from tillbook.plans.entities import buyer_orders, order_times
 from tillbook.sources.marketplace import Marketplace
+from tillbook.tables import ALL_TABLES
 
 CUT_OFF = datetime(2024, 7, 1)
 

@@ -2,12 +2,13 @@
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, sample_dir, saved_csv
+from tests.support import assert_same_rows, rows_of, sample_dir, saved_csv, write_tables
 from tillbook import cli
 from tillbook.plans import conform, overview, revenue, reviews, sellers
 from tillbook.plans.reports import run_reports
 from tillbook.sources.marketplace import Marketplace
-from tillbook.tables import CORE_TABLES, REVIEWS
+from tillbook.streaming.reports import stream_revenue_by_category
+from tillbook.tables import ALL_TABLES, CORE_TABLES, REVIEWS
 
 # Made-up exports with an orphan order, an unknown product, a missing freight and a tie.
 EXPORTS = {
@@ -118,9 +119,27 @@ def test_command_line_saves_any_result(tmp_path):
     assert len(saved_csv(tmp_path)) == 3
 
 
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize("option", ["--csv", "--output-dir"])
+@pytest.mark.parametrize("target", ["tables", "tables/../tables/", ".", "tables/products.parquet"])
+def test_command_line_never_replaces_its_input(tmp_path, option, target):
+    data_dir = write_tables(tmp_path / "tables")
+    with pytest.raises(SystemExit):
+        cli.main(["orders_by_country", data_dir, option, f"{tmp_path}/{target}"])
+    assert len(list(tmp_path.glob("tables/*.parquet"))) == len(ALL_TABLES)
+
+
+def test_batch_and_streaming_jobs_read_delimited_exports(spark, exports):
+    expected = [("Unknown", 25.5, 2, 1), ("#N/A", 24, 2, 2), ("Toys", 24, 2, 1)]
+    assert rows_of(revenue.revenue_by_category(spark, exports)) == expected
+    assert rows_of(stream_revenue_by_category(spark, exports)) == expected
+    assert rows_of(reviews.review_summary(spark, exports)) == [(4, 3.75, 4)]
+
+
 def test_report_parameters(spark, exports):
     shop = Marketplace.from_delimited(spark, exports)
-    assert rows_of(overview.count_headlines(shop, count_null=False))[1] == ("Total Customers", 3)
+    headlines = overview.count_headlines(shop.orders, shop.customers, shop.items, count_null=False)
+    assert rows_of(headlines)[1] == ("Total Customers", 3)
     assert rows_of(reviews.summarize_scores(shop.reviews, lowest=0, highest=6)) == [(6, 3.5, 2)]
     relabelled = revenue.sum_by_category(shop.orders_in(2024), shop.items, shop.products, "Toys")
     assert rows_of(relabelled) == [("Toys", 49.5, 4, 2), ("#N/A", 24, 2, 2)]

@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 
 from tests.plain_python import delivered_files, one_line_records, typed_record
 from tests.support import (
-    ALL_TABLES,
     Stopped,
     assert_matches_sql,
     assert_same_rows,
@@ -26,7 +25,7 @@ from tillbook.streaming.ingest import OrderIngest
 from tillbook.streaming.job import stream_tables
 from tillbook.streaming.reports import CategoryRevenue, MonthlyOrders, SellerRanking
 from tillbook.streaming.review_match import ReviewMatch
-from tillbook.tables import ORDER_UPDATES, ORDERS
+from tillbook.tables import ALL_TABLES, ORDER_UPDATES, ORDERS
 
 BATCHES = 3
 

@@ -7,28 +7,45 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from tillbook.jobs import all_jobs
 from tillbook.plans.reports import run_reports
 from tillbook.session import build_session
+from tillbook.sources import files
 from tillbook.sources.delimited import publish
+from tillbook.tables import ALL_TABLES
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line and print the first rows of its result."""
-    options = vars(_parser().parse_args(argv))
+    parser = _parser()
+    options = vars(parser.parse_args(argv))
     job, master, csv_dir, shown = (options.pop(name) for name in ("job", "master", "csv", "show"))
-    result = job(build_session(master), **options)
+    spark = build_session(master)
+    source = options.get("data_dir") or options["input_dir"]
+    for folder in filter(None, (csv_dir, options.get("output_dir"))):
+        if _holds_tables(spark, folder, source):
+            parser.error(f"{folder} would be replaced, but it holds the input tables")
+
+    result = job(spark, **options)
     if csv_dir:
         result = publish(result, job.__name__, csv_dir)
     result.show(shown, truncate=40)
 
 
+def _holds_tables(spark: SparkSession, folder: str, source: str) -> bool:
+    paths = (path for t in ALL_TABLES for path in (t.parquet_path(source), t.delimited_path(source)))
+    return any(files.lies_in(spark, path, folder) for path in paths)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description="Order analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in {"run_reports": run_reports, **dict(sorted(all_jobs().items()))}.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         _add_parameters(command, job)
         command.add_argument("--csv", metavar="DIR", help="also save the whole result here as CSV")

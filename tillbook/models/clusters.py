@@ -68,5 +68,5 @@ def cluster_buyers(buyer_totals: DataFrame, clusters: int = 5, starts: int = 3)
 
 def customer_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 5) -> DataFrame:
     """Learn customer groups from order count, mean order value and purchase frequency."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return cluster_buyers(buyers(shop.orders, shop.customers, shop.items), clusters)

@@ -102,4 +102,4 @@ def _label(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
 
 def review_complaint_topics(spark: SparkSession, data_dir: str, *, topics: int = 20) -> DataFrame:
     """Discover what low-scored reviews complain about and assign each comment to a topic."""
-    return find_topics(Marketplace.from_parquet(spark, data_dir).reviews, topics)
+    return find_topics(Marketplace.in_folder(spark, data_dir).reviews, topics)

@@ -89,5 +89,5 @@ def category_demand_forecast(
     spark: SparkSession, data_dir: str, *, start: date = FORECAST_START
 ) -> DataFrame:
     """Forecast daily units per category four weeks ahead, beside what was really sold."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return forecast_demand(shop.orders, shop.items, shop.products, start)

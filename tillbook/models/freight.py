@@ -76,5 +76,5 @@ def quote_freight(
 
 def freight_model(spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF) -> DataFrame:
     """Learn to quote a unit's freight from product weight, size and destination."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return quote_freight(shop.items, shop.products, shop.orders, shop.customers, cut_off)

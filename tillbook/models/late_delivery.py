@@ -83,5 +83,5 @@ def late_delivery_model(
     spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF
 ) -> DataFrame:
     """Predict at purchase time which orders will reach the customer after the promised date."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return predict_late_deliveries(shop.orders, shop.customers, shop.items, cut_off)

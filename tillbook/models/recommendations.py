@@ -121,5 +121,5 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF
 ) -> DataFrame:
     """Recommend to every buyer ten products that they have not bought yet."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return recommend_products(shop.orders, shop.customers, shop.items, cut_off)

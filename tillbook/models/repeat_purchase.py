@@ -64,5 +64,5 @@ def repeat_purchase_model(
     spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF
 ) -> DataFrame:
     """Predict which existing buyers will order again within 90 days."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return predict_repeat_purchases(shop.orders, shop.customers, shop.items, cut_off)

@@ -60,4 +60,4 @@ def low_review_text_model(
     spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF
 ) -> DataFrame:
     """Learn to recognise reviews with a low score from their title and message."""
-    return predict_low_scores(Marketplace.from_parquet(spark, data_dir).reviews, cut_off)
+    return predict_low_scores(Marketplace.in_folder(spark, data_dir).reviews, cut_off)

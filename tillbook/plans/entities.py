@@ -60,6 +60,14 @@ def buyer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return known.select("order_id", "subscriber_id", "purchased_at")
 
 
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """Each order's winning update: the latest ``changed_at``, then the highest ``update_id``."""
+    details = F.struct(*updates.drop("order_id").columns)
+    latest = F.max_by(details, F.struct("changed_at", "update_id")).alias("latest")
+    per_order = having(updates, "order_id").groupBy("order_id")
+    return per_order.agg(latest).select("order_id", "latest.*")
+
+
 def priced(items: DataFrame) -> DataFrame:
     """Add each unit's ``revenue``. Ahead of a join, one amount is then shuffled instead of two."""
     return items.withColumn("revenue", item_revenue())
@@ -124,8 +132,9 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 def order_copies(orders: DataFrame) -> DataFrame:
     """Each order with its purchase time and the number of ``order_rows`` it has."""
-    counted = order_times(orders, F.count("*").alias("order_rows"))
-    return counted.select("order_id", "purchased_at", "order_rows")
+    purchased_at = F.min("order_purchase_timestamp").alias("purchased_at")
+    entries = having(orders, "order_id").groupBy("order_id")
+    return entries.agg(purchased_at, F.count("*").alias("order_rows"))
 
 
 def category_copies(products: DataFrame) -> DataFrame:

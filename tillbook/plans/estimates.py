@@ -12,7 +12,7 @@ from tillbook.functions.times import year_and_month
 from tillbook.operators.frames import union_all
 from tillbook.operators.joins import spread_join
 from tillbook.plans.entities import buyer_orders, having, with_category
-from tillbook.plans.overview import HEADLINE_IDS
+from tillbook.plans.overview import headline_ids
 from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import replace_table
 from tillbook.workspace import new_folder
@@ -23,20 +23,14 @@ PERCENTILES = (25, 50, 75, 90, 99)
 LANES = 512
 
 
-def estimate_headlines(shop: Marketplace) -> DataFrame:
+def estimate_headlines(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """Estimated distinct orders, customers and sellers; all missing ids count as one more."""
-
-    def estimate(metric: str, rows: DataFrame, column: str) -> DataFrame:
-        lanes = _in_lanes(rows).agg(
-            F.hll_sketch_agg(column, SKETCH_BITS).alias("ids"),
-            F.max(F.isnull(column).cast("int")).alias("missing"),
-        )
-        ids = F.hll_sketch_estimate(F.hll_union_agg("ids")) + or_zero(F.max("missing"))
-        return lanes.agg(F.lit(metric).alias("metric"), ids.alias("estimate"))
-
+    sketch = F.hll_sketch_agg("id", SKETCH_BITS).alias("sketch")
+    missing = F.max(F.isnull("id").cast("int")).alias("missing")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")) + or_zero(F.max("missing"))
     return union_all(
-        estimate(metric, shop.typed(table), column)
-        for metric, (table, column) in HEADLINE_IDS.items()
+        _in_lanes(ids).agg(sketch, missing).agg(F.lit(label), estimate).toDF("metric", "estimate")
+        for label, ids in headline_ids(orders, customers, items).items()
     )
 
 
@@ -113,14 +107,15 @@ def _in_lanes(rows: DataFrame) -> GroupedData:
 
 def approx_overview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct orders, customers and sellers without shuffling their ids."""
-    return estimate_headlines(Marketplace.from_parquet(spark, data_dir))
+    shop = Marketplace.in_folder(spark, data_dir)
+    return estimate_headlines(shop.orders, shop.customers, shop.items)
 
 
 def approx_buyers_by_category(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store monthly buyer sketches per category and estimate longer periods from them alone."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     sketches = sketch_buyers(shop.orders, shop.customers, shop.items, shop.products)
     folder = output_dir or new_folder(spark, "buyer_sketches")
     return roll_up_buyers(replace_table(sketches, folder))
@@ -128,10 +123,10 @@ def approx_buyers_by_category(
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and the upper tail of unit prices in every category."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return estimate_price_quantiles(shop.items, shop.products)
 
 
 def approx_best_selling_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products that hold at least a thousandth of all units."""
-    return find_heavy_sellers(Marketplace.from_parquet(spark, data_dir).items)
+    return find_heavy_sellers(Marketplace.in_folder(spark, data_dir).items)

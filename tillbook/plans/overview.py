@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,58 +11,61 @@ from tillbook.functions.money import item_revenue, ratio, total
 from tillbook.operators.frames import labelled, small_table
 from tillbook.sources.delimited import publish
 from tillbook.sources.marketplace import Marketplace
-from tillbook.tables import CORE_TABLES, CUSTOMERS, ITEMS, ORDERS
-
-# The headline counts: each label with the table and the id that it counts.
-HEADLINE_IDS = {
-    "Total Orders": (ORDERS, "order_id"),
-    "Total Customers": (CUSTOMERS, "customer_trx_id"),
-    "Total Sellers": (ITEMS, "seller_id"),
-}
+from tillbook.tables import CORE_TABLES, Table
+
 _DELIVERED_AS = {"decimal": "double", "timestamp_ntz": "timestamp"}
 
 
-def profile_tables(shop: Marketplace) -> DataFrame:
-    """Each table's number of rows and columns, and its column names."""
+def profile_tables(shop: Marketplace, copies: Mapping[Table, DataFrame] | None = None) -> DataFrame:
+    """Each table's number of rows and columns, and its column names.
 
-    def profile(rows: DataFrame) -> DataFrame:
-        return rows.agg(
+    Rows are counted in ``copies`` of the tables if there are any, since those are cheaper to read.
+    """
+
+    def profile(table: Table) -> DataFrame:
+        rows = shop.typed(table)
+        return (copies[table] if copies else rows).agg(
             F.count("*").alias("rows"),
             F.lit(len(rows.columns)).alias("columns"),
             F.lit(", ".join(rows.columns)).alias("column_list"),
         )
 
-    return labelled("dataset", {table.dataset: profile(shop.typed(table)) for table in CORE_TABLES})
+    return labelled("dataset", {table.dataset: profile(table) for table in CORE_TABLES})
 
 
-def count_ids(shop: Marketplace) -> DataFrame:
-    """The distinct order, customer and seller ids, counted without and with null as a value."""
+def headline_ids(orders: DataFrame, customers: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
+    """The label of each headline count, with the column that it counts under the name ``id``."""
+    return {
+        "Total Orders": orders.selectExpr("order_id AS id"),
+        "Total Customers": customers.selectExpr("customer_trx_id AS id"),
+        "Total Sellers": items.selectExpr("seller_id AS id"),
+    }
 
-    def count(rows: DataFrame, column: str) -> DataFrame:
-        ids = rows.select(column).distinct()
-        return ids.agg(F.count(column).alias("without_null"), F.count("*").alias("with_null"))
 
-    return labelled(
-        "metric",
-        {name: count(shop.typed(table), column) for name, (table, column) in HEADLINE_IDS.items()},
-    )
+def count_ids(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """The distinct order, customer and seller ids, counted without and with null as a value."""
+    counts = (F.count("id").alias("without_null"), F.count("*").alias("with_null"))
+    headlines = headline_ids(orders, customers, items).items()
+    return labelled("metric", {label: ids.distinct().agg(*counts) for label, ids in headlines})
 
 
-def count_headlines(shop: Marketplace, *, count_null: bool = True) -> DataFrame:
+def count_headlines(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, *, count_null: bool = True
+) -> DataFrame:
     """Distinct orders, customers and sellers. By default all missing ids count as one more."""
     value = F.col("with_null" if count_null else "without_null")
-    return count_ids(shop).select("metric", value.alias("value"))
+    return count_ids(orders, customers, items).select("metric", value.alias("value"))
 
 
 def dataset_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save and return the size and the column names of the five tables."""
-    report = profile_tables(Marketplace.from_parquet(spark, data_dir))
+    report = profile_tables(Marketplace.in_folder(spark, data_dir))
     return publish(report, "dataset_profile", output_dir)
 
 
 def dataset_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every column of the five tables after typing, by the type that jobs deliver."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     columns = []
     for table in CORE_TABLES:
         for position, field in enumerate(shop.typed(table).schema, start=1):
@@ -73,18 +78,20 @@ def dataset_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overview_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save and return the number of distinct orders, customers and sellers."""
-    report = count_headlines(Marketplace.from_parquet(spark, data_dir))
+    shop = Marketplace.in_folder(spark, data_dir)
+    report = count_headlines(shop.orders, shop.customers, shop.items)
     return publish(report, "overview_counts", output_dir)
 
 
 def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which headline counts are raised by missing ids."""
-    return count_ids(Marketplace.from_parquet(spark, data_dir))
+    shop = Marketplace.in_folder(spark, data_dir)
+    return count_ids(shop.orders, shop.customers, shop.items)
 
 
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each of the five tables."""
-    return profile_tables(Marketplace.from_parquet(spark, data_dir)).select("dataset", "rows")
+    return profile_tables(Marketplace.in_folder(spark, data_dir)).select("dataset", "rows")
 
 
 def sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +102,7 @@ def sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "Total Freight": total("freight_value"),
         "Revenue Per Unit": ratio(F.sum(item_revenue()), F.count(item_revenue())),
     }
-    figures = Marketplace.from_parquet(spark, data_dir).items.agg(
+    figures = Marketplace.in_folder(spark, data_dir).items.agg(
         *(value.cast("double").alias(name) for name, value in metrics.items())
     )
     return figures.unpivot([], list(metrics), "metric", "value")

@@ -6,31 +6,53 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.times import in_year
 from tillbook.operators.frames import small_table
-from tillbook.plans import orders, overview, products, revenue, reviews, sellers
+from tillbook.plans.entities import COUNTRY
+from tillbook.plans.orders import count_by_country, count_by_month
+from tillbook.plans.overview import count_headlines, profile_tables
+from tillbook.plans.products import build_scorecard
+from tillbook.plans.revenue import REPORT_YEAR, sum_by_category
+from tillbook.plans.reviews import count_by_score
+from tillbook.plans.sellers import rank_sellers, sum_by_seller
 from tillbook.sources.delimited import publish
 from tillbook.sources.marketplace import Marketplace
-from tillbook.tables import CORE_TABLES
+from tillbook.tables import CORE_TABLES, CUSTOMERS, ITEMS, ORDERS, PRODUCTS, REVIEWS, Table
 from tillbook.workspace import side_by_side, stage
 
+# The columns that the eight reports compute on.
+REPORTED_COLUMNS = {
+    ORDERS: ("order_id", "customer_trx_id", "order_purchase_timestamp"),
+    CUSTOMERS: ("customer_trx_id", *COUNTRY),
+    ITEMS: ("order_id", "product_id", "seller_id", "price", "freight_value"),
+    PRODUCTS: ("product_id", "product_category_name"),
+    REVIEWS: ("order_id", "review_score"),
+}
+
 
 def standard_reports(
-    shop: Marketplace, year: int = revenue.REPORT_YEAR
+    spark: SparkSession, shop: Marketplace, year: int = REPORT_YEAR
 ) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each of the eight reports, by the name it is saved under."""
+    """How to build each of the eight reports, by the name it is saved under.
+
+    The tables are parsed and typed once, into Parquet in the shared folder that all reports read.
+    """
+
+    def copy(table: Table) -> DataFrame:
+        return stage(shop.typed(table).select(*REPORTED_COLUMNS[table]), table.name)
+
+    copies = side_by_side(spark, copy, CORE_TABLES)
+    orders, customers, items, products, reviews = copies
+    orders_in_year = orders.where(in_year("order_purchase_timestamp", year))
     return {
-        "dataset_profile": lambda: overview.profile_tables(shop),
-        "overview_counts": lambda: overview.count_headlines(shop),
-        "orders_by_country": lambda: orders.count_by_country(shop.orders, shop.customers),
-        "orders_by_year_month": lambda: orders.count_by_month(shop.orders),
-        "review_score_distribution": lambda: reviews.count_by_score(shop.reviews),
-        "revenue_by_category": lambda: revenue.sum_by_category(
-            shop.orders_in(year), shop.items, shop.products
-        ),
-        "product_scorecard": lambda: products.build_scorecard(
-            shop.items, shop.products, shop.reviews
-        ),
-        "seller_ranking": lambda: sellers.rank_sellers(sellers.sum_by_seller(shop.items)),
+        "dataset_profile": lambda: profile_tables(shop, dict(zip(CORE_TABLES, copies))),
+        "overview_counts": lambda: count_headlines(orders, customers, items),
+        "orders_by_country": lambda: count_by_country(orders, customers),
+        "orders_by_year_month": lambda: count_by_month(orders),
+        "review_score_distribution": lambda: count_by_score(reviews),
+        "revenue_by_category": lambda: sum_by_category(orders_in_year, items, products),
+        "product_scorecard": lambda: build_scorecard(items, products, reviews),
+        "seller_ranking": lambda: rank_sellers(sum_by_seller(items)),
     }
 
 
@@ -39,19 +61,18 @@ def run_reports(
     input_dir: str,
     output_dir: str,
     *,
-    year: int = revenue.REPORT_YEAR,
+    year: int = REPORT_YEAR,
     single_file: bool = False,
     multi_line: bool = True,
 ) -> DataFrame:
     """Load the five delimited exports and save the eight standard reports as CSV.
 
-    The exports are parsed once, into typed Parquet in the shared folder, from which each report
-    reads only its own columns. Every report replaces its own folder under ``output_dir``, so a
-    stopped run is repaired by running it again. Returns the ``rows`` saved for each ``report``.
+    Every report replaces its own folder under ``output_dir``, so a stopped run is repaired by
+    running it again. With ``single_file`` each folder holds one file. Without ``multi_line``,
+    every line break ends a record, even inside quotes. Returns the ``rows`` of each ``report``.
     """
     exports = Marketplace.from_delimited(spark, input_dir, multi_line=multi_line)
-    typed = side_by_side(spark, lambda table: stage(exports.typed(table), table.name), CORE_TABLES)
-    reports = standard_reports(Marketplace(dict(zip(CORE_TABLES, typed)).__getitem__), year)
+    reports = standard_reports(spark, exports, year)
 
     def save(name: str) -> tuple[str, int]:
         saved = publish(reports[name](), name, f"{output_dir}/{name}", single_file=single_file)

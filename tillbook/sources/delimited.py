@@ -51,16 +51,18 @@ def read_delimited(
     in one task, so if any is larger than ``largest_whole_file`` bytes, the files are read in
     splits and their records are put together afterwards.
     """
-    rows = clean_headers(
-        spark.read.options(**STANDARD_QUOTING).csv(
-            path, sep=separator, header=True, encoding="UTF-8", multiLine=multi_line
-        )
-    )
+    rows = clean_headers(spark.read.options(**export_options(separator, multi_line)).csv(path))
     if multi_line and _has_file_over(spark, path, largest_whole_file):
         return _read_in_splits(spark, path, rows.columns, separator)
     return rows
 
 
+def export_options(separator: str = SEPARATOR, multi_line: bool = True) -> dict:
+    """The options with which Spark's CSV reader reads an export, in batch or as a stream."""
+    layout = {"sep": separator, "header": True, "encoding": "UTF-8", "multiLine": multi_line}
+    return {**layout, **STANDARD_QUOTING}
+
+
 def write_csv(
     rows: DataFrame, folder: str, *, separator: str = ",", single_file: bool = False
 ) -> None:

@@ -5,6 +5,22 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    storage, location = _locate(spark, path)
+    return storage.exists(location)
+
+
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies under it, however the two are spelled."""
+
+    def in_full(name: str) -> str:
+        storage, location = _locate(spark, name)
+        return storage.makeQualified(location).toString().rstrip("/") + "/"
+
+    return in_full(path).startswith(in_full(folder))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder."""
     storage, location = _locate(spark, path)

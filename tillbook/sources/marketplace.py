@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.parsing import parse_sql, quoted
 from tillbook.functions.times import in_year
 from tillbook.operators.frames import no_rows
+from tillbook.sources import files
 from tillbook.sources.delimited import read_delimited
 from tillbook.tables import CUSTOMERS, ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS, REVIEWS, Kind, Table
 
@@ -40,12 +41,26 @@ def empty_as_null(rows: DataFrame) -> DataFrame:
     return apply_kinds(rows, {name: Kind.TEXT for name, kind in rows.dtypes if kind == "string"})
 
 
+def is_delimited(spark: SparkSession, folder: str, table: Table) -> bool:
+    """Whether ``folder`` holds ``table`` only as a delimited export."""
+    has_parquet = files.exists(spark, table.parquet_path(folder))
+    return not has_parquet and files.exists(spark, table.delimited_path(folder))
+
+
 class Marketplace:
     """Lazy access to one set of tables. A table is opened when it is first asked for."""
 
     def __init__(self, read: Callable[[Table], DataFrame]):
         self._read = cache(read)
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> Marketplace:
+        """The tables in ``folder``, each from its Parquet form or else its delimited export."""
+        parquet, delimited = cls.from_parquet(spark, folder), cls.from_delimited(spark, folder)
+        return cls(
+            lambda table: (delimited if is_delimited(spark, folder, table) else parquet).raw(table)
+        )
+
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Marketplace:
         """The Parquet tables in ``folder``, whether as exported or already typed."""

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.session import session_settings
 from tillbook.sources import files
-from tillbook.sources.marketplace import Marketplace
+from tillbook.sources.delimited import export_options
+from tillbook.sources.marketplace import Marketplace, is_delimited
 from tillbook.tables import Table
 from tillbook.workspace import cached
 
@@ -29,21 +30,25 @@ _STATE_DEFAULTS = {
 def stream_tables(
     spark: SparkSession, folder: str, *, files_per_batch: int | None = None
 ) -> Marketplace:
-    """The Parquet tables in ``folder`` as streams with their declared schemas.
+    """The tables in ``folder``, Parquet or delimited, as streams with their declared schemas.
 
-    A table that is a folder is watched for new files. A backlog is cut into batches by size, or
-    by ``files_per_batch`` if given.
+    A table that is a folder is watched for new files. Delimited files must have their columns in
+    the declared order. A backlog is cut into batches by size, or by ``files_per_batch`` if given.
     """
+    limit = {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    if files_per_batch:
+        limit = {"maxFilesPerTrigger": files_per_batch}
+
+    def watched(path: str) -> str:
+        # Spark streams a single file only when it is named by a pattern.
+        return f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path
 
     def read(table: Table) -> DataFrame:
-        path = table.parquet_path(folder)
-        if files.is_file(spark, path):
-            # Spark streams a single file only when it is named by a pattern.
-            path = f"{path[:-1]}[{path[-1]}]"
-        reader = spark.readStream.schema(table.raw_schema)
-        if files_per_batch:
-            return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)
+        reader = spark.readStream.options(**limit)
+        if is_delimited(spark, folder, table):
+            reader = reader.schema(table.text_schema).options(**export_options())
+            return reader.csv(watched(table.delimited_path(folder)))
+        return reader.schema(table.raw_schema).parquet(watched(table.parquet_path(folder)))
 
     return Marketplace(read)
 

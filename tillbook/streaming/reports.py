@@ -146,7 +146,7 @@ def stream_revenue_by_category(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Keep one year's revenue per category current as sold units stream in."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     folder = output_dir or new_folder(spark, "category_revenue")
     job = CategoryRevenue(spark, folder, shop.orders_in(year), shop.products)
     return job.catch_up(stream_tables(spark, data_dir))

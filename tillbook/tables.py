@@ -43,6 +43,11 @@ class Table:
             for name, kind in self.columns.items()
         )
 
+    @property
+    def text_schema(self) -> str:
+        """The schema of the delimited export, in which every value is text."""
+        return ", ".join(f"{name} string" for name in self.columns)
+
     @property
     def converted_columns(self) -> list[str]:
         """The columns that are exported as text but mean something else."""
@@ -168,3 +173,5 @@ EXPORT_LINES = Table(
     },
     arrives_typed=("line_no",),
 )
+
+ALL_TABLES = (*CORE_TABLES, ORDER_UPDATES, EXPORT_LINES)

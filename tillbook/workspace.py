@@ -34,8 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under the shared folder."""
-    return f"{shared_folder(spark)}/tillbook/{purpose}-{uuid.uuid4().hex}"
+    """An unused path under the shared folder, where each application has a folder of its own."""
+    application = spark.conf.get("spark.app.id")
+    return f"{shared_folder(spark)}/tillbook/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
