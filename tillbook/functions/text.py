@@ -29,9 +29,17 @@ def clean_name(name: Column | str) -> Column:
     return F.regexp_replace(without_marks(name), r"(?U)\A\s+|\s+\z", "")
 
 
+def lower_case(text: Column) -> Column:
+    """Text in lower case, whatever the locale of the machine that it runs on."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def plain_spelling(text: str) -> Column:
+    """What the spellings of a label or id have in common: no capitals and no outer spaces."""
+    return lower_case(F.trim(text))
+
+
 def comment_words() -> Column:
     """The lower-cased runs of letters in a review's title and message, in order."""
     comment = F.concat_ws(" ", "review_comment_title_en", "review_comment_message_en")
-    # Under the UNICODE collation, lower-casing ignores the locale of the machine it runs on.
-    lowered = F.collate(F.lower(F.collate(comment, "UNICODE")), "UTF8_BINARY")
-    return F.regexp_extract_all(lowered, F.lit(r"\p{L}+"), 0)
+    return F.regexp_extract_all(lower_case(comment), F.lit(r"\p{L}+"), 0)

@@ -1,8 +1,8 @@
-"""Gapless time series."""
+"""Time series with at most one row per calendar period."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,13 @@ def fill_calendar(series: DataFrame, period: str, step: str) -> DataFrame:
             ),
         )
     )
+
+
+def month_before(value: str, per: str) -> Column:
+    """``value`` in the calendar month before a row's ``month_start``; null if it has no row.
+
+    The table has at most one row for each month and value of column ``per``.
+    """
+    history = Window.partitionBy(per).orderBy("month_start")
+    follows_on = F.lag("month_start").over(history) == F.add_months("month_start", -1)
+    return F.when(follows_on, F.lag(value).over(history))

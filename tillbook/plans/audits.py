@@ -108,16 +108,16 @@ def audit_timelines(orders: DataFrame) -> DataFrame:
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure missing, repeated and conflicting keys, since repeats inflate revenue."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return union_all(audit_key(shop.raw(table), table) for table in CORE_TABLES)
 
 
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each link between the tables how many rows its join loses or multiplies."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return union_all(audit_links(shop, key, links) for key, links in LINKS.items())
 
 
 def order_timeline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order rows whose steps are timed out of sequence."""
-    return audit_timelines(Marketplace.from_parquet(spark, data_dir).orders)
+    return audit_timelines(Marketplace.in_folder(spark, data_dir).orders)

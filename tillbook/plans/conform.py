@@ -54,17 +54,17 @@ def conform_tables(spark: SparkSession, shop: Marketplace, folder: str) -> DataF
 def conform_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type and store the five tables, and count per column the values that typing lost."""
     folder = output_dir or new_folder(spark, "typed_tables")
-    return conform_tables(spark, Marketplace.from_parquet(spark, data_dir), folder)
+    return conform_tables(spark, Marketplace.in_folder(spark, data_dir), folder)
 
 
 def typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the order rows with their five times as timestamps."""
-    return Marketplace.from_parquet(spark, data_dir).orders
+    return Marketplace.in_folder(spark, data_dir).orders
 
 
 def typed_customer_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver each customer row's subscription and first-order dates as dates."""
-    customers = Marketplace.from_parquet(spark, data_dir).customers
+    customers = Marketplace.in_folder(spark, data_dir).customers
     return customers.select(
         "customer_trx_id", "subscriber_id", "subscribe_date", "first_order_date"
     )
@@ -72,12 +72,12 @@ def typed_customer_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the catalogue with weight and dimensions as numbers."""
-    return Marketplace.from_parquet(spark, data_dir).products
+    return Marketplace.in_folder(spark, data_dir).products
 
 
 def typed_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver each review's score as an integer, also where it is off the scale."""
-    reviews = Marketplace.from_parquet(spark, data_dir).reviews
+    reviews = Marketplace.in_folder(spark, data_dir).reviews
     return reviews.select("review_id", "order_id", "review_score")
 
 
@@ -85,7 +85,7 @@ def export_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, single_file: bool = False
 ) -> DataFrame:
     """Export the typed reviews as CSV, replacing earlier output, and return what was saved."""
-    reviews = Marketplace.from_parquet(spark, data_dir).reviews
+    reviews = Marketplace.in_folder(spark, data_dir).reviews
     folder = output_dir or new_folder(spark, "reviews")
     write_csv(reviews, folder, single_file=single_file)
     return read_csv(spark, folder, reviews.schema)

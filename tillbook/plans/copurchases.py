@@ -88,20 +88,20 @@ def mine_category_sets(
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of products that are repeatedly bought in the same order."""
-    return associate_products(order_baskets(Marketplace.from_parquet(spark, data_dir).items))
+    return associate_products(order_baskets(Marketplace.in_folder(spark, data_dir).items))
 
 
 def copurchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group products into families, for bundling and warehouse placement."""
-    return group_products(order_baskets(Marketplace.from_parquet(spark, data_dir).items))
+    return group_products(order_baskets(Marketplace.in_folder(spark, data_dir).items))
 
 
 def copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how central each product is among joint purchases, to pick anchors for promotions."""
-    return rank_by_centrality(order_baskets(Marketplace.from_parquet(spark, data_dir).items))
+    return rank_by_centrality(order_baskets(Marketplace.in_folder(spark, data_dir).items))
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine the sets of categories, of any size, that often occur in one order."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return mine_category_sets(shop.items, shop.products)

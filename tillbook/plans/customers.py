@@ -7,8 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import TOTAL_TYPE, ratio
-from tillbook.functions.times import day_of, days_between, month_of
+from tillbook.functions.money import TOTAL_TYPE, ratio, total
+from tillbook.functions.times import day_of, days_between, month_of, year_and_month
 from tillbook.operators.frames import as_doubles
 from tillbook.operators.ordered import running_total
 from tillbook.plans.entities import buyer_orders, buyers, customer_orders, having, with_revenue
@@ -111,6 +111,29 @@ def follow_cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def split_by_loyalty(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """Each month's buyers and revenue, split into new and returning.
+
+    A buyer is new throughout the month of their first order. The window sees one row per buyer
+    and calendar month.
+    """
+    first_month = F.min("month_start").over(Window.partitionBy("subscriber_id"))
+    is_new, revenue = F.col("is_new"), F.col("revenue")
+    return (
+        with_revenue(buyer_orders(orders, customers), items)
+        .groupBy("subscriber_id", month_of("purchased_at").alias("month_start"))
+        .agg(F.sum(revenue).alias("revenue"))
+        .withColumn("is_new", F.col("month_start") == first_month)
+        .groupBy(*year_and_month("month_start"))
+        .agg(
+            F.count_if(is_new).alias("new_buyers"),
+            F.count_if(~is_new).alias("returning_buyers"),
+            total(F.when(is_new, revenue)).alias("new_revenue"),
+            total(F.when(~is_new, revenue)).alias("returning_revenue"),
+        )
+    )
+
+
 def measure_conversion(customers: DataFrame) -> DataFrame:
     """Per month of subscription: how many subscribers ordered, and after how many days.
 
@@ -146,29 +169,35 @@ def customer_segments(
     spark: SparkSession, data_dir: str, *, frequent_days: int = 60, high_value: float = 150.0
 ) -> DataFrame:
     """Group buyers by number of orders, mean order value and purchase frequency."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     totals = buyers(shop.orders, shop.customers, shop.items)
     return segment_buyers(totals, frequent_days, high_value)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, order count and spend."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(grade_buyers(buyers(shop.orders, shop.customers, shop.items)))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what share of each month's new buyers orders again in each later month."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return follow_cohorts(shop.orders, shop.customers)
 
 
+def new_and_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each month's revenue comes from new buyers and how much from old ones."""
+    shop = Marketplace.in_folder(spark, data_dir)
+    return as_doubles(split_by_loyalty(shop.orders, shop.customers, shop.items))
+
+
 def subscriber_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many subscribers go on to order, and how soon."""
-    return measure_conversion(Marketplace.from_parquet(spark, data_dir).customers)
+    return measure_conversion(Marketplace.in_folder(spark, data_dir).customers)
 
 
 def revenue_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break orders and revenue down by the customer's age band and gender."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(sum_by_age_and_gender(shop.orders, shop.customers, shop.items))

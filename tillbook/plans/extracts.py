@@ -25,19 +25,19 @@ _UNIT = ("order_id", "order_item_id", "product_id")
 
 def item_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the price of every unit sold, reading no other column."""
-    items = Marketplace.from_parquet(spark, data_dir).items
+    items = Marketplace.in_folder(spark, data_dir).items
     return as_doubles(items.select("seller_id", "product_id", "price"))
 
 
 def item_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what was paid for every unit: price plus freight, null if either is missing."""
-    items = Marketplace.from_parquet(spark, data_dir).items
+    items = Marketplace.in_folder(spark, data_dir).items
     return as_doubles(items.select(*_UNIT, item_revenue().alias("revenue")))
 
 
 def item_freight_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every unit whether it shipped free and how much of its revenue is freight."""
-    return Marketplace.from_parquet(spark, data_dir).items.select(
+    return Marketplace.in_folder(spark, data_dir).items.select(
         *_UNIT,
         (F.col("freight_value") == 0).alias("free_shipping"),
         ratio("freight_value", item_revenue()).alias("freight_share"),
@@ -47,25 +47,25 @@ def item_freight_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order rows that have both a purchase and a delivery time."""
     times = ("order_purchase_timestamp", "order_delivered_customer_date")
-    orders = Marketplace.from_parquet(spark, data_dir).orders
+    orders = Marketplace.in_folder(spark, data_dir).orders
     return having(orders, *times).select("order_id", "order_status", *times)
 
 
 def orders_in_year(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """List the order rows bought in one year."""
-    orders = Marketplace.from_parquet(spark, data_dir).orders_in(year)
+    orders = Marketplace.in_folder(spark, data_dir).orders_in(year)
     return orders.select("order_id", "order_status", "order_purchase_timestamp")
 
 
 def purchase_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every order row the calendar year and month that it is reported under."""
-    orders = Marketplace.from_parquet(spark, data_dir).orders
+    orders = Marketplace.in_folder(spark, data_dir).orders
     return orders.select("order_id", *year_and_month("order_purchase_timestamp"))
 
 
 def order_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all order rows by status, missing first, then newest purchase first, undated last."""
-    orders = Marketplace.from_parquet(spark, data_dir).orders
+    orders = Marketplace.in_folder(spark, data_dir).orders
     return orders.select("order_status", "order_purchase_timestamp", "order_id").orderBy(
         F.asc_nulls_first("order_status"), F.desc_nulls_last("order_purchase_timestamp"), "order_id"
     )
@@ -74,26 +74,26 @@ def order_book(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every catalogue entry the category that it is reported under."""
     category = or_unknown("product_category_name").alias("product_category_name")
-    return Marketplace.from_parquet(spark, data_dir).products.select("product_id", category)
+    return Marketplace.in_folder(spark, data_dir).products.select("product_id", category)
 
 
 def order_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair order rows with their customers' countries; unpaired rows on either side drop out."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     places = country_copies(shop.customers)
     return spread_join(shop.orders, places, "customer_trx_id").select("order_id", *places.columns)
 
 
 def items_in_year(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """List the units of the orders bought in one year, with their purchase time in that year."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     sold = spread_join(priced(shop.items), order_copies(shop.orders_in(year)), "order_id")
     return as_doubles(sold.select(*_UNIT, "revenue", "purchased_at", "order_rows"))
 
 
 def item_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every unit with each category of its product, keeping unknown products."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return lookup(shop.items, category_copies(shop.products), "product_id").select(
         *_UNIT,
         or_unknown("product_category_name").alias("product_category_name"),
@@ -103,7 +103,7 @@ def item_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every unit with each valid score given to its order, keeping units without one."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     scores = (
         shop.reviews.where(has_valid_score())
         .groupBy("order_id", "review_score")

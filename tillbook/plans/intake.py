@@ -152,7 +152,7 @@ def infer_file_types(lines: DataFrame) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Marketplace.from_parquet(spark, data_dir).raw(EXPORT_LINES)
+    return Marketplace.in_folder(spark, data_dir).raw(EXPORT_LINES)
 
 
 def load_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

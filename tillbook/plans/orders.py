@@ -119,7 +119,7 @@ def orders_by_country(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save and return the number of distinct orders per customer country."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return publish(count_by_country(shop.orders, shop.customers), "orders_by_country", output_dir)
 
 
@@ -127,27 +127,27 @@ def orders_by_year_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save and return the number of distinct orders per month of purchase."""
-    report = count_by_month(Marketplace.from_parquet(spark, data_dir).orders)
+    report = count_by_month(Marketplace.in_folder(spark, data_dir).orders)
     return publish(report, "orders_by_year_month", output_dir)
 
 
 def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the order rows under each spelling of each status."""
-    orders = Marketplace.from_parquet(spark, data_dir).orders
+    orders = Marketplace.in_folder(spark, data_dir).orders
     return orders.groupBy("order_status").agg(F.count("*").alias("order_rows"))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order its basket size, value and latest valid review score."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(total_per_order(shop.orders, shop.items, shop.reviews))
 
 
 def order_funnel_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month's orders through approval, hand-over and delivery."""
-    return follow_funnel(Marketplace.from_parquet(spark, data_dir).orders)
+    return follow_funnel(Marketplace.in_folder(spark, data_dir).orders)
 
 
 def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the backlog of undelivered orders day by day."""
-    return track_backlog(Marketplace.from_parquet(spark, data_dir).orders)
+    return track_backlog(Marketplace.in_folder(spark, data_dir).orders)

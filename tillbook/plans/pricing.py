@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import MONEY_PLACES, ratio, rounded_mean
+from tillbook.functions.money import MONEY_PLACES, or_zero, ratio, rounded_mean
+from tillbook.functions.times import month_of, year_and_month
+from tillbook.operators.calendars import month_before
 from tillbook.operators.frames import as_doubles
 from tillbook.operators.joins import spread_join
 from tillbook.operators.ordered import running_total
-from tillbook.plans.entities import catalogue, having
+from tillbook.plans.entities import catalogue, dated_orders, having, with_category
 from tillbook.sources.marketplace import Marketplace
 
 
@@ -90,9 +92,38 @@ def relate_freight_to_weight(items: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
+def index_prices(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """A monthly ``price_index`` per category, starting at 100, that ignores shifts in what sells.
+
+    Only products sold in two months running are compared. ``price_change`` is the geometric mean
+    of their changes, and null in a month without such products, where the index stands still.
+    """
+    category = "product_category_name"
+    monthly = (
+        spread_join(having(items, "product_id").where("price > 0"), dated_orders(orders), "order_id")
+        .groupBy("product_id", month_of("purchased_at").alias("month_start"))
+        .agg(F.avg(F.ln("price")).alias("level"))
+    )
+    # Both windows see at most one row per calendar month.
+    change = F.col("level") - month_before("level", per="product_id")
+    so_far = Window.partitionBy(category).orderBy("month_start")
+    return (
+        with_category(monthly.withColumn("change", change), products)
+        .groupBy(category, "month_start")
+        .agg(F.count("change").alias("matched_products"), F.avg("change").alias("change"))
+        .select(
+            category,
+            *year_and_month("month_start"),
+            "matched_products",
+            F.expm1("change").alias("price_change"),
+            (100 * F.exp(or_zero(F.sum("change").over(so_far)))).alias("price_index"),
+        )
+    )
+
+
 def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up all unit prices in one row, also when nothing was sold."""
-    return Marketplace.from_parquet(spark, data_dir).items.agg(
+    return Marketplace.in_folder(spark, data_dir).items.agg(
         F.count("*").alias("total_items"),
         F.count("price").alias("priced_items"),
         ratio(F.sum("price"), F.count("price")).alias("avg_price"),
@@ -105,16 +136,22 @@ def product_mean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         rounded_mean(F.sum(column), F.count(column), MONEY_PLACES).alias(name)
         for name, column in (("avg_price", "price"), ("avg_freight", "freight_value"))
     )
-    items = Marketplace.from_parquet(spark, data_dir).items
+    items = Marketplace.in_folder(spark, data_dir).items
     return as_doubles(having(items, "product_id").groupBy("product_id").agg(*means))
 
 
 def price_outliers(spark: SparkSession, data_dir: str, *, factor: float = 5.0) -> DataFrame:
     """Flag units priced far from their product's median, as likely entry errors."""
-    return as_doubles(flag_outliers(Marketplace.from_parquet(spark, data_dir).items, factor))
+    return as_doubles(flag_outliers(Marketplace.in_folder(spark, data_dir).items, factor))
 
 
 def freight_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per category what freight costs per kilogram and how closely it follows weight."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return relate_freight_to_weight(shop.items, shop.products)
+
+
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track like-for-like prices in every category, to tell price rises from growth in volume."""
+    shop = Marketplace.in_folder(spark, data_dir)
+    return index_prices(shop.items, shop.orders, shop.products)

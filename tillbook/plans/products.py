@@ -171,12 +171,12 @@ def find_unsold(products: DataFrame, items: DataFrame, orders: DataFrame, year:
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the units and revenue of every product sold."""
-    return as_doubles(sum_sales(Marketplace.from_parquet(spark, data_dir).items))
+    return as_doubles(sum_sales(Marketplace.in_folder(spark, data_dir).items))
 
 
 def product_sales_and_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each sold product's sales beside its rating, exactly one row per product."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(rate_sales(shop.items, shop.reviews))
 
 
@@ -190,41 +190,41 @@ def product_scorecard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save and return units, revenue, rating and category of every product sold."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     report = build_scorecard(shop.items, shop.products, shop.reviews)
     return publish(report, "product_scorecard", output_dir)
 
 
 def top_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the product with the most units sold, with its revenue, category and rating."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(pick_top_product(shop.items, shop.products, shop.reviews))
 
 
 def best_selling_products(spark: SparkSession, data_dir: str, *, count: int = 50) -> DataFrame:
     """List the products with the most units sold, without sorting the whole catalogue."""
-    return as_doubles(pick_best_sellers(Marketplace.from_parquet(spark, data_dir).items, count))
+    return as_doubles(pick_best_sellers(Marketplace.in_folder(spark, data_dir).items, count))
 
 
 def product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all products sold by units, then revenue; equal products share a rank."""
-    sales = sum_sales(Marketplace.from_parquet(spark, data_dir).items)
+    sales = sum_sales(Marketplace.in_folder(spark, data_dir).items)
     ranked = dense_rank(sales, highest=["quantity_sold", "total_revenue"], key="product_id")
     return as_doubles(ranked.select("rank", *sales.columns))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """List the best-selling products of every category."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(pick_category_leaders(shop.items, shop.products, count))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class products as A, B or C by their place in cumulative revenue."""
-    return as_doubles(classify_by_revenue(Marketplace.from_parquet(spark, data_dir).items))
+    return as_doubles(classify_by_revenue(Marketplace.in_folder(spark, data_dir).items))
 
 
 def unsold_products(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """List the products that did not sell in a year, which the sales reports never show."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return find_unsold(shop.products, shop.items, shop.orders, year)

@@ -148,23 +148,23 @@ def revenue_by_category(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Save and return one year's revenue, units and orders per product category."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     report = sum_by_category(shop.orders_in(year), shop.items, shop.products)
     return publish(report, "revenue_by_category", output_dir)
 
 
 def revenue_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up what was paid for each order that has items."""
-    return as_doubles(order_revenue(Marketplace.from_parquet(spark, data_dir).items))
+    return as_doubles(order_revenue(Marketplace.in_folder(spark, data_dir).items))
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly revenue with growth on the month and the year before."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(measure_growth(shop.orders, shop.items))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sales by year, country and category with every subtotal."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(build_cube(shop.orders, shop.customers, shop.items, shop.products))

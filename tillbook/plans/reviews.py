@@ -90,7 +90,7 @@ def score_words(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
 
 def valid_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Return the reviews with a valid score and set the others aside, raw, for inspection."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     quarantine = output_dir or new_folder(spark, "rejected_reviews")
     replace_table(reject_reviews(shop.raw(REVIEWS)), quarantine)
     return shop.reviews.where(has_valid_score()).select(
@@ -102,13 +102,13 @@ def review_score_distribution(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save and return the number of valid reviews at each score."""
-    report = count_by_score(Marketplace.from_parquet(spark, data_dir).reviews)
+    report = count_by_score(Marketplace.in_folder(spark, data_dir).reviews)
     return publish(report, "review_score_distribution", output_dir)
 
 
 def review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the number and mean score of valid reviews, and the number rejected."""
-    return as_doubles(summarize_scores(Marketplace.from_parquet(spark, data_dir).reviews))
+    return as_doubles(summarize_scores(Marketplace.in_folder(spark, data_dir).reviews))
 
 
 def invalid_review_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def invalid_review_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comments_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many reviews at each valid score come with a title or a message."""
-    valid = Marketplace.from_parquet(spark, data_dir).reviews.where(has_valid_score())
+    valid = Marketplace.in_folder(spark, data_dir).reviews.where(has_valid_score())
     return valid.groupBy("review_score").agg(
         F.count("*").alias("total_reviews"),
         F.count("review_comment_title_en").alias("with_title"),
@@ -128,16 +128,16 @@ def comments_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_score_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the mean valid score by the month of writing; undated reviews are one group."""
-    valid = Marketplace.from_parquet(spark, data_dir).reviews.where(has_valid_score())
+    valid = Marketplace.in_folder(spark, data_dir).reviews.where(has_valid_score())
     return valid.groupBy(*year_and_month("review_creation_date")).agg(*score_profile())
 
 
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how scores fall as delivery slips past the promised date."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return score_by_delay(shop.orders, shop.reviews)
 
 
 def review_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words in comments that go with low or high scores."""
-    return score_words(Marketplace.from_parquet(spark, data_dir).reviews)
+    return score_words(Marketplace.in_folder(spark, data_dir).reviews)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import MONEY_PLACES, rounded_mean, total
+from tillbook.functions.money import MONEY_PLACES, ratio, rounded_mean, total
 from tillbook.functions.times import day_of, month_of, year_and_month
+from tillbook.operators.calendars import month_before
 from tillbook.operators.frames import as_doubles
 from tillbook.operators.joins import spread_join
 from tillbook.operators.ordered import dense_rank
-from tillbook.plans.entities import dated_orders, having, priced
+from tillbook.plans.entities import dated_orders, having, priced, with_category
 from tillbook.sources.delimited import publish
 from tillbook.sources.marketplace import Marketplace
 
@@ -67,16 +68,13 @@ def rank_each_month(orders: DataFrame, items: DataFrame) -> DataFrame:
         key="seller_id",
         within=["month_start"],
     )
-    # A seller has at most one row per calendar month here.
-    career = Window.partitionBy("seller_id").orderBy("month_start")
-    sold_last_month = F.lag("month_start").over(career) == F.add_months("month_start", -1)
     return ranked.select(
         *year_and_month("month_start"),
         "seller_id",
         "total_revenue",
         "total_orders",
         "rank",
-        F.when(sold_last_month, F.lag("rank").over(career)).alias("previous_rank"),
+        month_before("rank", per="seller_id").alias("previous_rank"),
     )
 
 
@@ -97,30 +95,59 @@ def roll_revenue(orders: DataFrame, items: DataFrame, days: int = 30) -> DataFra
     )
 
 
+def measure_concentration(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category: its earning sellers, the largest one's share, and the Herfindahl index.
+
+    The index is the sum of the squared revenue shares: 1 for a single seller, near 0 for many.
+    """
+    revenue = F.col("revenue")
+    whole = F.sum(revenue)
+    return (
+        with_category(having(priced(items), "seller_id"), products)
+        .groupBy("product_category_name", "seller_id")
+        .agg(F.sum(revenue).alias("revenue"))
+        .where(revenue > 0)
+        .groupBy("product_category_name")
+        .agg(
+            F.count("*").alias("total_sellers"),
+            whole.alias("total_revenue"),
+            F.min_by("seller_id", F.struct(-revenue, "seller_id")).alias("top_seller_id"),
+            ratio(F.max(revenue), whole).alias("top_seller_share"),
+            ratio(F.sum(F.pow(revenue, 2)), F.pow(whole, 2)).alias("herfindahl_index"),
+        )
+    )
+
+
 def seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every seller's revenue, orders, units and mean revenue per unit."""
-    return as_doubles(round_totals(sum_by_seller(Marketplace.from_parquet(spark, data_dir).items)))
+    return as_doubles(round_totals(sum_by_seller(Marketplace.in_folder(spark, data_dir).items)))
 
 
 def seller_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save and return all sellers ranked by revenue, then by number of orders."""
-    report = rank_sellers(sum_by_seller(Marketplace.from_parquet(spark, data_dir).items))
+    report = rank_sellers(sum_by_seller(Marketplace.in_folder(spark, data_dir).items))
     return publish(report, "seller_ranking", output_dir)
 
 
 def seller_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the different products that each seller has sold; missing ids do not count."""
-    items = Marketplace.from_parquet(spark, data_dir).items
+    items = Marketplace.in_folder(spark, data_dir).items
     return items.groupBy("seller_id").agg(F.count_distinct("product_id").alias("total_products"))
 
 
 def seller_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the sellers within every month and show where each stood the month before."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(rank_each_month(shop.orders, shop.items))
 
 
 def seller_rolling_revenue(spark: SparkSession, data_dir: str, *, days: int = 30) -> DataFrame:
     """Give each seller's daily revenue with trailing revenue and orders."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(roll_revenue(shop.orders, shop.items, days))
+
+
+def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each category's revenue depends on a few sellers."""
+    shop = Marketplace.in_folder(spark, data_dir)
+    return as_doubles(measure_concentration(shop.items, shop.products))

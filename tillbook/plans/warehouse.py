@@ -14,7 +14,14 @@ from tillbook.functions.times import month_of, year_and_month
 from tillbook.operators.frames import as_doubles
 from tillbook.operators.joins import lookup, spread_join
 from tillbook.operators.ordered import number_runs
-from tillbook.plans.entities import customer_orders, dated_orders, having, priced, with_category
+from tillbook.plans.entities import (
+    customer_orders,
+    dated_orders,
+    having,
+    latest_updates,
+    priced,
+    with_category,
+)
 from tillbook.plans.revenue import sum_by_month
 from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import MergedTable, replace_partitions, replace_table
@@ -44,13 +51,6 @@ def build_item_facts(
     )
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """Each order's winning update: the latest ``changed_at``, then the highest ``update_id``."""
-    details = F.struct(*updates.drop("order_id").columns)
-    latest = F.max_by(details, F.struct("changed_at", "update_id")).alias("latest")
-    return having(updates, "order_id").groupBy("order_id").agg(latest).select("order_id", "latest.*")
-
-
 def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace all rows of each updated order by its winning update, or insert it if it is new.
 
@@ -171,7 +171,7 @@ def order_item_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one wide table of sold units, in folders by year and month, and return it."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     facts = build_item_facts(shop.items, shop.orders, shop.customers, shop.products)
     return as_doubles(replace_table(facts, output_dir or new_folder(spark, "item_facts"), _MONTH))
 
@@ -180,7 +180,7 @@ def orders_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:
     """Keep a stored orders table current by merging the feed of changes, batch by batch."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     table = current_orders(spark, output_dir or new_folder(spark, "current_orders"))
     start_orders(table, shop.orders)
     for batch in by_arrival(shop.updates, batches):
@@ -192,7 +192,7 @@ def order_status_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store and return the history of each order's statuses with their periods of validity."""
-    history = build_status_history(Marketplace.from_parquet(spark, data_dir).updates)
+    history = build_status_history(Marketplace.in_folder(spark, data_dir).updates)
     return replace_table(history, output_dir or new_folder(spark, "status_history"))
 
 
@@ -200,7 +200,7 @@ def monthly_revenue_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store monthly revenue, refresh the months that the feed affects, and compare the two."""
-    shop = Marketplace.from_parquet(spark, data_dir)
+    shop = Marketplace.in_folder(spark, data_dir)
     folder = output_dir or new_folder(spark, "monthly_revenue")
     dated = dated_orders(shop.orders)
     store_monthly_revenue(dated, shop.items, folder)
