@@ -16,6 +16,7 @@ from tillbook.tables import CORE_TABLES, ORDERS
 STATUSES = ["created", "approved", "approved", "shipped", "delivered", "canceled", "DELIVERED "]
 COUNTRIES = [("Aland", "AL"), ("Borduria", "BO"), ("borduria ", "BO"), ("Čarovia", None)]
 CATEGORIES = ["Toys", "toys", "Books", "#N/A", "Unknown", "Yarn", 'Pots; "Pans"', "Éclairs"]
+PRICES = ["10.00", "10", " 1e1 ", "0.1", "0.2", "1.005", "-5.50", "150", "0"]
 COMMENTS = [
     "Arrived late; the box was broken",
     'So much for "express", really',
@@ -29,6 +30,7 @@ COMMENTS = [
 BAD_TIMES = ["2024-02-30 03:04", "2024-01-02 3:04", "2024-01-02", " 2024-01-02 03:04", "n/a"]
 BAD_DATES = ["2023-13-01", "2023-1-5", "2023-01-05 00:00", "05/01/2023"]
 BAD_NUMBERS = ["1,5", "#N/A", "NaN", "Infinity", "1d", "  ", "١٢"]
+ODD_SCORES = [" 4 ", "+2", "4.5", "five", "0", " "]
 EDGE_TIMES = ["2024-03-31 02:30", "2023-12-31 23:59:59", "2024-01-01 00:00", "2025-01-01 00:00"]
 
 
@@ -88,7 +90,7 @@ class _Maker:
             "product_id": self.key("p", 90),
             "seller_id": self.key("s", 120),
             "shipping_limit_date": self.time(self.bought(order_id), 2, 4),
-            "price": self.number("10.00", "10", " 1e1 ", "0.1", "0.2", "1.005", "-5.50", "150", "0"),
+            "price": self.number(*PRICES),
             "freight_value": self.number("0.00", "0.2", ".1", "2.50", "-0.00", "-1", "+7."),
         }
 
@@ -108,7 +110,7 @@ class _Maker:
         return {
             "review_id": self.key("r", 200),
             "order_id": order_id,
-            "review_score": self.dirty(self.pick("1234556"), [" 4 ", "+2", "4.5", "five", "0", " "]),
+            "review_score": self.dirty(self.pick("1234556"), ODD_SCORES),
             "review_comment_title_en": self.pick([None, "", "Broken", "Poor; avoid"]),
             "review_comment_message_en": self.dirty(self.pick(COMMENTS)),
             "review_creation_date": self.time(start, *self.pick([(0, 0), (30, 30), (-2, 40)])),

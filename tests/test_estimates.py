@@ -6,9 +6,10 @@ from collections import defaultdict
 import pytest
 
 from tests.support import assert_matches_sql, rows_of, sample_dir, sql_records, write_tables
+from tillbook.operators.frames import non_null
 from tillbook.plain_sql import plain_sql
 from tillbook.plans import estimates
-from tillbook.plans.entities import having, with_category
+from tillbook.plans.entities import with_category
 from tillbook.sources.marketplace import Marketplace
 
 
@@ -42,14 +43,15 @@ def test_buyers_count_once_in_every_period(spark, data_dir, tmp_path):
 
 def test_price_quantiles_are_real_prices_near_their_rank(spark, data_dir):
     shop, prices = Marketplace.from_parquet(spark, data_dir), defaultdict(list)
-    priced = with_category(having(shop.items, "price"), shop.products)
+    priced = with_category(non_null(shop.items, "price"), shop.products)
     for category, price in sorted(rows_of(priced.select("product_category_name", "price"))):
         prices[category].append(float(price))
 
     estimated = rows_of(estimates.approx_price_quantiles(spark, data_dir))
     assert len(estimated) == 5 * len(prices)
     for category, percentile, count, price in estimated:
-        first, last = bisect_left(prices[category], price) + 1, bisect_right(prices[category], price)
+        first = bisect_left(prices[category], price) + 1
+        last = bisect_right(prices[category], price)
         slack = 0.001 * count + 1
         assert count == len(prices[category])
         assert first <= last

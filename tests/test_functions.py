@@ -49,7 +49,7 @@ UNREADABLE = {
     Kind.DATE: ["2023-13-01", "2023-1-1", "2023", "2023-01-01 00:00", "2023-01-01 "],
     Kind.INTEGER: ["4.5", "4.0", "1e1", "five", "2147483648", " ", "+", "4 4", "٤"],
     Kind.NUMBER: ["1,5", "#N/A", "NaN", "-Infinity", "1e999", "1d", "0x1p3", ".", "1e", " "],
-    Kind.AMOUNT: ["1,5", "¤4.00", "NaN", "inf", "1_000", "١٢", " "],
+    Kind.AMOUNT: ["1,5", "¤4.00", "NaN", "inf", "1_000", "١٢", " ", "1e-99999999"],
 }
 
 

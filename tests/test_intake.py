@@ -1,6 +1,7 @@
 """Delivered files against Python's CSV reader."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.plain_python import (
     delivered_files,
@@ -9,8 +10,9 @@ from tests.plain_python import (
     typed_record,
     typed_value,
 )
-from tests.support import assert_same_rows, records, rows_of, write_tables
+from tests.support import assert_same_rows, records, rows_of, sample_dir, write_tables
 from tillbook.plans import intake
+from tillbook.session import session_settings
 from tillbook.tables import CORE_TABLES, ITEMS, PRODUCTS, REVIEWS, Kind
 
 
@@ -107,3 +109,16 @@ def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
     assert stored.columns[:3] == ["file_name", "Product_ID", "Product_Category_Name"]
     expected = [("usual", "p1", "Toys"), ("swapped", "p2", "Books")]
     assert_same_rows(rows_of(stored.select(stored.columns[:3])), expected)
+
+
+@pytest.mark.parametrize("job", [intake.load_deliveries, intake.delivered_reviews])
+def test_real_files_in_many_splits_equal_their_lines_table(spark, tmp_path, job):
+    data_dir = sample_dir("sf0.001")
+    for file_name, lines in delivered_files(data_dir).items():
+        (tmp_path / file_name).parent.mkdir(exist_ok=True)
+        (tmp_path / file_name).write_bytes("\n".join(lines.values()).encode())
+    (tmp_path / "Budget.csv").write_text("not;an\nexport;file\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        found = job(spark, str(tmp_path))
+        found = rows_of(found.withColumn("file_name", F.substring_index("file_name", "/", -2)))
+    assert_same_rows(found, rows_of(job(spark, data_dir)))

@@ -1,5 +1,6 @@
 """Every job against its plain SQL, on sample, messy and empty tables."""
 
+import re
 from importlib.resources import files
 
 import pytest
@@ -15,6 +16,8 @@ STATEMENTS = {
     for name in JOBS
     if (files(f"tillbook.{package}") / "sql" / f"{name}.sql").is_file()
 }
+# A streamed report is held to the statement of its batch form.
+STATEMENTS |= {f"stream_{job}": sql for job, sql in STATEMENTS.items() if f"stream_{job}" in JOBS}
 SORTED = {
     "best_selling_products",
     "order_book",
@@ -31,11 +34,13 @@ ROWS_WITHOUT_INPUT = {"dataset_schema": 38, "approx_overview_counts": 3}
 def check(spark, name, data_dir):
     result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, data_dir, STATEMENTS[name], ordered=name in SORTED)
+    return result
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, name):
-    check(spark, name, sample_dir("sf0.001"))
+def test_sample_tables(spark, name, capsys):
+    check(spark, name, sample_dir("sf0.001")).explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

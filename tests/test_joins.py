@@ -25,9 +25,9 @@ def small_partitions(spark):
 
 @pytest.fixture(scope="module")
 def sides(spark):
-    left = small_table(spark, [("a", 1), ("a", 1), ("b", 2), (None, 3), ("z", 4)], "k string, l int")
-    right = small_table(spark, [("a", 5), ("a", 6), ("b", 7), (None, 8)], "k string, r int")
-    return left, right
+    left = [("a", 1), ("a", 1), ("b", 2), (None, 3), ("z", 4)]
+    right = [("a", 5), ("a", 6), ("b", 7), (None, 8)]
+    return small_table(spark, left, "k string, l int"), small_table(spark, right, "k string, r int")
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,11 @@ def test_keys_of_different_types_are_refused(spark):
         spread_join(spark.range(1), narrow, "id")
 
 
+def test_joins_that_cannot_be_split_are_refused(sides):
+    with pytest.raises(ValueError, match="full"):
+        spread_join(*sides, "k", "full")
+
+
 @pytest.mark.usefixtures("small_partitions")
 def test_hot_key_is_split_where_a_plain_join_leaves_it_whole(lopsided):
     totals = lopsided.groupBy("k").agg(F.max("v").alias("top"))

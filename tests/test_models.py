@@ -12,14 +12,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import (
-    assert_same_rows,
-    records,
-    rows_of,
-    sample_dir,
-    sql_records,
-    write_tables,
-)
+from tests.support import assert_same_rows, records, rows_of, sample_dir, sql_records, write_tables
 from tillbook.models import recommendations
 from tillbook.models.clusters import MEASURES, customer_clusters
 from tillbook.models.complaints import review_complaint_topics
@@ -90,7 +83,8 @@ def test_classifiers_rank_held_out_rows(spark, large_dir, model, least):
             ["order_id"],
             {
                 "shop_orders": from_cut_off(
-                    "order_delivered_customer_date", order_delivered_customer_date="2025-06-01 00:00"
+                    "order_delivered_customer_date",
+                    order_delivered_customer_date="2025-06-01 00:00",
                 )
             },
         ),
@@ -120,7 +114,8 @@ def test_classifiers_rank_held_out_rows(spark, large_dir, model, least):
 def test_changing_the_future_changes_no_prediction(spark, tmp_path, model, key, changes):
     def predictions(data_dir):
         result = model(spark, data_dir)
-        return {(*r[:-1], round(r[-1], 6)) for r in rows_of(result.select(*key, result.columns[-1]))}
+        rows = rows_of(result.select(*key, result.columns[-1]))
+        return {(*row[:-1], round(row[-1], 6)) for row in rows}
 
     assert predictions(sample_dir("sf0.01")) <= predictions(altered(tmp_path, **changes))
 
@@ -216,6 +211,17 @@ def test_forecast_beats_repeating_the_last_week(spark, large_dir):
     assert sum((actual - forecast) ** 2 for *_, actual, forecast in rows) <= 0.8 * repeated
 
 
+def test_a_bulk_order_is_not_expected_again(spark, tmp_path):
+    days = [str(date(2024, 9, 30) - timedelta(days=back)) for back in range(140)]
+    data_dir = write_tables(
+        tmp_path,
+        shop_orders=[{"order_id": day, "order_purchase_timestamp": f"{day} 12:00"} for day in days],
+        order_items=[{"order_id": day} for day in days * 10 + [days[20]] * 700],
+    )
+    forecasts = [row[-1] for row in rows_of(category_demand_forecast(spark, data_dir))]
+    assert forecasts == pytest.approx([10] * 28, rel=0.15)
+
+
 @pytest.mark.parametrize("length", [30, 500])
 def test_a_steady_weekly_rhythm_is_continued(length):
     series = np.resize([900.0, 800, 700, 700, 600, 0, 500], length + 10)
@@ -273,8 +279,11 @@ def test_recommendations_equal_scoring_every_product(spark):
         for buyer, own in chains.items()
         for step, product in enumerate([*own, None])
     ]
-    schema = "subscriber_id string, product_id string, purchased_at timestamp_ntz, order_item_id int"
-    purchases = small_table(spark, rows * 2, schema)
+    purchases = small_table(
+        spark,
+        rows * 2,
+        "subscriber_id string, product_id string, purchased_at timestamp_ntz, order_item_id int",
+    )
     assert_same_rows(rows_of(recommendations.recommend(purchases)), expected)
 
 

@@ -25,7 +25,7 @@ from tillbook.streaming.ingest import OrderIngest
 from tillbook.streaming.job import stream_tables
 from tillbook.streaming.reports import CategoryRevenue, MonthlyOrders, SellerRanking
 from tillbook.streaming.review_match import ReviewMatch
-from tillbook.tables import ALL_TABLES, ORDER_UPDATES, ORDERS
+from tillbook.tables import ALL_TABLES, ORDERS, ORDER_UPDATES
 
 BATCHES = 3
 
@@ -120,8 +120,8 @@ def test_alerts_follow_the_feed_as_files_arrive(spark, tmp_path):
             (10 * number + place, datetime(2025, 1, 1) + timedelta(hours=hour), order, status)
             for place, (hour, order, status) in enumerate(changes)
         ]
-        table = raw_table(ORDER_UPDATES, records("update_id changed_at order_id order_status", *rows))
-        pq.write_table(table, feed / f"{number}.parquet")
+        updates = records("update_id changed_at order_id order_status", *rows)
+        pq.write_table(raw_table(ORDER_UPDATES, updates), feed / f"{number}.parquet")
 
     def alerted():
         return {row.order_id for row in job.catch_up(stream_tables(spark, str(tmp_path))).collect()}

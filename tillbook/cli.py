@@ -35,8 +35,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _holds_tables(spark: SparkSession, folder: str, source: str) -> bool:
-    paths = (path for t in ALL_TABLES for path in (t.parquet_path(source), t.delimited_path(source)))
-    return any(files.lies_in(spark, path, folder) for path in paths)
+    return any(
+        files.lies_in(spark, path, folder)
+        for table in ALL_TABLES
+        for path in (table.parquet_path(source), table.delimited_path(source))
+    )
 
 
 def _parser() -> argparse.ArgumentParser:

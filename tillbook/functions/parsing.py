@@ -15,14 +15,15 @@ from tillbook.tables import Kind
 # The accepted layouts: yyyy-MM-dd, yyyy-MM-dd HH:mm[:ss], whole numbers and decimal numbers.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _WHOLE = r"\s*+[+-]?\d++\s*+"
-_DECIMAL = r"\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+"
+_DIGITS = r"\s*+[+-]?(?:\d++\.?\d*+|\.\d++)"
 _LAYOUTS = {
     Kind.DATE: _DAY,
     Kind.TIME: _DAY + r" \d\d:\d\d(?::\d\d)?",
     Kind.INTEGER: _WHOLE,
     Kind.LONG: _WHOLE,
-    Kind.NUMBER: _DECIMAL,
-    Kind.AMOUNT: _DECIMAL,
+    Kind.NUMBER: _DIGITS + r"(?:[eE][+-]?\d++)?\s*+",
+    # Writing out 1e-99999999 as an exact decimal would stall its task, so exponents stay short.
+    Kind.AMOUNT: _DIGITS + r"(?:[eE][+-]?0*\d{1,3})?\s*+",
 }
 
 

@@ -28,7 +28,8 @@ def summarize_points(points: DataFrame, dimensions: int) -> DataFrame:
     seeds k-means without regard to weights, so crowded cells are repeated in lighter parts.
     """
     axes = [F.col("features")[axis] for axis in range(dimensions)]
-    cell = (F.width_bucket(axis, F.lit(-GRID_REACH), F.lit(GRID_REACH), GRID_STEPS) for axis in axes)
+    reach = F.lit(GRID_REACH)
+    cell = (F.width_bucket(axis, -reach, reach, GRID_STEPS) for axis in axes)
     cells = points.groupBy(*cell).agg(
         F.count("*").alias("rows"), array_to_vector(F.array(*map(F.avg, axes))).alias("mean")
     )
@@ -53,8 +54,7 @@ def cluster_buyers(buyer_totals: DataFrame, clusters: int = 5, starts: int = 3)
 
     varying = [(log - mean) / spread for log, mean, spread in zip(logs, means, spreads) if spread]
     points = habits.select("*", as_features(varying))
-    # In a fixed order and one piece, the summary gives the same groups on any cluster.
-    summary = pin(summarize_points(points, len(varying)).repartition(1).sortWithinPartitions("mean"))
+    summary = pin(summarize_points(points, len(varying)).orderBy("mean"))
 
     def fit(seed: int) -> KMeansModel:
         columns = {"featuresCol": "mean", "weightCol": "weight", "predictionCol": "cluster"}

@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, total
@@ -27,6 +27,8 @@ LEVEL_DAYS = 8 * WEEK
 SHARE_DAYS = 26 * WEEK
 # One year is a single observation of the season, so only this much of its swing is expected again.
 SEASON_TRUST = 0.5
+# What a day sold beyond this many of its category's busy days is a bulk order, not expected again.
+BULK_FACTOR = 3
 
 
 def project_totals(history: np.ndarray, days: int) -> np.ndarray:
@@ -64,15 +66,18 @@ def forecast_demand(
         .where(offset < days)
     )
 
+    # The window sees one row per calendar day.
+    busy_day = F.percentile(units, 0.9).over(Window.partitionBy(category))
+    learned = daily.where(offset < 0).withColumn("units", F.least(units, BULK_FACTOR * busy_day))
+
     history = np.zeros(YEAR + 2 * LEVEL_DAYS)
-    totals = daily.where(offset.between(-len(history), -1)).groupBy(offset).agg(F.sum(units))
+    totals = learned.where(offset >= -len(history)).groupBy(offset).agg(F.sum(units))
     for days_back, sold in totals.collect():
         history[days_back] = sold
     per_recent_unit = project_totals(history, days) / max(history[-SHARE_DAYS:].sum(), 1)
 
     return (
-        daily.where(offset < 0)
-        .groupBy(category)
+        learned.groupBy(category)
         .agg(total(F.when(offset >= -SHARE_DAYS, units)).alias("recent_units"))
         .select("*", F.posexplode(F.lit(per_recent_unit.tolist())).alias("offset", "factor"))
         .join(daily, [category, "offset"], "left")

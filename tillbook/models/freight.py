@@ -11,8 +11,9 @@ from tillbook.functions.money import or_zero, ratio
 from tillbook.functions.text import or_unknown
 from tillbook.functions.times import midnight
 from tillbook.models.learning import CUT_OFF
+from tillbook.operators.frames import non_null
 from tillbook.operators.joins import lookup
-from tillbook.plans.entities import catalogue, customer_orders, having
+from tillbook.plans.entities import catalogue, customer_orders
 from tillbook.sources.marketplace import Marketplace
 from tillbook.workspace import stage
 
@@ -41,7 +42,7 @@ def quote_freight(
     weights = catalogue(products).select(
         "product_id", F.when((chargeable > 0) & (chargeable <= HEAVIEST_KG), chargeable).alias("kg")
     )
-    charged = having(items, "shipping_limit_date").where(F.col("freight_value") >= 0)
+    charged = non_null(items, "shipping_limit_date").where(F.col("freight_value") >= 0)
     described = lookup(
         lookup(charged, weights, "product_id"), customer_orders(orders, customers), "order_id"
     )

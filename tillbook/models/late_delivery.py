@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import or_zero
 from tillbook.functions.times import days_between, midnight
 from tillbook.models.learning import CUT_OFF, as_features, log_size, predict_probability
+from tillbook.operators.frames import non_null
 from tillbook.operators.joins import lookup
-from tillbook.plans.entities import customer_orders, having
+from tillbook.plans.entities import customer_orders
 from tillbook.sources.marketplace import Marketplace
 from tillbook.workspace import stage
 
@@ -38,7 +39,7 @@ def predict_late_deliveries(
     is_training = (F.col("purchased_at") < start) & (F.col("delivered_at") < start)
     clipped = F.least(F.greatest(slip, F.lit(-LONGEST_SLIP)), F.lit(LONGEST_SLIP))
     taken = (
-        having(customer_orders(orders, customers), "purchased_at", "delivered_at", "promised_at")
+        non_null(customer_orders(orders, customers), "purchased_at", "delivered_at", "promised_at")
         .where(is_training | (F.col("purchased_at") >= start))
         .select(
             "order_id",
@@ -50,7 +51,7 @@ def predict_late_deliveries(
         )
     )
     # An order has at most one row per seller here, however many units it holds.
-    sellers = having(items, "seller_id").select("order_id", "seller_id").distinct()
+    sellers = non_null(items, "seller_id").select("order_id", "seller_id").distinct()
     shipments = stage(taken.join(sellers, "order_id", "left"), "shipments")
 
     usual_slip = shipments.agg(or_zero(F.avg("known_slip"))).first()[0]

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import total
 from tillbook.functions.times import midnight
 from tillbook.models.learning import CUT_OFF
-from tillbook.operators.frames import both_ways, union_all
+from tillbook.operators.frames import both_ways, non_null, union_all
 from tillbook.operators.joins import spread_join
 from tillbook.operators.ordered import number_runs
-from tillbook.plans.entities import buyer_orders, having
+from tillbook.plans.entities import buyer_orders
 from tillbook.sources.marketplace import Marketplace
 from tillbook.workspace import stage
 
@@ -35,7 +35,7 @@ PRIOR_BUYERS = 10
 def chain_purchases(purchases: DataFrame) -> DataFrame:
     """Each ``subscriber_id`` and ``product_id`` once, with its ``step`` in the buyer's chain."""
     firsts = (
-        having(purchases, "subscriber_id", "product_id")
+        non_null(purchases, "subscriber_id", "product_id")
         .groupBy("subscriber_id", "product_id")
         .agg(F.min("purchased_at").alias("time"), F.min("order_item_id").alias("line"))
     )

@@ -14,7 +14,7 @@ from tillbook.functions.scores import has_low_score, has_valid_score
 from tillbook.functions.text import comment_words
 from tillbook.functions.times import midnight
 from tillbook.models.learning import CUT_OFF, one_sided_rate
-from tillbook.plans.entities import having
+from tillbook.operators.frames import non_null
 from tillbook.sources.marketplace import Marketplace
 
 # Terms are hashed into this many weights, which fixes the model's size whatever the vocabulary.
@@ -41,7 +41,7 @@ def predict_low_scores(reviews: DataFrame, cut_off: date = CUT_OFF) -> DataFrame
 
     The model is naive Bayes, which learns from a single pass over the earlier comments.
     """
-    commented = having(reviews.where(has_valid_score()), "review_comment_message_en")
+    commented = non_null(reviews.where(has_valid_score()), "review_comment_message_en")
     examples = with_term_features(commented.withColumn("is_low", has_low_score()))
     is_earlier = F.col("review_creation_date") < midnight(cut_off)
     training, scored = examples.where(is_earlier), examples.where(~is_earlier)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
-from tillbook.operators.frames import both_ways
+from tillbook.operators.frames import both_ways, non_null
 from tillbook.operators.joins import lookup, spread_join
 from tillbook.workspace import stage
 
@@ -34,7 +34,7 @@ class Baskets:
 
     def __init__(self, rows: DataFrame, basket: str, item: str, small: int = SMALL_BASKET):
         pairs = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-        self.members = stage(pairs.dropna().distinct(), "basket_members")
+        self.members = stage(non_null(pairs, "basket", "item").distinct(), "basket_members")
         self._small = small
         self.sizes = self.members.groupBy("basket").agg(F.count("*").alias("size"))
         self.count, largest = self.sizes.agg(F.count("*"), or_zero(F.max("size"))).first()
@@ -139,9 +139,9 @@ class Baskets:
     def _add_shared_anchor(self, counted: DataFrame) -> DataFrame:
         """Count one more basket where the smaller of a pair's anchors holds the other item too."""
         own, other = F.col("anchor"), F.col("partner_anchor")
-        probe = F.when(own <= other, F.struct("anchor.basket", F.col("partner").alias("item"))).when(
-            own > other, F.struct("partner_anchor.basket", "item")
-        )
+        partner_in_own = F.struct("anchor.basket", F.col("partner").alias("item"))
+        item_in_other = F.struct("partner_anchor.basket", "item")
+        probe = F.when(own <= other, partner_in_own).when(own > other, item_in_other)
         anchored = lookup(counted, self._anchors, "item")
         anchored = lookup(anchored, self._anchors.toDF("partner", "partner_anchor"), "partner")
         seats = self._large.select(F.struct("basket", "item").alias("probe"), F.lit(1).alias("hit"))

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 
+def non_null(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which none of ``columns`` is null. Unlike ``dropna``, this reaches the scan."""
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, matched by column name; a column that a part lacks is null."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from importlib.resources import files
 
-from tillbook.tables import CUSTOMERS, ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS, REVIEWS, Kind, Table
+from tillbook.tables import CUSTOMERS, ITEMS, ORDERS, ORDER_UPDATES, PRODUCTS, REVIEWS, Kind, Table
 
 _NUMBER = r"\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*"
 TYPING_SQL = {

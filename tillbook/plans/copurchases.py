@@ -10,8 +10,9 @@ from tillbook.functions.money import ratio
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.centrality import page_rank
 from tillbook.operators.components import connected_components
+from tillbook.operators.frames import non_null
 from tillbook.operators.joins import lookup, spread_join
-from tillbook.plans.entities import having, with_category
+from tillbook.plans.entities import with_category
 from tillbook.sources.marketplace import Marketplace
 from tillbook.workspace import stage
 
@@ -68,7 +69,7 @@ def mine_category_sets(
     units it has. FP-growth then finds sets of any size without listing an order's subsets.
     """
     baskets = stage(
-        with_category(having(items, "order_id"), products)
+        with_category(non_null(items, "order_id"), products)
         .groupBy("order_id")
         .agg(F.collect_set("product_category_name").alias("items"))
         .select("items"),

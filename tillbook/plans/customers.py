@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import TOTAL_TYPE, ratio, total
 from tillbook.functions.times import day_of, days_between, month_of, year_and_month
-from tillbook.operators.frames import as_doubles
+from tillbook.operators.frames import as_doubles, non_null
 from tillbook.operators.ordered import running_total
-from tillbook.plans.entities import buyer_orders, buyers, customer_orders, having, with_revenue
+from tillbook.plans.entities import buyer_orders, buyers, customer_orders, with_revenue
 from tillbook.sources.marketplace import Marketplace
 from tillbook.workspace import pin
 
@@ -140,7 +140,7 @@ def measure_conversion(customers: DataFrame) -> DataFrame:
     A first order dated before the subscription converts but stays out of the mean.
     """
     subscribers = (
-        having(customers, "subscriber_id")
+        non_null(customers, "subscriber_id")
         .groupBy("subscriber_id")
         .agg(F.min("subscribe_date").alias("joined"), F.min("first_order_date").alias("ordered"))
     )

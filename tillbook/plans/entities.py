@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import item_revenue, or_zero, total
 from tillbook.functions.scores import has_valid_score
 from tillbook.functions.text import or_unknown
+from tillbook.operators.frames import non_null
 from tillbook.operators.joins import lookup
 
 ORDER_TIMES = {
@@ -29,26 +30,21 @@ COUNTRY = ("customer_country", "customer_country_code")
 _CUSTOMER_DETAILS = ("subscriber_id", "customer_country", "age", "gender")
 
 
-def having(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which none of ``columns`` is null. Unlike ``dropna``, this reaches the scan."""
-    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-
-
 def order_times(orders: DataFrame, *more: Column) -> DataFrame:
     """Each order with its five times, named as in ``ORDER_TIMES``, and any ``more`` aggregates."""
     times = (F.expr(f"min({column}) AS {name}") for name, column in ORDER_TIMES.items())
-    return having(orders, "order_id").groupBy("order_id").agg(*times, *more)
+    return non_null(orders, "order_id").groupBy("order_id").agg(*times, *more)
 
 
 def dated_orders(orders: DataFrame) -> DataFrame:
     """``order_id`` and ``purchased_at`` of the orders that have a purchase time."""
-    return having(order_times(orders).select("order_id", "purchased_at"), "purchased_at")
+    return non_null(order_times(orders).select("order_id", "purchased_at"), "purchased_at")
 
 
 def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order with its times and its customer's subscriber id, country, age and gender."""
     smallest = [F.expr(f"min({name}) AS {name}") for name in _CUSTOMER_DETAILS]
-    details = having(customers, "customer_trx_id").groupBy("customer_trx_id").agg(*smallest)
+    details = non_null(customers, "customer_trx_id").groupBy("customer_trx_id").agg(*smallest)
     return order_times(lookup(orders, details, "customer_trx_id"), *smallest).withColumn(
         "customer_country", or_unknown("customer_country")
     )
@@ -56,7 +52,7 @@ def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def buyer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """``order_id``, ``subscriber_id`` and ``purchased_at`` of the orders that have all three."""
-    known = having(customer_orders(orders, customers), "subscriber_id", "purchased_at")
+    known = non_null(customer_orders(orders, customers), "subscriber_id", "purchased_at")
     return known.select("order_id", "subscriber_id", "purchased_at")
 
 
@@ -64,7 +60,7 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     """Each order's winning update: the latest ``changed_at``, then the highest ``update_id``."""
     details = F.struct(*updates.drop("order_id").columns)
     latest = F.max_by(details, F.struct("changed_at", "update_id")).alias("latest")
-    per_order = having(updates, "order_id").groupBy("order_id")
+    per_order = non_null(updates, "order_id").groupBy("order_id")
     return per_order.agg(latest).select("order_id", "latest.*")
 
 
@@ -75,7 +71,7 @@ def priced(items: DataFrame) -> DataFrame:
 
 def order_revenue(items: DataFrame) -> DataFrame:
     """``order_id`` and ``revenue`` of every order that has items."""
-    per_order = having(items, "order_id").groupBy("order_id")
+    per_order = non_null(items, "order_id").groupBy("order_id")
     return per_order.agg(total(item_revenue()).alias("revenue"))
 
 
@@ -88,7 +84,7 @@ def with_revenue(unique_orders: DataFrame, items: DataFrame) -> DataFrame:
 def order_ratings(reviews: DataFrame, *more: Column) -> DataFrame:
     """Each reviewed order with the ``review_count`` and ``score_sum`` of its valid reviews."""
     return (
-        having(reviews.where(has_valid_score()), "order_id")
+        non_null(reviews.where(has_valid_score()), "order_id")
         .groupBy("order_id")
         .agg(F.count("*").alias("review_count"), F.sum("review_score").alias("score_sum"), *more)
     )
@@ -112,7 +108,7 @@ def catalogue(products: DataFrame) -> DataFrame:
     """Each product with its category and its largest stated weight and volume."""
     volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
     return (
-        having(products, "product_id")
+        non_null(products, "product_id")
         .groupBy("product_id")
         .agg(
             or_unknown(F.min("product_category_name")).alias("product_category_name"),
@@ -133,17 +129,17 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
 def order_copies(orders: DataFrame) -> DataFrame:
     """Each order with its purchase time and the number of ``order_rows`` it has."""
     purchased_at = F.min("order_purchase_timestamp").alias("purchased_at")
-    entries = having(orders, "order_id").groupBy("order_id")
+    entries = non_null(orders, "order_id").groupBy("order_id")
     return entries.agg(purchased_at, F.count("*").alias("order_rows"))
 
 
 def category_copies(products: DataFrame) -> DataFrame:
     """Each pair of product and category with the number of ``product_rows`` it has."""
-    entries = having(products, "product_id").groupBy("product_id", "product_category_name")
+    entries = non_null(products, "product_id").groupBy("product_id", "product_category_name")
     return entries.agg(F.count("*").alias("product_rows"))
 
 
 def country_copies(customers: DataFrame) -> DataFrame:
     """Each pair of customer id and country with the number of ``customer_rows`` it has."""
-    entries = having(customers, "customer_trx_id").groupBy("customer_trx_id", *COUNTRY)
+    entries = non_null(customers, "customer_trx_id").groupBy("customer_trx_id", *COUNTRY)
     return entries.agg(F.count("*").alias("customer_rows"))

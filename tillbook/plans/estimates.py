@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
 from tillbook.functions.times import year_and_month
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import non_null, union_all
 from tillbook.operators.joins import spread_join
-from tillbook.plans.entities import buyer_orders, having, with_category
+from tillbook.plans.entities import buyer_orders, with_category
 from tillbook.plans.overview import headline_ids
 from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import replace_table
@@ -65,7 +65,7 @@ def estimate_price_quantiles(
     prices = F.percentile_approx(F.col("price").cast("double"), fractions, round(1 / rank_error))
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "prices")
     return (
-        with_category(having(items, "price"), products)
+        with_category(non_null(items, "price"), products)
         .groupBy("product_category_name")
         .agg(F.count("*").alias("priced_items"), prices.alias("prices"))
         .select("*", F.explode(by_percentile).alias("percentile", "approx_price"))
@@ -80,7 +80,7 @@ def find_heavy_sellers(items: DataFrame, one_in: int = 1000) -> DataFrame:
     third of that share, so every such product is among its ``2 * one_in`` leaders. A second pass
     counts those few exactly.
     """
-    sold = having(items, "product_id").select("product_id")
+    sold = non_null(items, "product_id").select("product_id")
     lanes = _in_lanes(sold).agg(
         F.expr(f"approx_top_k_accumulate(product_id, {10 * one_in})").alias("sketch"),
         F.count("*").alias("units"),

@@ -14,9 +14,9 @@ from tillbook.functions.money import item_revenue, or_zero, ratio
 from tillbook.functions.scores import has_valid_score
 from tillbook.functions.text import or_unknown
 from tillbook.functions.times import year_and_month
-from tillbook.operators.frames import as_doubles
+from tillbook.operators.frames import as_doubles, non_null
 from tillbook.operators.joins import lookup, spread_join
-from tillbook.plans.entities import category_copies, country_copies, having, order_copies, priced
+from tillbook.plans.entities import category_copies, country_copies, order_copies, priced
 from tillbook.plans.revenue import REPORT_YEAR
 from tillbook.sources.marketplace import Marketplace
 
@@ -48,7 +48,7 @@ def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order rows that have both a purchase and a delivery time."""
     times = ("order_purchase_timestamp", "order_delivered_customer_date")
     orders = Marketplace.in_folder(spark, data_dir).orders
-    return having(orders, *times).select("order_id", "order_status", *times)
+    return non_null(orders, *times).select("order_id", "order_status", *times)
 
 
 def orders_in_year(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Delimited files delivered by other shops, which arrive as a table with one row per line.
+"""Delimited files delivered by other shops, handled as a table with one row per line.
 
 The lines are parsed where they lie, so a file of any size is shared among many tasks.
 """
@@ -11,12 +11,21 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import or_zero
 from tillbook.functions.text import clean_name, has_content, without_marks
 from tillbook.operators.joins import lookup
+from tillbook.sources import files
 from tillbook.sources.inference import inferred_type
-from tillbook.sources.lines import SEPARATOR, assemble_records, fields, in_blocks, without_return
+from tillbook.sources.lines import (
+    SEPARATOR,
+    assemble_records,
+    fields,
+    in_blocks,
+    number_lines,
+    read_blocks,
+    without_return,
+)
 from tillbook.sources.marketplace import Marketplace, apply_kinds
 from tillbook.sources.stored import replace_table
 from tillbook.tables import CORE_TABLES, EXPORT_LINES, ITEMS, REVIEWS, Kind, Table
-from tillbook.workspace import new_folder, side_by_side
+from tillbook.workspace import new_folder, side_by_side, stage
 
 HEADER_LINE = 1
 
@@ -151,13 +160,21 @@ def infer_file_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Marketplace.in_folder(spark, data_dir).raw(EXPORT_LINES)
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines table in ``folder``, or else the lines of the exports at any depth under it."""
+    if files.exists(spark, EXPORT_LINES.parquet_path(folder)):
+        return Marketplace.from_parquet(spark, folder).raw(EXPORT_LINES)
+    # Lines are numbered as they are read, so they are read only once.
+    blocks = read_blocks(spark, folder, recursiveFileLookup="true", pathGlobFilter="*.csv")
+    lines = number_lines(stage(blocks, "delivered_lines"))
+    datasets = "|".join(table.dataset for table in CORE_TABLES)
+    dataset = F.regexp_extract("file_name", rf"/({datasets})\.csv(/[^/]+)?\z", 1)
+    return lines.withColumn("dataset", dataset).where(F.col("dataset") != "")
 
 
 def load_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the delivered files as five tables and report what each file held."""
-    lines = _lines(spark, data_dir)
+    lines = read_deliveries(spark, data_dir)
     folder = output_dir or new_folder(spark, "deliveries")
     loaded = load_tables(lines)
     side_by_side(
@@ -170,7 +187,7 @@ def header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every delivered header name before and after cleaning."""
     both = F.posexplode(F.arrays_zip("as_delivered", "names")).alias("place", "name")
     return (
-        file_headers(_lines(spark, data_dir))
+        file_headers(read_deliveries(spark, data_dir))
         .select("file_name", both)
         .select(
             "file_name",
@@ -183,14 +200,14 @@ def header_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered item files into typed rows, whatever ragged records they hold."""
-    return type_records(line_records(_lines(spark, data_dir), ITEMS), ITEMS)
+    return type_records(line_records(read_deliveries(spark, data_dir), ITEMS), ITEMS)
 
 
 def delivered_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered review files without splitting comments that span lines."""
-    return type_records(quoted_records(_lines(spark, data_dir), REVIEWS), REVIEWS)
+    return type_records(quoted_records(read_deliveries(spark, data_dir), REVIEWS), REVIEWS)
 
 
 def delivered_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every delivered file from all its values."""
-    return infer_file_types(_lines(spark, data_dir))
+    return infer_file_types(read_deliveries(spark, data_dir))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import item_revenue, or_zero
 from tillbook.functions.times import day_of, seconds_between, year_and_month
 from tillbook.operators.calendars import fill_calendar
-from tillbook.operators.frames import as_doubles
+from tillbook.operators.frames import as_doubles, non_null
 from tillbook.operators.joins import spread_join
-from tillbook.plans.entities import COUNTRY, country_copies, having, order_ratings, order_times
+from tillbook.plans.entities import COUNTRY, country_copies, order_ratings, order_times
 from tillbook.sources.delimited import publish
 from tillbook.sources.marketplace import Marketplace
 
@@ -33,7 +33,7 @@ def count_by_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def count_by_month(orders: DataFrame) -> DataFrame:
     """Distinct orders per month of purchase: years ascending, each with its latest month first."""
     return (
-        having(orders, "order_purchase_timestamp")
+        non_null(orders, "order_purchase_timestamp")
         .groupBy(*year_and_month("order_purchase_timestamp"))
         .agg(F.count_distinct("order_id").alias("total_orders"))
         .orderBy("year", F.desc("month"))
@@ -79,7 +79,7 @@ def follow_funnel(orders: DataFrame) -> DataFrame:
         return F.avg(F.when(seconds >= 0, seconds)) / 3600
 
     return (
-        having(order_times(orders), "purchased_at")
+        non_null(order_times(orders), "purchased_at")
         .groupBy(*year_and_month("purchased_at"))
         .agg(
             F.count("*").alias("total_orders"),
@@ -96,14 +96,14 @@ def follow_funnel(orders: DataFrame) -> DataFrame:
 def track_backlog(orders: DataFrame) -> DataFrame:
     """Orders opened, closed and still open on every day. Called-off orders never open."""
     called_off = F.count_if(F.col("order_status").isin(*CALLED_OFF)) > 0
-    live = having(order_times(orders, called_off.alias("called_off")), "purchased_at").where(
+    live = non_null(order_times(orders, called_off.alias("called_off")), "purchased_at").where(
         ~F.col("called_off")
     )
     opens, delivered = day_of("purchased_at"), day_of("delivered_at")
     closes = F.when(delivered < opens, opens).otherwise(delivered)
     events = live.select(F.posexplode(F.array(opens, closes)).alias("is_closing", "day"))
     daily = (
-        having(events, "day")
+        non_null(events, "day")
         .groupBy("day")
         .agg(
             F.sum(1 - F.col("is_closing")).alias("opened_orders"),

@@ -76,10 +76,12 @@ def dataset_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, columns, schema)
 
 
-def overview_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def overview_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, count_null: bool = True
+) -> DataFrame:
     """Save and return the number of distinct orders, customers and sellers."""
     shop = Marketplace.in_folder(spark, data_dir)
-    report = count_headlines(shop.orders, shop.customers, shop.items)
+    report = count_headlines(shop.orders, shop.customers, shop.items, count_null=count_null)
     return publish(report, "overview_counts", output_dir)
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import MONEY_PLACES, or_zero, ratio, rounded_mean
 from tillbook.functions.times import month_of, year_and_month
 from tillbook.operators.calendars import month_before
-from tillbook.operators.frames import as_doubles
+from tillbook.operators.frames import as_doubles, non_null
 from tillbook.operators.joins import spread_join
 from tillbook.operators.ordered import running_total
-from tillbook.plans.entities import catalogue, dated_orders, having, with_category
+from tillbook.plans.entities import catalogue, dated_orders, with_category
 from tillbook.sources.marketplace import Marketplace
+from tillbook.workspace import stage
 
 
 def median_prices(items: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def median_prices(items: DataFrame) -> DataFrame:
     The median is read off cumulative counts of distinct prices, so no task holds all the prices
     of a product.
     """
-    counts = having(items, "product_id", "price").groupBy("product_id", "price").count()
+    counts = non_null(items, "product_id", "price").groupBy("product_id", "price").count()
     cumulative = running_total(counts, "count", order_by=["price"], within=["product_id"])
     reaches_middle = F.col("running") * 2 >= F.col("overall")
     starts_by_middle = (F.col("running") - F.col("count")) * 2 <= F.col("overall")
@@ -51,44 +52,48 @@ def flag_outliers(items: DataFrame, factor: float = 5, min_items: int = 5) -> Da
         "median_price",
         direction.alias("direction"),
     )
-    return having(compared, "direction")
+    return non_null(compared, "direction")
 
 
 def relate_freight_to_weight(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per category: freight per kilogram and the correlation of freight with weight.
 
     All units of a product weigh the same, so the items are reduced to moments per product before
-    the join, and the category's figures are pooled from those.
+    the join. Those are pooled as deviations from the category's means, which keeps their precision
+    where weights or charges lie close together.
     """
-    freight = F.col("freight_value")
-    per_product = (
+    category, freight = "product_category_name", F.col("freight_value")
+    kg, units = F.col("weight_kg"), F.col("units")
+    per_product = stage(
         items.where(freight >= 0)
         .groupBy("product_id")
         .agg(
             F.count("*").alias("units"),
-            F.sum(freight).cast("double").alias("charged"),
-            F.sum(F.pow(freight, 2)).alias("squares"),
+            F.sum(freight).alias("charged"),
+            F.var_pop(freight).alias("variance"),
             F.min(freight).alias("cheapest"),
             F.max(freight).alias("dearest"),
         )
+        .join(catalogue(products).select("product_id", category, kg).where(kg > 0), "product_id"),
+        "freight_moments",
     )
-    kg, units, charged = F.col("weight_kg"), F.col("units"), F.col("charged")
-    count, weight, cost = F.sum(units), F.sum(units * kg), F.sum(charged)
-    covariation = F.sum(kg * charged) - weight * cost / count
-    weight_variation = F.sum(units * kg * kg) - weight * weight / count
-    freight_variation = F.sum("squares") - cost * cost / count
+    means = per_product.groupBy(category).agg(
+        F.sum(units).alias("total_items"),
+        ratio(F.sum(units * kg), F.sum(units)).alias("avg_weight_kg"),
+        ratio(F.sum("charged"), F.sum(units)).alias("avg_freight"),
+        ratio(F.sum("charged"), F.sum(units * kg)).alias("freight_per_kg"),
+    )
+
+    heavier, dearer = kg - F.col("avg_weight_kg"), ratio("charged", units) - F.col("avg_freight")
+    weight_variation = F.sum(units * heavier * heavier)
+    freight_variation = F.sum(units * (dearer * dearer + F.col("variance")))
+    scale = F.sqrt(weight_variation) * F.sqrt(freight_variation)
     both_vary = (F.min(kg) < F.max(kg)) & (F.min("cheapest") < F.max("dearest"))
-    correlation = ratio(covariation, F.sqrt(weight_variation * freight_variation))
+    correlation = F.when(both_vary, ratio(F.sum(units * heavier * dearer), scale))
     return (
-        per_product.join(catalogue(products).where(kg > 0), "product_id")
-        .groupBy("product_category_name")
-        .agg(
-            count.alias("total_items"),
-            ratio(weight, count).alias("avg_weight_kg"),
-            ratio(cost, count).alias("avg_freight"),
-            ratio(cost, weight).alias("freight_per_kg"),
-            F.when(both_vary, correlation).alias("weight_freight_correlation"),
-        )
+        spread_join(per_product, means, category)
+        .groupBy(*means.columns)
+        .agg(correlation.alias("weight_freight_correlation"))
     )
 
 
@@ -99,8 +104,9 @@ def index_prices(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     of their changes, and null in a month without such products, where the index stands still.
     """
     category = "product_category_name"
+    paid_for = non_null(items, "product_id").where(F.col("price") > 0)
     monthly = (
-        spread_join(having(items, "product_id").where("price > 0"), dated_orders(orders), "order_id")
+        spread_join(paid_for, dated_orders(orders), "order_id")
         .groupBy("product_id", month_of("purchased_at").alias("month_start"))
         .agg(F.avg(F.ln("price")).alias("level"))
     )
@@ -137,7 +143,7 @@ def product_mean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, column in (("avg_price", "price"), ("avg_freight", "freight_value"))
     )
     items = Marketplace.in_folder(spark, data_dir).items
-    return as_doubles(having(items, "product_id").groupBy("product_id").agg(*means))
+    return as_doubles(non_null(items, "product_id").groupBy("product_id").agg(*means))
 
 
 def price_outliers(spark: SparkSession, data_dir: str, *, factor: float = 5.0) -> DataFrame:

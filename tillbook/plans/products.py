@@ -9,21 +9,14 @@ from tillbook.functions.money import MONEY_PLACES, item_revenue, or_zero, ratio,
 from tillbook.functions.scores import SCORE_PLACES
 from tillbook.functions.text import UNKNOWN, or_unknown
 from tillbook.functions.times import day_of, in_year
-from tillbook.operators.frames import as_doubles
+from tillbook.operators.frames import as_doubles, non_null
 from tillbook.operators.joins import fan_out, lookup, spread_join
 from tillbook.operators.ordered import dense_rank, running_total
-from tillbook.plans.entities import (
-    catalogue,
-    dated_orders,
-    having,
-    order_ratings,
-    priced,
-    with_category,
-)
+from tillbook.plans.entities import catalogue, dated_orders, order_ratings, priced, with_category
 from tillbook.plans.revenue import REPORT_YEAR
 from tillbook.sources.delimited import publish
 from tillbook.sources.marketplace import Marketplace
-from tillbook.workspace import pin
+from tillbook.workspace import pin, stage
 
 
 def _sales() -> list[Column]:
@@ -89,7 +82,11 @@ def pick_top_product(items: DataFrame, products: DataFrame, reviews: DataFrame)
         .groupBy("product_id")
         .agg(F.min(or_unknown("product_category_name")).alias("category"))
     )
-    rated = rate_sales(items.where(is_winner), reviews)
+    units = stage(
+        items.where(is_winner).select("order_id", "product_id", "price", "freight_value"), "winner"
+    )
+    its_orders = units.select("order_id").distinct()
+    rated = rate_sales(units, spread_join(reviews, its_orders, "order_id", "left_semi"))
     return rated.join(category, "product_id", "left").select(
         "product_id",
         or_unknown("category").alias("product_category_name"),
@@ -99,7 +96,7 @@ def pick_top_product(items: DataFrame, products: DataFrame, reviews: DataFrame)
 
 def _exact_sales(items: DataFrame) -> DataFrame:
     return (
-        having(items, "product_id")
+        non_null(items, "product_id")
         .groupBy("product_id")
         .agg(F.count("*").alias("quantity_sold"), total(item_revenue()).alias("total_revenue"))
     )

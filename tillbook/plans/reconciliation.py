@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio, total
 from tillbook.functions.times import in_year
-from tillbook.operators.frames import as_doubles
+from tillbook.operators.frames import as_doubles, non_null
 from tillbook.operators.joins import lookup, spread_join
-from tillbook.plans.entities import having, latest_updates, order_times, priced, with_category
+from tillbook.plans.entities import latest_updates, order_times, priced, with_category
 from tillbook.plans.orders import CALLED_OFF
 from tillbook.plans.revenue import REPORT_YEAR
 from tillbook.sources.marketplace import Marketplace
 
 
-def bridge_revenue(items: DataFrame, orders: DataFrame, products: DataFrame, year: int) -> DataFrame:
+def bridge_revenue(
+    items: DataFrame, orders: DataFrame, products: DataFrame, year: int
+) -> DataFrame:
     """The steps from all item rows to the category report for ``year``, in units and revenue.
 
     Deductions are negative, so that the last step is the sum of all before it.
@@ -60,7 +62,7 @@ def order_outcomes(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """
     state = ["order_id", "order_status", "order_purchase_timestamp"]
     latest = latest_updates(updates.select(*state, "changed_at", "update_id")).select(*state)
-    unchanged = spread_join(having(orders, "order_id"), latest, "order_id", "left_anti")
+    unchanged = spread_join(non_null(orders, "order_id"), latest, "order_id", "left_anti")
     status = F.col("order_status")
     called_off = F.count_if(status.isin(*CALLED_OFF)) > 0
     return (

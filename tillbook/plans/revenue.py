@@ -9,13 +9,12 @@ from tillbook.functions.money import MONEY_PLACES, ratio, total
 from tillbook.functions.text import UNKNOWN, or_unknown
 from tillbook.functions.times import month_of, year_and_month
 from tillbook.operators.calendars import fill_calendar
-from tillbook.operators.frames import as_doubles
+from tillbook.operators.frames import as_doubles, non_null
 from tillbook.operators.joins import lookup, spread_join
 from tillbook.plans.entities import (
     category_copies,
     customer_orders,
     dated_orders,
-    having,
     order_copies,
     order_revenue,
     priced,
@@ -112,7 +111,7 @@ def build_cube(
     cube is thus applied to the finished cells and never to the items.
     """
     dimensions = ["year", "customer_country", "product_category_name"]
-    placed = having(customer_orders(orders, customers), "purchased_at").select(
+    placed = non_null(customer_orders(orders, customers), "purchased_at").select(
         "order_id", F.year("purchased_at").alias("year"), "customer_country"
     )
     # From here on even the largest order has only one row per category.

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import MONEY_PLACES, ratio, rounded_mean, total
 from tillbook.functions.times import day_of, month_of, year_and_month
 from tillbook.operators.calendars import month_before
-from tillbook.operators.frames import as_doubles
+from tillbook.operators.frames import as_doubles, non_null
 from tillbook.operators.joins import spread_join
 from tillbook.operators.ordered import dense_rank
-from tillbook.plans.entities import dated_orders, having, priced, with_category
+from tillbook.plans.entities import dated_orders, priced, with_category
 from tillbook.sources.delimited import publish
 from tillbook.sources.marketplace import Marketplace
 
@@ -51,7 +51,7 @@ def rank_sellers(sums: DataFrame) -> DataFrame:
 
 def _sales_per(period: Column, orders: DataFrame, items: DataFrame) -> DataFrame:
     return (
-        spread_join(having(priced(items), "seller_id"), dated_orders(orders), "order_id")
+        spread_join(non_null(priced(items), "seller_id"), dated_orders(orders), "order_id")
         .groupBy("seller_id", period)
         .agg(
             total("revenue").alias("total_revenue"),
@@ -103,7 +103,7 @@ def measure_concentration(items: DataFrame, products: DataFrame) -> DataFrame:
     revenue = F.col("revenue")
     whole = F.sum(revenue)
     return (
-        with_category(having(priced(items), "seller_id"), products)
+        with_category(non_null(priced(items), "seller_id"), products)
         .groupBy("product_category_name", "seller_id")
         .agg(F.sum(revenue).alias("revenue"))
         .where(revenue > 0)

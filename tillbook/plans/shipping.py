@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio, total
 from tillbook.functions.times import days_between
+from tillbook.operators.frames import non_null
 from tillbook.operators.joins import lookup
-from tillbook.plans.entities import customer_orders, having, order_ratings, order_times
+from tillbook.plans.entities import customer_orders, order_ratings, order_times
 from tillbook.sources.marketplace import Marketplace
 
 
@@ -43,7 +44,7 @@ def assess_sellers(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> D
     deadline among them.
     """
     shipments = (
-        having(items, "seller_id", "order_id")
+        non_null(items, "seller_id", "order_id")
         .groupBy("seller_id", "order_id")
         .agg(F.min("shipping_limit_date").alias("deadline"))
     )

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import plain_spelling
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import non_null, union_all
 from tillbook.operators.joins import spread_join
-from tillbook.plans.entities import having
 from tillbook.sources.marketplace import Marketplace
 from tillbook.tables import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, REVIEWS
 from tillbook.workspace import stage
@@ -19,8 +18,8 @@ LABEL_COLUMNS = {
     CUSTOMERS: ["customer_country", "customer_country_code", "customer_city", "gender"],
     PRODUCTS: ["product_category_name"],
 }
-# The references between the tables: the table that refers, the id, and the table that defines it.
-REFERENCES = [
+# The ids that tables share: a table that uses one, its column, and the table that defines it.
+FOREIGN_KEYS = [
     (ORDERS, "customer_trx_id", CUSTOMERS),
     (ITEMS, "order_id", ORDERS),
     (ITEMS, "product_id", PRODUCTS),
@@ -30,7 +29,7 @@ REFERENCES = [
 
 def count_spellings(rows: DataFrame, columns: list[str]) -> DataFrame:
     """The ``total_rows`` of each ``spelling`` in each ``column_name``, from one pass."""
-    labels = having(rows.unpivot([], columns, "column_name", "spelling"), "spelling")
+    labels = non_null(rows.unpivot([], columns, "column_name", "spelling"), "spelling")
     return labels.groupBy("column_name", "spelling").agg(F.count("*").alias("total_rows"))
 
 
@@ -54,9 +53,9 @@ def find_near_misses(referring: DataFrame, defining: DataFrame, key: str) -> Dat
 
     Where several ids would fit, the smallest is suggested.
     """
-    defined = having(defining, key).select(key).distinct()
+    defined = non_null(defining, key).select(key).distinct()
     unmatched = (
-        having(referring, key)
+        non_null(referring, key)
         .groupBy(key)
         .agg(F.count("*").alias("total_rows"))
         .join(defined, key, "left_anti")
@@ -76,11 +75,11 @@ def label_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_miss_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the broken references that fixing an id's case or padding would mend."""
+    """List the broken links that fixing an id's case or padding would mend."""
     shop = Marketplace.in_folder(spark, data_dir)
     return union_all(
         find_near_misses(shop.typed(source), shop.typed(target), key).select(
             F.lit(source.dataset).alias("dataset"), F.lit(key).alias("column_name"), "*"
         )
-        for source, key, target in REFERENCES
+        for source, key, target in FOREIGN_KEYS
     )

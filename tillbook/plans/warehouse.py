@@ -8,19 +8,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import TOTAL_TYPE, or_zero
+from tillbook.functions.money import TOTAL_TYPE, or_zero, total
 from tillbook.functions.text import or_unknown
 from tillbook.functions.times import month_of, year_and_month
-from tillbook.operators.frames import as_doubles
+from tillbook.operators.frames import as_doubles, non_null
 from tillbook.operators.joins import lookup, spread_join
 from tillbook.operators.ordered import number_runs
 from tillbook.plans.entities import (
     customer_orders,
     dated_orders,
-    having,
     latest_updates,
     priced,
     with_category,
+    with_revenue,
 )
 from tillbook.plans.revenue import sum_by_month
 from tillbook.sources.marketplace import Marketplace
@@ -57,9 +57,9 @@ def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     Stored rows remember the change they came from and compete with the new ones, so updates may
     be applied late, out of order or twice.
     """
-    changes = having(updates, "order_id").select(*stored.columns)
+    changes = non_null(updates, "order_id").select(*stored.columns)
     changed = changes.select("order_id").distinct()
-    rivals = having(stored, "update_id").join(changed, "order_id", "left_semi")
+    rivals = non_null(stored, "update_id").join(changed, "order_id", "left_semi")
     untouched = spread_join(stored, changed, "order_id", "left_anti")
     return untouched.unionByName(latest_updates(changes.unionByName(rivals)))
 
@@ -96,7 +96,7 @@ def by_arrival(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
 
 def build_status_history(updates: DataFrame) -> DataFrame:
     """Each order's runs of one status, numbered as versions, with their periods of validity."""
-    changes = having(updates, "order_id").select(
+    changes = non_null(updates, "order_id").select(
         "order_id", "changed_at", "update_id", "order_status"
     )
     numbered = number_runs(
@@ -152,17 +152,21 @@ def refresh_monthly_revenue(redated: DataFrame, items: DataFrame, folder: str) -
     Months are recomputed rather than adjusted, so a refresh can be repeated. A month that lost
     all its orders is cleared to zero in the same write.
     """
-    left, entered = month_of("previously"), month_of("purchased_at")
-    moves = redated.where(~left.eqNullSafe(entered)).select(
-        F.explode(F.array(left, entered)).alias("month_start")
+    left, entered = F.col("left"), F.col("month_start")
+    # One pass over orders and items leaves at most one row per pair of calendar months.
+    flows = pin(
+        with_revenue(redated, items)
+        .withColumns({"left": month_of("previously"), "month_start": month_of("purchased_at")})
+        .groupBy(left, entered)
+        .agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
     )
-    # At most one row per calendar month.
-    affected = pin(having(moves, "month_start").distinct())
-    their_orders = redated.join(F.broadcast(affected), entered == affected.month_start, "left_semi")
-    recomputed = affected.join(sum_by_month(their_orders, items), "month_start", "left").select(
-        *year_and_month("month_start"),
-        or_zero("total_orders").alias("total_orders"),
-        or_zero("total_revenue").alias("total_revenue"),
+    moves = flows.where(~left.eqNullSafe(entered))
+    affected = moves.select(F.explode(F.array(left, entered)).alias("month_start")).distinct()
+    recomputed = (
+        non_null(affected, "month_start")
+        .join(flows, "month_start", "left")
+        .groupBy(*year_and_month("month_start"))
+        .agg(total("orders").alias("total_orders"), total("revenue").alias("total_revenue"))
     )
     replace_partitions(recomputed, folder, _MONTH)
 

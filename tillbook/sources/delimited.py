@@ -12,7 +12,13 @@ from pyspark.sql.types import StructType
 from tillbook.functions.text import BYTE_ORDER_MARK
 from tillbook.operators.frames import as_doubles
 from tillbook.sources import files
-from tillbook.sources.lines import SEPARATOR, STANDARD_QUOTING, assemble_records, fields
+from tillbook.sources.lines import (
+    SEPARATOR,
+    STANDARD_QUOTING,
+    assemble_records,
+    fields,
+    read_blocks,
+)
 from tillbook.workspace import new_folder, pin
 
 LARGEST_WHOLE_FILE = 1 << 30
@@ -102,13 +108,6 @@ def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
 def _read_in_splits(
     spark: SparkSession, path: str, names: Sequence[str], separator: str
 ) -> DataFrame:
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line_text"),
-    )
-    records = assemble_records(lines, separator).where(F.col("record_no") > 0)
-    return records.select(fields("record_text", names, separator=separator).alias("record")).select(
-        "record.*"
-    )
+    records = assemble_records(read_blocks(spark, path), separator).where(F.col("record_no") > 0)
+    record = fields("record_text", names, separator=separator)
+    return records.select(record.alias("record")).select("record.*")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -44,6 +44,33 @@ def fields(
     return F.from_csv(text, schema.toDDL(), options)
 
 
+def read_blocks(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The lines of text files, each split of a file as a ``block`` for :func:`assemble_records`."""
+    return (
+        spark.read.options(**options)
+        .text(path, lineSep="\n")
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.col("value").alias("line_text"),
+        )
+    )
+
+
+def number_lines(blocks: DataFrame) -> DataFrame:
+    """Replace the blocks of :func:`read_blocks` by a ``line_no`` that runs through each file."""
+    lines_before = F.sum("lines").over(_earlier(Window.partitionBy("file_name").orderBy("block")))
+    shifts = (
+        blocks.groupBy(*_BLOCK)
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first"))
+        .select(*_BLOCK, (1 + or_zero(lines_before) - F.col("first")).alias("shift"))
+    )
+    return blocks.join(shifts, _BLOCK, "left").select(
+        "file_name", (F.col("line_no") + F.col("shift")).alias("line_no"), "line_text"
+    )
+
+
 def in_blocks(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Add the ``block`` column that :func:`assemble_records` needs, from ``line_no``."""
     return lines.withColumn("block", F.expr(f"line_no DIV {lines_per_block}"))

@@ -13,7 +13,7 @@ from tillbook.functions.times import in_year
 from tillbook.operators.frames import no_rows
 from tillbook.sources import files
 from tillbook.sources.delimited import read_delimited
-from tillbook.tables import CUSTOMERS, ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS, REVIEWS, Kind, Table
+from tillbook.tables import CUSTOMERS, ITEMS, ORDERS, ORDER_UPDATES, PRODUCTS, REVIEWS, Kind, Table
 
 
 def apply_kinds(rows: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:

@@ -98,7 +98,7 @@ class MergedTable:
     folder: str
     schema: str
     fold: Fold
-    rewrite_below: int = 256 << 20
+    rewrite_below: int = 16 << 20
     max_waiting: int = 200
 
     def last_batch(self) -> int | None:

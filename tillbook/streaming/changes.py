@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import hour_of, hours
-from tillbook.plans.entities import having
+from tillbook.operators.frames import non_null
 from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import AppendedTable, MergedTable, adding_up, replacing
 from tillbook.streaming.job import StreamJob, first_sightings, stream_tables
@@ -46,7 +46,7 @@ class HourlyChanges(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.late_updates.append(having(batch, "late").select("late.*"), batch_id)
+        self.late_updates.append(non_null(batch, "late").select("late.*"), batch_id)
         counts = batch.groupBy("hour_start", "order_status").agg(
             F.count_if(F.isnull("late")).alias("changes"), F.count("late").alias("late_changes")
         )
@@ -91,11 +91,11 @@ class OverdueOrders(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._clock.merge(batch.select("last_change"), batch_id)
         latest = self._clock.read().select(F.col("last_change").cast("string")).first()[0]
-        deadline = F.col("deadline")
+        deadline, settled_at = F.col("deadline"), F.col("settled_at")
         is_due = deadline < F.lit(latest).cast("timestamp_ntz")
-        at_fault = deadline.isNotNull() & (F.isnull("settled_at") | (F.col("settled_at") > deadline))
+        at_fault = deadline.isNotNull() & (settled_at.isNull() | (settled_at > deadline))
 
-        touched = having(batch, "order_id").drop("last_change")
+        touched = non_null(batch, "order_id").drop("last_change")
         timed_out = self._watched.read().where(is_due).join(touched, "order_id", "left_anti")
         changed = timed_out.unionByName(touched)
         # Alerts go first: an order must not leave the watch list before its alert is stored.

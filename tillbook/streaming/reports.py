@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import TOTAL_TYPE, item_revenue, total
 from tillbook.functions.times import year_and_month
-from tillbook.operators.frames import as_doubles, union_all
-from tillbook.plans.entities import category_copies, having, order_copies
+from tillbook.operators.frames import as_doubles, non_null, union_all
+from tillbook.plans.entities import category_copies, order_copies
 from tillbook.plans.revenue import REPORT_YEAR, category_sales, rank_categories
 from tillbook.plans.sellers import rank_sellers
 from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import AppendedTable, MergedTable, adding_up
 from tillbook.streaming.job import StreamJob, first_sightings, stream_tables
-from tillbook.workspace import cached, new_folder, side_by_side, stage
+from tillbook.workspace import new_folder, side_by_side, stage
 
 
 class MonthlyOrders(StreamJob):
@@ -27,7 +27,7 @@ class MonthlyOrders(StreamJob):
 
     def prepare(self, streams: Marketplace) -> DataFrame:
         months = streams.orders.select(*year_and_month("order_purchase_timestamp"), "order_id")
-        return first_sightings(having(months, "year"))
+        return first_sightings(non_null(months, "year"))
 
     def condense(self, batch: DataFrame) -> DataFrame:
         return batch.groupBy("year", "month").agg(F.count("order_id").alias("total_orders"))
@@ -53,8 +53,8 @@ class SellerRanking(StreamJob):
     def prepare(self, streams: Marketplace) -> DataFrame:
         """One row per unit, and one with an ``order_id`` when a seller first meets an order."""
         units = streams.items.select("seller_id", item_revenue().alias("revenue"))
-        orders = first_sightings(having(streams.items, "order_id").select("seller_id", "order_id"))
-        return union_all([units, orders])
+        orders = non_null(streams.items, "order_id").select("seller_id", "order_id")
+        return union_all([units, first_sightings(orders)])
 
     def condense(self, batch: DataFrame) -> DataFrame:
         return batch.groupBy("seller_id").agg(

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.scores import has_valid_score
 from tillbook.functions.times import day_of, hours
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import non_null, union_all
 from tillbook.operators.joins import spread_join
-from tillbook.plans.entities import having
 from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import AppendedTable
 from tillbook.streaming.job import StreamJob, stream_tables
@@ -52,11 +51,11 @@ class ReviewMatch(StreamJob):
         both = union_all([purchases, reviews]).withColumn(
             "period", F.coalesce(self._period("purchased_at"), self._period("reviewed_at"))
         )
-        return having(both, "order_id", "period")
+        return non_null(both, "order_id", "period")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = having(batch, "purchased_at").select(*_PURCHASE, "period").distinct()
-        new_reviews = having(batch, "reviewed_at").drop("purchased_at")
+        arrived = non_null(batch, "purchased_at").select(*_PURCHASE, "period").distinct()
+        new_reviews = non_null(batch, "reviewed_at").drop("purchased_at")
         old_purchases = self._purchases.read(before=batch_id, partitions_of=_reaching(batch, -1))
         old_reviews = self._reviews.read(before=batch_id, partitions_of=_reaching(arrived, 1))
         with cached(arrived.join(old_purchases, _PURCHASE, "left_anti")) as new_purchases:
