@@ -72,6 +72,13 @@ def test_hot_key_is_split_where_a_plain_join_leaves_it_whole(lopsided):
     assert "skew=true" in regrouped(lookup(lopsided, totals, "k"))
 
 
+@pytest.mark.usefixtures("small_partitions")
+def test_two_lookups_by_one_key_are_both_split(lopsided):
+    top = lopsided.groupBy("k").agg(F.max("v").alias("top"))
+    bottom = lopsided.groupBy("k").agg(F.min("v").alias("bottom"))
+    assert executed_plan(lookup(lookup(lopsided, top, "k"), bottom, "k")).count("skew=true") == 2
+
+
 @pytest.mark.usefixtures("small_partitions")
 def test_fan_out_splits_a_hot_key_on_the_right(spark, lopsided):
     assert "skew=true" in executed_plan(fan_out(spark.range(60_000).toDF("k"), lopsided, "k"))

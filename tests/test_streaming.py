@@ -95,6 +95,12 @@ def test_hourly_changes_set_each_late_update_aside_once(spark, shuffled_dir, tmp
     assert_same_rows(rows_of(job.late_updates.read()), late)
 
 
+def test_a_small_batch_is_stored_in_few_files(spark, messy_dir, tmp_path):
+    job = HourlyChanges(spark, str(tmp_path))
+    job.catch_up(stream_tables(spark, messy_dir))
+    assert len(job.late_updates.read().inputFiles()) == 1
+
+
 def test_ingest_stores_every_record_once(spark, shuffled_dir, tmp_path):
     job = run_with_a_stop(spark, lambda: OrderIngest(spark, str(tmp_path)), shuffled_dir)
     report, stored = [], []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -32,9 +33,11 @@ def spread_join(
     if unlike:
         raise TypeError(f"Join keys must have the same type on both sides: {unlike}")
     renamed = {key: f"_other_{key}" for key in keys}
-    equal = (f"{a} = {b}" for a, b in zip(_with_hash(keys), _with_hash(renamed.values())))
-    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(" AND ".join(equal)), how)
-    return joined.drop(*renamed.values())
+    # Different joins by one key must not share a partitioning; a repeat of the same join may.
+    seed = zlib.crc32(repr((how, rows.columns, other.columns)).encode())
+    sides = zip(_with_hash(keys, seed), _with_hash(renamed.values(), seed))
+    equal = F.expr(" AND ".join(f"{ours} = {theirs}" for ours, theirs in sides))
+    return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
 def lookup(rows: DataFrame, details: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -52,6 +55,6 @@ def fan_out(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
     return spread_join(rows, matches, on).unionByName(unmatched, allowMissingColumns=True)
 
 
-def _with_hash(keys: Iterable[str]) -> list[str]:
+def _with_hash(keys: Iterable[str], seed: int) -> list[str]:
     names = [quoted(key) for key in keys]
-    return [f"xxhash64({', '.join(names)})", *names]
+    return [f"xxhash64({seed}, {', '.join(names)})", *names]

@@ -45,6 +45,9 @@ class HourlyChanges(StreamJob):
             )
         )
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.hint("rebalance")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.late_updates.append(non_null(batch, "late").select("late.*"), batch_id)
         counts = batch.groupBy("hour_start", "order_status").agg(
@@ -88,6 +91,9 @@ class OverdueOrders(StreamJob):
             .withColumn("deadline", F.col("approved_at") + hours(self.allowed_hours))
         )
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.hint("rebalance")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._clock.merge(batch.select("last_change"), batch_id)
         latest = self._clock.read().select(F.col("last_change").cast("string")).first()[0]

@@ -25,6 +25,12 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stateful stream turns adaptive execution off. The batch queries that store its output need it
+# again, or each would write a file per shuffle partition however few rows it has.
+_BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def stream_tables(
@@ -112,7 +118,10 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.condense(batch)) as rows:
+        with (
+            session_settings(batch.sparkSession, _BATCH_SETTINGS),
+            cached(self.condense(batch)) as rows,
+        ):
             # State is committed only for a batch read in full, even one that is already stored.
             rows.count()
             self.store(rows, batch_id)
