@@ -35,6 +35,18 @@ def spread_out(spark):
         yield
 
 
+@pytest.fixture
+def small_partitions(spark):
+    """Scale the size at which Spark calls a partition skewed down to the test data."""
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory):
     """Small tables full of nulls, repeats, ties and hot keys."""

@@ -11,7 +11,7 @@ from tests.plain_python import (
     typed_value,
 )
 from tests.support import assert_same_rows, records, rows_of, sample_dir, write_tables
-from tillbook.plans import intake
+from tillbook.plans import extracts, intake
 from tillbook.session import session_settings
 from tillbook.tables import CORE_TABLES, ITEMS, PRODUCTS, REVIEWS, Kind
 
@@ -98,6 +98,13 @@ def test_stored_tables_hold_the_reported_records(spark, data_dir, tmp_path):
         assert dict(rows_of(stored.groupBy("file_name").count())) == reported
 
 
+def test_loaded_deliveries_feed_the_reports(spark, tmp_path):
+    data_dir = product_files(tmp_path / "in", f="Product_ID;Product_Category_Name\np1;Toys\np2")
+    intake.load_deliveries(spark, data_dir, str(tmp_path / "out"))
+    categories = extracts.product_categories(spark, str(tmp_path / "out"))
+    assert_same_rows(rows_of(categories), [("p1", "Toys"), ("p2", "Unknown")])
+
+
 def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
     data_dir = product_files(
         tmp_path / "in",

@@ -6,23 +6,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, executed_plan, rows_of
 from tillbook.operators.frames import small_table
 from tillbook.operators.joins import fan_out, lookup, spread_join
-from tillbook.session import session_settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
 
-@pytest.fixture
-def small_partitions(spark):
-    """Scale the size at which Spark calls a partition skewed down to the test data."""
-    settings = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.shuffle.partitions": "64",
-    }
-    with session_settings(spark, settings):
-        yield
-
-
 @pytest.fixture(scope="module")
 def sides(spark):
     left = [("a", 1), ("a", 1), ("b", 2), (None, 3), ("z", 4)]

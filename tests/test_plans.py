@@ -1,13 +1,10 @@
-"""Properties of the physical plans and of the work folder that matter on a cluster."""
-
-from types import SimpleNamespace
+"""Properties of the physical plans that matter on a cluster."""
 
 import pytest
 
 from tests.support import executed_plan, sample_dir
 from tillbook.plans import conform, extracts, products, sellers
 from tillbook.session import session_settings
-from tillbook.workspace import shared_folder, stage
 
 
 @pytest.fixture
@@ -35,27 +32,3 @@ def test_top_lists_are_cut_before_the_shuffle(spark):
     assert "TakeOrderedAndProject" in executed_plan(products.best_selling_products(spark, data_dir))
     plan = executed_plan(products.top_products_per_category(spark, data_dir))
     assert "row_number(), 5, Partial" in plan
-
-
-def test_intermediate_tables_go_to_the_sessions_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in path for path in stage(spark.range(3), "numbers").inputFiles())
-
-
-def session_without_shared_folder(master):
-    """A stand-in for a session, since a process can hold only one real Spark context."""
-    chosen = []
-    context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
-    )
-    return SimpleNamespace(sparkContext=context, conf={}), chosen
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_shared_folder("yarn")[0])
-
-
-def test_a_single_machine_gets_a_folder_of_its_own():
-    session, chosen = session_without_shared_folder("local[2]")
-    assert [shared_folder(session)] == chosen

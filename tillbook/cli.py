@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -15,6 +16,7 @@ from tillbook.session import build_session
 from tillbook.sources import files
 from tillbook.sources.delimited import publish
 from tillbook.tables import ALL_TABLES
+from tillbook.workspace import tidying_up
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -28,10 +30,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         if _holds_tables(spark, folder, source):
             parser.error(f"{folder} would be replaced, but it holds the input tables")
 
-    result = job(spark, **options)
-    if csv_dir:
-        result = publish(result, job.__name__, csv_dir)
-    result.show(shown, truncate=40)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
+    with tidying_up(spark):
+        result = job(spark, **options)
+        if csv_dir:
+            result = publish(result, job.__name__, csv_dir)
+        result.show(shown, truncate=40)
 
 
 def _holds_tables(spark: SparkSession, folder: str, source: str) -> bool:

@@ -10,7 +10,7 @@ from tillbook.sources.delimited import read_csv, write_csv
 from tillbook.sources.marketplace import Marketplace, apply_kinds
 from tillbook.sources.stored import replace_table
 from tillbook.tables import CORE_TABLES, Table
-from tillbook.workspace import new_folder, side_by_side
+from tillbook.workspace import output_folder, side_by_side
 
 _LOSSES = (
     "dataset string, column_name string, "
@@ -53,7 +53,7 @@ def conform_tables(spark: SparkSession, shop: Marketplace, folder: str) -> DataF
 
 def conform_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type and store the five tables, and count per column the values that typing lost."""
-    folder = output_dir or new_folder(spark, "typed_tables")
+    folder = output_folder(spark, output_dir, "typed_tables")
     return conform_tables(spark, Marketplace.in_folder(spark, data_dir), folder)
 
 
@@ -86,6 +86,6 @@ def export_reviews(
 ) -> DataFrame:
     """Export the typed reviews as CSV, replacing earlier output, and return what was saved."""
     reviews = Marketplace.in_folder(spark, data_dir).reviews
-    folder = output_dir or new_folder(spark, "reviews")
+    folder = output_folder(spark, output_dir, "reviews")
     write_csv(reviews, folder, single_file=single_file)
     return read_csv(spark, folder, reviews.schema)

@@ -15,7 +15,7 @@ from tillbook.plans.entities import buyer_orders, with_category
 from tillbook.plans.overview import headline_ids
 from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import replace_table
-from tillbook.workspace import new_folder
+from tillbook.workspace import output_folder
 
 # HyperLogLog sketches of 2^14 one-byte registers have a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -117,7 +117,7 @@ def approx_buyers_by_category(
     """Store monthly buyer sketches per category and estimate longer periods from them alone."""
     shop = Marketplace.in_folder(spark, data_dir)
     sketches = sketch_buyers(shop.orders, shop.customers, shop.items, shop.products)
-    folder = output_dir or new_folder(spark, "buyer_sketches")
+    folder = output_folder(spark, output_dir, "buyer_sketches")
     return roll_up_buyers(replace_table(sketches, folder))
 
 

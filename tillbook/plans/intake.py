@@ -25,7 +25,7 @@ from tillbook.sources.lines import (
 from tillbook.sources.marketplace import Marketplace, apply_kinds
 from tillbook.sources.stored import replace_table
 from tillbook.tables import CORE_TABLES, EXPORT_LINES, ITEMS, REVIEWS, Kind, Table
-from tillbook.workspace import new_folder, side_by_side, stage
+from tillbook.workspace import output_folder, side_by_side, stage
 
 HEADER_LINE = 1
 
@@ -175,7 +175,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def load_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the delivered files as five tables and report what each file held."""
     lines = read_deliveries(spark, data_dir)
-    folder = output_dir or new_folder(spark, "deliveries")
+    folder = output_folder(spark, output_dir, "deliveries")
     loaded = load_tables(lines)
     side_by_side(
         spark, lambda table: replace_table(loaded[table], table.parquet_path(folder)), CORE_TABLES

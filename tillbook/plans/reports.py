@@ -18,7 +18,7 @@ from tillbook.plans.sellers import rank_sellers, sum_by_seller
 from tillbook.sources.delimited import publish
 from tillbook.sources.marketplace import Marketplace
 from tillbook.tables import CORE_TABLES, CUSTOMERS, ITEMS, ORDERS, PRODUCTS, REVIEWS, Table
-from tillbook.workspace import side_by_side, stage
+from tillbook.workspace import side_by_side, stage, tidying_up
 
 # The columns that the eight reports compute on.
 REPORTED_COLUMNS = {
@@ -72,11 +72,12 @@ def run_reports(
     every line break ends a record, even inside quotes. Returns the ``rows`` of each ``report``.
     """
     exports = Marketplace.from_delimited(spark, input_dir, multi_line=multi_line)
-    reports = standard_reports(spark, exports, year)
+    with tidying_up(spark):
+        reports = standard_reports(spark, exports, year)
 
-    def save(name: str) -> tuple[str, int]:
-        saved = publish(reports[name](), name, f"{output_dir}/{name}", single_file=single_file)
-        return name, saved.count()
+        def save(name: str) -> tuple[str, int]:
+            saved = publish(reports[name](), name, f"{output_dir}/{name}", single_file=single_file)
+            return name, saved.count()
 
-    saved_rows = side_by_side(spark, save, list(reports))
+        saved_rows = side_by_side(spark, save, list(reports))
     return small_table(spark, saved_rows, "report string, rows bigint")

@@ -23,7 +23,7 @@ from tillbook.sources.delimited import publish
 from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import replace_table
 from tillbook.tables import REVIEWS, Kind
-from tillbook.workspace import new_folder
+from tillbook.workspace import output_folder
 
 
 def reject_reviews(
@@ -91,7 +91,7 @@ def score_words(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
 def valid_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Return the reviews with a valid score and set the others aside, raw, for inspection."""
     shop = Marketplace.in_folder(spark, data_dir)
-    quarantine = output_dir or new_folder(spark, "rejected_reviews")
+    quarantine = output_folder(spark, output_dir, "rejected_reviews")
     replace_table(reject_reviews(shop.raw(REVIEWS)), quarantine)
     return shop.reviews.where(has_valid_score()).select(
         "review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp"

@@ -26,7 +26,7 @@ from tillbook.plans.revenue import sum_by_month
 from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import MergedTable, replace_partitions, replace_table
 from tillbook.tables import ORDERS
-from tillbook.workspace import new_folder, pin
+from tillbook.workspace import output_folder, pin
 
 _MONTH = ("year", "month")
 _MONTHLY_REVENUE = f"total_orders bigint, total_revenue {TOTAL_TYPE}, year int, month int"
@@ -177,7 +177,8 @@ def order_item_facts(
     """Store one wide table of sold units, in folders by year and month, and return it."""
     shop = Marketplace.in_folder(spark, data_dir)
     facts = build_item_facts(shop.items, shop.orders, shop.customers, shop.products)
-    return as_doubles(replace_table(facts, output_dir or new_folder(spark, "item_facts"), _MONTH))
+    folder = output_folder(spark, output_dir, "item_facts")
+    return as_doubles(replace_table(facts, folder, _MONTH))
 
 
 def orders_upsert(
@@ -185,7 +186,7 @@ def orders_upsert(
 ) -> DataFrame:
     """Keep a stored orders table current by merging the feed of changes, batch by batch."""
     shop = Marketplace.in_folder(spark, data_dir)
-    table = current_orders(spark, output_dir or new_folder(spark, "current_orders"))
+    table = current_orders(spark, output_folder(spark, output_dir, "current_orders"))
     start_orders(table, shop.orders)
     for batch in by_arrival(shop.updates, batches):
         merge_updates(table, batch)
@@ -197,7 +198,7 @@ def order_status_history(
 ) -> DataFrame:
     """Store and return the history of each order's statuses with their periods of validity."""
     history = build_status_history(Marketplace.in_folder(spark, data_dir).updates)
-    return replace_table(history, output_dir or new_folder(spark, "status_history"))
+    return replace_table(history, output_folder(spark, output_dir, "status_history"))
 
 
 def monthly_revenue_refresh(
@@ -205,7 +206,7 @@ def monthly_revenue_refresh(
 ) -> DataFrame:
     """Store monthly revenue, refresh the months that the feed affects, and compare the two."""
     shop = Marketplace.in_folder(spark, data_dir)
-    folder = output_dir or new_folder(spark, "monthly_revenue")
+    folder = output_folder(spark, output_dir, "monthly_revenue")
     dated = dated_orders(shop.orders)
     store_monthly_revenue(dated, shop.items, folder)
     before = pin(read_monthly_revenue(spark, folder)).alias("before")

@@ -19,7 +19,7 @@ from tillbook.sources.lines import (
     fields,
     read_blocks,
 )
-from tillbook.workspace import new_folder, pin
+from tillbook.workspace import output_folder, pin
 
 LARGEST_WHOLE_FILE = 1 << 30
 
@@ -94,7 +94,7 @@ def publish(
     Amounts are saved from their exact decimals, which keeps ``1.2E7`` out of the files.
     """
     saved = pin(report)
-    write_csv(saved, folder or new_folder(report.sparkSession, name), single_file=single_file)
+    write_csv(saved, output_folder(report.sparkSession, folder, name), single_file=single_file)
     return as_doubles(saved)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     return storage.exists(location)
 
 
@@ -15,7 +15,7 @@ def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies under it, however the two are spelled."""
 
     def in_full(name: str) -> str:
-        storage, location = _locate(spark, name)
+        storage, location = locate(spark, name)
         return storage.makeQualified(location).toString().rstrip("/") + "/"
 
     return in_full(path).startswith(in_full(folder))
@@ -23,29 +23,29 @@ def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     return storage.isFile(location)
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names in ``folder`` that match a glob pattern; none if the folder does not exist."""
-    storage, location = _locate(spark, f"{folder}/{pattern}")
+    storage, location = locate(spark, f"{folder}/{pattern}")
     return [status.getPath().getName() for status in storage.globStatus(location) or ()]
 
 
 def bytes_in(spark: SparkSession, folder: str) -> int:
     """The size of everything under ``folder``; 0 if it does not exist."""
-    storage, location = _locate(spark, folder)
+    storage, location = locate(spark, folder)
     return storage.getContentSummary(location).getLength() if storage.exists(location) else 0
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     storage.createNewFile(location)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, which PySpark exposes only through the JVM."""
     context = spark.sparkContext
     location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)

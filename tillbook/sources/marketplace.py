@@ -74,15 +74,15 @@ class Marketplace:
 
         def read(table: Table) -> DataFrame:
             rows = read_delimited(spark, table.delimited_path(folder), multi_line=multi_line)
-            if not rows.columns:
-                return no_rows(spark, table.raw_schema)
-            return rows.toDF(*map(str.lower, rows.columns))
+            return rows if rows.columns else no_rows(spark, table.raw_schema)
 
         return cls(read)
 
     def raw(self, table: Table) -> DataFrame:
-        """A table as it is stored."""
-        return self._read(table)
+        """A table's values as they are stored, under lower-case names."""
+        rows = self._read(table)
+        names = [name.lower() for name in rows.columns]
+        return rows if names == rows.columns else rows.toDF(*names)
 
     def typed(self, table: Table) -> DataFrame:
         """A table with every column in its proper type."""

@@ -11,7 +11,7 @@ from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import AppendedTable, MergedTable, adding_up, replacing
 from tillbook.streaming.job import StreamJob, first_sightings, stream_tables
 from tillbook.tables import ORDER_UPDATES
-from tillbook.workspace import new_folder
+from tillbook.workspace import output_folder
 
 SETTLED = ("shipped", "delivered", "returned", "canceled", "unavailable")
 
@@ -121,7 +121,7 @@ def stream_hourly_order_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count order changes per hour and status, ignoring replays and setting late ones aside."""
-    job = HourlyChanges(spark, output_dir or new_folder(spark, "hourly_changes"))
+    job = HourlyChanges(spark, output_folder(spark, output_dir, "hourly_changes"))
     return job.catch_up(stream_tables(spark, data_dir))
 
 
@@ -129,5 +129,5 @@ def stream_overdue_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert for each approved order that is not shipped or closed within four days."""
-    job = OverdueOrders(spark, output_dir or new_folder(spark, "overdue_orders"))
+    job = OverdueOrders(spark, output_folder(spark, output_dir, "overdue_orders"))
     return job.catch_up(stream_tables(spark, data_dir))

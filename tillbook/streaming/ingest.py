@@ -12,7 +12,7 @@ from tillbook.sources.marketplace import Marketplace, apply_kinds
 from tillbook.sources.stored import AppendedTable
 from tillbook.streaming.job import StreamJob, stream_tables
 from tillbook.tables import EXPORT_LINES, ORDERS
-from tillbook.workspace import new_folder
+from tillbook.workspace import output_folder
 
 _ORIGIN = "file_name string, line_no bigint"
 
@@ -59,5 +59,5 @@ def stream_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Ingest the delivered order files exactly once and report what became of their records."""
-    job = OrderIngest(spark, output_dir or new_folder(spark, "order_ingest"))
+    job = OrderIngest(spark, output_folder(spark, output_dir, "order_ingest"))
     return job.catch_up(stream_tables(spark, data_dir))

@@ -14,7 +14,7 @@ from tillbook.plans.sellers import rank_sellers
 from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import AppendedTable, MergedTable, adding_up
 from tillbook.streaming.job import StreamJob, first_sightings, stream_tables
-from tillbook.workspace import new_folder, side_by_side, stage
+from tillbook.workspace import output_folder, side_by_side, stage
 
 
 class MonthlyOrders(StreamJob):
@@ -130,7 +130,7 @@ def stream_orders_by_year_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the monthly count of distinct orders current as rows stream in, late and repeated."""
-    job = MonthlyOrders(spark, output_dir or new_folder(spark, "monthly_orders"))
+    job = MonthlyOrders(spark, output_folder(spark, output_dir, "monthly_orders"))
     return job.catch_up(stream_tables(spark, data_dir))
 
 
@@ -138,7 +138,7 @@ def stream_seller_ranking(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Maintain stored seller totals from a stream of sold units and rank the sellers from them."""
-    job = SellerRanking(spark, output_dir or new_folder(spark, "seller_totals"))
+    job = SellerRanking(spark, output_folder(spark, output_dir, "seller_totals"))
     return job.catch_up(stream_tables(spark, data_dir))
 
 
@@ -147,6 +147,6 @@ def stream_revenue_by_category(
 ) -> DataFrame:
     """Keep one year's revenue per category current as sold units stream in."""
     shop = Marketplace.in_folder(spark, data_dir)
-    folder = output_dir or new_folder(spark, "category_revenue")
+    folder = output_folder(spark, output_dir, "category_revenue")
     job = CategoryRevenue(spark, folder, shop.orders_in(year), shop.products)
     return job.catch_up(stream_tables(spark, data_dir))

@@ -12,7 +12,7 @@ from tillbook.operators.joins import spread_join
 from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import AppendedTable
 from tillbook.streaming.job import StreamJob, stream_tables
-from tillbook.workspace import cached, new_folder, side_by_side
+from tillbook.workspace import cached, output_folder, side_by_side
 
 _PURCHASE = ["order_id", "purchased_at"]
 _REVIEW = "review_id string, review_score int, reviewed_at timestamp_ntz"
@@ -93,5 +93,5 @@ def stream_order_review_match(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Match streams of orders and reviews to see which orders are reviewed within 30 days."""
-    job = ReviewMatch(spark, output_dir or new_folder(spark, "review_match"))
+    job = ReviewMatch(spark, output_folder(spark, output_dir, "review_match"))
     return job.catch_up(stream_tables(spark, data_dir))

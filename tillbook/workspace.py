@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources import files
+
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
+_log = logging.getLogger(__name__)
+_staged: ContextVar[list[str]] = ContextVar("staged")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -39,6 +46,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillbook/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
+    """The folder ``given`` by the caller, or else a new one, whose path is logged."""
+    if given:
+        return given
+    folder = new_folder(spark, purpose)
+    _log.info("No output folder was given; writing to %s", folder)
+    return folder
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and checkpoint them, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -52,10 +68,29 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     broadcast it exactly when it is small.
     """
     folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    _staged.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def tidying_up(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`stage` created inside a ``with`` block when the block ends.
+
+    DataFrames built in the block must not be used after it. Nothing else is touched, also not the
+    tables of jobs that other threads run at the same time.
+    """
+    created: list[str] = []
+    outer = _staged.set(created)
+    try:
+        yield
+    finally:
+        _staged.reset(outer)
+        for folder in created:
+            storage, location = files.locate(spark, folder)
+            storage.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside a ``with`` block; lost blocks are recomputed."""
@@ -71,5 +106,8 @@ def side_by_side(
 ) -> list[Outcome]:
     """Submit a few independent Spark actions at once, so that none waits on another's last task."""
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]
