@@ -67,6 +67,10 @@ def cluster_buyers(buyer_totals: DataFrame, clusters: int = 5, starts: int = 3)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 5) -> DataFrame:
-    """Learn customer groups from order count, mean order value and purchase frequency."""
+    """Learn customer groups from order count, mean order value and purchase frequency.
+
+    One row per buyer. Unlike ``customer_segments`` it needs no thresholds; the numbers of the
+    groups have no meaning of their own.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return cluster_buyers(buyers(shop.orders, shop.customers, shop.items), clusters)

@@ -101,5 +101,8 @@ def _label(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
 
 
 def review_complaint_topics(spark: SparkSession, data_dir: str, *, topics: int = 20) -> DataFrame:
-    """Discover what low-scored reviews complain about and assign each comment to a topic."""
+    """Discover what low-scored reviews complain about and assign each comment to a topic.
+
+    One row per commented review scored 1 or 2, with its ``topic`` and that topic's leading words.
+    """
     return find_topics(Marketplace.in_folder(spark, data_dir).reviews, topics)

@@ -93,6 +93,9 @@ def forecast_demand(
 def category_demand_forecast(
     spark: SparkSession, data_dir: str, *, start: date = FORECAST_START
 ) -> DataFrame:
-    """Forecast daily units per category four weeks ahead, beside what was really sold."""
+    """Forecast daily units per category four weeks ahead, beside what was really sold.
+
+    Only days before ``start`` are learned from. One row per category and day, for planning stock.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return forecast_demand(shop.orders, shop.items, shop.products, start)

@@ -76,6 +76,9 @@ def quote_freight(
 
 
 def freight_model(spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF) -> DataFrame:
-    """Learn to quote a unit's freight from product weight, size and destination."""
+    """Learn to quote a unit's freight from product weight, size and destination.
+
+    It learns from units due before ``cut_off`` and quotes the later ones, beside their real charge.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return quote_freight(shop.items, shop.products, shop.orders, shop.customers, cut_off)

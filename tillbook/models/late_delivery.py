@@ -83,6 +83,10 @@ def predict_late_deliveries(
 def late_delivery_model(
     spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF
 ) -> DataFrame:
-    """Predict at purchase time which orders will reach the customer after the promised date."""
+    """Predict at purchase time which orders will reach the customer after the promised date.
+
+    It learns from orders delivered before ``cut_off`` and scores the delivered orders bought from
+    then on, beside whether they really were late.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return predict_late_deliveries(shop.orders, shop.customers, shop.items, cut_off)

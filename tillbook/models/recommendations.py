@@ -120,6 +120,9 @@ def recommend_products(
 def product_recommendations(
     spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF
 ) -> DataFrame:
-    """Recommend to every buyer ten products that they have not bought yet."""
+    """Recommend to every buyer ten products that they have not bought yet.
+
+    Only orders before ``cut_off`` are learned from, so later ones can measure the hit rate.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return recommend_products(shop.orders, shop.customers, shop.items, cut_off)

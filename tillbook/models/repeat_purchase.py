@@ -63,6 +63,9 @@ def predict_repeat_purchases(
 def repeat_purchase_model(
     spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF
 ) -> DataFrame:
-    """Predict which existing buyers will order again within 90 days."""
+    """Predict which existing buyers will order again within 90 days.
+
+    One row per buyer with an order before ``cut_off``, beside whether they really came back.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return predict_repeat_purchases(shop.orders, shop.customers, shop.items, cut_off)

@@ -59,5 +59,9 @@ def predict_low_scores(reviews: DataFrame, cut_off: date = CUT_OFF) -> DataFrame
 def low_review_text_model(
     spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF
 ) -> DataFrame:
-    """Learn to recognise reviews with a low score from their title and message."""
+    """Learn to recognise reviews with a low score from their title and message.
+
+    It learns from reviews written before ``cut_off`` and scores the later ones that have a message,
+    beside whether their score really was 1 or 2.
+    """
     return predict_low_scores(Marketplace.in_folder(spark, data_dir).reviews, cut_off)

@@ -107,17 +107,28 @@ def audit_timelines(orders: DataFrame) -> DataFrame:
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure missing, repeated and conflicting keys, since repeats inflate revenue."""
+    """Measure missing, repeated and conflicting keys, since repeats inflate revenue.
+
+    One row per table. A key conflicts when its rows differ in any column as exported.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return union_all(audit_key(shop.raw(table), table) for table in CORE_TABLES)
 
 
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each link between the tables how many rows its join loses or multiplies."""
+    """Show for each link between the tables how many rows its join loses or multiplies.
+
+    A link's source rows are split into those without a key, without a match, with one match and
+    with several.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return union_all(audit_links(shop, key, links) for key, links in LINKS.items())
 
 
 def order_timeline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the order rows whose steps are timed out of sequence."""
+    """List the order rows whose steps are timed out of sequence.
+
+    Purchase, approval, hand-over and delivery should follow each other. Each step that comes too
+    early is one row, with the seconds by which it does.
+    """
     return audit_timelines(Marketplace.in_folder(spark, data_dir).orders)

@@ -52,7 +52,11 @@ def conform_tables(spark: SparkSession, shop: Marketplace, folder: str) -> DataF
 
 
 def conform_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Type and store the five tables, and count per column the values that typing lost."""
+    """Type and store the five tables, and count per column the values that typing lost.
+
+    One row per converted column, with its missing, unreadable and typed values. A jump in the
+    unreadable ones is the first sign that an export has changed its format.
+    """
     folder = output_folder(spark, output_dir, "typed_tables")
     return conform_tables(spark, Marketplace.in_folder(spark, data_dir), folder)
 
@@ -84,7 +88,10 @@ def typed_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, single_file: bool = False
 ) -> DataFrame:
-    """Export the typed reviews as CSV, replacing earlier output, and return what was saved."""
+    """Export the typed reviews as CSV, replacing earlier output, and return what was saved.
+
+    Comments keep their commas, quotes, line breaks and outer spaces. Null is an empty field.
+    """
     reviews = Marketplace.in_folder(spark, data_dir).reviews
     folder = output_folder(spark, output_dir, "reviews")
     write_csv(reviews, folder, single_file=single_file)

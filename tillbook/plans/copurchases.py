@@ -88,21 +88,36 @@ def mine_category_sets(
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of products that are repeatedly bought in the same order."""
+    """Find the pairs of products that are repeatedly bought in the same order.
+
+    A pair needs two shared orders. Confidence is the share of one product's orders that hold the
+    other; a lift above 1 means more often than chance, which makes a bundle worth trying.
+    """
     return associate_products(order_baskets(Marketplace.in_folder(spark, data_dir).items))
 
 
 def copurchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group products into families, for bundling and warehouse placement."""
+    """Group products into families, for bundling and warehouse placement.
+
+    Two shared orders link two products, and a family is everything that such links connect. It is
+    named by its smallest product id; an unlinked product is a family of one.
+    """
     return group_products(order_baskets(Marketplace.in_folder(spark, data_dir).items))
 
 
 def copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how central each product is among joint purchases, to pick anchors for promotions."""
+    """Score how central each product is among joint purchases, to pick anchors for promotions.
+
+    The score is PageRank after ten iterations, with links weighted by shared orders. Products that
+    were never bought with another have no row.
+    """
     return rank_by_centrality(order_baskets(Marketplace.in_folder(spark, data_dir).items))
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine the sets of categories, of any size, that often occur in one order."""
+    """Mine the sets of categories, of any size, that often occur in one order.
+
+    A set is frequent if at least one order in a thousand, and at least five, hold all of it.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return mine_category_sets(shop.items, shop.products)

@@ -168,20 +168,32 @@ def sum_by_age_and_gender(orders: DataFrame, customers: DataFrame, items: DataFr
 def customer_segments(
     spark: SparkSession, data_dir: str, *, frequent_days: int = 60, high_value: float = 150.0
 ) -> DataFrame:
-    """Group buyers by number of orders, mean order value and purchase frequency."""
+    """Group buyers by number of orders, mean order value and purchase frequency.
+
+    A buyer is ``one_time``, ``frequent`` with a mean gap of at most ``frequent_days``, or else
+    ``occasional``, and of high value from a mean order value of ``high_value`` on.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     totals = buyers(shop.orders, shop.customers, shop.items)
     return segment_buyers(totals, frequent_days, high_value)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every buyer from 1 to 5 on recency, order count and spend."""
+    """Score every buyer from 1 to 5 on recency, order count and spend.
+
+    A score is the fifth of all buyers that the buyer falls in, 5 being best, so campaigns can pick
+    their audience. Buyers with equal figures get equal scores.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(grade_buyers(buyers(shop.orders, shop.customers, shop.items)))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of each month's new buyers orders again in each later month."""
+    """Show what share of each month's new buyers orders again in each later month.
+
+    One row per month of first order and number of months since. It shows whether newer buyers are
+    more loyal than older ones.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return follow_cohorts(shop.orders, shop.customers)
 
@@ -193,11 +205,18 @@ def new_and_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscriber_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many subscribers go on to order, and how soon."""
+    """Measure how many subscribers go on to order, and how soon.
+
+    One row per month of subscription; subscribers without a readable date form one more.
+    """
     return measure_conversion(Marketplace.in_folder(spark, data_dir).customers)
 
 
 def revenue_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break orders and revenue down by the customer's age band and gender."""
+    """Break orders and revenue down by the customer's age band and gender.
+
+    Bands are ten years wide. Every order is in exactly one row, under null where nothing plausible
+    is known of its customer.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(sum_by_age_and_gender(shop.orders, shop.customers, shop.items))

@@ -106,7 +106,10 @@ def _in_lanes(rows: DataFrame) -> GroupedData:
 
 
 def approx_overview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct orders, customers and sellers without shuffling their ids."""
+    """Estimate the distinct orders, customers and sellers without shuffling their ids.
+
+    The standard error is 0.8%. As in ``overview_counts``, missing ids count as one more.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return estimate_headlines(shop.orders, shop.customers, shop.items)
 
@@ -114,7 +117,11 @@ def approx_overview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_buyers_by_category(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store monthly buyer sketches per category and estimate longer periods from them alone."""
+    """Store monthly buyer sketches per category and estimate longer periods from them alone.
+
+    A null month stands for the whole year, and a null year for all time. Units are exact; buyers
+    have a standard error of 0.8% and count once in a period.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     sketches = sketch_buyers(shop.orders, shop.customers, shop.items, shop.products)
     folder = output_folder(spark, output_dir, "buyer_sketches")
@@ -122,11 +129,17 @@ def approx_buyers_by_category(
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and the upper tail of unit prices in every category."""
+    """Estimate the quartiles and the upper tail of unit prices in every category.
+
+    Each figure is a price that was really paid, within 0.05% of the wanted position.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return estimate_price_quantiles(shop.items, shop.products)
 
 
 def approx_best_selling_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the products that hold at least a thousandth of all units."""
+    """Find the products that hold at least a thousandth of all units.
+
+    A sketch finds the candidates, so the catalogue is never shuffled; their counts are exact.
+    """
     return find_heavy_sellers(Marketplace.in_folder(spark, data_dir).items)

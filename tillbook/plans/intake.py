@@ -173,7 +173,11 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the delivered files as five tables and report what each file held."""
+    """Store the delivered files as five tables and report what each file held.
+
+    Every line with content below a header is one record here, even inside quotes. The report gives
+    each file's records and cleaned column names.
+    """
     lines = read_deliveries(spark, data_dir)
     folder = output_folder(spark, output_dir, "deliveries")
     loaded = load_tables(lines)
@@ -199,15 +203,27 @@ def header_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered item files into typed rows, whatever ragged records they hold."""
+    """Read the delivered item files into typed rows, whatever ragged records they hold.
+
+    Fields are taken by position: missing ones are null and surplus ones are dropped. An unreadable
+    value costs only its own field.
+    """
     return type_records(line_records(read_deliveries(spark, data_dir), ITEMS), ITEMS)
 
 
 def delivered_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered review files without splitting comments that span lines."""
+    """Read the delivered review files without splitting comments that span lines.
+
+    Quoted fields keep their semicolons, line breaks and outer spaces; the rest is typed by
+    position.
+    """
     return type_records(quoted_records(read_deliveries(spark, data_dir), REVIEWS), REVIEWS)
 
 
 def delivered_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of every column of every delivered file from all its values."""
+    """Infer the type of every column of every delivered file from all its values.
+
+    The type is the first of integer, long, double, date and timestamp that every filled value fits,
+    or else string. It shows what a new shop's files hold before they are loaded.
+    """
     return infer_file_types(read_deliveries(spark, data_dir))

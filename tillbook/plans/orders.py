@@ -118,7 +118,10 @@ def track_backlog(orders: DataFrame) -> DataFrame:
 def orders_by_country(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save and return the number of distinct orders per customer country."""
+    """Save and return the number of distinct orders per customer country.
+
+    One row per spelling of a country and its code, busiest first. It shows where demand comes from.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return publish(count_by_country(shop.orders, shop.customers), "orders_by_country", output_dir)
 
@@ -126,7 +129,10 @@ def orders_by_country(
 def orders_by_year_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save and return the number of distinct orders per month of purchase."""
+    """Save and return the number of distinct orders per month of purchase.
+
+    Undated orders are left out, and a month without orders has no row.
+    """
     report = count_by_month(Marketplace.in_folder(spark, data_dir).orders)
     return publish(report, "orders_by_year_month", output_dir)
 
@@ -138,16 +144,26 @@ def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each order its basket size, value and latest valid review score."""
+    """Give each order its basket size, value and latest valid review score.
+
+    One row per order id, also without items or reviews; the base for any analysis of whole orders.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(total_per_order(shop.orders, shop.items, shop.reviews))
 
 
 def order_funnel_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each month's orders through approval, hand-over and delivery."""
+    """Follow each month's orders through approval, hand-over and delivery.
+
+    Counts and mean hours per step show in which months, and at which step, orders got stuck.
+    """
     return follow_funnel(Marketplace.in_folder(spark, data_dir).orders)
 
 
 def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the backlog of undelivered orders day by day."""
+    """Track the backlog of undelivered orders day by day.
+
+    An order is open from its purchase until its delivery; canceled and unavailable ones are left
+    out. Every calendar day has a row.
+    """
     return track_backlog(Marketplace.in_folder(spark, data_dir).orders)

@@ -58,13 +58,20 @@ def count_headlines(
 
 
 def dataset_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save and return the size and the column names of the five tables."""
+    """Save and return the size and the column names of the five tables.
+
+    Repeated and unreadable rows count too, so the sizes can be checked against the exporting
+    system.
+    """
     report = profile_tables(Marketplace.in_folder(spark, data_dir))
     return publish(report, "dataset_profile", output_dir)
 
 
 def dataset_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every column of the five tables after typing, by the type that jobs deliver."""
+    """Describe every column of the five tables after typing, by the type that jobs deliver.
+
+    Amounts are held as exact decimals and described as the doubles that results carry.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     columns = []
     for table in CORE_TABLES:
@@ -79,7 +86,11 @@ def dataset_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def overview_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, count_null: bool = True
 ) -> DataFrame:
-    """Save and return the number of distinct orders, customers and sellers."""
+    """Save and return the number of distinct orders, customers and sellers.
+
+    Customers are counted by ``customer_trx_id``. With ``count_null``, all missing ids of a table
+    together count as one more.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     report = count_headlines(shop.orders, shop.customers, shop.items, count_null=count_null)
     return publish(report, "overview_counts", output_dir)

@@ -147,12 +147,20 @@ def product_mean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, data_dir: str, *, factor: float = 5.0) -> DataFrame:
-    """Flag units priced far from their product's median, as likely entry errors."""
+    """Flag units priced far from their product's median, as likely entry errors.
+
+    A unit is ``high`` above ``factor`` times the median and ``low`` below that fraction of it.
+    Products with fewer than five priced units are not assessed.
+    """
     return as_doubles(flag_outliers(Marketplace.in_folder(spark, data_dir).items, factor))
 
 
 def freight_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per category what freight costs per kilogram and how closely it follows weight."""
+    """Show per category what freight costs per kilogram and how closely it follows weight.
+
+    Only units with a positive weight and a freight of zero or more count. A weak correlation points
+    to wrong weights or flat charges.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return relate_freight_to_weight(shop.items, shop.products)
 

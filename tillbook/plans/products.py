@@ -186,14 +186,20 @@ def product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_scorecard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save and return units, revenue, rating and category of every product sold."""
+    """Save and return units, revenue, rating and category of every product sold.
+
+    Best seller first. The rating is the mean valid score of the orders that its units were in.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     report = build_scorecard(shop.items, shop.products, shop.reviews)
     return publish(report, "product_scorecard", output_dir)
 
 
 def top_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the product with the most units sold, with its revenue, category and rating."""
+    """Find the product with the most units sold, with its revenue, category and rating.
+
+    A tie goes to the higher revenue, then to the smaller id.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(pick_top_product(shop.items, shop.products, shop.reviews))
 
@@ -211,17 +217,27 @@ def product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """List the best-selling products of every category."""
+    """List the best-selling products of every category.
+
+    The ``count`` leaders by units, then revenue, each with its share of the category's units.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(pick_category_leaders(shop.items, shop.products, count))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class products as A, B or C by their place in cumulative revenue."""
+    """Class products as A, B or C by their place in cumulative revenue.
+
+    Class A earns the first 80% of all revenue, B the next 15% and C the rest, which tells where
+    stock deserves attention. Products that earned nothing are left out.
+    """
     return as_doubles(classify_by_revenue(Marketplace.in_folder(spark, data_dir).items))
 
 
 def unsold_products(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
-    """List the products that did not sell in a year, which the sales reports never show."""
+    """List the products that did not sell in a year, which the sales reports never show.
+
+    Their all-time units and last day of sale help to decide what to delist.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return find_unsold(shop.products, shop.items, shop.orders, year)

@@ -96,7 +96,11 @@ def net_by_category(outcomes: DataFrame, items: DataFrame, products: DataFrame)
 def revenue_reconciliation(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """Account for the whole difference between all items sold and one year's reported revenue."""
+    """Account for the whole difference between all items sold and one year's reported revenue.
+
+    The first step holds all item rows and the last the total of ``revenue_by_category``. Each step
+    between is one reason why they differ.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(bridge_revenue(shop.items, shop.orders, shop.products, year))
 
@@ -104,7 +108,11 @@ def revenue_reconciliation(
 def net_revenue_by_category(
     spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """Report one year's revenue per category after canceled and returned orders are taken off."""
+    """Report one year's revenue per category after canceled and returned orders are taken off.
+
+    An order's status and date are those of its latest update. Repeated order and product rows do
+    not multiply anything here.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     outcomes = order_outcomes(shop.orders, shop.updates).where(in_year("purchased_at", year))
     return as_doubles(net_by_category(outcomes, shop.items, shop.products))

@@ -146,7 +146,11 @@ def build_cube(
 def revenue_by_category(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """Save and return one year's revenue, units and orders per product category."""
+    """Save and return one year's revenue, units and orders per product category.
+
+    Highest revenue first, to the cent. Units of unknown or unlabelled products fall under
+    ``Unknown``. Repeated rows count each time; ``revenue_reconciliation`` shows their effect.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     report = sum_by_category(shop.orders_in(year), shop.items, shop.products)
     return publish(report, "revenue_by_category", output_dir)
@@ -158,12 +162,20 @@ def revenue_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly revenue with growth on the month and the year before."""
+    """Report monthly revenue with growth on the month and the year before.
+
+    Every month between the first and the last order has a row, with the year's running total.
+    Growth is null where there is nothing to compare with.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(measure_growth(shop.orders, shop.items))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report sales by year, country and category with every subtotal."""
+    """Report sales by year, country and category with every subtotal.
+
+    A null year, country or category stands for all of them, so a dashboard can look up any slice.
+    Orders are counted exactly at every level.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(build_cube(shop.orders, shop.customers, shop.items, shop.products))

@@ -89,7 +89,10 @@ def score_words(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
 
 
 def valid_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Return the reviews with a valid score and set the others aside, raw, for inspection."""
+    """Return the reviews with a valid score and set the others aside, raw, for inspection.
+
+    The rejected rows go to ``output_dir`` with a ``reason``: missing, unreadable or out_of_range.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     quarantine = output_folder(spark, output_dir, "rejected_reviews")
     replace_table(reject_reviews(shop.raw(REVIEWS)), quarantine)
@@ -101,7 +104,10 @@ def valid_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def review_score_distribution(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save and return the number of valid reviews at each score."""
+    """Save and return the number of valid reviews at each score.
+
+    Missing, unreadable and off-scale scores are left out; ``review_summary`` counts them.
+    """
     report = count_by_score(Marketplace.in_folder(spark, data_dir).reviews)
     return publish(report, "review_score_distribution", output_dir)
 
@@ -133,11 +139,18 @@ def review_score_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how scores fall as delivery slips past the promised date."""
+    """Show how scores fall as delivery slips past the promised date.
+
+    One row per number of days late, negative when early, with the mean score and the share of ones
+    and twos. It tells what a day of delay costs in goodwill.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return score_by_delay(shop.orders, shop.reviews)
 
 
 def review_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the words in comments that go with low or high scores."""
+    """Find the words in comments that go with low or high scores.
+
+    One row per lower-cased word that at least five valid reviews use in their title or message.
+    """
     return score_words(Marketplace.in_folder(spark, data_dir).reviews)

@@ -124,7 +124,11 @@ def seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save and return all sellers ranked by revenue, then by number of orders."""
+    """Save and return all sellers ranked by revenue, then by number of orders.
+
+    Revenue includes freight and covers all years. Equal sellers share a rank and no rank is
+    skipped. Units without a seller are ranked as one seller.
+    """
     report = rank_sellers(sum_by_seller(Marketplace.in_folder(spark, data_dir).items))
     return publish(report, "seller_ranking", output_dir)
 
@@ -136,18 +140,28 @@ def seller_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the sellers within every month and show where each stood the month before."""
+    """Rank the sellers within every month and show where each stood the month before.
+
+    Ranks follow revenue, then orders. The previous rank is null after a month without sales.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(rank_each_month(shop.orders, shop.items))
 
 
 def seller_rolling_revenue(spark: SparkSession, data_dir: str, *, days: int = 30) -> DataFrame:
-    """Give each seller's daily revenue with trailing revenue and orders."""
+    """Give each seller's daily revenue with trailing revenue and orders.
+
+    One row per seller and selling day. The span is that day and those before it, ``days`` calendar
+    days in all, which smooths out the weekly rhythm.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(roll_revenue(shop.orders, shop.items, days))
 
 
 def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each category's revenue depends on a few sellers."""
+    """Show how far each category's revenue depends on a few sellers.
+
+    A large top share or Herfindahl index marks a category that one departure would empty.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return as_doubles(measure_concentration(shop.items, shop.products))

@@ -103,18 +103,29 @@ def time_deliveries(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each sold unit how early or late it reached the carrier."""
+    """Show for each sold unit how early or late it reached the carrier.
+
+    The delay is in calendar days from the seller's shipping limit to the order's hand-over, and the
+    outcome is early, on_time, late or unknown.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return time_handovers(shop.items, shop.orders)
 
 
 def seller_service_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare sellers by late hand-overs and by the review scores of their orders."""
+    """Compare sellers by late hand-overs and by the review scores of their orders.
+
+    One row per seller. The late share covers only orders with both a deadline and a hand-over.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return assess_sellers(shop.items, shop.orders, shop.reviews)
 
 
 def delivery_time_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report delivery times and late deliveries per country."""
+    """Report delivery times and late deliveries per country.
+
+    Mean, median and 90th percentile of the calendar days from purchase to delivery show what can
+    safely be promised. Deliveries dated before their purchase are left out.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return time_deliveries(shop.orders, shop.customers)

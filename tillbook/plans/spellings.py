@@ -68,14 +68,21 @@ def find_near_misses(referring: DataFrame, defining: DataFrame, key: str) -> Dat
 
 
 def label_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rare spellings of statuses, places and categories that split a report's groups."""
+    """List the rare spellings of statuses, places and categories that split a report's groups.
+
+    Each comes with its number of rows and the usual spelling to correct it to.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     counts = (count_spellings(shop.typed(table), names) for table, names in LABEL_COLUMNS.items())
     return find_rare_spellings(union_all(counts))
 
 
 def near_miss_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the broken links that fixing an id's case or padding would mend."""
+    """List the broken links that fixing an id's case or padding would mend.
+
+    One row per id that matches nothing as it stands, with the rows that use it and the id that
+    would fit.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     return union_all(
         find_near_misses(shop.typed(source), shop.typed(target), key).select(

@@ -174,7 +174,11 @@ def refresh_monthly_revenue(redated: DataFrame, items: DataFrame, folder: str) -
 def order_item_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one wide table of sold units, in folders by year and month, and return it."""
+    """Store one wide table of sold units, in folders by year and month, and return it.
+
+    Each unit carries its revenue, purchase time, buyer, country and category, so that monthly
+    reports need no joins. Undated units are kept in a folder of their own.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     facts = build_item_facts(shop.items, shop.orders, shop.customers, shop.products)
     folder = output_folder(spark, output_dir, "item_facts")
@@ -184,7 +188,11 @@ def order_item_facts(
 def orders_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:
-    """Keep a stored orders table current by merging the feed of changes, batch by batch."""
+    """Keep a stored orders table current by merging the feed of changes, batch by batch.
+
+    The table starts from the exported orders, and each order's latest change replaces its rows.
+    Running again on the same ``output_dir`` continues that table and doubles nothing.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     table = current_orders(spark, output_folder(spark, output_dir, "current_orders"))
     start_orders(table, shop.orders)
@@ -196,7 +204,11 @@ def orders_upsert(
 def order_status_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store and return the history of each order's statuses with their periods of validity."""
+    """Store and return the history of each order's statuses with their periods of validity.
+
+    A version lasts from the change that set its status until the change that ended it, so the table
+    answers what an order's status was at any time.
+    """
     history = build_status_history(Marketplace.in_folder(spark, data_dir).updates)
     return replace_table(history, output_folder(spark, output_dir, "status_history"))
 
@@ -204,7 +216,10 @@ def order_status_history(
 def monthly_revenue_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store monthly revenue, refresh the months that the feed affects, and compare the two."""
+    """Store monthly revenue, refresh the months that the feed affects, and compare the two.
+
+    One row per month, with its orders and revenue before and after the new and redated orders.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     folder = output_folder(spark, output_dir, "monthly_revenue")
     dated = dated_orders(shop.orders)

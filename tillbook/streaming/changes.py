@@ -120,7 +120,11 @@ def _advance(clock: DataFrame, changes: DataFrame) -> DataFrame:
 def stream_hourly_order_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count order changes per hour and status, ignoring replays and setting late ones aside."""
+    """Count order changes per hour and status, ignoring replays and setting late ones aside.
+
+    A change is late if the feed got it more than a day after it happened. Late ones are counted
+    apart and stored in full under ``output_dir``.
+    """
     job = HourlyChanges(spark, output_folder(spark, output_dir, "hourly_changes"))
     return job.catch_up(stream_tables(spark, data_dir))
 
@@ -128,6 +132,10 @@ def stream_hourly_order_changes(
 def stream_overdue_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert for each approved order that is not shipped or closed within four days."""
+    """Raise an alert for each approved order that is not shipped or closed within four days.
+
+    Time is measured by the feed's latest change. An alert is withdrawn if a late update shows that
+    the order was settled in time.
+    """
     job = OverdueOrders(spark, output_folder(spark, output_dir, "overdue_orders"))
     return job.catch_up(stream_tables(spark, data_dir))

@@ -58,6 +58,10 @@ class OrderIngest(StreamJob):
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the delivered order files exactly once and report what became of their records."""
+    """Ingest the delivered order files exactly once and report what became of their records.
+
+    Sound records are appended to ``orders`` and the others to ``quarantine``, both under
+    ``output_dir``. The result counts them per file.
+    """
     job = OrderIngest(spark, output_folder(spark, output_dir, "order_ingest"))
     return job.catch_up(stream_tables(spark, data_dir))

@@ -129,7 +129,10 @@ class CategoryRevenue(StreamJob):
 def stream_orders_by_year_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the monthly count of distinct orders current as rows stream in, late and repeated."""
+    """Keep the monthly count of distinct orders current as rows stream in, late and repeated.
+
+    The result equals ``orders_by_year_month`` over the rows that have arrived.
+    """
     job = MonthlyOrders(spark, output_folder(spark, output_dir, "monthly_orders"))
     return job.catch_up(stream_tables(spark, data_dir))
 
@@ -137,7 +140,10 @@ def stream_orders_by_year_month(
 def stream_seller_ranking(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Maintain stored seller totals from a stream of sold units and rank the sellers from them."""
+    """Maintain stored seller totals from a stream of sold units and rank the sellers from them.
+
+    The result equals ``seller_ranking`` over the units that have arrived.
+    """
     job = SellerRanking(spark, output_folder(spark, output_dir, "seller_totals"))
     return job.catch_up(stream_tables(spark, data_dir))
 
@@ -145,7 +151,11 @@ def stream_seller_ranking(
 def stream_revenue_by_category(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """Keep one year's revenue per category current as sold units stream in."""
+    """Keep one year's revenue per category current as sold units stream in.
+
+    Orders and products are read once, when the job starts. The result equals
+    ``revenue_by_category`` over the units that have arrived.
+    """
     shop = Marketplace.in_folder(spark, data_dir)
     folder = output_folder(spark, output_dir, "category_revenue")
     job = CategoryRevenue(spark, folder, shop.orders_in(year), shop.products)

@@ -92,6 +92,9 @@ def _reaching(rows: DataFrame, step: int) -> DataFrame:
 def stream_order_review_match(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Match streams of orders and reviews to see which orders are reviewed within 30 days."""
+    """Match streams of orders and reviews to see which orders are reviewed within 30 days.
+
+    One row per purchase and matching valid review, or one without a review while none has come.
+    """
     job = ReviewMatch(spark, output_folder(spark, output_dir, "review_match"))
     return job.catch_up(stream_tables(spark, data_dir))
