@@ -1,6 +1,7 @@
 """Range-by-range ranks and totals against Spark's own single-task windows."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, rows_of
 from tillbook.operators.frames import small_table
-from tillbook.operators.ordered import dense_rank, number_runs, running_total
+from tillbook.operators.ordered import dense_rank, number_runs, running_total, sort_with_copies
 from tillbook.session import session_settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -62,3 +63,11 @@ def test_one_huge_tie_is_spread_over_tasks(spark):
         loads = rows_of(ranked.groupBy(F.spark_partition_id(), "rank").count())
     assert {rank for _, rank, _ in loads} == {1}
     assert max(count for *_, count in loads) < 20_000 / 5
+
+
+def test_copies_of_one_row_are_sorted_in_many_tasks(spark):
+    value = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("value")
+    rows = spark.range(20_000, numPartitions=16).select(value)
+    placed = rows_of(sort_with_copies(rows, "value").select("value", F.spark_partition_id()))
+    assert [value for value, _ in placed] == sorted(value for (value,) in rows_of(rows))
+    assert max(Counter(task for _, task in placed).values()) < 20_000 / 4

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,34 +12,27 @@ from tillbook.functions.money import or_zero
 from tillbook.functions.times import days_between, midnight
 from tillbook.models.learning import CUT_OFF, as_features, log_size, predict_probability
 from tillbook.operators.frames import non_null
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, spread_join
 from tillbook.plans.entities import customer_orders
 from tillbook.sources.marketplace import Marketplace
 from tillbook.workspace import stage
 
-# What an order's risk is read from: the past record of its seller, country and week of the year.
-RECORD_KEYS = ("seller_id", "customer_country", "week")
 # Every record starts with this many imaginary average orders, so a short one says little.
 PRIOR_ORDERS = 5
 # Slips are clipped to this many days either way, so that mistyped dates cannot ruin a record.
 LONGEST_SLIP = 30
 
 
-def predict_late_deliveries(
-    orders: DataFrame, customers: DataFrame, items: DataFrame, cut_off: date = CUT_OFF
-) -> DataFrame:
-    """``is_late`` and ``late_probability`` of each delivered order bought from ``cut_off`` on.
+def known_deliveries(orders: DataFrame, customers: DataFrame, cut_off: date) -> DataFrame:
+    """The delivered orders to score, and those to learn from, which have a ``known_slip``.
 
-    Only orders bought and delivered before the cut-off are learned from. A record is the mean
-    slip of deliveries against the promise, which is far less noisy than a late rate. A training
-    order is left out of the records it is described by, and an order with several sellers is as
-    slow as the slowest.
+    Only an order both bought and delivered before ``cut_off`` may be learned from.
     """
     start = midnight(cut_off)
     slip = days_between("promised_at", "delivered_at")
     is_training = (F.col("purchased_at") < start) & (F.col("delivered_at") < start)
     clipped = F.least(F.greatest(slip, F.lit(-LONGEST_SLIP)), F.lit(LONGEST_SLIP))
-    taken = (
+    return (
         non_null(customer_orders(orders, customers), "purchased_at", "delivered_at", "promised_at")
         .where(is_training | (F.col("purchased_at") >= start))
         .select(
@@ -50,30 +44,56 @@ def predict_late_deliveries(
             F.when(is_training, clipped).alias("known_slip"),
         )
     )
-    # An order has at most one row per seller here, however many units it holds.
-    sellers = non_null(items, "seller_id").select("order_id", "seller_id").distinct()
-    shipments = stage(taken.join(sellers, "order_id", "left"), "shipments")
 
-    usual_slip = shipments.agg(or_zero(F.avg("known_slip"))).first()[0]
+
+def with_records(rows: DataFrame, keys: Sequence[str], usual_slip: float) -> DataFrame:
+    """Add ``<key>_record``: by how much more than usual the other orders with that key slipped.
+
+    A mean slip is far less noisy than a late rate. A training order is left out of its own records,
+    which would otherwise give its outcome away.
+    """
     excess = F.col("known_slip") - usual_slip
-    described = shipments
-    for key in RECORD_KEYS:
-        record = shipments.groupBy(key).agg(F.sum(excess).alias("sum"), F.count(excess).alias("n"))
-        others = F.col("n") - excess.isNotNull().cast("int") + PRIOR_ORDERS
-        described = lookup(described, record, key).select(
-            *described.columns,
-            or_zero((F.col("sum") - or_zero(excess)) / others).alias(f"{key}_record"),
+    others = F.col("orders") - excess.isNotNull().cast("int") + PRIOR_ORDERS
+    record = or_zero((F.col("excess") - or_zero(excess)) / others)
+    described = rows
+    for key in keys:
+        sums = rows.groupBy(key).agg(F.sum(excess).alias("excess"), F.count(excess).alias("orders"))
+        described = lookup(described, sums, key).select(
+            *described.columns, record.alias(f"{key}_record")
+        )
+    return described
+
+
+def predict_late_deliveries(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, cut_off: date = CUT_OFF
+) -> DataFrame:
+    """``is_late`` and ``late_probability`` of each delivered order bought from ``cut_off`` on.
+
+    The risk is read from the promised time and from the past records of the order's country, its
+    week of the year and its sellers, above all the slowest of them.
+    """
+    deliveries = stage(known_deliveries(orders, customers, cut_off), "deliveries")
+    usual_slip = deliveries.agg(or_zero(F.avg("known_slip"))).first()[0]
+
+    sellers = non_null(items, "seller_id").select("order_id", "seller_id").distinct()
+    slips = deliveries.select("order_id", "known_slip")
+    shipments = stage(spread_join(sellers, slips, "order_id"), "shipments")
+    seller_records = (
+        with_records(shipments, ["seller_id"], usual_slip)
+        .groupBy("order_id")
+        .agg(
+            F.max("seller_id_record").alias("slowest_seller"),
+            F.avg("seller_id_record").alias("mean_seller"),
+            F.count("*").alias("sellers"),
         )
+    )
 
-    features = [
-        *(F.max(f"{key}_record") for key in RECORD_KEYS),
-        F.avg("seller_id_record"),
-        log_size(F.count("seller_id")),
-        log_size(F.max("promised_days")),
-    ]
-    examples = stage(
-        described.groupBy("order_id", "is_late", "known_slip").agg(as_features(features)), "orders"
+    described = with_records(deliveries, ["customer_country", "week"], usual_slip).join(
+        seller_records, "order_id", "left"
     )
+    records = ["customer_country_record", "week_record", "slowest_seller", "mean_seller"]
+    features = as_features([*map(or_zero, records), log_size("sellers"), log_size("promised_days")])
+    examples = stage(described.select("order_id", "is_late", "known_slip", features), "examples")
     learned = F.isnotnull("known_slip")
     return predict_probability(
         examples.where(learned), examples.where(~learned), "is_late", "late_probability"

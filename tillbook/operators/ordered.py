@@ -1,4 +1,4 @@
-"""Ranks, run numbers and running totals over groups of any size.
+"""Sorts, ranks, run numbers and running totals over groups of any size.
 
 A window function sorts a whole group in one task. Here the rows are cut into ranges of the sort
 order instead. Each piece of a group is numbered on its own, and the few pieces that continue a
@@ -6,7 +6,8 @@ group from an earlier range are corrected by what came before them. A range shar
 first and its last group with another, so there are at most two corrections per shuffle partition
 and they are safe to broadcast.
 
-``order_by`` must tell all rows of a group apart, since equal rows cannot be cut into ranges.
+For numbering and totals, ``order_by`` must tell all rows of a group apart, since equal rows cannot
+be cut into ranges.
 """
 
 from __future__ import annotations
@@ -22,6 +23,16 @@ from tillbook.workspace import pin
 _PIECE = ["_range", "_group"]
 
 
+def sort_with_copies(rows: DataFrame, *order_by: Column | str) -> DataFrame:
+    """``orderBy`` for rows of which very many may be equal.
+
+    Spark sends equal rows to one task. As a last sort key, the task that a row comes from keeps
+    them as well spread as they were.
+    """
+    tagged = rows.withColumn("_source", F.spark_partition_id())
+    return tagged.orderBy(*order_by, "_source").drop("_source")
+
+
 def number_runs(
     rows: DataFrame,
     name: str,
@@ -52,7 +63,7 @@ def number_runs(
         .where(F.col("_carried") != 0)
     )
     return numbered.join(F.broadcast(corrections), _PIECE, "left").select(
-        *rows.columns, (F.col("_run") + or_zero("_carried")).cast("int").alias(name)
+        *rows.columns, (F.col("_run") + or_zero("_carried")).alias(name)
     )
 
 
@@ -64,7 +75,8 @@ def dense_rank(
     ``key`` identifies a row. It lets a large tie spread over ranges and does not affect the rank.
     """
     order = [*(F.desc_nulls_last(column) for column in highest), F.col(key)]
-    return number_runs(rows, "rank", of=highest, order_by=order, within=within)
+    ranked = number_runs(rows, "rank", of=highest, order_by=order, within=within)
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def running_total(

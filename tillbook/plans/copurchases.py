@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import ratio
+from tillbook.functions.money import ratio, total
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.centrality import page_rank
 from tillbook.operators.components import connected_components
 from tillbook.operators.frames import non_null
+from tillbook.operators.itemsets import frequent_sets
 from tillbook.operators.joins import lookup, spread_join
 from tillbook.plans.entities import with_category
 from tillbook.sources.marketplace import Marketplace
@@ -66,24 +68,22 @@ def mine_category_sets(
     """The category sets found in at least one in ``one_in`` orders and in ``min_orders``.
 
     An order enters as its set of categories, which the number of categories bounds however many
-    units it has. FP-growth then finds sets of any size without listing an order's subsets.
+    units it has. Orders with the same set are mined as one.
     """
     baskets = stage(
         with_category(non_null(items, "order_id"), products)
         .groupBy("order_id")
-        .agg(F.collect_set("product_category_name").alias("items"))
-        .select("items"),
+        .agg(F.sort_array(F.collect_set("product_category_name")).alias("items"))
+        .groupBy("items")
+        .count(),
         "category_baskets",
     )
-    orders = max(baskets.count(), 1)
-    needed = max(min_orders, -(-orders // one_in))
-    # FP-growth takes a fraction; half an order of slack keeps rounding from moving the threshold.
-    mined = FPGrowth(minSupport=min((needed - 0.5) / orders, 1.0)).fit(baskets).freqItemsets
-    return mined.where(F.col("freq") >= needed).select(
-        F.array_join(F.sort_array("items"), " | ").alias("categories"),
+    orders = baskets.agg(total("count")).first()[0]
+    return frequent_sets(baskets, max(min_orders, math.ceil(orders / one_in))).select(
+        F.array_join("items", " | ").alias("categories"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("total_orders"),
-        (F.col("freq") / orders).alias("support"),
+        F.col("count").alias("total_orders"),
+        ratio("count", F.lit(orders)).alias("support"),
     )
 
 

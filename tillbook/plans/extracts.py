@@ -16,6 +16,7 @@ from tillbook.functions.text import or_unknown
 from tillbook.functions.times import year_and_month
 from tillbook.operators.frames import as_doubles, non_null
 from tillbook.operators.joins import lookup, spread_join
+from tillbook.operators.ordered import sort_with_copies
 from tillbook.plans.entities import category_copies, country_copies, order_copies, priced
 from tillbook.plans.revenue import REPORT_YEAR
 from tillbook.sources.marketplace import Marketplace
@@ -66,8 +67,11 @@ def purchase_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all order rows by status, missing first, then newest purchase first, undated last."""
     orders = Marketplace.in_folder(spark, data_dir).orders
-    return orders.select("order_status", "order_purchase_timestamp", "order_id").orderBy(
-        F.asc_nulls_first("order_status"), F.desc_nulls_last("order_purchase_timestamp"), "order_id"
+    return sort_with_copies(
+        orders.select("order_status", "order_purchase_timestamp", "order_id"),
+        F.asc_nulls_first("order_status"),
+        F.desc_nulls_last("order_purchase_timestamp"),
+        "order_id",
     )
 
 

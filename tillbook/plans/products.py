@@ -11,7 +11,7 @@ from tillbook.functions.text import UNKNOWN, or_unknown
 from tillbook.functions.times import day_of, in_year
 from tillbook.operators.frames import as_doubles, non_null
 from tillbook.operators.joins import fan_out, lookup, spread_join
-from tillbook.operators.ordered import dense_rank, running_total
+from tillbook.operators.ordered import dense_rank, running_total, sort_with_copies
 from tillbook.plans.entities import catalogue, dated_orders, order_ratings, priced, with_category
 from tillbook.plans.revenue import REPORT_YEAR
 from tillbook.sources.delimited import publish
@@ -56,16 +56,14 @@ def build_scorecard(
     items: DataFrame, products: DataFrame, reviews: DataFrame, unknown: str = UNKNOWN
 ) -> DataFrame:
     """Rated sales, best seller first, listed once for each catalogue entry of the product."""
+    category = "product_category_name"
     rated = pin(rate_sales(items, reviews))
-    return (
-        fan_out(rated, products.select("product_id", "product_category_name"), "product_id")
-        .select(
-            "product_id",
-            or_unknown("product_category_name", unknown).alias("product_category_name"),
-            *rated.drop("product_id").columns,
-        )
-        .orderBy(*_best_first(), "product_category_name")
+    listed = fan_out(rated, products.select("product_id", category), "product_id").select(
+        "product_id",
+        or_unknown(category, unknown).alias(category),
+        *rated.drop("product_id").columns,
     )
+    return sort_with_copies(listed, *_best_first(), category)
 
 
 def pick_best_sellers(items: DataFrame, count: int) -> DataFrame:

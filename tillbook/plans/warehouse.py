@@ -109,7 +109,7 @@ def build_status_history(updates: DataFrame) -> DataFrame:
     # Every change also reports to the run before its own, whose end is the earliest such report.
     run, version, time = F.col("run"), F.col("version"), F.col("changed_at")
     return (
-        numbered.withColumn("version", F.explode(F.array(run, run - 1)))
+        numbered.withColumn("version", F.explode(F.array(run, run - 1).cast("array<int>")))
         .where(version > 0)
         .groupBy("order_id", "version")
         .agg(
