@@ -3,7 +3,7 @@
 import pytest
 
 from tests.messy import messy_tables
-from tests.support import sample_dir, write_tables
+from tests.support import SPREAD_OUT, sample_dir, write_tables
 from tillbook.session import build_session, session_settings
 
 
@@ -26,12 +26,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def spread_out(spark):
-    """Make small data behave like large: nothing is broadcast and partitions are not merged."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    """Make small data behave like large."""
+    with session_settings(spark, SPREAD_OUT):
         yield
 
 

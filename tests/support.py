@@ -19,6 +19,11 @@ from tillbook.plain_sql import plain_sql
 from tillbook.sources import files
 from tillbook.tables import ALL_TABLES, Kind, Table
 
+# Settings under which nothing is broadcast and small partitions are not merged.
+SPREAD_OUT = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 _ARROW_TYPES = {Kind.INTEGER: pa.int32(), Kind.LONG: pa.int64(), Kind.TIME: pa.timestamp("us")}
 _SPARK_TYPES = {
     "VARCHAR": "string",

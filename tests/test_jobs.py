@@ -1,13 +1,15 @@
 """Every job against its plain SQL, on sample, messy and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import SPREAD_OUT, assert_matches_sql, sample_dir
 from tillbook.jobs import all_jobs
 from tillbook.plain_sql import plain_sql
+from tillbook.session import session_settings
 
 JOBS = all_jobs()
 STATEMENTS = {
@@ -37,20 +39,30 @@ def check(spark, name, data_dir):
     return result
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, name, capsys):
-    check(spark, name, sample_dir("sf0.001")).explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
+@pytest.fixture(scope="module")
+def spread_session(spark):
+    session = spark.newSession()
+    with session_settings(session, SPREAD_OUT):
+        yield session
+
 
+@pytest.fixture(scope="module", params=STATEMENTS)
+def checks(request, spark, spread_session, messy_dir, empty_dir):
+    """One job's checks, started together since each leaves most cores idle."""
+    with ThreadPoolExecutor() as pool:
+        yield {
+            "sample": pool.submit(check, spark, request.param, sample_dir("sf0.001")),
+            "messy": pool.submit(check, spread_session, request.param, messy_dir),
+            "empty": pool.submit(check, spark, request.param, empty_dir),
+        }
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_messy_tables_over_many_partitions(spark, spread_out, messy_dir, name):
-    check(spark, name, messy_dir)
+
+@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
+def test_job_equals_its_sql(checks, tables, capsys):
+    checks[tables].result().explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    if name in STATEMENTS:
-        check(spark, name, empty_dir)
-    else:
-        assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
+def test_other_jobs_run_on_empty_tables(spark, empty_dir, name):
+    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
