@@ -6,6 +6,7 @@ import csv
 import itertools
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 from unittest import mock
@@ -135,6 +136,12 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def busiest_share(frame: DataFrame) -> float:
+    """The largest share of a DataFrame's rows that one task produces."""
+    loads = Counter(row[-1] for row in rows_of(frame.selectExpr("*", "spark_partition_id()")))
+    return max(loads.values()) / loads.total()
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple(
         (value is not None, round(value, 7) if isinstance(value, float) else value) for value in row

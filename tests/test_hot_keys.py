@@ -1,9 +1,11 @@
 """Whole jobs on tables in which one key holds a third of the rows or more."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, rows_of
+from tests.support import busiest_share, executed_plan, rows_of
 from tillbook.jobs import all_jobs
 from tillbook.tables import CORE_TABLES
 
@@ -59,10 +61,10 @@ def test_extracts_do_not_square_a_repeated_id(spark, hot_dir, name):
     assert rows_of(sizes) == [(ROWS, HOT_ROWS**2 + ROWS - HOT_ROWS)]
 
 
-@pytest.mark.usefixtures("small_partitions")
 @pytest.mark.parametrize(
     "name",
     [
+        "customer_segments",
         "delivery_performance",
         "price_outliers",
         "product_sales_and_ratings",
@@ -70,5 +72,12 @@ def test_extracts_do_not_square_a_repeated_id(spark, hot_dir, name):
         "seller_rolling_revenue",
     ],
 )
-def test_the_hot_key_of_the_items_is_split(spark, hot_dir, name):
-    assert "skew=true" in executed_plan(JOBS[name](spark, hot_dir))
+def test_the_hot_key_is_salted(spark, hot_dir, name):
+    plan = executed_plan(JOBS[name](spark, hot_dir))
+    assert re.search(r"hashpartitioning\(\w+_id#\d+, _salt", plan)
+
+
+@pytest.mark.usefixtures("small_partitions")
+@pytest.mark.parametrize("name", ["delivery_performance", "item_categories", "order_destinations"])
+def test_no_task_gets_the_whole_hot_key(spark, hot_dir, name):
+    assert busiest_share(JOBS[name](spark, hot_dir)) < 0.15

@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, rows_of
+from tests.support import assert_same_rows, busiest_share, executed_plan, rows_of
 from tillbook.operators.frames import small_table
-from tillbook.operators.joins import fan_out, lookup, spread_join
+from tillbook.operators.joins import fan_out, lookup, salted_join, spread_join
+from tillbook.session import session_settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")
+KINDS = ["inner", "left", "left_semi", "left_anti"]
 
 
 @pytest.fixture(scope="module")
@@ -24,10 +26,18 @@ def lopsided(spark):
     return spark.range(60_000, numPartitions=8).select(key.alias("k"), F.xxhash64("id").alias("v"))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_spread_join_equals_a_plain_join(sides, how):
+@pytest.fixture(scope="module")
+def copies(spark):
+    """Rows of which a third are copies of one row, and a third are copies without a key."""
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
+    return spark.range(60_000, numPartitions=32).select(key.alias("k"))
+
+
+@pytest.mark.parametrize("join", [spread_join, salted_join])
+@pytest.mark.parametrize("how", KINDS)
+def test_joins_equal_a_plain_join(sides, join, how):
     left, right = sides
-    joined, plain = spread_join(left, right, "k", how), left.join(right, "k", how)
+    joined, plain = join(left, right, "k", how), left.join(right, "k", how)
     assert joined.columns == plain.columns
     assert_same_rows(rows_of(joined), rows_of(plain))
 
@@ -56,16 +66,44 @@ def test_hot_key_is_split_where_a_plain_join_leaves_it_whole(lopsided):
         return executed_plan(joined.groupBy("k").agg(F.count_if(F.col("v") < F.col("top"))))
 
     assert "skew=true" not in regrouped(lopsided.join(totals, "k", "left"))
-    assert "skew=true" in regrouped(lookup(lopsided, totals, "k"))
+    assert "skew=true" in regrouped(spread_join(lopsided, totals, "k", "left"))
 
 
 @pytest.mark.usefixtures("small_partitions")
 def test_two_lookups_by_one_key_are_both_split(lopsided):
     top = lopsided.groupBy("k").agg(F.max("v").alias("top"))
     bottom = lopsided.groupBy("k").agg(F.min("v").alias("bottom"))
-    assert executed_plan(lookup(lookup(lopsided, top, "k"), bottom, "k")).count("skew=true") == 2
+    joined = spread_join(spread_join(lopsided, top, "k", "left"), bottom, "k", "left")
+    assert executed_plan(joined).count("skew=true") == 2
 
 
 @pytest.mark.usefixtures("small_partitions")
-def test_fan_out_splits_a_hot_key_on_the_right(spark, lopsided):
-    assert "skew=true" in executed_plan(fan_out(spark.range(60_000).toDF("k"), lopsided, "k"))
+def test_fan_out_splits_a_hot_key_on_the_right(spark, lopsided, copies):
+    for matches in (lopsided, copies):
+        assert busiest_share(fan_out(spark.range(60_000).toDF("k"), matches, "k")) < 0.15
+
+
+@pytest.mark.parametrize("how", KINDS)
+@pytest.mark.parametrize("first_key", [0, 1])
+def test_salting_changes_no_row(spark, copies, how, first_key):
+    twice = spark.range(2 * first_key, 900).select(F.floor(F.col("id") / 2).alias("k"), "id")
+    joined = salted_join(copies, twice, "k", how)
+    assert "_salt" in executed_plan(joined)
+    assert_same_rows(rows_of(joined), rows_of(copies.join(twice, "k", how)))
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_copies_and_missing_keys_are_split_without_help_from_spark(spark, copies, adaptive):
+    settings = {"spark.sql.adaptive.enabled": adaptive, "spark.sql.shuffle.partitions": "32"}
+    details = spark.range(60_000).selectExpr("id AS k", "-id AS detail")
+    with session_settings(spark, settings):
+        assert busiest_share(copies.join(details, "k", "left")) > 0.3
+        assert busiest_share(lookup(copies, details, "k")) < 0.1
+
+
+def test_nothing_is_salted_without_need(spark, copies):
+    even = spark.range(100_000).toDF("k")
+    assert "_salt" not in executed_plan(lookup(even, even, "k").groupBy().count())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        plan = executed_plan(lookup(copies, spark.range(9).toDF("k"), "k"))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, total
 from tillbook.functions.times import day_of
-from tillbook.operators.joins import spread_join
-from tillbook.plans.entities import dated_orders, with_category
+from tillbook.plans.entities import categorized_units, dated_orders
 from tillbook.sources.marketplace import Marketplace
 from tillbook.workspace import pin
 
@@ -60,7 +59,7 @@ def forecast_demand(
     """Forecast and actual units for ``days`` from ``start``, for each category sold before it."""
     category, offset, units = "product_category_name", F.col("offset"), F.col("units")
     daily = pin(
-        spread_join(with_category(items, products), dated_orders(orders), "order_id")
+        categorized_units(items, dated_orders(orders), products)
         .groupBy(category, F.datediff(day_of("purchased_at"), F.lit(start)).alias("offset"))
         .agg(F.count("*").alias("units"))
         .where(offset < days)

@@ -43,9 +43,8 @@ def quote_freight(
         "product_id", F.when((chargeable > 0) & (chargeable <= HEAVIEST_KG), chargeable).alias("kg")
     )
     charged = non_null(items, "shipping_limit_date").where(F.col("freight_value") >= 0)
-    described = lookup(
-        lookup(charged, weights, "product_id"), customer_orders(orders, customers), "order_id"
-    )
+    weighed = lookup(charged, weights, "product_id", source=items)
+    described = lookup(weighed, customer_orders(orders, customers), "order_id", source=items)
     unit = ["order_id", "order_item_id", "product_id"]
     parcels = stage(
         described.select(

@@ -12,7 +12,7 @@ from tillbook.functions.money import or_zero
 from tillbook.functions.times import days_between, midnight
 from tillbook.models.learning import CUT_OFF, as_features, log_size, predict_probability
 from tillbook.operators.frames import non_null
-from tillbook.operators.joins import lookup, spread_join
+from tillbook.operators.joins import spread_join
 from tillbook.plans.entities import customer_orders
 from tillbook.sources.marketplace import Marketplace
 from tillbook.workspace import stage
@@ -58,7 +58,7 @@ def with_records(rows: DataFrame, keys: Sequence[str], usual_slip: float) -> Dat
     described = rows
     for key in keys:
         sums = rows.groupBy(key).agg(F.sum(excess).alias("excess"), F.count(excess).alias("orders"))
-        described = lookup(described, sums, key).select(
+        described = spread_join(described, sums, key, "left").select(
             *described.columns, record.alias(f"{key}_record")
         )
     return described

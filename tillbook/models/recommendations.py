@@ -19,7 +19,7 @@ from tillbook.functions.money import total
 from tillbook.functions.times import midnight
 from tillbook.models.learning import CUT_OFF
 from tillbook.operators.frames import both_ways, non_null, union_all
-from tillbook.operators.joins import spread_join
+from tillbook.operators.joins import salted_join, spread_join
 from tillbook.operators.ordered import number_runs
 from tillbook.plans.entities import buyer_orders
 from tillbook.sources.marketplace import Marketplace
@@ -114,7 +114,7 @@ def recommend_products(
 ) -> DataFrame:
     """Ten new products for everyone who bought before ``cut_off``, learned from those orders."""
     earlier = buyer_orders(orders, customers).where(F.col("purchased_at") < midnight(cut_off))
-    return recommend(spread_join(items, earlier, "order_id"))
+    return recommend(salted_join(items, earlier, "order_id"))
 
 
 def product_recommendations(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
 from tillbook.operators.frames import both_ways, non_null
-from tillbook.operators.joins import lookup, spread_join
+from tillbook.operators.joins import spread_join
 from tillbook.workspace import stage
 
 SMALL_BASKET = 256
@@ -69,7 +69,7 @@ class Baskets:
             return met.groupBy("item").agg(F.count("*").alias("partners"))
         met = met.unionByName(self._tiled_pairs(self._overlaps, self._large)).distinct()
         outside_anchor = spread_join(
-            lookup(met, self._anchors.select("item", "anchor.basket"), "item"),
+            spread_join(met, self._anchors.select("item", "anchor.basket"), "item", "left"),
             self._large.select("basket", F.col("item").alias("partner")),
             ["basket", "partner"],
             "left_anti",
@@ -142,9 +142,10 @@ class Baskets:
         partner_in_own = F.struct("anchor.basket", F.col("partner").alias("item"))
         item_in_other = F.struct("partner_anchor.basket", "item")
         probe = F.when(own <= other, partner_in_own).when(own > other, item_in_other)
-        anchored = lookup(counted, self._anchors, "item")
-        anchored = lookup(anchored, self._anchors.toDF("partner", "partner_anchor"), "partner")
+        anchored = spread_join(counted, self._anchors, "item", "left")
+        partner_anchors = self._anchors.toDF("partner", "partner_anchor")
+        anchored = spread_join(anchored, partner_anchors, "partner", "left")
         seats = self._large.select(F.struct("basket", "item").alias("probe"), F.lit(1).alias("hit"))
-        return lookup(anchored.withColumn("probe", probe), seats, "probe").select(
+        return spread_join(anchored.withColumn("probe", probe), seats, "probe", "left").select(
             "item", "partner", (F.col("together") + or_zero("hit")).alias("together")
         )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import both_ways
-from tillbook.operators.joins import lookup, spread_join
+from tillbook.operators.joins import spread_join
 from tillbook.workspace import stage
 
 
@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Labels are passed back from the last and smallest phase, so the work shrinks with the graph.
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
-        labels = lookup(earlier, labels.toDF("component", "final"), "component").select(
+        final = labels.toDF("component", "final")
+        labels = spread_join(earlier, final, "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels

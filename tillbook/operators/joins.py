@@ -1,37 +1,96 @@
-"""Joins that survive a hot key."""
+"""Joins that survive a hot key.
+
+* :func:`salted_join` is for rows as exported, of which very many may be exact copies. It finds hot
+  keys by counting a sample and splits them itself.
+* :func:`spread_join` is for distinct rows, such as the edges of a graph. It needs no sample and
+  leaves the splitting to adaptive execution. That goes by compressed size, so it would overlook
+  copies, which compress to almost nothing.
+
+Where both sides have one row per key, use a plain join.
+"""
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import quoted
+from tillbook.operators.frames import small_table
+from tillbook.session import fits_broadcast, shuffle_partitions
+
+SAMPLE_FRACTION = 0.01
+# A hot key is cut into pieces of which this many fill an average shuffle partition.
+PIECES_PER_PARTITION = 4
+
+
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left equi-join to a table with few rows per key, splitting hot keys of ``rows``.
+
+    The rows of a hot key get different salts, and its rows in ``other`` are repeated once per salt.
+    Without a hot key, or with a side small enough to broadcast, this is a plain join.
+
+    The sample is taken at once. If ``rows`` are costly to compute, name the table that they come
+    from as their ``source``, and it is sampled instead.
+    """
+    keys = _checked_keys(rows, other, on, how)
+    ids = (rows if source is None else source).select(*keys)
+    hot = [] if fits_broadcast(ids) or fits_broadcast(other) else _hot_keys(ids)
+    if not hot:
+        return rows.join(other, keys, how)
+
+    hot_table = F.broadcast(small_table(rows.sparkSession, hot, "_hash bigint, _salts int"))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot_table, F.xxhash64(*keys) == F.col("_hash"), "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
+
+    # Unlike a random number, the task's number is the same when a lost task is run again.
+    scattered = salted(rows, F.spark_partition_id() % salts)
+    repeated = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup(
+    rows: DataFrame, details: DataFrame, on: str, *, source: DataFrame | None = None
+) -> DataFrame:
+    """Add the columns of ``details`` by a :func:`salted_join`; unmatched rows get nulls."""
+    return salted_join(rows, details, on, "left", source=source)
+
+
+def fan_out(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
+    """A left join from a table with few rows per key to one that may hold a hot key.
+
+    The right side of a left join cannot be split, so the matched pairs come from an inner join and
+    the unmatched rows are added to them. Both inputs are read twice.
+    """
+    unmatched = rows.join(matches.select(on).distinct(), on, "left_anti")
+    return unmatched.unionByName(salted_join(matches, rows, on), allowMissingColumns=True)
 
 
 def spread_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left equi-join in which a hot key of ``rows`` is split over many tasks.
+    """An inner or left equi-join in which adaptive execution can split a hot key of ``rows``.
 
-    Adaptive execution splits an oversized join partition only if both inputs come straight from
-    a shuffle and nothing downstream relies on the join's partitioning. A plain join to a table
-    just aggregated by the same key fails the first condition, and a later grouping by the key
-    fails the second; either way one task silently gets the whole hot key. Joining on the key's
-    hash as well gives both sides a shuffle of their own that nothing else can reuse.
-
-    Spark still broadcasts a side that it measures as small. An inner join splits hot keys of
-    either side; any other join only those of ``rows``, so aggregate ``other`` by the key first.
-    Where both sides have one row per key, use a plain join and save the shuffle.
+    It splits an oversized join partition only if both inputs come straight from a shuffle and
+    nothing downstream relies on the join's partitioning. A plain join to a table just aggregated by
+    the same key fails the first condition, and a later grouping by the key fails the second; either
+    way one task silently gets the whole hot key. Joining on the key's hash as well gives both sides
+    a shuffle of their own that nothing else can reuse. A small side is still broadcast.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"Spark cannot split a hot key of the left side in a {how} join.")
-    keys = [on] if isinstance(on, str) else list(on)
-    unlike = [key for key in keys if rows.schema[key].dataType != other.schema[key].dataType]
-    if unlike:
-        raise TypeError(f"Join keys must have the same type on both sides: {unlike}")
+    keys = _checked_keys(rows, other, on, how)
     renamed = {key: f"_other_{key}" for key in keys}
     # Different joins by one key must not share a partitioning; a repeat of the same join may.
     seed = zlib.crc32(repr((how, rows.columns, other.columns)).encode())
@@ -40,19 +99,26 @@ def spread_join(
     return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, details: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Add the columns of ``details``, which has few rows per key; unmatched rows get nulls."""
-    return spread_join(rows, details, on, "left")
-
+def _checked_keys(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
+) -> list[str]:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A hot key of the left side cannot be split in a {how} join.")
+    keys = [on] if isinstance(on, str) else list(on)
+    unlike = [key for key in keys if rows.schema[key].dataType != other.schema[key].dataType]
+    if unlike:
+        raise TypeError(f"Join keys must have the same type on both sides: {unlike}")
+    return keys
 
-def fan_out(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
-    """A left join in which either side may hold a hot key.
 
-    Spark cannot split the right side of a left join, so the matched pairs come from an inner
-    join and the unmatched rows are added to them. Both inputs are read twice.
-    """
-    unmatched = spread_join(rows, matches.select(on).distinct(), on, "left_anti")
-    return spread_join(rows, matches, on).unionByName(unmatched, allowMissingColumns=True)
+def _hot_keys(ids: DataFrame) -> list[tuple[int, int]]:
+    """The hash of each key that fills more than one piece, with the number of pieces it fills."""
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(ids.sparkSession)
+    hashes = ids.sample(SAMPLE_FRACTION, seed=1).select(F.xxhash64(*ids.columns).alias("hash"))
+    # Beside the rollup's total, there cannot be more such keys than pieces.
+    counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).take(pieces + 1))
+    piece = counts.pop(None, 0) / pieces
+    return [(key, math.ceil(count / piece)) for key, count in counts.items() if count > piece]
 
 
 def _with_hash(keys: Iterable[str], seed: int) -> list[str]:

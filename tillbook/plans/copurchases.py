@@ -13,7 +13,7 @@ from tillbook.operators.centrality import page_rank
 from tillbook.operators.components import connected_components
 from tillbook.operators.frames import non_null
 from tillbook.operators.itemsets import frequent_sets
-from tillbook.operators.joins import lookup, spread_join
+from tillbook.operators.joins import spread_join
 from tillbook.plans.entities import with_category
 from tillbook.sources.marketplace import Marketplace
 from tillbook.workspace import stage
@@ -45,7 +45,7 @@ def group_products(baskets: Baskets) -> DataFrame:
     linked = connected_components(baskets.repeated_pairs().select("item", "partner"))
     everything = baskets.members.select(F.col("item").alias("node")).distinct()
     labels = stage(
-        lookup(everything, linked, "node").select(
+        everything.join(linked, "node", "left").select(
             F.col("node").alias("product_id"), F.coalesce("component", "node").alias("component")
         ),
         "families",

@@ -17,7 +17,7 @@ from tillbook.functions.money import item_revenue, or_zero, total
 from tillbook.functions.scores import has_valid_score
 from tillbook.functions.text import or_unknown
 from tillbook.operators.frames import non_null
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, salted_join
 
 ORDER_TIMES = {
     "purchased_at": "order_purchase_timestamp",
@@ -118,14 +118,21 @@ def catalogue(products: DataFrame) -> DataFrame:
     )
 
 
-def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
+def with_category(
+    rows: DataFrame, products: DataFrame, *, source: DataFrame | None = None
+) -> DataFrame:
     """Add ``product_category_name`` to rows with a ``product_id``; unknown products are kept."""
     categories = catalogue(products).select("product_id", "product_category_name")
-    return lookup(rows, categories, "product_id").withColumn(
+    return lookup(rows, categories, "product_id", source=source).withColumn(
         "product_category_name", or_unknown("product_category_name")
     )
 
 
+def categorized_units(items: DataFrame, unique_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The items of a table with one row per order, with its columns and their category."""
+    return with_category(salted_join(items, unique_orders, "order_id"), products, source=items)
+
+
 def order_copies(orders: DataFrame) -> DataFrame:
     """Each order with its purchase time and the number of ``order_rows`` it has."""
     purchased_at = F.min("order_purchase_timestamp").alias("purchased_at")

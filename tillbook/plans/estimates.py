@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import or_zero
 from tillbook.functions.times import year_and_month
 from tillbook.operators.frames import non_null, union_all
-from tillbook.operators.joins import spread_join
-from tillbook.plans.entities import buyer_orders, with_category
+from tillbook.plans.entities import buyer_orders, categorized_units, with_category
 from tillbook.plans.overview import headline_ids
 from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import replace_table
@@ -38,7 +37,7 @@ def sketch_buyers(
     orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Per category and month: exact ``units`` and a sketch of the ``buyers``, 16 KB at most."""
-    sold = spread_join(with_category(items, products), buyer_orders(orders, customers), "order_id")
+    sold = categorized_units(items, buyer_orders(orders, customers), products)
     return sold.groupBy("product_category_name", *year_and_month("purchased_at")).agg(
         F.count("*").alias("units"), F.hll_sketch_agg("subscriber_id", SKETCH_BITS).alias("buyers")
     )

@@ -15,7 +15,7 @@ from tillbook.functions.scores import has_valid_score
 from tillbook.functions.text import or_unknown
 from tillbook.functions.times import year_and_month
 from tillbook.operators.frames import as_doubles, non_null
-from tillbook.operators.joins import lookup, spread_join
+from tillbook.operators.joins import lookup, salted_join
 from tillbook.operators.ordered import sort_with_copies
 from tillbook.plans.entities import category_copies, country_copies, order_copies, priced
 from tillbook.plans.revenue import REPORT_YEAR
@@ -85,13 +85,13 @@ def order_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair order rows with their customers' countries; unpaired rows on either side drop out."""
     shop = Marketplace.in_folder(spark, data_dir)
     places = country_copies(shop.customers)
-    return spread_join(shop.orders, places, "customer_trx_id").select("order_id", *places.columns)
+    return salted_join(shop.orders, places, "customer_trx_id").select("order_id", *places.columns)
 
 
 def items_in_year(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """List the units of the orders bought in one year, with their purchase time in that year."""
     shop = Marketplace.in_folder(spark, data_dir)
-    sold = spread_join(priced(shop.items), order_copies(shop.orders_in(year)), "order_id")
+    sold = salted_join(priced(shop.items), order_copies(shop.orders_in(year)), "order_id")
     return as_doubles(sold.select(*_UNIT, "revenue", "purchased_at", "order_rows"))
 
 

@@ -78,7 +78,7 @@ def load_tables(lines: DataFrame) -> dict[Table, DataFrame]:
     A column is taken from wherever the file's own header puts it, whatever its case, and from
     its usual position if the header does not name it.
     """
-    headers = file_headers(lines)
+    headers = stage(file_headers(lines), "headers")
     known = sorted({column for table in CORE_TABLES for column in table.columns})
     spellings = dict(
         headers.select(F.explode("names").alias("name"))

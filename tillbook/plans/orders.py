@@ -9,7 +9,7 @@ from tillbook.functions.money import item_revenue, or_zero
 from tillbook.functions.times import day_of, seconds_between, year_and_month
 from tillbook.operators.calendars import fill_calendar
 from tillbook.operators.frames import as_doubles, non_null
-from tillbook.operators.joins import spread_join
+from tillbook.operators.joins import salted_join
 from tillbook.plans.entities import COUNTRY, country_copies, order_ratings, order_times
 from tillbook.sources.delimited import publish
 from tillbook.sources.marketplace import Marketplace
@@ -23,7 +23,7 @@ def count_by_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
     Orders without a customer drop out, and an order that reaches two countries counts in both.
     """
     return (
-        spread_join(orders, country_copies(customers), "customer_trx_id")
+        salted_join(orders, country_copies(customers), "customer_trx_id")
         .groupBy(*COUNTRY)
         .agg(F.count_distinct("order_id").alias("total_orders"))
         .orderBy(F.desc("total_orders"), *COUNTRY)

@@ -11,7 +11,7 @@ from tillbook.functions.money import MONEY_PLACES, or_zero, ratio, rounded_mean
 from tillbook.functions.times import month_of, year_and_month
 from tillbook.operators.calendars import month_before
 from tillbook.operators.frames import as_doubles, non_null
-from tillbook.operators.joins import spread_join
+from tillbook.operators.joins import salted_join, spread_join
 from tillbook.operators.ordered import running_total
 from tillbook.plans.entities import catalogue, dated_orders, with_category
 from tillbook.sources.marketplace import Marketplace
@@ -43,7 +43,7 @@ def flag_outliers(items: DataFrame, factor: float = 5, min_items: int = 5) -> Da
     price, median, times = F.col("price"), F.col("median_price"), F.lit(Decimal(str(factor)))
     assessed = median_prices(items).where((F.col("priced_items") >= min_items) & (median > 0))
     direction = F.when(price > median * times, "high").when(price * times < median, "low")
-    compared = spread_join(items, assessed, "product_id").select(
+    compared = salted_join(items, assessed, "product_id").select(
         "order_id",
         "order_item_id",
         "product_id",
@@ -106,7 +106,7 @@ def index_prices(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     category = "product_category_name"
     paid_for = non_null(items, "product_id").where(F.col("price") > 0)
     monthly = (
-        spread_join(paid_for, dated_orders(orders), "order_id")
+        salted_join(paid_for, dated_orders(orders), "order_id")
         .groupBy("product_id", month_of("purchased_at").alias("month_start"))
         .agg(F.avg(F.ln("price")).alias("level"))
     )
@@ -114,7 +114,7 @@ def index_prices(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     change = F.col("level") - month_before("level", per="product_id")
     so_far = Window.partitionBy(category).orderBy("month_start")
     return (
-        with_category(monthly.withColumn("change", change), products)
+        with_category(monthly.withColumn("change", change), products, source=items)
         .groupBy(category, "month_start")
         .agg(F.count("change").alias("matched_products"), F.avg("change").alias("change"))
         .select(

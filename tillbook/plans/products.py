@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY_PLACES, item_revenue, or_zero, ratio, rounded_mean, total
-from tillbook.functions.scores import SCORE_PLACES
+from tillbook.functions.scores import SCORE_PLACES, has_valid_score
 from tillbook.functions.text import UNKNOWN, or_unknown
 from tillbook.functions.times import day_of, in_year
-from tillbook.operators.frames import as_doubles, non_null
-from tillbook.operators.joins import fan_out, lookup, spread_join
+from tillbook.operators.frames import as_doubles, non_null, union_all
+from tillbook.operators.joins import fan_out, lookup, salted_join, spread_join
 from tillbook.operators.ordered import dense_rank, running_total, sort_with_copies
 from tillbook.plans.entities import catalogue, dated_orders, order_ratings, priced, with_category
 from tillbook.plans.revenue import REPORT_YEAR
@@ -24,6 +24,12 @@ def _sales() -> list[Column]:
     return [F.count("*").alias("quantity_sold"), revenue.alias("total_revenue")]
 
 
+def _rating() -> list[Column]:
+    count = F.when(F.col("product_id").isNotNull(), total("review_count"))
+    mean = rounded_mean(F.sum("score_sum"), count, SCORE_PLACES)
+    return [mean.alias("avg_review_score"), count.alias("review_count")]
+
+
 def _best_first() -> list[Column]:
     return [F.desc("quantity_sold"), F.desc("total_revenue"), F.asc("product_id")]
 
@@ -40,16 +46,8 @@ def rate_sales(items: DataFrame, reviews: DataFrame) -> DataFrame:
     two reviews count as four. Reviews are summed per order first, which lets sales and ratings
     come from one pass over the items. Items without a product have no rating.
     """
-    review_count = F.when(F.col("product_id").isNotNull(), total("review_count"))
-    return (
-        lookup(priced(items), order_ratings(reviews), "order_id")
-        .groupBy("product_id")
-        .agg(
-            *_sales(),
-            rounded_mean(F.sum("score_sum"), review_count, SCORE_PLACES).alias("avg_review_score"),
-            review_count.alias("review_count"),
-        )
-    )
+    rated = lookup(priced(items), order_ratings(reviews), "order_id")
+    return rated.groupBy("product_id").agg(*_sales(), *_rating())
 
 
 def build_scorecard(
@@ -72,23 +70,26 @@ def pick_best_sellers(items: DataFrame, count: int) -> DataFrame:
 
 
 def pick_top_product(items: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The scorecard's first row. The winner is found first, so only its items meet the reviews."""
-    winner = pick_best_sellers(items, 1).first()
-    is_winner = F.col("product_id").eqNullSafe(winner.product_id if winner else None)
-    category = (
-        products.where(is_winner)
-        .groupBy("product_id")
-        .agg(F.min(or_unknown("product_category_name")).alias("category"))
+    """The scorecard's first row. The winner is found first, so only its orders meet the reviews."""
+    best = pin(pick_best_sellers(items, 1))
+    winner = best.first()
+    is_winner = F.col("product_id") == (winner.product_id if winner else None)
+    its_orders = stage(items.where(is_winner).groupBy("product_id", "order_id").count(), "winner")
+    ratings = salted_join(reviews.where(has_valid_score()), its_orders, "order_id").selectExpr(
+        "product_id", "count AS review_count", "count * review_score AS score_sum"
     )
-    units = stage(
-        items.where(is_winner).select("order_id", "product_id", "price", "freight_value"), "winner"
+    entries = products.where(is_winner).select(
+        "product_id", or_unknown("product_category_name").alias("category")
     )
-    its_orders = units.select("order_id").distinct()
-    rated = rate_sales(units, spread_join(reviews, its_orders, "order_id", "left_semi"))
-    return rated.join(category, "product_id", "left").select(
-        "product_id",
-        or_unknown("category").alias("product_category_name"),
-        *rated.drop("product_id").columns,
+    return (
+        union_all([best, entries, ratings])
+        .groupBy("product_id")
+        .agg(
+            or_unknown(F.min("category")).alias("product_category_name"),
+            F.max("quantity_sold").alias("quantity_sold"),
+            F.max("total_revenue").alias("total_revenue"),
+            *_rating(),
+        )
     )
 
 
@@ -103,7 +104,7 @@ def _exact_sales(items: DataFrame) -> DataFrame:
 def pick_category_leaders(items: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` best sellers of each category, with their share of its units."""
     category = "product_category_name"
-    sales = pin(with_category(_exact_sales(items), products))
+    sales = pin(with_category(_exact_sales(items), products, source=items))
     units = sales.groupBy(category).agg(F.sum("quantity_sold").alias("category_units"))
     position = F.row_number().over(Window.partitionBy(category).orderBy(*_best_first()))
     # Spark applies this limit in every task before the shuffle, so no category gathers in one.

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import ratio, total
 from tillbook.functions.times import in_year
 from tillbook.operators.frames import as_doubles, non_null
-from tillbook.operators.joins import lookup, spread_join
-from tillbook.plans.entities import latest_updates, order_times, priced, with_category
+from tillbook.operators.joins import lookup, salted_join
+from tillbook.plans.entities import categorized_units, latest_updates, order_times, priced
 from tillbook.plans.orders import CALLED_OFF
 from tillbook.plans.revenue import REPORT_YEAR
 from tillbook.sources.marketplace import Marketplace
@@ -29,6 +29,7 @@ def bridge_revenue(
     rows_in_year = F.count_if(in_year("order_purchase_timestamp", year)).alias("order_rows")
     entries = products.groupBy("product_id").agg(F.count("*").alias("product_rows"))
     placed = lookup(priced(items), order_times(orders, rows_in_year), "order_id")
+    placed = lookup(placed, entries, "product_id", source=items)
 
     order_rows, product_rows = F.col("order_rows"), F.coalesce("product_rows", F.lit(1))
     is_dated = F.isnotnull("purchased_at")
@@ -52,7 +53,7 @@ def bridge_revenue(
         )
 
     steps = F.array(*(step(position, name) for position, name in enumerate(weights, start=1)))
-    return lookup(placed, entries, "product_id").agg(steps.alias("steps")).select(F.inline("steps"))
+    return placed.agg(steps.alias("steps")).select(F.inline("steps"))
 
 
 def order_outcomes(orders: DataFrame, updates: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def order_outcomes(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """
     state = ["order_id", "order_status", "order_purchase_timestamp"]
     latest = latest_updates(updates.select(*state, "changed_at", "update_id")).select(*state)
-    unchanged = spread_join(non_null(orders, "order_id"), latest, "order_id", "left_anti")
+    unchanged = salted_join(non_null(orders, "order_id"), latest, "order_id", "left_anti")
     status = F.col("order_status")
     called_off = F.count_if(status.isin(*CALLED_OFF)) > 0
     return (
@@ -81,7 +82,7 @@ def net_by_category(outcomes: DataFrame, items: DataFrame, products: DataFrame)
     revenue = F.col("revenue")
     lost = F.col("called_off_revenue") + F.col("returned_revenue")
     return (
-        with_category(spread_join(priced(items), outcomes, "order_id"), products)
+        categorized_units(priced(items), outcomes, products)
         .groupBy("product_category_name")
         .agg(
             total(revenue).alias("gross_revenue"),

@@ -10,7 +10,7 @@ from tillbook.functions.text import UNKNOWN, or_unknown
 from tillbook.functions.times import month_of, year_and_month
 from tillbook.operators.calendars import fill_calendar
 from tillbook.operators.frames import as_doubles, non_null
-from tillbook.operators.joins import lookup, spread_join
+from tillbook.operators.joins import lookup, salted_join
 from tillbook.plans.entities import (
     category_copies,
     customer_orders,
@@ -36,8 +36,9 @@ def category_sales(
     of copies gives the figures of the plain joins without producing their multiplied rows.
     """
     pairs = F.col("order_rows") * F.coalesce("product_rows", F.lit(1))
+    sold = salted_join(priced(items), orders, "order_id")
     return (
-        lookup(spread_join(priced(items), orders, "order_id"), categories, "product_id")
+        lookup(sold, categories, "product_id", source=items)
         .withColumn("product_category_name", or_unknown("product_category_name", unknown))
         .groupBy("product_category_name", "order_id")
         .agg(

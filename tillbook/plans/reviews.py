@@ -17,7 +17,7 @@ from tillbook.functions.scores import (
 from tillbook.functions.text import comment_words
 from tillbook.functions.times import days_between, year_and_month
 from tillbook.operators.frames import as_doubles
-from tillbook.operators.joins import spread_join
+from tillbook.operators.joins import salted_join
 from tillbook.plans.entities import order_times
 from tillbook.sources.delimited import publish
 from tillbook.sources.marketplace import Marketplace
@@ -74,7 +74,7 @@ def score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
         "order_id", days_between("promised_at", "delivered_at").alias("delay_days")
     )
     valid = reviews.where(has_valid_score())
-    return spread_join(valid, delays, "order_id").groupBy("delay_days").agg(*score_profile())
+    return salted_join(valid, delays, "order_id").groupBy("delay_days").agg(*score_profile())
 
 
 def score_words(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:

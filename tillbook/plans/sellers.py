@@ -9,7 +9,7 @@ from tillbook.functions.money import MONEY_PLACES, ratio, rounded_mean, total
 from tillbook.functions.times import day_of, month_of, year_and_month
 from tillbook.operators.calendars import month_before
 from tillbook.operators.frames import as_doubles, non_null
-from tillbook.operators.joins import spread_join
+from tillbook.operators.joins import salted_join
 from tillbook.operators.ordered import dense_rank
 from tillbook.plans.entities import dated_orders, priced, with_category
 from tillbook.sources.delimited import publish
@@ -51,7 +51,7 @@ def rank_sellers(sums: DataFrame) -> DataFrame:
 
 def _sales_per(period: Column, orders: DataFrame, items: DataFrame) -> DataFrame:
     return (
-        spread_join(non_null(priced(items), "seller_id"), dated_orders(orders), "order_id")
+        salted_join(non_null(priced(items), "seller_id"), dated_orders(orders), "order_id")
         .groupBy("seller_id", period)
         .agg(
             total("revenue").alias("total_revenue"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import ratio, total
 from tillbook.functions.times import days_between
 from tillbook.operators.frames import non_null
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, spread_join
 from tillbook.plans.entities import customer_orders, order_ratings, order_times
 from tillbook.sources.marketplace import Marketplace
 
@@ -51,7 +51,7 @@ def assess_sellers(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> D
     outcomes = _handovers(orders).join(order_ratings(reviews), "order_id", "full")
     delay = days_between("deadline", "handed_over_at")
     return (
-        lookup(shipments, outcomes, "order_id")
+        spread_join(shipments, outcomes, "order_id", "left")
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("total_orders"),

@@ -12,7 +12,7 @@ from tillbook.functions.money import TOTAL_TYPE, or_zero, total
 from tillbook.functions.text import or_unknown
 from tillbook.functions.times import month_of, year_and_month
 from tillbook.operators.frames import as_doubles, non_null
-from tillbook.operators.joins import lookup, spread_join
+from tillbook.operators.joins import lookup, salted_join
 from tillbook.operators.ordered import number_runs
 from tillbook.plans.entities import (
     customer_orders,
@@ -37,7 +37,7 @@ def build_item_facts(
 ) -> DataFrame:
     """Exactly one row per unit sold, with its purchase time, buyer, country and category."""
     units = with_category(priced(items), products)
-    return lookup(units, customer_orders(orders, customers), "order_id").select(
+    return lookup(units, customer_orders(orders, customers), "order_id", source=items).select(
         "order_id",
         "order_item_id",
         "product_id",
@@ -60,7 +60,7 @@ def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     changes = non_null(updates, "order_id").select(*stored.columns)
     changed = changes.select("order_id").distinct()
     rivals = non_null(stored, "update_id").join(changed, "order_id", "left_semi")
-    untouched = spread_join(stored, changed, "order_id", "left_anti")
+    untouched = salted_join(stored, changed, "order_id", "left_anti")
     return untouched.unionByName(latest_updates(changes.unionByName(rivals)))
 
 

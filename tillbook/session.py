@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -43,3 +43,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return _resolved_settings(spark).numShufflePartitions()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the size of ``rows`` is within the broadcast threshold."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= _resolved_settings(rows.sparkSession).autoBroadcastJoinThreshold()
+
+
+def _resolved_settings(spark: SparkSession):
+    """The settings with defaults and units applied, which PySpark exposes only through the JVM."""
+    return spark._jsparkSession.sessionState().conf()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.scores import has_valid_score
 from tillbook.functions.times import day_of, hours
 from tillbook.operators.frames import non_null, union_all
-from tillbook.operators.joins import spread_join
+from tillbook.operators.joins import salted_join
 from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import AppendedTable
 from tillbook.streaming.job import StreamJob, stream_tables
@@ -81,7 +81,7 @@ class ReviewMatch(StreamJob):
     def _match(self, purchases: DataFrame, reviews: DataFrame) -> DataFrame:
         purchased_at = F.col("purchased_at")
         in_time = F.col("reviewed_at").between(purchased_at, purchased_at + hours(24 * self.days))
-        return spread_join(_reaching(purchases, 1), reviews, ["order_id", "period"]).where(in_time)
+        return salted_join(reviews, _reaching(purchases, 1), ["order_id", "period"]).where(in_time)
 
 
 def _reaching(rows: DataFrame, step: int) -> DataFrame:
