@@ -81,3 +81,9 @@ def test_the_hot_key_is_salted(spark, hot_dir, name):
 @pytest.mark.parametrize("name", ["delivery_performance", "item_categories", "order_destinations"])
 def test_no_task_gets_the_whole_hot_key(spark, hot_dir, name):
     assert busiest_share(JOBS[name](spark, hot_dir)) < 0.15
+
+
+def test_salting_does_not_widen_a_scan(spark, hot_dir):
+    plan = executed_plan(JOBS["unsold_products"](spark, hot_dir, year=2023))
+    assert "_salt" in plan
+    assert "ReadSchema: struct<order_id:string,product_id:string>" in plan

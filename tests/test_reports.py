@@ -129,6 +129,13 @@ def test_command_line_never_replaces_its_input(tmp_path, option, target):
     assert len(list(tmp_path.glob("tables/*.parquet"))) == len(ALL_TABLES)
 
 
+@pytest.mark.usefixtures("spark")
+def test_command_line_never_replaces_a_streams_state(messy_dir, tmp_path):
+    state, parent = str(tmp_path / "state"), str(tmp_path)
+    with pytest.raises(SystemExit):
+        cli.main(["stream_overdue_orders", messy_dir, "--output-dir", state, "--csv", parent])
+
+
 def test_batch_and_streaming_jobs_read_delimited_exports(spark, exports):
     expected = [("Unknown", 25.5, 2, 1), ("#N/A", 24, 2, 2), ("Toys", 24, 2, 1)]
     assert rows_of(revenue.revenue_by_category(spark, exports)) == expected

@@ -26,9 +26,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, master, csv_dir, shown = (options.pop(name) for name in ("job", "master", "csv", "show"))
     spark = build_session(master)
     source = options.get("data_dir") or options["input_dir"]
-    for folder in filter(None, (csv_dir, options.get("output_dir"))):
+    output_dir = options.get("output_dir")
+    for folder in filter(None, (csv_dir, output_dir)):
         if _holds_tables(spark, folder, source):
-            parser.error(f"{folder} would be replaced, but it holds the input tables")
+            parser.error(f"{folder} holds the input tables and cannot take the output")
+    if csv_dir and output_dir and files.lies_in(spark, output_dir, csv_dir):
+        parser.error(f"--csv would replace what the job stores in {output_dir}")
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)

@@ -40,8 +40,9 @@ def salted_join(
     The rows of a hot key get different salts, and its rows in ``other`` are repeated once per salt.
     Without a hot key, or with a side small enough to broadcast, this is a plain join.
 
-    The sample is taken at once. If ``rows`` are costly to compute, name the table that they come
-    from as their ``source``, and it is sampled instead.
+    The sample is taken at once, and decides only where rows go, never which rows there are. If
+    ``rows`` are costly to compute, name the table that they come from as their ``source``, and it
+    is sampled instead.
     """
     keys = _checked_keys(rows, other, on, how)
     ids = (rows if source is None else source).select(*keys)
@@ -49,6 +50,7 @@ def salted_join(
     if not hot:
         return rows.join(other, keys, how)
 
+    # At most ``PIECES_PER_PARTITION`` rows per shuffle partition.
     hot_table = F.broadcast(small_table(rows.sparkSession, hot, "_hash bigint, _salts int"))
     salts = F.coalesce("_salts", F.lit(1))
 

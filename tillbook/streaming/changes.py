@@ -14,6 +14,8 @@ from tillbook.tables import ORDER_UPDATES
 from tillbook.workspace import output_folder
 
 SETTLED = ("shipped", "delivered", "returned", "canceled", "unavailable")
+LATE_AFTER_HOURS = 24
+ALLOWED_HOURS = 96
 
 
 class HourlyChanges(StreamJob):
@@ -22,7 +24,7 @@ class HourlyChanges(StreamJob):
     Lateness is read from the update's own two times, so it does not depend on processing order.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 24):
+    def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = LATE_AFTER_HOURS):
         super().__init__(spark, folder)
         self.late_after_hours = late_after_hours
         self.counts = MergedTable(
@@ -67,7 +69,7 @@ class OverdueOrders(StreamJob):
     each of its updates, so a late one can withdraw an alert or raise it after all.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, allowed_hours: int = 96):
+    def __init__(self, spark: SparkSession, folder: str, allowed_hours: int = ALLOWED_HOURS):
         super().__init__(spark, folder)
         self.allowed_hours = allowed_hours
         order = (
@@ -118,24 +120,32 @@ def _advance(clock: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def stream_hourly_order_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    late_after_hours: int = LATE_AFTER_HOURS,
 ) -> DataFrame:
     """Count order changes per hour and status, ignoring replays and setting late ones aside.
 
     A change is late if the feed got it more than a day after it happened. Late ones are counted
     apart and stored in full under ``output_dir``.
     """
-    job = HourlyChanges(spark, output_folder(spark, output_dir, "hourly_changes"))
+    job = HourlyChanges(spark, output_folder(spark, output_dir, "hourly_changes"), late_after_hours)
     return job.catch_up(stream_tables(spark, data_dir))
 
 
 def stream_overdue_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    allowed_hours: int = ALLOWED_HOURS,
 ) -> DataFrame:
     """Raise an alert for each approved order that is not shipped or closed within four days.
 
     Time is measured by the feed's latest change. An alert is withdrawn if a late update shows that
     the order was settled in time.
     """
-    job = OverdueOrders(spark, output_folder(spark, output_dir, "overdue_orders"))
+    job = OverdueOrders(spark, output_folder(spark, output_dir, "overdue_orders"), allowed_hours)
     return job.catch_up(stream_tables(spark, data_dir))

@@ -14,6 +14,7 @@ from tillbook.sources.stored import AppendedTable
 from tillbook.streaming.job import StreamJob, stream_tables
 from tillbook.workspace import cached, output_folder, side_by_side
 
+REVIEW_DAYS = 30
 _PURCHASE = ["order_id", "purchased_at"]
 _REVIEW = "review_id string, review_score int, reviewed_at timestamp_ntz"
 
@@ -26,7 +27,7 @@ class ReviewMatch(StreamJob):
     matches that it completes. ``days`` must stay the same for the life of a folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, days: int = 30):
+    def __init__(self, spark: SparkSession, folder: str, days: int = REVIEW_DAYS):
         super().__init__(spark, folder)
         self.days = days
         purchase = "order_id string, purchased_at timestamp_ntz"
@@ -90,11 +91,11 @@ def _reaching(rows: DataFrame, step: int) -> DataFrame:
 
 
 def stream_order_review_match(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days: int = REVIEW_DAYS
 ) -> DataFrame:
     """Match streams of orders and reviews to see which orders are reviewed within 30 days.
 
     One row per purchase and matching valid review, or one without a review while none has come.
     """
-    job = ReviewMatch(spark, output_folder(spark, output_dir, "review_match"))
+    job = ReviewMatch(spark, output_folder(spark, output_dir, "review_match"), days)
     return job.catch_up(stream_tables(spark, data_dir))
