@@ -73,6 +73,8 @@ def test_large_baskets_change_no_result(spark, purchases, small):
     repeated = [(a, b, n) for (a, b), n in link_weights(plain).items() if a < b and n >= 2]
     assert baskets.count == len(plain)
     assert_same_rows(rows_of(baskets.repeated_pairs()), repeated)
+    spanned = families(set().union(*plain), rows_of(baskets.spanning_pairs()))
+    assert_same_rows(spanned, expected_groups(plain))
     assert_same_rows(rows_of(copurchases.rank_by_centrality(baskets)), expected_ranks(plain))
 
 
@@ -88,6 +90,18 @@ def test_a_giant_basket_is_never_expanded(spark):
     assert dict(rows_of(partners)) == {size - 1: size, 1: 2}
 
 
+def test_giant_baskets_that_overlap_are_never_expanded(spark):
+    """The products that the two share would make five billion pairs."""
+    third = 100_000
+    first = spark.range(2 * third).selectExpr("'a' AS basket", "id")
+    second = spark.range(third, 3 * third).selectExpr("'b' AS basket", "id")
+    baskets = Baskets(first.union(second), "basket", "id")
+    partners = baskets.partner_counts().groupBy("partners").count()
+    assert dict(rows_of(partners)) == {2 * third - 1: 2 * third, 3 * third - 1: third}
+    groups = copurchases.group_products(baskets).groupBy("group_size").count()
+    assert dict(rows_of(groups)) == {1: 2 * third, third: third}
+
+
 def test_components_of_a_long_chain_a_hub_and_a_couple(spark):
     links = [(n, n + 1) for n in range(3000)] + [(5000, n) for n in range(5001, 5400)]
     links += [(9001, 9000), (9000, 9001), (7, 3)]

@@ -1,25 +1,18 @@
 """The network of items that share baskets, exact for baskets of every size.
 
-Only small baskets are expanded into pairs, which bounds the work per input row. Large baskets are
-kept as plain membership rows and handled without expanding them:
-
-* Each item in a large basket has an *anchor*, the largest basket it is in, and is never paired
-  inside it. What the anchor adds is found by a lookup or from its size. One basket holding a
-  third of all rows is the anchor of all its items and so costs no pairs at all. This is the
-  prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006).
-* Where large baskets overlap, the items they share are paired in tiles of bounded size.
+Only small baskets are expanded into pairs, which bounds the work per input row. Larger ones stay
+plain membership rows and are accounted for by :mod:`tillbook.operators.large_baskets`.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
-from tillbook.operators.frames import both_ways, non_null
+from tillbook.operators.frames import non_null
 from tillbook.operators.joins import spread_join
+from tillbook.operators.large_baskets import LargeBaskets
 from tillbook.workspace import stage
 
 SMALL_BASKET = 256
@@ -35,117 +28,61 @@ class Baskets:
     def __init__(self, rows: DataFrame, basket: str, item: str, small: int = SMALL_BASKET):
         pairs = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
         self.members = stage(non_null(pairs, "basket", "item").distinct(), "basket_members")
-        self._small = small
         self.sizes = self.members.groupBy("basket").agg(F.count("*").alias("size"))
         self.count, largest = self.sizes.agg(F.count("*"), or_zero(F.max("size"))).first()
-        self._has_large = largest > small
+
+        self._in_small, self._large = self.members, None
+        if largest > small:
+            large = stage(self.sizes.where(F.col("size") > small), "large_baskets")
+            in_large = stage(spread_join(self.members, large, "basket"), "large_members")
+            self._in_small = spread_join(self.members, large, "basket", "left_anti")
+            self._large = LargeBaskets(in_large, tile=small)
 
     def item_counts(self) -> DataFrame:
         """Each ``item`` with the number of ``baskets`` that hold it."""
         return self.members.groupBy("item").agg(F.count("*").alias("baskets"))
 
     def repeated_pairs(self) -> DataFrame:
-        """Each ``item`` and larger ``partner`` that are ``together`` in at least two baskets.
-
-        Of the baskets that two items share, only the largest can be an anchor of either. Every
-        such pair therefore turns up in another basket, and at most one basket is left to add.
-        """
-        pairs = self._small_pairs()
-        if self._has_large:
-            pairs = pairs.unionByName(self._tiled_pairs(self._overlaps, self._overlaps))
-        counted = (
-            pairs.where(F.col("item") < F.col("partner"))
-            .groupBy("item", "partner")
-            .agg(F.count("*").alias("together"))
-        )
-        if self._has_large:
-            counted = self._add_shared_anchor(counted)
-        return counted.where(F.col("together") >= 2)
+        """Each ``item`` and larger ``partner`` that are ``together`` in at least two baskets."""
+        pairs = self._repeated_small_pairs()
+        if not self._large:
+            return pairs
+        # A pair that is found both ways has its full count from the small baskets' side.
+        pairs = pairs.unionByName(self._large.repeated_pairs())
+        return pairs.groupBy("item", "partner").agg(F.max("together").alias("together"))
+
+    def spanning_pairs(self) -> DataFrame:
+        """Enough of the :meth:`repeated_pairs` to connect the same items; often far fewer."""
+        pairs = self._repeated_small_pairs().drop("together")
+        return pairs.unionByName(self._large.spanning_pairs()) if self._large else pairs
 
     def partner_counts(self) -> DataFrame:
         """Each ``item`` that shares a basket, with its number of distinct ``partners``."""
-        met = both_ways(self._small_pairs().distinct(), "item", "partner")
-        if not self._has_large:
-            return met.groupBy("item").agg(F.count("*").alias("partners"))
-        met = met.unionByName(self._tiled_pairs(self._overlaps, self._large)).distinct()
-        outside_anchor = spread_join(
-            spread_join(met, self._anchors.select("item", "anchor.basket"), "item", "left"),
-            self._large.select("basket", F.col("item").alias("partner")),
-            ["basket", "partner"],
-            "left_anti",
-        )
-        inside_anchor = self._anchors.select("item", (F.col("anchor.size") - 1).alias("partners"))
-        return (
-            outside_anchor.select("item", F.lit(1).alias("partners"))
-            .unionByName(inside_anchor)
-            .groupBy("item")
-            .agg(F.sum("partners").alias("partners"))
-        )
+        either = F.explode(F.array("item", "partner")).alias("item")
+        only_in_small = self._small_pairs().where(F.col("shared") == 0)
+        counts = only_in_small.select(either, F.lit(1).alias("partners"))
+        if self._large:
+            counts = counts.unionByName(self._large.partner_counts())
+        return counts.groupBy("item").agg(F.sum("partners").alias("partners"))
+
+    def _repeated_small_pairs(self) -> DataFrame:
+        pairs = self._small_pairs().selectExpr("item", "partner", "count + shared AS together")
+        return pairs.where(F.col("together") >= 2)
 
     def _small_pairs(self) -> DataFrame:
-        """``item`` and larger ``partner``, once for each small basket that holds the two."""
-        members = self.members
-        if self._has_large:
-            members = spread_join(members, self._large_sizes, "basket", "left_anti")
+        """Each ``item`` and larger ``partner`` that meet in a small basket.
+
+        They have ``count`` small baskets in common, and ``shared`` large ones.
+        """
         later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-        return (
-            members.groupBy("basket")
+        pairs = (
+            self._in_small.groupBy("basket")
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
             .select("items", F.posexplode("items").alias("place", "item"))
             .select("item", F.explode(later_items).alias("partner"))
+            .groupBy("item", "partner")
+            .count()
         )
-
-    @cached_property
-    def _large_sizes(self) -> DataFrame:
-        return stage(self.sizes.where(F.col("size") > self._small), "large_baskets")
-
-    @cached_property
-    def _large(self) -> DataFrame:
-        return stage(spread_join(self.members, self._large_sizes, "basket"), "large_members")
-
-    @cached_property
-    def _anchors(self) -> DataFrame:
-        anchor = F.max(F.struct("size", "basket")).alias("anchor")
-        return stage(self._large.groupBy("item").agg(anchor), "anchors")
-
-    @cached_property
-    def _overlaps(self) -> DataFrame:
-        """The members of large baskets that are also in a still larger one."""
-        anchored = spread_join(self._large, self._anchors, "item")
-        return anchored.where(F.col("basket") != F.col("anchor.basket")).select("basket", "item")
-
-    def _tiled_pairs(self, items: DataFrame, partners: DataFrame) -> DataFrame:
-        """Pair ``items`` with the ``partners`` of their basket, about ``small`` of each per key."""
-
-        def strips(side: DataFrame, name: str) -> DataFrame:
-            return side.groupBy("basket").agg(F.ceil(F.count("*") / self._small).alias(name))
-
-        grid = strips(items, "rows").join(strips(partners, "columns"), "basket")
-
-        def placed(side: DataFrame, own: str, across: str) -> DataFrame:
-            return spread_join(side, grid, "basket").select(
-                "basket",
-                "item",
-                F.pmod(F.xxhash64("item"), own).alias(own),
-                F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias(across),
-            )
-
-        down = placed(items, "rows", "columns")
-        along = placed(partners, "columns", "rows").withColumnRenamed("item", "partner")
-        # A broadcast would leave a basket's whole product to the few tasks that read its rows.
-        tiles = down.hint("merge").join(along, ["basket", "rows", "columns"])
-        return tiles.where(F.col("item") != F.col("partner")).select("item", "partner")
-
-    def _add_shared_anchor(self, counted: DataFrame) -> DataFrame:
-        """Count one more basket where the smaller of a pair's anchors holds the other item too."""
-        own, other = F.col("anchor"), F.col("partner_anchor")
-        partner_in_own = F.struct("anchor.basket", F.col("partner").alias("item"))
-        item_in_other = F.struct("partner_anchor.basket", "item")
-        probe = F.when(own <= other, partner_in_own).when(own > other, item_in_other)
-        anchored = spread_join(counted, self._anchors, "item", "left")
-        partner_anchors = self._anchors.toDF("partner", "partner_anchor")
-        anchored = spread_join(anchored, partner_anchors, "partner", "left")
-        seats = self._large.select(F.struct("basket", "item").alias("probe"), F.lit(1).alias("hit"))
-        return spread_join(anchored.withColumn("probe", probe), seats, "probe", "left").select(
-            "item", "partner", (F.col("together") + or_zero("hit")).alias("together")
-        )
+        if self._large:
+            return self._large.with_shared(pairs)
+        return pairs.withColumn("shared", F.lit(0))

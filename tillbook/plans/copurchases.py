@@ -42,7 +42,7 @@ def associate_products(baskets: Baskets) -> DataFrame:
 
 def group_products(baskets: Baskets) -> DataFrame:
     """Families of products chained by repeated joint purchases, named by their smallest id."""
-    linked = connected_components(baskets.repeated_pairs().select("item", "partner"))
+    linked = connected_components(baskets.spanning_pairs())
     everything = baskets.members.select(F.col("item").alias("node")).distinct()
     labels = stage(
         everything.join(linked, "node", "left").select(
