@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import item_revenue, or_zero, total
 from tillbook.functions.scores import has_valid_score
-from tillbook.functions.text import or_unknown
+from tillbook.functions.text import UNKNOWN, or_unknown
 from tillbook.operators.frames import non_null
 from tillbook.operators.joins import lookup, salted_join
 
@@ -119,13 +119,17 @@ def catalogue(products: DataFrame) -> DataFrame:
 
 
 def with_category(
-    rows: DataFrame, products: DataFrame, *, source: DataFrame | None = None
+    units: DataFrame, products: DataFrame, *, source: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``product_category_name`` to rows with a ``product_id``; unknown products are kept."""
-    categories = catalogue(products).select("product_id", "product_category_name")
-    return lookup(rows, categories, "product_id", source=source).withColumn(
-        "product_category_name", or_unknown("product_category_name")
-    )
+    """Add ``product_category_name`` to item rows; those of unknown products are kept."""
+    found = lookup(units, _categories(products), "product_id", source=source)
+    return found.fillna({"product_category_name": UNKNOWN})
+
+
+def categorized_totals(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`with_category` for a table with few rows per product, which has no hot key."""
+    found = totals.join(_categories(products), "product_id", "left")
+    return found.fillna({"product_category_name": UNKNOWN})
 
 
 def categorized_units(items: DataFrame, unique_orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -150,3 +154,7 @@ def country_copies(customers: DataFrame) -> DataFrame:
     """Each pair of customer id and country with the number of ``customer_rows`` it has."""
     entries = non_null(customers, "customer_trx_id").groupBy("customer_trx_id", *COUNTRY)
     return entries.agg(F.count("*").alias("customer_rows"))
+
+
+def _categories(products: DataFrame) -> DataFrame:
+    return catalogue(products).select("product_id", "product_category_name")

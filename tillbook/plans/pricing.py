@@ -13,7 +13,7 @@ from tillbook.operators.calendars import month_before
 from tillbook.operators.frames import as_doubles, non_null
 from tillbook.operators.joins import salted_join, spread_join
 from tillbook.operators.ordered import running_total
-from tillbook.plans.entities import catalogue, dated_orders, with_category
+from tillbook.plans.entities import catalogue, categorized_totals, dated_orders
 from tillbook.sources.marketplace import Marketplace
 from tillbook.workspace import stage
 
@@ -114,7 +114,7 @@ def index_prices(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     change = F.col("level") - month_before("level", per="product_id")
     so_far = Window.partitionBy(category).orderBy("month_start")
     return (
-        with_category(monthly.withColumn("change", change), products, source=items)
+        categorized_totals(monthly.withColumn("change", change), products)
         .groupBy(category, "month_start")
         .agg(F.count("change").alias("matched_products"), F.avg("change").alias("change"))
         .select(

@@ -12,7 +12,13 @@ from tillbook.functions.times import day_of, in_year
 from tillbook.operators.frames import as_doubles, non_null, union_all
 from tillbook.operators.joins import fan_out, lookup, salted_join, spread_join
 from tillbook.operators.ordered import dense_rank, running_total, sort_with_copies
-from tillbook.plans.entities import catalogue, dated_orders, order_ratings, priced, with_category
+from tillbook.plans.entities import (
+    catalogue,
+    categorized_totals,
+    dated_orders,
+    order_ratings,
+    priced,
+)
 from tillbook.plans.revenue import REPORT_YEAR
 from tillbook.sources.delimited import publish
 from tillbook.sources.marketplace import Marketplace
@@ -104,7 +110,7 @@ def _exact_sales(items: DataFrame) -> DataFrame:
 def pick_category_leaders(items: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` best sellers of each category, with their share of its units."""
     category = "product_category_name"
-    sales = pin(with_category(_exact_sales(items), products, source=items))
+    sales = pin(categorized_totals(_exact_sales(items), products))
     units = sales.groupBy(category).agg(F.sum("quantity_sold").alias("category_units"))
     position = F.row_number().over(Window.partitionBy(category).orderBy(*_best_first()))
     # Spark applies this limit in every task before the shuffle, so no category gathers in one.
