@@ -68,6 +68,7 @@ def test_one_huge_tie_is_spread_over_tasks(spark):
 def test_copies_of_one_row_are_sorted_in_many_tasks(spark):
     value = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("value")
     rows = spark.range(20_000, numPartitions=16).select(value)
-    placed = rows_of(sort_with_copies(rows, "value").select("value", F.spark_partition_id()))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        placed = rows_of(sort_with_copies(rows, "value").select("value", F.spark_partition_id()))
     assert [value for value, _ in placed] == sorted(value for (value,) in rows_of(rows))
     assert max(Counter(task for _, task in placed).values()) < 20_000 / 4

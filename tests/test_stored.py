@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import Stopped, assert_same_rows, rows_of, stop_before_commit
+from tests.support import SPREAD_OUT, Stopped, assert_same_rows, rows_of, stop_before_commit
 from tillbook.operators.frames import small_table
-from tillbook.sources.stored import AppendedTable, MergedTable, adding_up, replacing
+from tillbook.session import session_settings
+from tillbook.sources.stored import AppendedTable, MergedTable, adding_up, replace_table, replacing
 
 TOTALS = "k string, n bigint"
 
@@ -75,3 +76,11 @@ def test_a_narrowed_read_opens_only_its_partitions(spark, tmp_path):
     narrowed = table.read(partitions_of=small_table(spark, [(10,), (11,)], "n bigint"))
     assert rows_of(narrowed) == [(None, 10)]
     assert all("/n=10/" in path for path in narrowed.inputFiles())
+
+
+@pytest.mark.parametrize(("tasks", "files"), [(8, 1), (96, 3)])
+def test_a_partition_of_copies_is_written_by_several_tasks(spark, tmp_path, tasks, files):
+    copies = spark.range(9_600, numPartitions=tasks).selectExpr("'a' AS k", "1 AS n")
+    with session_settings(spark, {**SPREAD_OUT, "spark.sql.shuffle.partitions": "64"}):
+        stored = replace_table(copies, str(tmp_path), ["n"])
+    assert (len(stored.inputFiles()), stored.count()) == (files, 9_600)

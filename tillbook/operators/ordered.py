@@ -18,19 +18,30 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
+from tillbook.session import fits_broadcast, shuffle_partitions
 from tillbook.workspace import pin
 
 _PIECE = ["_range", "_group"]
 
 
-def sort_with_copies(rows: DataFrame, *order_by: Column | str) -> DataFrame:
+def sort_with_copies(
+    rows: DataFrame, *order_by: Column | str, source: DataFrame | None = None
+) -> DataFrame:
     """``orderBy`` for rows of which very many may be equal.
 
-    Spark sends equal rows to one task. As a last sort key, the task that a row comes from keeps
-    them as well spread as they were.
+    Spark sends equal rows to one task. As a last range key, the task that a row comes from keeps
+    them as well spread as they were. The number of ranges is fixed, since copies compress so well
+    that adaptive execution would merge their ranges again. None of this is needed if the rows, or
+    the ``source`` of their copies, are small.
     """
-    tagged = rows.withColumn("_source", F.spark_partition_id())
-    return tagged.orderBy(*order_by, "_source").drop("_source")
+    if fits_broadcast(rows if source is None else source):
+        return rows.orderBy(*order_by)
+    return (
+        rows.withColumn("_task", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order_by, "_task")
+        .sortWithinPartitions(*order_by)
+        .drop("_task")
+    )
 
 
 def number_runs(

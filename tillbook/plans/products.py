@@ -67,7 +67,7 @@ def build_scorecard(
         or_unknown(category, unknown).alias(category),
         *rated.drop("product_id").columns,
     )
-    return sort_with_copies(listed, *_best_first(), category)
+    return sort_with_copies(listed, *_best_first(), category, source=products)
 
 
 def pick_best_sellers(items: DataFrame, count: int) -> DataFrame:

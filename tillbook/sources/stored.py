@@ -15,6 +15,7 @@ from tillbook.sources import files
 Fold = Callable[[DataFrame, DataFrame], DataFrame]
 
 _MARKER = "_batch-"
+_TASKS_PER_FILE = 32
 
 
 def replace_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -29,9 +30,12 @@ def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]
 
 
 def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str) -> None:
-    # Rebalancing gives a small partition one file and splits a large one over many tasks.
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    if partition_by:
+        # Rebalancing gives a small partition one file and splits a large one by its size. Copies
+        # hardly add to that size, so no file takes rows from more than a few tasks either.
+        grouped = rows.withColumn("_tasks", F.floor(F.spark_partition_id() / _TASKS_PER_FILE))
+        rows = grouped.hint("rebalance", *partition_by, "_tasks").drop("_tasks")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
     writer.partitionBy(*partition_by).parquet(folder)
 
 
