@@ -13,7 +13,7 @@ from tillbook.sources import files
 from tillbook.sources.delimited import export_options
 from tillbook.sources.marketplace import Marketplace, is_delimited
 from tillbook.tables import Table
-from tillbook.workspace import cached
+from tillbook.workspace import stage, tidying_up
 
 BYTES_PER_BATCH = 64 << 30
 
@@ -88,7 +88,7 @@ class StreamJob(ABC):
         """The streaming rows that the job works on."""
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        """Reduce a batch of those rows to what :meth:`store` needs, which is then cached."""
+        """Reduce a batch of those rows to what :meth:`store` needs, which is then staged."""
         return batch
 
     @abstractmethod
@@ -118,10 +118,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with (
-            session_settings(batch.sparkSession, _BATCH_SETTINGS),
-            cached(self.condense(batch)) as rows,
-        ):
-            # State is committed only for a batch read in full, even one that is already stored.
-            rows.count()
-            self.store(rows, batch_id)
+        with session_settings(batch.sparkSession, _BATCH_SETTINGS), tidying_up(self.spark):
+            # State is committed by reading the batch in full, which staging does exactly once,
+            # however often the rows are then used and even if they are already stored.
+            self.store(stage(self.condense(batch), "batch"), batch_id)
