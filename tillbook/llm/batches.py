@@ -15,25 +15,35 @@ _BYTES_PER_ROW = 256
 
 def map_rows(rows: DataFrame, step: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``step`` with each row's values; the tuples that it yields are the result's rows."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-
-    def as_batch(made: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([list(column) for column in zip(*made)], schema=fields)
+    as_batches = row_batcher(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made, size = [], 0
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in in_slices(batches, BATCH_BYTES):
             for values in zip(*(column.to_pylist() for column in batch.columns)):
-                for row in step(*values):
-                    made.append(row)
-                    size += _BYTES_PER_ROW + sum(len(x) for x in row if hasattr(x, "__len__"))
-                    if size >= BATCH_BYTES:
-                        yield as_batch(made)
-                        made, size = [], 0
-        if made:
-            yield as_batch(made)
-
-    return rows.mapInArrow(run, schema)
+                yield from step(*values)
+
+    return rows.mapInArrow(lambda batches: as_batches(results(batches)), schema)
+
+
+def row_batcher(schema: str) -> Callable[[Iterable[tuple]], Iterator[pa.RecordBatch]]:
+    """A function for tasks that gathers tuples into Arrow batches of about ``BATCH_BYTES``."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([list(column) for column in zip(*rows)], schema=fields)
+
+    def as_batches(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in rows:
+            held.append(row)
+            size += _BYTES_PER_ROW + sum(len(value) for value in row if hasattr(value, "__len__"))
+            if size >= BATCH_BYTES:
+                yield as_batch(held)
+                held, size = [], 0
+        if held:
+            yield as_batch(held)
+
+    return as_batches
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:

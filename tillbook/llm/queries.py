@@ -1,4 +1,4 @@
-"""Each operator applied to the whole of a corpus folder, as a report of one row per input row.
+"""Each operator applied to the whole of a corpus folder, as a report with a row for every input.
 
 A corpus folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``pages.parquet``
 (page_id, url, html) and ``labels.parquet`` (doc_id, quality, toxic) for some of the documents.
@@ -12,14 +12,33 @@ from pyspark.sql import functions as F
 from tillbook.llm.corpus import read_table
 from tillbook.llm.exact_dedup import find_exact_duplicates
 from tillbook.llm.licenses import scan_licenses
+from tillbook.llm.near_dedup import find_near_duplicates
+from tillbook.llm.packing import cut_into_pieces, pack_pieces
+from tillbook.llm.pii import find_personal_data, fit_span_model
+from tillbook.llm.pii_examples import invented_examples
+from tillbook.llm.quality_classifier import classify_quality
 from tillbook.llm.quality_rules import fit_likelihood_ratio, judge_quality
+from tillbook.llm.sentence_pieces import encode_pieces
+from tillbook.llm.url_examples import invented_addresses
+from tillbook.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
 from tillbook.llm.warc import archived_pages, read_warc, write_warc
+from tillbook.llm.words import tokenizer_file
 from tillbook.workspace import output_folder
 
+PACKING_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+CRAWL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
-def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids of the documents labelled as good."""
-    return read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the first one that a chain of near copies leads to."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
 
 
 def archive_round_trip(
@@ -31,6 +50,28 @@ def archive_round_trip(
     return archived_pages(read_warc(spark, folder))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's certain finds, counted and as a digest, and all its spans of personal data."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(
+            ",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        )
+
+    def counted(kind: str) -> Column:
+        of_kind = F.filter(certain, lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    certain = F.filter("spans", lambda span: span["certain"])
+    model = fit_span_model(invented_examples(spark))
+    return find_personal_data(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        *map(counted, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its repetitions and its likeness to those labelled as good."""
     docs = read_table(spark, data_dir, "documents")
@@ -42,6 +83,18 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its address; hosts are split into the words of the crawl."""
+    pages = read_table(spark, data_dir, "pages")
+    prose = pages.select(F.regexp_replace("html", "<[^<>]*+>", " "))
+    return judge_urls(pages, fit_url_model(invented_addresses(spark), prose), CRAWL_RULES)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes when all are packed into training sequences."""
+    return packing_layout(read_table(spark, data_dir, "documents"))
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document mentions (``base_labels``), and with them those it carries."""
 
@@ -58,3 +111,27 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.concat("mentions.label", "licenses")).alias("labels"),
         "score",
     )
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, checked against that library and by decoding them."""
+    docs = read_table(spark, data_dir, "documents")
+    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+
+
+def quality_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good. Its source is its host and its language its path."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return classify_quality(docs, labels, host="source", path="lang")
+
+
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the documents labelled as good."""
+    return read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` with their places, and a checksum in place of their ids."""
+    pieces = cut_into_pieces(docs, tokenizer_file(PACKING_VOCABULARY))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
