@@ -8,12 +8,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, models, normalizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 MARKER = "▁"
 # Piece types and model types, as numbered in sentencepiece_model.proto.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
+# Two bytes that UTF-8 never uses. While decoding, the first stands for the marker.
+_MARKER_BYTE, _STRAY_BYTE = b"\xff", b"\xfe"
 
 
 class Piece(NamedTuple):
@@ -76,19 +78,36 @@ class PieceModel:
             steps.append(normalizers.Prepend(MARKER))
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
         tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
+        spans_names = any("<0" in text for text, _, kind in self.pieces if kind == NORMAL)
+        if self.algorithm == UNIGRAM and self.byte_fallback and not spans_names:
+            # Unknown characters that spell the name of a byte piece must not be taken for it.
+            name_start = Regex(r"<(?=0x\h\h>)")
+            tokenizer.pre_tokenizer = pre_tokenizers.Split(name_start, "merged_with_previous")
         return tokenizer
 
     def surfaces(self) -> list[bytes]:
-        """The bytes that each id decodes to."""
+        """The bytes of each id, to be joined and given to :meth:`as_text`."""
 
         def surface(piece: Piece) -> bytes:
             if piece.kind == BYTE:
-                return bytes([int(piece.text[1:-1], 16)])
+                return bytes([int(piece.text[1:-1], 16)]).replace(_MARKER_BYTE, _STRAY_BYTE)
             special = {UNKNOWN: self.unknown_surface, CONTROL: b""}
-            return special.get(piece.kind, piece.text.replace(MARKER, " ").encode())
+            return special.get(piece.kind, piece.text.encode().replace(MARKER.encode(), _MARKER_BYTE))
 
         return list(map(surface, self.pieces))
 
+    def as_text(self, joined: bytes) -> str:
+        """Joined surfaces without the marker that encoding put first; a stray byte is U+FFFD."""
+        if self.trims_spaces:
+            joined = joined.lstrip(_MARKER_BYTE)
+        elif self.adds_prefix:
+            joined = joined.removeprefix(_MARKER_BYTE)
+        data = joined.replace(_MARKER_BYTE, b" ")
+        try:
+            return data.decode()
+        except UnicodeDecodeError:
+            return re.sub("[\udc80-\udcff]", "\ufffd", data.decode(errors="surrogateescape"))
+
     def _unknown_id(self) -> int:
         return [piece.kind for piece in self.pieces].index(UNKNOWN)
 

@@ -31,6 +31,7 @@ _RECIPES = [
     ("ip", ["2001:db8::%%%%:%%%", ":".join(["%%%%"] * 8), "fe80::%%%%:%%%%"], ["{}", "client {}"]),
     ("card", _CARDS, ["{}", "card {}", "Visa: {}", "paid with {}"]),
     ("phone", _PHONES, ["{}", "call {}", "Tel. {}", "mobile: {}"]),
+    ("phone", _PHONES[2:3], ["{} #########", "call {} 20## ######"]),
     ("national_id", ["###-##-####"], ["{}", "SSN {}", "social security no. {}"]),
     ("bank_account", ["DE## #### #### #### #### ##", "GB##^^^^" + "#" * 14], ["{}", "IBAN {}"]),
     ("birth_date", _DATES, ["born {}", "born on {}", "date of birth: {}", "DOB {}"]),
@@ -58,7 +59,7 @@ def invented_examples(spark: SparkSession, per_recipe: int = 150) -> DataFrame:
 
     for kind, shapes, settings in _RECIPES:
         for _ in range(per_recipe):
-            before, after = chance.choice(settings).split("{}")
+            before, after = drawn(chance.choice(settings)).split("{}")
             before = drawn(chance.choice(["", "~~~ ~~~~~ ", "~~~~.\n", "~~~~~, "])) + before
             after += drawn(chance.choice(["", " ~~~~", ". ~~~", ", ~~", "\n~~~"]))
             value = drawn(chance.choice(shapes))

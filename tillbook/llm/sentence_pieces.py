@@ -6,7 +6,6 @@ The model file is read once and broadcast, so executors need no copy of it.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -120,12 +119,5 @@ class PieceCodec:
         lists = pa.ListArray.from_arrays(
             pc.subtract(ids.offsets, ids.offsets[0]), surfaces.fill_null(self._model.unknown_surface)
         )
-        return pa.array(map(self._as_text, pc.binary_join(lists, b"").to_pylist()), pa.string())
-
-    def _as_text(self, data: bytes) -> str:
-        if self._model.adds_prefix and not data.startswith(self._model.unknown_surface):
-            data = data.removeprefix(b" ")
-        try:
-            return data.decode()
-        except UnicodeDecodeError:
-            return re.sub("[\udc80-\udcff]", "�", data.decode(errors="surrogateescape"))
+        joined = pc.binary_join(lists, b"").to_pylist()
+        return pa.array(map(self._model.as_text, joined), pa.string())
