@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from tillbook.functions.money import ratio, rounded_mean
+from tillbook.functions.money import ratio, rounded_mean, times
 from tillbook.functions.parsing import parse
 from tillbook.functions.text import comment_words
 from tillbook.functions.times import days_between, hour_of, seconds_between
@@ -29,7 +29,10 @@ READABLE = {
     Kind.DATE: {"2024-02-29": date(2024, 2, 29), "1582-10-10": date(1582, 10, 10)},
     Kind.INTEGER: {" 4 ": 4, "+5": 5, "-007": -7, "\t3\n": 3, "2147483647": 2**31 - 1},
     Kind.NUMBER: {" 1.5 ": 1.5, "-.5": -0.5, "5.": 5.0, "1E-2": 0.01, "1e300": 1e300},
-    Kind.AMOUNT: {" 1.005\t": Decimal("1.005"), "-0.00": 0, "+1e2": 100, ".1": Decimal("0.1")},
+    Kind.AMOUNT: {
+        **{text: Decimal(text) for text in (" 1.005\t", "-0.00", "+1e2", ".1", "1e18", "0.0049996")},
+        "1e-99999999": 0,
+    },
 }
 UNREADABLE = {
     Kind.TEXT: [],
@@ -49,7 +52,7 @@ UNREADABLE = {
     Kind.DATE: ["2023-13-01", "2023-1-1", "2023", "2023-01-01 00:00", "2023-01-01 "],
     Kind.INTEGER: ["4.5", "4.0", "1e1", "five", "2147483648", " ", "+", "4 4", "٤"],
     Kind.NUMBER: ["1,5", "#N/A", "NaN", "-Infinity", "1e999", "1d", "0x1p3", ".", "1e", " "],
-    Kind.AMOUNT: ["1,5", "¤4.00", "NaN", "inf", "1_000", "١٢", " ", "1e-99999999"],
+    Kind.AMOUNT: ["1,5", "¤4.00", "NaN", "inf", "1_000", "١٢", " ", "1e99999999"],
 }
 
 
@@ -76,6 +79,13 @@ def test_rounded_mean_rounds_once_and_away_from_zero(spark, drawn):
     assert rows_of(means) == expected
 
 
+def test_multiples_keep_every_decimal(spark):
+    rows = [(Decimal("-1000000000000.0049996001"), count) for count in (0, 1, -1, 3001)]
+    amounts = small_table(spark, rows, "amount decimal(38,10), n bigint")
+    expected = [(amount * count,) for amount, count in rows]
+    assert rows_of(amounts.select(times(F.col("amount"), F.col("n")))) == expected
+
+
 def test_means_and_ratios_of_nothing_are_null(spark):
     one, zero = F.lit(1), F.lit(0)
     results = spark.range(1).select(rounded_mean(one, zero, 2), ratio(one, zero))

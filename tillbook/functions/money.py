@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_PLACES = 2
-TOTAL_TYPE = "decimal(38,6)"
+TOTAL_TYPE = "decimal(38,10)"
+_SUMMAND_TYPE = "decimal(37,10)"
 
 
 def item_revenue() -> Column:
@@ -26,6 +27,14 @@ def total(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
+def times(amount: Column, count: Column) -> Column:
+    """An exact whole multiple of an amount; a plain product would keep only six decimals."""
+    fraction = amount % 1
+    whole = (amount - fraction) * count
+    product = whole.cast(_SUMMAND_TYPE) + (fraction * count).cast(_SUMMAND_TYPE)
+    return F.when(count == 1, amount).otherwise(product)
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` at full double precision; null where ``whole`` is 0 or null."""
     part, whole = (F.col(side) if isinstance(side, str) else side for side in (part, whole))

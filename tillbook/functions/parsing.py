@@ -22,7 +22,6 @@ _LAYOUTS = {
     Kind.INTEGER: _WHOLE,
     Kind.LONG: _WHOLE,
     Kind.NUMBER: _DIGITS + r"(?:[eE][+-]?\d++)?\s*+",
-    # Writing out 1e-99999999 as an exact decimal would stall its task, so exponents stay short.
     Kind.AMOUNT: _DIGITS + r"(?:[eE][+-]?0*\d{1,3})?\s*+",
 }
 
@@ -41,6 +40,9 @@ def parse_sql(name: str, kind: Kind) -> str:
     fits = rf"{text} RLIKE r'\A{_LAYOUTS[kind]}\z'"
     if kind is Kind.NUMBER:
         fits += f" AND abs({value}) < double('infinity')"
+    if kind is Kind.AMOUNT:
+        # Writing out 1e-99999999 exactly would stall its task, so long exponents go by a double.
+        value += f" ELSE try_cast({parse_sql(name, Kind.NUMBER)} AS {kind.value})"
     return f"CASE WHEN {fits} THEN {value} END"
 
 

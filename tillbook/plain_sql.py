@@ -23,7 +23,7 @@ TYPING_SQL = {
     ),
     Kind.INTEGER: r"try_cast(regexp_extract({0}, '^\s*([+-]?\d+)\s*$', 1) AS INTEGER)",
     Kind.NUMBER: f"try_cast(regexp_extract({{0}}, '^{_NUMBER}$', 1) AS DOUBLE)",
-    Kind.AMOUNT: f"try_cast(regexp_extract({{0}}, '^{_NUMBER}$', 1) AS DECIMAL(24, 6))",
+    Kind.AMOUNT: f"try_cast(regexp_extract({{0}}, '^{_NUMBER}$', 1) AS DECIMAL(30, 10))",
 }
 _TYPED_VIEWS = {
     "order_rows": ORDERS,

@@ -74,8 +74,8 @@ each_seller AS (
            round(sum(revenue), 2)::DOUBLE AS total_revenue,
            count(DISTINCT order_id) AS total_orders,
            count(*) AS total_items_sold,
-           sign(sum(revenue)) * (((abs(sum(revenue)) * 1000000)::HUGEINT + 5000 * count(revenue))
-               // (10000 * count(revenue))) / 100 AS avg_revenue_per_item
+           sign(sum(revenue)) * ((floor(abs(sum(revenue)) * 1000)::HUGEINT + 5 * count(revenue))
+               // (10 * count(revenue))) / 100 AS avg_revenue_per_item
     FROM items
     GROUP BY seller_id
 ),

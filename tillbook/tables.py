@@ -16,8 +16,8 @@ class Kind(Enum):
     INTEGER = "int"
     LONG = "bigint"
     NUMBER = "double"
-    # Spark never cuts a decimal's scale below six, so sums and whole multiples stay exact.
-    AMOUNT = "decimal(24,6)"
+    # Of the 38 digits that Spark's decimals have, this leaves eight for sums to grow into.
+    AMOUNT = "decimal(30,10)"
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,6 +48,12 @@ class Table:
         """The schema of the delimited export, in which every value is text."""
         return ", ".join(f"{name} string" for name in self.columns)
 
+    @property
+    def columns_with_doubles(self) -> dict[str, Kind]:
+        """The columns with amounts as plain numbers, for jobs that show them and add nothing up."""
+        kinds = self.columns.items()
+        return {name: Kind.NUMBER if kind is Kind.AMOUNT else kind for name, kind in kinds}
+
     @property
     def converted_columns(self) -> list[str]:
         """The columns that are exported as text but mean something else."""
