@@ -1,5 +1,7 @@
 """Fixtures shared by all tests."""
 
+import os
+
 import pytest
 
 from tests.messy import messy_tables
@@ -7,6 +9,11 @@ from tests.support import SPREAD_OUT, sample_dir, write_tables
 from tillbook.session import build_session, session_settings
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which must not show in any result."""

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import csv
 import itertools
+import json
 import math
 import os
+import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -136,6 +139,39 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def logged_events(spark, folder: Path) -> Iterator[list[dict]]:
+    """A list that, after the ``with`` block, holds Spark's event log of all that ran in it."""
+    jvm, context, events = spark._jvm, spark._jsc.sc(), []
+    settings = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{name}", "false")
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        settings,
+        context.hadoopConfiguration(),
+    )
+    logger.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(logger)
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.removeSparkListener(logger)
+        logger.stop()
+    with (folder / "events").open(encoding="utf-8") as log:
+        events.extend(map(json.loads, log))
+
+
+def unscalable_steps(events: Iterable[dict]) -> set[str]:
+    """The joins of all pairs and the Python steps in any plan that was run."""
+    plans = " ".join(event.get("physicalPlanDescription", "") for event in events)
+    return set(re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plans))
+
+
 def busiest_share(frame: DataFrame) -> float:
     """The largest share of a DataFrame's rows that one task produces."""
     loads = Counter(row[-1] for row in rows_of(frame.selectExpr("*", "spark_partition_id()")))

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, busiest_share, executed_plan, rows_of
+from tests.support import assert_same_rows, busiest_share, executed_plan, logged_events, rows_of
 from tillbook.operators.frames import small_table
-from tillbook.operators.joins import fan_out, lookup, salted_join, spread_join
+from tillbook.operators.joins import lookup, salted_join, spread_join
 from tillbook.session import session_settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -42,11 +42,6 @@ def test_joins_equal_a_plain_join(sides, join, how):
     assert_same_rows(rows_of(joined), rows_of(plain))
 
 
-def test_fan_out_equals_a_left_join(sides):
-    left, right = sides
-    assert_same_rows(rows_of(fan_out(left, right, "k")), rows_of(left.join(right, "k", "left")))
-
-
 def test_keys_of_different_types_are_refused(spark):
     narrow = spark.range(1).select(F.col("id").cast("int"))
     with pytest.raises(TypeError, match="same type"):
@@ -77,12 +72,6 @@ def test_two_lookups_by_one_key_are_both_split(lopsided):
     assert executed_plan(joined).count("skew=true") == 2
 
 
-@pytest.mark.usefixtures("small_partitions")
-def test_fan_out_splits_a_hot_key_on_the_right(spark, lopsided, copies):
-    for matches in (lopsided, copies):
-        assert busiest_share(fan_out(spark.range(60_000).toDF("k"), matches, "k")) < 0.15
-
-
 @pytest.mark.parametrize("how", KINDS)
 @pytest.mark.parametrize("first_key", [0, 1])
 def test_salting_changes_no_row(spark, copies, how, first_key):
@@ -107,3 +96,17 @@ def test_nothing_is_salted_without_need(spark, copies):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         plan = executed_plan(lookup(copies, spark.range(9).toDF("k"), "k"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
+def test_finding_hot_keys_sends_back_no_more_per_task_with_more_partitions(spark, tmp_path_factory):
+    ids = spark.range(70_000_000, numPartitions=4).toDF("k")
+
+    def typical_result_bytes(partitions):
+        settings = {"spark.sql.shuffle.partitions": str(partitions)}
+        folder = tmp_path_factory.mktemp("log")
+        with session_settings(spark, settings), logged_events(spark, folder) as events:
+            lookup(ids, ids, "k")
+        tasks = [event for event in events if event.get("Task Type") == "ResultTask"]
+        return sum(task["Task Metrics"]["Result Size"] for task in tasks) / len(tasks)
+
+    assert typical_result_bytes(400) < 1.2 * typical_result_bytes(100)

@@ -7,9 +7,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, rows_of
+from tests.support import assert_same_rows, busiest_share, executed_plan, rows_of
 from tillbook.operators.frames import small_table
-from tillbook.operators.ordered import dense_rank, number_runs, running_total, sort_with_copies
+from tillbook.operators.ordered import (
+    dense_rank,
+    expand_copies,
+    number_runs,
+    running_total,
+    sort_with_copies,
+)
 from tillbook.session import session_settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -72,3 +78,12 @@ def test_copies_of_one_row_are_sorted_in_many_tasks(spark):
         placed = rows_of(sort_with_copies(rows, "value").select("value", F.spark_partition_id()))
     assert [value for value, _ in placed] == sorted(value for (value,) in rows_of(rows))
     assert max(Counter(task for _, task in placed).values()) < 20_000 / 4
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_copies_are_expanded_exactly_and_by_many_tasks(spark):
+    counts = {"one": 1, "chunk": 1000, "more": 1001, "hot": 200_500}
+    counted = small_table(spark, list(counts.items()), "name string, copies bigint")
+    expanded = expand_copies(counted, "copies", source=counted)
+    assert dict(rows_of(expanded.groupBy("name").count())) == counts
+    assert busiest_share(expanded) < 0.25

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import executed_plan, sample_dir
+from tests.support import executed_plan, logged_events, sample_dir
 from tillbook.plans import conform, extracts, products, sellers
 from tillbook.session import session_settings
 
@@ -32,3 +32,18 @@ def test_top_lists_are_cut_before_the_shuffle(spark):
     assert "TakeOrderedAndProject" in executed_plan(products.best_selling_products(spark, data_dir))
     plan = executed_plan(products.top_products_per_category(spark, data_dir))
     assert "row_number(), 5, Partial" in plan
+
+
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize(
+    ("job", "step"),
+    [
+        (sellers.seller_ranking, "rangepartitioning("),
+        (products.product_scorecard, "products.parquet"),
+    ],
+)
+def test_a_report_takes_a_costly_step_once(spark, tmp_path, job, step):
+    with logged_events(spark, tmp_path) as events:
+        job(spark, sample_dir("sf0.001"))
+    starts = [event for event in events if event["Event"].endswith("SQLExecutionStart")]
+    assert sum(start["physicalPlanDescription"].count(step) for start in starts) == 1

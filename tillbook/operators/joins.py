@@ -11,7 +11,6 @@ Where both sides have one row per key, use a plain join.
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections.abc import Iterable, Sequence
 
@@ -71,16 +70,6 @@ def lookup(
     return salted_join(rows, details, on, "left", source=source)
 
 
-def fan_out(rows: DataFrame, matches: DataFrame, on: str) -> DataFrame:
-    """A left join from a table with few rows per key to one that may hold a hot key.
-
-    The right side of a left join cannot be split, so the matched pairs come from an inner join and
-    the unmatched rows are added to them. Both inputs are read twice.
-    """
-    unmatched = rows.join(matches.select(on).distinct(), on, "left_anti")
-    return unmatched.unionByName(salted_join(matches, rows, on), allowMissingColumns=True)
-
-
 def spread_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -117,10 +106,10 @@ def _hot_keys(ids: DataFrame) -> list[tuple[int, int]]:
     """The hash of each key that fills more than one piece, with the number of pieces it fills."""
     pieces = PIECES_PER_PARTITION * shuffle_partitions(ids.sparkSession)
     hashes = ids.sample(SAMPLE_FRACTION, seed=1).select(F.xxhash64(*ids.columns).alias("hash"))
-    # Beside the rollup's total, there cannot be more such keys than pieces.
-    counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).take(pieces + 1))
-    piece = counts.pop(None, 0) / pieces
-    return [(key, math.ceil(count / piece)) for key, count in counts.items() if count > piece]
+    counts = hashes.groupBy("hash").count()
+    filled = F.ceil(F.col("count") * pieces / counts.agg(F.sum("count")).scalar()).alias("filled")
+    # Fewer keys than there are pieces can fill more than one, and no others leave their tasks.
+    return [tuple(key) for key in counts.select("hash", filled).where("filled > 1").collect()]
 
 
 def _with_hash(keys: Iterable[str], seed: int) -> list[str]:

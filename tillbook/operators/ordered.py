@@ -21,9 +21,24 @@ from tillbook.functions.money import or_zero
 from tillbook.session import fits_broadcast, shuffle_partitions
 from tillbook.workspace import pin
 
+COPIES_PER_CHUNK = 1000
+
 _PIECE = ["_range", "_group"]
 
 
+def expand_copies(rows: DataFrame, copies: str, *, source: DataFrame) -> DataFrame:
+    """Repeat each row as often as its column ``copies`` says, and drop that column.
+
+    Unless the ``source`` that was counted is small, copies are first dealt out in chunks.
+    """
+    left = F.explode(F.sequence(F.col(copies), F.lit(1), F.lit(-COPIES_PER_CHUNK)))
+    chunks = rows.withColumn(copies, left)
+    if not fits_broadcast(source):
+        chunks = chunks.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+    each = F.sequence(F.lit(1), F.least(copies, F.lit(COPIES_PER_CHUNK)))
+    return chunks.withColumn(copies, F.explode(each)).drop(copies)
+
+
 def sort_with_copies(
     rows: DataFrame, *order_by: Column | str, source: DataFrame | None = None
 ) -> DataFrame:
@@ -84,6 +99,7 @@ def dense_rank(
     """Add a gapless ``rank`` by the ``highest`` columns, nulls last. Equal rows share a rank.
 
     ``key`` identifies a row. It lets a large tie spread over ranges and does not affect the rank.
+    The rows come back sorted by group, rank and key.
     """
     order = [*(F.desc_nulls_last(column) for column in highest), F.col(key)]
     ranked = number_runs(rows, "rank", of=highest, order_by=order, within=within)
@@ -130,6 +146,7 @@ def _in_pieces(
     return (
         rows.repartitionByRange(*within, *order_by)
         .withColumns({"_range": F.spark_partition_id(), "_group": F.struct(*within)})
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_range")
         .withColumn("_closes_piece", F.lead("_range").over(piece).isNull())
     )
 

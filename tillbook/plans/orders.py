@@ -22,8 +22,10 @@ def count_by_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Orders without a customer drop out, and an order that reaches two countries counts in both.
     """
+    # Copies are merged before a customer's several countries can multiply them.
+    placed = orders.select("order_id", "customer_trx_id").distinct()
     return (
-        salted_join(orders, country_copies(customers), "customer_trx_id")
+        salted_join(placed, country_copies(customers), "customer_trx_id", source=orders)
         .groupBy(*COUNTRY)
         .agg(F.count_distinct("order_id").alias("total_orders"))
         .orderBy(F.desc("total_orders"), *COUNTRY)

@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import MONEY_PLACES, item_revenue, or_zero, ratio, rounded_mean, total
+from tillbook.functions.money import (
+    MONEY_PLACES,
+    item_revenue,
+    or_zero,
+    ratio,
+    rounded_mean,
+    times,
+    total,
+)
 from tillbook.functions.scores import SCORE_PLACES, has_valid_score
 from tillbook.functions.text import UNKNOWN, or_unknown
 from tillbook.functions.times import day_of, in_year
 from tillbook.operators.frames import as_doubles, non_null, union_all
-from tillbook.operators.joins import fan_out, lookup, salted_join, spread_join
-from tillbook.operators.ordered import dense_rank, running_total, sort_with_copies
+from tillbook.operators.joins import lookup, salted_join, spread_join
+from tillbook.operators.ordered import dense_rank, expand_copies, running_total, sort_with_copies
 from tillbook.plans.entities import (
     catalogue,
     categorized_totals,
+    category_copies,
     dated_orders,
     order_ratings,
     priced,
@@ -61,12 +70,14 @@ def build_scorecard(
 ) -> DataFrame:
     """Rated sales, best seller first, listed once for each catalogue entry of the product."""
     category = "product_category_name"
-    rated = pin(rate_sales(items, reviews))
-    listed = fan_out(rated, products.select("product_id", category), "product_id").select(
+    rated = rate_sales(items, reviews)
+    counted = rated.join(category_copies(products), "product_id", "left").select(
         "product_id",
         or_unknown(category, unknown).alias(category),
         *rated.drop("product_id").columns,
+        F.coalesce("product_rows", F.lit(1)).alias("entries"),
     )
+    listed = expand_copies(counted, "entries", source=products)
     return sort_with_copies(listed, *_best_first(), category, source=products)
 
 
@@ -80,16 +91,33 @@ def pick_top_product(items: DataFrame, products: DataFrame, reviews: DataFrame)
     best = pin(pick_best_sellers(items, 1))
     winner = best.first()
     is_winner = F.col("product_id") == (winner.product_id if winner else None)
-    its_orders = stage(items.where(is_winner).groupBy("product_id", "order_id").count(), "winner")
-    ratings = salted_join(reviews.where(has_valid_score()), its_orders, "order_id").selectExpr(
-        "product_id", "count AS review_count", "count * review_score AS score_sum"
-    )
-    entries = products.where(is_winner).select(
-        "product_id", or_unknown("product_category_name").alias("category")
+    return _describe_winners(best, items.where(is_winner), products.where(is_winner), reviews)
+
+
+def pick_top_product_per(
+    group: str, items: DataFrame, products: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """:func:`pick_top_product` for each value of a ``group`` column that all three tables have."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*_best_first()))
+    sales = priced(items).groupBy(group, "product_id").agg(*_sales())
+    best = stage(sales.withColumn("place", place).where("place = 1"), "winners")
+    theirs = (salted_join(t, best, [group, "product_id"], "left_semi") for t in (items, products))
+    return _describe_winners(best, *theirs, reviews, group)
+
+
+def _describe_winners(
+    best: DataFrame, items: DataFrame, products: DataFrame, reviews: DataFrame, *group: str
+) -> DataFrame:
+    """Add category and rating to the ``best`` sales, given only their own items and products."""
+    winner = [*group, "product_id"]
+    orders = stage(items.groupBy(*winner, "order_id").count(), "winning_orders")
+    ratings = salted_join(reviews.where(has_valid_score()), orders, [*group, "order_id"]).selectExpr(
+        *winner, "count AS review_count", "count * review_score AS score_sum"
     )
+    entries = products.select(*winner, or_unknown("product_category_name").alias("category"))
     return (
         union_all([best, entries, ratings])
-        .groupBy("product_id")
+        .groupBy(*winner)
         .agg(
             or_unknown(F.min("category")).alias("product_category_name"),
             F.max("quantity_sold").alias("quantity_sold"),
@@ -133,10 +161,10 @@ def classify_by_revenue(items: DataFrame, a_percent: int = 80, b_percent: int =
     earning = pin(_exact_sales(items).where(F.col("total_revenue") > 0).drop("quantity_sold"))
     steps = earning.groupBy("total_revenue").agg(F.sum("total_revenue").alias("step"))
     cumulative = running_total(steps, "step", order_by=[F.desc("total_revenue")])
-    above = (F.col("running") - F.col("step")) * 100
+    above = times(F.col("running") - F.col("step"), F.lit(100))
     abc_class = (
-        F.when(above < F.col("overall") * a_percent, "A")
-        .when(above < F.col("overall") * b_percent, "B")
+        F.when(above < times(F.col("overall"), F.lit(a_percent)), "A")
+        .when(above < times(F.col("overall"), F.lit(b_percent)), "B")
         .otherwise("C")
     )
     return spread_join(earning, cumulative, "total_revenue").select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import MONEY_PLACES, ratio, total
+from tillbook.functions.money import MONEY_PLACES, ratio, times, total
 from tillbook.functions.text import UNKNOWN, or_unknown
 from tillbook.functions.times import month_of, year_and_month
 from tillbook.operators.calendars import fill_calendar
@@ -33,17 +33,26 @@ def category_sales(
     """``revenue`` and ``units`` per category and order, from order and category copies.
 
     An item counts once for each row of its order and of its product. Weighting it by the number
-    of copies gives the figures of the plain joins without producing their multiplied rows.
+    of copies gives the figures of the plain joins without producing their multiplied rows. Units
+    of one order and product are summed before the product's several categories can repeat them.
     """
     pairs = F.col("order_rows") * F.coalesce("product_rows", F.lit(1))
-    sold = salted_join(priced(items), orders, "order_id")
+    sold = (
+        salted_join(priced(items), orders, "order_id")
+        .groupBy("order_id", "product_id", "order_rows")
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.count("*").alias("units"),
+            F.min("purchased_at").alias("purchased_at"),
+        )
+    )
     return (
         lookup(sold, categories, "product_id", source=items)
         .withColumn("product_category_name", or_unknown("product_category_name", unknown))
         .groupBy("product_category_name", "order_id")
         .agg(
-            F.sum(F.col("revenue") * pairs).alias("revenue"),
-            F.sum(pairs).alias("units"),
+            F.sum(times(F.col("revenue"), pairs)).alias("revenue"),
+            F.sum(F.col("units") * pairs).alias("units"),
             F.min("purchased_at").alias("purchased_at"),
         )
     )

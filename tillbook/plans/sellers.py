@@ -46,7 +46,7 @@ def rank_sellers(sums: DataFrame) -> DataFrame:
     """Seller sums ranked by rounded revenue, then orders. Sellers equal in both share a rank."""
     totals = round_totals(sums)
     ranked = dense_rank(totals, highest=["total_revenue", "total_orders"], key="seller_id")
-    return ranked.select("rank", *totals.columns).orderBy("rank", "seller_id")
+    return ranked.select("rank", *totals.columns)
 
 
 def _sales_per(period: Column, orders: DataFrame, items: DataFrame) -> DataFrame:
