@@ -24,7 +24,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(argv))
     job, master, csv_dir, shown = (options.pop(name) for name in ("job", "master", "csv", "show"))
-    spark = build_session(master)
+    work_dir = options.pop("work_dir")
+    spark = build_session(master, {"spark.checkpoint.dir": work_dir} if work_dir else None)
     source = options.get("data_dir") or options["input_dir"]
     output_dir = options.get("output_dir")
     for folder in filter(None, (csv_dir, output_dir)):
@@ -62,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--csv", metavar="DIR", help="also save the whole result here as CSV")
         command.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows to print")
         command.add_argument("--master", help="Spark master, when not run through spark-submit")
+        command.add_argument("--work-dir", metavar="DIR", help="sets spark.checkpoint.dir")
     return parser
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import logging
 import tempfile
 import uuid
@@ -19,6 +20,8 @@ from tillbook.sources import files
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
+ACTIONS_AT_ONCE = 16
+
 _log = logging.getLogger(__name__)
 _staged: ContextVar[list[str]] = ContextVar("staged")
 
@@ -26,15 +29,18 @@ _staged: ContextVar[list[str]] = ContextVar("staged")
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on a single machine falls back to a temporary folder; on a cluster that would
-    scatter files over the executors' own disks, so the missing setting is an error there.
+    Only a session on a single machine falls back to a temporary folder, which lasts as long as the
+    process. On a cluster that would scatter files over the executors' own disks, so the missing
+    setting is an error there.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tillbook-")
+        scratch = tempfile.TemporaryDirectory(prefix="tillbook-", ignore_cleanup_errors=True)
+        atexit.register(scratch.cleanup)
+        folder = scratch.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -61,14 +67,14 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, *, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table.
 
     Unlike a checkpoint, the table can be read by column and has a true size, so later joins
     broadcast it exactly when it is small.
     """
     folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, mode="errorifexists")
+    rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
     _staged.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -104,8 +110,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Outcome], items: Sequence[Item]
 ) -> list[Outcome]:
-    """Submit a few independent Spark actions at once, so that none waits on another's last task."""
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    """Submit independent Spark actions together, so that none waits on another's last task."""
+    with ThreadPoolExecutor(max_workers=ACTIONS_AT_ONCE) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items
