@@ -9,12 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_rows, rows_of, saved_csv
+from tests.support import assert_same_rows, logged_events, rows_of, saved_csv
 from tillbook.operators.frames import small_table
 from tillbook.session import session_settings
 from tillbook.sources.delimited import publish, read_csv, read_delimited, write_csv
 from tillbook.sources.inference import with_inferred_types
-from tillbook.sources.lines import assemble_records, fields, in_blocks
+from tillbook.sources.lines import assemble_records, fields
 from tillbook.sources.marketplace import Marketplace
 
 few_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)
@@ -32,8 +32,8 @@ def as_export(rows, line_end="\n"):
 
 def assembled(spark, text, lines_per_block):
     numbered = [("f", number, line) for number, line in enumerate(text.split("\n"), start=1)]
-    lines = in_blocks(small_table(spark, numbered[::-1], LINES), lines_per_block)
-    records = assemble_records(lines).orderBy("line_no")
+    lines = small_table(spark, numbered[::-1], LINES)
+    records = assemble_records(lines, lines_per_block=lines_per_block).orderBy("line_no")
     return rows_of(records.select(fields("record_text", "abc").alias("r")).select("r.*"))
 
 
@@ -73,12 +73,12 @@ def test_saved_text_comes_back_unchanged(spark, tmp_path_factory, rows):
 
 
 @few_examples
-@given(AWKWARD_ROWS, st.sampled_from(["\n", "\r\n"]))
+@given(AWKWARD_ROWS, st.sampled_from(["\n", "\r\n", "\r"]))
 def test_a_large_file_is_read_in_splits(spark, tmp_path_factory, rows, line_end):
     path = tmp_path_factory.mktemp("large") / "export.csv"
     path.write_bytes(as_export(rows, line_end).encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
-        read = read_delimited(spark, str(path), largest_whole_file=10)
+        read = read_delimited(spark, str(path))
         assert_same_rows(rows_of(read), rows)
 
 
@@ -99,6 +99,52 @@ def test_stray_and_unclosed_quotes_spoil_only_their_own_line(spark):
     ]
 
 
+def test_two_stray_quotes_do_not_join_the_lines_between_them(spark):
+    text = '1;"x\n2;y\n3;"z\n4;"real\nbreak"'
+    expected = [("1", "x"), ("2", "y"), ("3", "z"), ("4", "real\nbreak")]
+    assert [row[:2] for row in assembled(spark, text, 2)] == expected
+
+
+@pytest.mark.parametrize("split_bytes", ["3", "128m"])
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('a;b\n1;"x\n2;y\n3;z\n', [("1", "x"), ("2", "y"), ("3", "z")]),
+        ("a;b\r1;x\r2;y\r", [("1", "x"), ("2", "y")]),
+        ("\n\n\n\n\na;b\n1;x\n", [("1", "x")]),
+        ('a;b\r\n   \r\n"1";"x;""y"""\r\n', [("1", 'x;"y"')]),
+        ("a;b\na;b\n", [("a", "b")]),
+    ],
+)
+def test_a_file_gives_the_same_rows_at_any_split_size(spark, tmp_path, text, expected, split_bytes):
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert_same_rows(rows_of(read_delimited(spark, str(tmp_path)).select("a", "b")), expected)
+
+
+def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("price;freight\n10;1\n")
+    (tmp_path / "2.csv").write_text("Freight;note;PRICE\n2;x;200\n")
+    rows = read_delimited(spark, str(tmp_path))
+    assert rows.columns == ["price", "freight", "note"]
+    assert_same_rows(rows_of(rows), [("10", "1", None), ("200", "2", "x")])
+
+
+def test_a_folder_that_mixes_cr_and_lf_files_is_refused(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b"a\r1\r")
+    (tmp_path / "2.csv").write_bytes(b"a\n1\n")
+    with pytest.raises(ValueError, match="CR alone"):
+        read_delimited(spark, str(tmp_path))
+
+
+def test_records_of_one_line_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('a;b\n1;"two\nlines"\n' + "2;plain\n" * 5000)
+    with logged_events(spark, tmp_path) as events:
+        assert len(rows_of(read_delimited(spark, str(tmp_path / "export.csv")))) == 5001
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 50
+
+
 def test_inferred_types_lose_no_value(spark, tmp_path):
     (tmp_path / "export.csv").write_text(
         "small;large;amount;day;time.of;mixed;blank\n"

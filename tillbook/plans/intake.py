@@ -9,18 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
-from tillbook.functions.text import clean_name, has_content, without_marks
-from tillbook.operators.joins import lookup
+from tillbook.functions.text import clean_name, has_content, lower_case
 from tillbook.sources import files
+from tillbook.sources.headers import by_header, names_in, usable_names
 from tillbook.sources.inference import inferred_type
 from tillbook.sources.lines import (
     SEPARATOR,
+    all_fields,
     assemble_records,
     fields,
-    in_blocks,
     number_lines,
     read_blocks,
-    without_return,
+    single_line_records,
 )
 from tillbook.sources.marketplace import Marketplace, apply_kinds
 from tillbook.sources.stored import replace_table
@@ -38,15 +38,13 @@ def is_header() -> Column:
 def line_records(lines: DataFrame, table: Table) -> DataFrame:
     """The records of one dataset, taking every line with content below the header as one."""
     of_table = lines.where(F.col("dataset") == table.dataset)
-    return of_table.where(~is_header() & has_content("line_text")).withColumn(
-        "record_text", without_return("line_text")
-    )
+    return single_line_records(of_table.where(~is_header()))
 
 
 def quoted_records(lines: DataFrame, table: Table) -> DataFrame:
     """The records of one dataset, letting quoted fields run over several lines."""
     of_table = lines.where(F.col("dataset") == table.dataset)
-    return assemble_records(in_blocks(of_table)).where(~is_header())
+    return assemble_records(of_table).where(~is_header())
 
 
 def type_records(records: DataFrame, table: Table) -> DataFrame:
@@ -54,9 +52,7 @@ def type_records(records: DataFrame, table: Table) -> DataFrame:
 
     Missing trailing fields are null and surplus ones are dropped.
     """
-    kinds = {
-        name: Kind.NUMBER if kind is Kind.AMOUNT else kind for name, kind in table.columns.items()
-    }
+    kinds = table.columns_with_doubles
     split = records.select("file_name", fields("record_text", kinds).alias("record"))
     return apply_kinds(split.select("file_name", "record.*"), kinds)
 
@@ -75,41 +71,23 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def load_tables(lines: DataFrame) -> dict[Table, DataFrame]:
     """Each dataset's records as one table of text, with ``file_name`` and the cleaned names.
 
-    A column is taken from wherever the file's own header puts it, whatever its case, and from
-    its usual position if the header does not name it.
+    A table has its declared columns and then any others that its files name. A column is taken from
+    wherever the file's own header puts it, whatever its case, and is null if that header lacks it.
     """
-    headers = stage(file_headers(lines), "headers")
-    known = sorted({column for table in CORE_TABLES for column in table.columns})
-    spellings = dict(
-        headers.select(F.explode("names").alias("name"))
-        .groupBy(F.lower("name").alias("column"))
+    headers = file_headers(lines).withColumn("names", usable_names("names", "file_name"))
+    headers = stage(headers, "headers")
+    named = (
+        headers.select("dataset", F.explode("names").alias("name"))
+        .groupBy("dataset", lower_case(F.col("name")))
         .agg(F.min("name"))
-        .where(F.col("column").isin(known))
         .collect()
     )
 
     def load(table: Table) -> DataFrame:
-        named = F.transform("names", lambda name: F.lower(name))
-        places = F.transform(
-            F.lit(list(table.columns)),
-            lambda column: F.nullifzero(F.array_position(named, column)).cast("int"),
-        )
-        layouts = headers.where(F.col("dataset") == table.dataset).select(
-            "file_name", places.alias("places")
-        )
-        records = line_records(lines, table).select(
-            "file_name", fields("record_text", table.columns).alias("record")
-        )
-        placed = lookup(records, layouts, "file_name").withColumn("fields", F.array("record.*"))
-        return placed.select(
-            "file_name",
-            *(
-                F.expr(f"get(fields, coalesce(places[{usual}] - 1, {usual}))").alias(
-                    spellings.get(column, column)
-                )
-                for usual, column in enumerate(table.columns)
-            ),
-        )
+        spellings = {column: column for column in table.columns}
+        spellings |= {column: name for of, column, name in sorted(named) if of == table.dataset}
+        columns = list(spellings.values())
+        return by_header(line_records(lines, table), headers, columns, keep=["file_name"])
 
     return {table: load(table) for table in CORE_TABLES}
 
@@ -126,37 +104,24 @@ def describe_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_file_types(lines: DataFrame) -> DataFrame:
+def infer_file_types(records: DataFrame) -> DataFrame:
     """For each header column of each file: its filled values and the type that fits them all."""
-    widest = file_headers(lines).agg(or_zero(F.max(F.array_size("names")))).first()[0]
-    slots = [f"field_{place}" for place in range(max(widest, 1))]
-    text = F.when(is_header(), without_marks("record_text")).otherwise(F.col("record_text"))
-    # Separators inside quoted names do not start a column.
-    unquoted = F.regexp_replace("record_text", '"[^"]*"', "")
-    header_width = F.when(is_header(), F.regexp_count(unquoted, F.lit(SEPARATOR)) + 1)
-    cells = (
-        assemble_records(in_blocks(lines))
-        .select("file_name", header_width.alias("width"), fields(text, slots).alias("record"))
-        .select("file_name", "width", F.posexplode(F.array("record.*")).alias("place", "text"))
-        .select(
-            "file_name",
-            (F.col("place") + 1).alias("position"),
-            F.when(F.col("place") < F.col("width"), F.coalesce("text", F.lit(""))).alias("name"),
-            F.when(F.isnull("width"), F.col("text")).alias("value"),
-        )
-    )
-    # Grouping by the name first keeps text out of the aggregates, so values need no sorting.
-    columns = cells.groupBy("file_name", "position", "name").agg(
-        F.count("value").alias("filled"), inferred_type("value").alias("type")
+    names = F.posexplode(names_in("record_text")).alias("place", "column_name")
+    values = F.posexplode(all_fields(F.col("record_text"))).alias("place", "value")
+    found = (
+        records.where(~is_header())
+        .select("file_name", values)
+        .where(F.col("value") != "")
+        .groupBy("file_name", "place")
+        .agg(F.count("*").alias("filled"), inferred_type("value").alias("type"))
     )
-    return (
-        columns.groupBy("file_name", "position")
-        .agg(
-            clean_name(F.max("name")).alias("column_name"),
-            F.max("filled").alias("filled_values"),
-            F.max_by("type", "filled").alias("inferred_type"),
-        )
-        .where(F.isnotnull("column_name"))
+    columns = records.where(is_header()).select("file_name", names)
+    return columns.join(found, ["file_name", "place"], "left").select(
+        "file_name",
+        (F.col("place") + 1).alias("position"),
+        "column_name",
+        or_zero("filled").alias("filled_values"),
+        F.coalesce("type", F.lit("string")).alias("inferred_type"),
     )
 
 
@@ -164,9 +129,8 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The lines table in ``folder``, or else the lines of the exports at any depth under it."""
     if files.exists(spark, EXPORT_LINES.parquet_path(folder)):
         return Marketplace.from_parquet(spark, folder).raw(EXPORT_LINES)
-    # Lines are numbered as they are read, so they are read only once.
     blocks = read_blocks(spark, folder, recursiveFileLookup="true", pathGlobFilter="*.csv")
-    lines = number_lines(stage(blocks, "delivered_lines"))
+    lines = number_lines(blocks)
     datasets = "|".join(table.dataset for table in CORE_TABLES)
     dataset = F.regexp_extract("file_name", rf"/({datasets})\.csv(/[^/]+)?\z", 1)
     return lines.withColumn("dataset", dataset).where(F.col("dataset") != "")
@@ -226,4 +190,4 @@ def delivered_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     The type is the first of integer, long, double, date and timestamp that every filled value fits,
     or else string. It shows what a new shop's files hold before they are loaded.
     """
-    return infer_file_types(read_deliveries(spark, data_dir))
+    return infer_file_types(assemble_records(read_deliveries(spark, data_dir)))

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.text import BYTE_ORDER_MARK
 from tillbook.operators.frames import as_doubles
 from tillbook.sources import files
+from tillbook.sources.headers import by_header, field_at, names_in
 from tillbook.sources.lines import (
     SEPARATOR,
     STANDARD_QUOTING,
+    all_fields,
     assemble_records,
-    fields,
+    leaves_quote_open,
+    number_lines,
     read_blocks,
+    single_line_records,
 )
-from tillbook.workspace import output_folder, pin
+from tillbook.workspace import output_folder, pin, stage
 
-LARGEST_WHOLE_FILE = 1 << 30
+# A first line of plain text that a carriage return ends alone.
+_ENDS_IN_RETURN = re.compile(r"\s*[^\x00-\x08\n\r�]+\r+(?![\r\n])")
+_FIRST_LINE_BYTES = 1 << 16
 
 _SAVED_FORMAT = {
     "header": True,
@@ -37,36 +44,46 @@ _SAVED_FORMAT = {
 def clean_headers(rows: DataFrame) -> DataFrame:
     """Remove byte-order marks and outer white space from the column names."""
     names = [name.replace(BYTE_ORDER_MARK, "").strip() for name in rows.columns]
-    repeated = [name for name, uses in Counter(map(str.lower, names)).items() if uses > 1]
-    if repeated:
-        raise ValueError(f"Column names collide once cleaned: {repeated}")
-    return rows.toDF(*names)
+    return rows.toDF(*_merge_headers([names]))
 
 
 def read_delimited(
-    spark: SparkSession,
-    path: str,
-    *,
-    separator: str = SEPARATOR,
-    multi_line: bool = True,
-    largest_whole_file: int = LARGEST_WHOLE_FILE,
+    spark: SparkSession, path: str, *, separator: str = SEPARATOR, multi_line: bool = True
 ) -> DataFrame:
     """Read a UTF-8 file with a header, or a folder of such files, as text under clean names.
 
-    With ``multi_line``, quoted fields may hold line breaks. Spark's reader then takes each file
-    in one task, so if any is larger than ``largest_whole_file`` bytes, the files are read in
-    splits and their records are put together afterwards.
+    Files of any size are read in splits. Each is read by its own header, its first line with content,
+    and has nulls for the columns that only others name. Lines of only white space are skipped. Lines
+    end in LF or CRLF, or in all files in CR. With ``multi_line``, quoted fields may hold line breaks.
     """
-    rows = clean_headers(spark.read.options(**export_options(separator, multi_line)).csv(path))
-    if multi_line and _has_file_over(spark, path, largest_whole_file):
-        return _read_in_splits(spark, path, rows.columns, separator)
-    return rows
-
-
-def export_options(separator: str = SEPARATOR, multi_line: bool = True) -> dict:
-    """The options with which Spark's CSV reader reads an export, in batch or as a stream."""
-    layout = {"sep": separator, "header": True, "encoding": "UTF-8", "multiLine": multi_line}
-    return {**layout, **STANDARD_QUOTING}
+    blocks = read_blocks(spark, path, _line_end(spark, path))
+    lines, text = single_line_records(blocks), F.col("record_text")
+    first = lines.select(text).first()
+    if first is None:
+        return lines.select()
+
+    layouts = (
+        lines.groupBy("file_name")
+        .agg(
+            F.min_by(text, F.struct("block", "line_no")).alias("header"),
+            F.count_if(text == first[0]).alias("like_first"),
+            F.bool_or(F.lit(multi_line) & leaves_quote_open(text, separator)).alias("may_span"),
+        )
+        .groupBy(names_in("header", separator).alias("names"))
+        .agg(
+            F.min("file_name").alias("file_name"),
+            F.bool_and(
+                (F.col("header") == first[0]) & F.expr("like_first = 1 AND NOT may_span")
+            ).alias("is_plain"),
+        )
+        .collect()
+    )
+    columns = _merge_headers(row.names for row in sorted(layouts, key=lambda row: row.file_name))
+    if all(layout.is_plain for layout in layouts):
+        # Each line is a record or, by its text alone, the one header: its place does not matter.
+        split = lines.where(text != first[0]).select(all_fields(text, separator).alias("fields"))
+        return split.select(*(field_at(place).alias(name) for place, name in enumerate(columns)))
+    return _read_numbered(number_lines(blocks), columns, separator, multi_line)
 
 
 def write_csv(
@@ -81,8 +98,15 @@ def write_csv(
     parts.write.mode("overwrite").options(sep=separator, **_SAVED_FORMAT).csv(folder)
 
 
+def write_and_count(rows: DataFrame, folder: str, *, single_file: bool = False) -> int:
+    """:func:`write_csv`, counting the rows as they are written."""
+    written = Observation()
+    write_csv(rows.observe(written, F.count("*").alias("rows")), folder, single_file=single_file)
+    return written.get["rows"]
+
+
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read a folder written by :func:`write_csv`."""
+    """Read a folder written by :func:`write_csv`. One task reads each part, as one task wrote it."""
     return spark.read.schema(schema).options(multiLine=True, **_SAVED_FORMAT).csv(folder)
 
 
@@ -98,16 +122,32 @@ def publish(
     return as_doubles(saved)
 
 
-def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
-    if files.bytes_in(spark, path) <= size:
-        return False
-    listing = spark.read.format("binaryFile").load(path).select("length")
-    return not listing.where(F.col("length") > size).isEmpty()
+def _line_end(spark: SparkSession, path: str) -> str:
+    opening = files.first_bytes(spark, path, _FIRST_LINE_BYTES).decode(errors="replace")
+    return "\r" if _ENDS_IN_RETURN.match(opening) else "\n"
+
+
+def _merge_headers(headers: Iterable[Sequence[str]]) -> list[str]:
+    """All names of several headers, each in its first spelling."""
+    spellings: dict[str, str] = {}
+    for names in headers:
+        repeated = [name for name, uses in Counter(map(str.lower, names)).items() if uses > 1]
+        if any("\r" in name or "\n" in name for name in names):
+            raise ValueError("Some files end their lines in CR alone and others do not.")
+        if repeated:
+            raise ValueError(f"Column names collide once cleaned: {repeated}")
+        for name in names:
+            spellings.setdefault(name.lower(), name)
+    return list(spellings.values())
 
 
-def _read_in_splits(
-    spark: SparkSession, path: str, names: Sequence[str], separator: str
+def _read_numbered(
+    lines: DataFrame, columns: Sequence[str], separator: str, multi_line: bool
 ) -> DataFrame:
-    records = assemble_records(read_blocks(spark, path), separator).where(F.col("record_no") > 0)
-    record = fields("record_text", names, separator=separator)
-    return records.select(record.alias("record")).select("record.*")
+    filled = single_line_records(lines)
+    names = names_in(F.min_by("record_text", "line_no"), separator).alias("names")
+    headers = filled.groupBy("file_name").agg(F.min("line_no").alias("line_no"), names)
+    headers = stage(headers, "headers")
+    records = assemble_records(lines, separator) if multi_line else filled
+    below = records.join(headers, ["file_name", "line_no"], "left_anti")
+    return by_header(below, headers, columns, separator=separator)

@@ -1,7 +1,9 @@
-"""File metadata on any storage that Spark can read. Nothing here reads or removes data."""
+"""Facts about files on any storage that Spark can read. Nothing here removes data."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +41,17 @@ def bytes_in(spark: SparkSession, folder: str) -> int:
     return storage.getContentSummary(location).getLength() if storage.exists(location) else 0
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The opening of a file, or of a folder's first data file that is not empty."""
+    storage, location = locate(spark, path)
+    for status in storage.globStatus(location) or ():
+        for entry in storage.listStatus(status.getPath()):
+            if entry.isFile() and entry.getLen() and entry.getPath().getName()[0] not in "._":
+                with closing(storage.open(entry.getPath())) as stream:
+                    return bytes(stream.readNBytes(count))
+    return b""
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     storage, location = locate(spark, path)

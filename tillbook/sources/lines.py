@@ -1,8 +1,9 @@
 """Delimited records from a table of numbered lines, without reading any file in a single task.
 
-Whether a line starts a record depends on every quote before it. Each block of lines is therefore
-read both ways at once, as if it began outside and inside a quoted field. One summary row per block
-is enough to find out which reading is the true one.
+Whether a line starts a record depends on every quote before it. Each line with a quote is reduced
+to three flags, and each block of flags is read both ways at once, as if it began outside and inside
+a quoted field. One summary row per block tells which reading is the true one. Only the lines of
+records that do span lines are then brought together.
 """
 
 from __future__ import annotations
@@ -16,39 +17,49 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.functions.money import or_zero
 from tillbook.functions.text import has_content
+from tillbook.workspace import stage
 
 SEPARATOR = ";"
 # A doubled quote inside quotes is one quote, and a backslash is plain text.
 STANDARD_QUOTING = {"quote": '"', "escape": '"'}
 RAGGED = "_ragged"
-LINES_PER_BLOCK = 10_000
+LINES_PER_BLOCK = 100_000
 
 _BLOCK = ["file_name", "block"]
+_LINE = ["file_name", "line_no"]
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
-def fields(
-    text: Column | str,
-    names: Iterable[str],
-    *,
-    separator: str = SEPARATOR,
-    mark_ragged: bool = False,
-) -> Column:
-    """A record's fields by position, as a struct of text; missing and empty ones are null.
+def fields(text: Column | str, names: Iterable[str], *, mark_ragged: bool = False) -> Column:
+    """A record's declared fields by position, as a struct of text; missing and empty ones are null.
 
     With ``mark_ragged``, the extra field ``RAGGED`` is set where there are too few or too many.
     """
-    options = {"sep": separator, "mode": "PERMISSIVE", **STANDARD_QUOTING}
+    options = {"sep": SEPARATOR, "mode": "PERMISSIVE", **STANDARD_QUOTING}
     if mark_ragged:
         names, options["columnNameOfCorruptRecord"] = [*names, RAGGED], RAGGED
     schema = StructType([StructField(name, StringType()) for name in names])
     return F.from_csv(text, schema.toDDL(), options)
 
 
-def read_blocks(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """The lines of text files, each split of a file as a ``block`` for :func:`assemble_records`."""
+def all_fields(text: Column, separator: str = SEPARATOR) -> Column:
+    """A record's fields without their quotes, as an array of however many it has."""
+    gap, in_quotes = re.escape(separator), rf'\A"({_QUOTED_TEXT})"?\z'
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_extract(field, in_quotes, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(in_quotes), inner).otherwise(field)
+
+    field = F.lit(f'{gap}((?:"{_QUOTED_TEXT}"?)?+[^{gap}]*+)')
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(separator), text), field), unquoted)
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, gap))
+
+
+def read_blocks(spark: SparkSession, path: str, line_end: str = "\n", **options: str) -> DataFrame:
+    """The lines of text files. Each split of a file is a ``block``, in which ``line_no`` rises."""
     return (
         spark.read.options(**options)
-        .text(path, lineSep="\n")
+        .text(path, lineSep=line_end)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -60,137 +71,135 @@ def read_blocks(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
 def number_lines(blocks: DataFrame) -> DataFrame:
     """Replace the blocks of :func:`read_blocks` by a ``line_no`` that runs through each file."""
-    lines_before = F.sum("lines").over(_earlier(Window.partitionBy("file_name").orderBy("block")))
-    shifts = (
-        blocks.groupBy(*_BLOCK)
-        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first"))
-        .select(*_BLOCK, (1 + or_zero(lines_before) - F.col("first")).alias("shift"))
-    )
+    # Another reading could cut other blocks, so this one is stored.
+    blocks = stage(blocks, "lines")
+    earlier = _in_file().rowsBetween(Window.unboundedPreceding, -1)
+    shift = 1 + or_zero(F.sum("lines").over(earlier)) - F.col("first")
+    sizes = blocks.groupBy(*_BLOCK).agg(F.count("*").alias("lines"), F.min("line_no").alias("first"))
+    shifts = stage(sizes.select(*_BLOCK, shift.alias("shift")), "blocks")
     return blocks.join(shifts, _BLOCK, "left").select(
         "file_name", (F.col("line_no") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
-def in_blocks(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Add the ``block`` column that :func:`assemble_records` needs, from ``line_no``."""
-    return lines.withColumn("block", F.expr(f"line_no DIV {lines_per_block}"))
+def single_line_records(lines: DataFrame) -> DataFrame:
+    """The lines that have content, each as the ``record_text`` of a record of its own."""
+    return lines.where(has_content("line_text")).withColumn(
+        "record_text", _without_return("line_text")
+    )
 
 
-def assemble_records(lines: DataFrame, separator: str = SEPARATOR) -> DataFrame:
+def assemble_records(
+    lines: DataFrame, separator: str = SEPARATOR, lines_per_block: int = LINES_PER_BLOCK
+) -> DataFrame:
     """Join the lines of records whose quoted fields hold line breaks.
 
-    ``lines`` has ``file_name``, ``block``, ``line_no`` and ``line_text``; blocks are in file order
-    and ``line_no`` orders the lines of a block. The result has ``file_name``, ``record_no`` (from
-    0, blank lines included), the ``line_no`` of the record's first line and ``record_text``. Blank
-    lines between records are left out. A quote that is never closed does not swallow the rest of
-    its file: those lines stay records of their own.
+    ``lines`` has ``file_name``, ``line_no`` and ``line_text``, and may have more columns that describe
+    the file. In the result, ``record_text`` replaces the line and ``line_no`` is where it starts.
+    Blank lines between records are left out. A field spans lines only if its closing quote stands
+    before a separator or at a line's end; after any other open quote, lines are records of their own.
     """
-    scanned = _read_both_ways(lines, separator)
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
-    ends_record = ~F.when(F.col("_entered_open"), F.col("_stays_open")).otherwise(F.col("_opens"))
-    ended_in_block = F.count_if("_ends").over(_earlier(in_block))
-    # Every block has an entry; the left join only keeps Spark from broadcasting the lines.
-    placed = (
-        scanned.join(_block_entries(scanned), _BLOCK, "left")
-        .withColumn("_ends", ends_record)
-        .withColumns(
-            {
-                "record_no": F.col("_ended_earlier") + ended_in_block,
-                "_starts": F.coalesce(F.lag("_ends").over(in_block), ~F.col("_entered_open")),
-            }
-        )
+    spans = _spans(_quote_marks(lines, separator, lines_per_block))
+    parts = spans.withColumn("line_no", F.explode(F.sequence("first", "line_no")))
+    parts = stage(parts, "spanned_lines")
+
+    of_file = lines.drop("line_no", "line_text").columns
+    whole = lines.where(has_content("line_text")).join(parts, _LINE, "left_anti")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    joined = lines.join(parts, _LINE).groupBy(*of_file, "first").agg(F.array_join(in_order, "\n"))
+    return (
+        whole.select(*of_file, "line_no", "line_text")
+        .union(joined)
+        .select(*of_file, "line_no", _without_return("line_text").alias("record_text"))
     )
 
-    never_closed = F.col("record_no") == F.col("_ended_in_file")
-    stands_alone = (F.col("_starts") & F.col("_ends")) | never_closed
-    whole = placed.where(stands_alone & has_content("line_text")).select(
-        "file_name", "record_no", "line_no", F.col("line_text").alias("record_text")
-    )
-    joined = (
-        placed.where(~stands_alone)
-        .groupBy("file_name", "record_no")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "line_no", "line_text"))).alias("parts"))
-        .select(
-            "file_name",
-            "record_no",
-            F.col("parts")[0]["line_no"].alias("line_no"),
-            F.array_join("parts.line_text", "\n").alias("record_text"),
-        )
-    )
-    return whole.unionByName(joined).withColumn("record_text", without_return("record_text"))
+
+def leaves_quote_open(text: Column, separator: str = SEPARATOR) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return text.contains('"') & text.rlike(rf"\A{_left_open(separator)}")
 
 
-def without_return(text: str) -> Column:
+def _without_return(text: str) -> Column:
     """A record without the carriage return that a Windows line ending leaves on it."""
     return F.rtrim(text, F.lit("\r"))
 
 
-def _read_both_ways(lines: DataFrame, separator: str) -> DataFrame:
-    """Mark the lines that end inside quotes.
+def _left_open(separator: str) -> str:
+    gap = re.escape(separator)
+    return rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^{gap}]*+{gap})*+"{_QUOTED_TEXT}\z'
+
 
-    ``_opens`` assumes that the line's block begins outside quotes, ``_stays_open`` inside.
+def _quote_marks(lines: DataFrame, separator: str, lines_per_block: int) -> DataFrame:
+    """The lines that can change the quoting state, without their text.
+
+    ``opens`` tells whether a line ends inside quotes if it begins outside. If it begins inside,
+    ``stays_open`` tells the same, and ``continues`` whether it closes that field properly.
     """
-    gap = re.escape(separator)
-    quoted_text = '(?:[^"]++|"")*+'
-    rest_of_field = f"[^{gap}]*+{gap}"
-    opens = rf'(?:(?:"{quoted_text}"|(?!")){rest_of_field})*+"{quoted_text}\z'
-    stays_open = rf'{quoted_text}(?:\z|"{rest_of_field}{opens})'
-
-    text = F.col("line_text")
-    has_quote = text.contains('"')
-    each_line = lines.withColumns(
-        {
-            "_opens": has_quote & text.rlike(rf"\A{opens}"),
-            "_stays_open": ~has_quote | text.rlike(rf"\A{stays_open}"),
-        }
+    text, gap = F.col("line_text"), re.escape(separator)
+    opens = leaves_quote_open(text, separator)
+    continues = text.rlike(rf'\A{_QUOTED_TEXT}"(?:{gap}|\r?\z)')
+    reopens = text.rlike(rf'\A{_QUOTED_TEXT}"{gap}{_left_open(separator)}')
+    return lines.where(text.contains('"') & ~text.rlike(rf"\A{_QUOTED_TEXT}\z")).select(
+        *_LINE,
+        F.expr(f"line_no DIV {lines_per_block} AS block"),
+        opens.alias("opens"),
+        F.when(continues, reopens).otherwise(opens).alias("stays_open"),
+        continues.alias("continues"),
     )
-    return _chain(each_line, Window.partitionBy(*_BLOCK).orderBy("line_no"))
 
 
-def _block_entries(scanned: DataFrame) -> DataFrame:
-    """For each block: whether it really begins inside quotes, and the records ended before it."""
-    blocks = scanned.groupBy(*_BLOCK).agg(
-        F.count_if(~F.col("_opens")).alias("_ended_if_closed"),
-        F.count_if(~F.col("_stays_open")).alias("_ended_if_open"),
-        F.max_by("_opens", "line_no").alias("_opens"),
-        F.max_by("_stays_open", "line_no").alias("_stays_open"),
-    )
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    ended = F.when(F.col("_entered_open"), F.col("_ended_if_open")).otherwise(
-        F.col("_ended_if_closed")
-    )
-    return (
-        _chain(blocks, in_file)
-        .withColumn("_entered_open", F.lag("_opens", default=False).over(in_file))
-        .select(
-            *_BLOCK,
-            "_entered_open",
-            or_zero(F.sum(ended).over(_earlier(in_file))).alias("_ended_earlier"),
-            F.sum(ended).over(Window.partitionBy("file_name")).alias("_ended_in_file"),
+def _spans(marks: DataFrame) -> DataFrame:
+    """The ``first`` line and the last ``line_no`` of each record that spans lines."""
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
+    scanned, continues = _chain(marks, in_block), F.col("continues")
+    readings = {"opens": False, "stays_open": True}
+    for ends_open, began_open in readings.items():
+        carries_on = F.lag(ends_open, default=began_open).over(in_block) & continues
+        start = F.when(F.col(ends_open) & ~carries_on, F.col("line_no"))
+        scanned = scanned.withColumns(
+            {
+                f"{ends_open}_first": F.max(start).over(_so_far(in_block)),
+                f"{ends_open}_ends": carries_on & ~F.col(ends_open),
+            }
         )
+
+    def truly(fact: str) -> Column:
+        return F.expr(f"if(entered_open, stays_open_{fact}, opens_{fact})")
+
+    last_marks = scanned.withColumn("next", F.lead("line_no").over(in_block)).where("next IS NULL")
+    earlier = _in_file().rowsBetween(Window.unboundedPreceding, -1)
+    entries = (
+        _chain(last_marks, _in_file())
+        .withColumn("entered_open", F.lag("opens", default=False).over(_in_file()))
+        .select(*_BLOCK, "entered_open", F.max(truly("first")).over(earlier).alias("carried"))
     )
+    ends = scanned.where("opens_ends OR stays_open_ends").join(entries, _BLOCK).where(truly("ends"))
+    return ends.select(*_LINE, F.coalesce(truly("first"), "carried").alias("first"))
 
 
 def _chain(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Turn each step's own ``_opens`` and ``_stays_open`` into those of all steps up to it.
+    """Turn each step's own ``opens`` and ``stays_open`` into those of all steps up to it.
 
     A step keeps the quoting state, flips it, or forces it whatever it was. The outcome is the
     last forced state, or else the starting one, flipped as often as there were flips since.
     """
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens, stays_open, flips = F.col("_opens"), F.col("_stays_open"), F.col("_flips")
+    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
     forced = F.when(opens == stays_open, opens.cast("long") - flips)
 
     def ends_open(began_open: int) -> Column:
-        return (F.coalesce("_forced", F.lit(began_open)) + flips) % 2 == 1
+        return (F.coalesce("forced", F.lit(began_open)) + flips) % 2 == 1
 
     return (
-        steps.withColumn("_flips", F.count_if(opens & ~stays_open).over(so_far))
-        .withColumn("_forced", F.last(forced, ignorenulls=True).over(so_far))
-        .withColumns({"_opens": ends_open(0), "_stays_open": ends_open(1)})
-        .drop("_flips", "_forced")
+        steps.withColumn("flips", F.count_if(opens & ~stays_open).over(_so_far(window)))
+        .withColumn("forced", F.last(forced, ignorenulls=True).over(_so_far(window)))
+        .withColumns({"opens": ends_open(0), "stays_open": ends_open(1)})
+        .drop("flips", "forced")
     )
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _in_file() -> WindowSpec:
+    return Window.partitionBy("file_name").orderBy("block")
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +88,16 @@ class Marketplace:
         """A table with every column in its proper type."""
         return apply_kinds(self.raw(table), table.columns)
 
+    def needing_only(self, needed: Mapping[Table, Collection[str]]) -> Marketplace:
+        """The same tables, with a missing column taken as null unless it is ``needed``."""
+
+        def padded(table: Table) -> DataFrame:
+            rows = self.raw(table)
+            spare = [name for name in table.columns if name not in (*rows.columns, *needed[table])]
+            return rows.withColumns(dict.fromkeys(spare, F.lit(None).cast("string")))
+
+        return Marketplace(padded)
+
     def orders_in(self, year: int) -> DataFrame:
         """The typed order rows bought in ``year``, with the filter pushed into the scan."""
         rows, purchase = self.raw(ORDERS), "order_purchase_timestamp"

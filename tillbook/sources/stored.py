@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.functions.parsing import quoted
 from tillbook.operators.frames import no_rows
 from tillbook.sources import files
 
@@ -21,7 +22,8 @@ _TASKS_PER_FILE = 32
 def replace_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table in ``folder`` and return it as stored."""
     _overwrite(rows, folder, partition_by, "static")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored.select(*map(quoted, rows.columns))
 
 
 def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:

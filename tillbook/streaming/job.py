@@ -10,13 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.session import session_settings
 from tillbook.sources import files
-from tillbook.sources.delimited import export_options
+from tillbook.sources.delimited import clean_headers
+from tillbook.sources.lines import SEPARATOR, STANDARD_QUOTING
 from tillbook.sources.marketplace import Marketplace, is_delimited
 from tillbook.tables import Table
 from tillbook.workspace import stage, tidying_up
 
 BYTES_PER_BATCH = 64 << 30
 
+_EXPORT_FORMAT = {
+    "sep": SEPARATOR,
+    "header": True,
+    "multiLine": True,
+    "enforceSchema": False,
+    **STANDARD_QUOTING,
+}
 # State that never expires belongs on disk rather than on the executors' heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,10 +44,11 @@ _BATCH_SETTINGS = {
 def stream_tables(
     spark: SparkSession, folder: str, *, files_per_batch: int | None = None
 ) -> Marketplace:
-    """The tables in ``folder``, Parquet or delimited, as streams with their declared schemas.
+    """The tables in ``folder``, delimited or Parquet, as exported or already typed, as streams.
 
-    A table that is a folder is watched for new files. Delimited files must have their columns in
-    the declared order. A backlog is cut into batches by size, or by ``files_per_batch`` if given.
+    A table that is a folder is watched for new files. It has the layout of the files already there, or
+    else the declared one, and a file with another header stops the stream. A backlog is cut into
+    batches by size, or by ``files_per_batch`` if given.
     """
     limit = {"maxBytesPerTrigger": BYTES_PER_BATCH}
     if files_per_batch:
@@ -49,12 +58,16 @@ def stream_tables(
         # Spark streams a single file only when it is named by a pattern.
         return f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path
 
+    def follow(path: str, file_format: str, declared: str, **options) -> DataFrame:
+        has_files = bool(files.first_bytes(spark, path, 1))
+        layout = spark.read.load(path, file_format, **options).schema if has_files else declared
+        return spark.readStream.load(watched(path), file_format, layout, **options, **limit)
+
     def read(table: Table) -> DataFrame:
-        reader = spark.readStream.options(**limit)
         if is_delimited(spark, folder, table):
-            reader = reader.schema(table.text_schema).options(**export_options())
-            return reader.csv(watched(table.delimited_path(folder)))
-        return reader.schema(table.raw_schema).parquet(watched(table.parquet_path(folder)))
+            export = table.delimited_path(folder)
+            return clean_headers(follow(export, "csv", table.text_schema, **_EXPORT_FORMAT))
+        return follow(table.parquet_path(folder), "parquet", table.raw_schema)
 
     return Marketplace(read)
 
