@@ -13,8 +13,8 @@ from tillbook.operators.frames import no_rows, small_table
 
 # Names that the operators use for their own columns.
 CLASHING = """
-kept keep_id score spans span row content range run id group size words bucket trusted measures label
-length ids offset sequence_id payload content_key verdict tokens host_words a.b
+kept keep_id score spans span row content range run id group size words bucket trusted measures
+label length ids offset sequence_id payload content_key verdict tokens host_words a.b
 """.split()
 _SYLLABLES = "ba de ki lo mu na pe ri so tu va we".split()
 

@@ -5,7 +5,11 @@ import pytest
 from tests.llm.support import ODD_TEXTS, assert_equals_sql, documents, prose
 from tests.support import assert_same_rows, busiest_share, executed_plan, rows_of
 from tillbook.llm import exact_dedup
-from tillbook.llm.exact_dedup import EXACT_DUPLICATES_SQL, drop_exact_duplicates, find_exact_duplicates
+from tillbook.llm.exact_dedup import (
+    EXACT_DUPLICATES_SQL,
+    drop_exact_duplicates,
+    find_exact_duplicates,
+)
 from tillbook.session import session_settings
 from tillbook.workspace import stage
 

@@ -22,7 +22,9 @@ def test_an_automaton_accepts_what_its_regular_expression_does():
         assert (automaton.progress([word.encode() for word in words]) == 1) == expected
 
 
-@pytest.mark.parametrize("markup", ["<<beginOptional>> a", "a <<endOptional>>", "<<var>>", "a <<b>>"])
+@pytest.mark.parametrize(
+    "markup", ["<<beginOptional>> a", "a <<endOptional>>", "<<var>>", "a <<b>>"]
+)
 def test_broken_markup_is_refused(markup):
     with pytest.raises(ValueError):
         TokenAutomaton(markup)
@@ -47,7 +49,8 @@ def test_only_exact_mandatory_wording_is_a_licence(spark):
         (5, None),
     ]
     found = rows_of(scan_licenses(documents(spark, rows)).select("doc_id", "licenses", "score"))
-    licensed = [(1, ["mit"]), (3, ["all-rights-reserved", "cc-by-nc-4.0"]), *[(None, ["gpl-3.0"])] * 2]
+    licensed = [(1, ["mit"]), (3, ["all-rights-reserved", "cc-by-nc-4.0"])]
+    licensed += [(None, ["gpl-3.0"])] * 2
     # The altered text still shares its first word with the 48 of another template.
     unlicensed = [(2, [], 1 / 48), (4, [], 0.0), (5, [], 0.0)]
     assert_same_rows(found, [*((*row, 1.0) for row in licensed), *unlicensed])

@@ -52,7 +52,9 @@ def test_merged_sketches_are_the_sketch_of_the_union(sizes):
     assert (SKETCH.merge(SKETCH.of(a), SKETCH.of(b)) == SKETCH.of(np.concatenate([b, a]))).all()
 
 
-@pytest.mark.parametrize(("shared", "only_a", "only_b"), [(6, 1, 1), (300, 0, 100), (200, 500, 300)])
+@pytest.mark.parametrize(
+    ("shared", "only_a", "only_b"), [(6, 1, 1), (300, 0, 100), (200, 500, 300)]
+)
 def test_the_joint_estimate_is_unbiased_and_screens_out_only_distant_pairs(shared, only_a, only_b):
     unions = [hashes(seed, shared + only_a + only_b) for seed in range(100)]
     a = np.stack([SKETCH.of(union[: shared + only_a]) for union in unions])
@@ -96,7 +98,7 @@ def test_the_prefix_filter_loses_no_link_and_skips_a_common_passage(spark):
     assert {(a, b) for a, b in pairs if is_link(sets[a], sets[b])} <= found <= set(pairs)
 
 
-def test_rows_that_share_an_id_share_a_verdict_and_null_ids_stay(spark):
+def test_repeated_rows_share_a_verdict_and_null_ids_stay(spark):
     text, copy = prose(1, 100), edited(prose(1, 100), 1, 1)
     kept = [(1, text), (1, text), (None, text), (3, None), (4, None)]
     result = drop_near_duplicates(documents(spark, [*kept, (2, copy), (2, copy)]))

@@ -50,7 +50,8 @@ def test_every_stage_takes_effect(spark, corpus):
 
 @pytest.mark.parametrize(("name", "step"), STAGES, ids=SURVIVORS)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, corpus, name, step):
-    docs = table(spark, [(*row, None) for row in ODD_ROWS], "doc_id long, text string, n_chars long")
+    rows = [(*row, None) for row in ODD_ROWS]
+    docs = table(spark, rows, "doc_id long, text string, n_chars long")
     result = step(spark, docs, str(corpus))
     if name == STAGES[-1][0]:
         result = result.where("piece = 0")

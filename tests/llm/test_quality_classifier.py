@@ -12,7 +12,7 @@ LABELS = "doc_id long, quality int"
 
 
 def classified_sites(spark, sites):
-    """Sites of equal texts with so many good and bad labels; the result for an unlabelled one each."""
+    """The result for an unlabelled text on sites with so many good and bad ones just like it."""
     docs, labels = [], []
     for site, (good, bad) in sites.items():
         docs.append((None, "the same text", *site))
@@ -52,7 +52,8 @@ def test_sites_decide_between_equal_texts_and_sparse_ones_are_shrunk(spark):
     hosts = [found[host, "/"].host_posterior for host in ("bad", "sparse", "unseen", "fine")]
     assert hosts == sorted(hosts) and hosts[1] > 0.3
     assert hosts[2] == pytest.approx(188 / 291, abs=0.01)
-    assert found["good", "/new"].path_posterior == pytest.approx(found["good", "/new"].host_posterior)
+    new_path = found["good", "/new"]
+    assert new_path.path_posterior == pytest.approx(new_path.host_posterior)
 
 
 def test_sites_that_differ_only_by_chance_all_get_the_common_rate(spark):

@@ -56,7 +56,8 @@ def test_a_folder_in_use_is_refused(spark, tmp_path):
 
 @pytest.mark.parametrize("size", [1, 2, 97, 4096, 10**6])
 def test_each_record_is_read_once_despite_false_magic(size):
-    blocks = [GZIP_MAGIC * 50, gzip.compress(b"not a record"), b"", random.Random(0).randbytes(9000)]
+    noise = random.Random(0).randbytes(9000)
+    blocks = [GZIP_MAGIC * 50, gzip.compress(b"not a record"), b"", noise]
     data = b"".join(gzip_member({"WARC-Type": "resource"}, block, level=0) for block in blocks)
     assert [record.payload for record in in_splits(data, size)] == blocks
     assert gzip.decompress(data).count(b"WARC/1.1\r\n") == len(blocks)

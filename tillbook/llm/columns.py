@@ -67,5 +67,5 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 
 def constant(value: object, data_type: str) -> Column:
-    """A large literal. Unlike ``lit``, which takes one JVM call per element, it takes one in all."""
+    """A large literal, made in one JVM call rather than one per element as by ``lit``."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)

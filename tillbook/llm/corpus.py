@@ -22,7 +22,7 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, at_most: int) -> DataFrame:
-    """All ``rows`` if there are ``at_most`` that many, or else that many at most, picked by hash."""
+    """All ``rows`` if there are ``at_most`` that many, or else fewer, picked by hash."""
     count = rows.count()
     if count <= at_most:
         return rows

@@ -5,8 +5,8 @@ splitters, Spark's external sort puts equal texts next to each other, and neighb
 full, so no hash ever decides that two texts are equal. The texts cross the network once.
 
 Texts are ordered by their first bytes, then by a digest, then by all their bytes. That keeps
-splitters short even where millions of texts open alike. Splitters end in a tie-breaker, so a mass of
-copies is spread over as many ranges as it fills; one row per range then joins its parts again.
+splitters short even where millions of texts open alike. Splitters end in a tie-breaker, so a mass
+of copies is spread over as many ranges as it fills; one row per range then joins its parts again.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def find_exact_duplicates(docs: DataFrame) -> DataFrame:
     """For each row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts of any length are equal if they are identical once each run of white space is one space;
-    null is the empty text. Exactly one row of a group is kept, the one with the smallest id, also if
-    that row is repeated. A null id comes after all others. Columns other than ``doc_id`` and
+    null is the empty text. Exactly one row of a group is kept, the one with the smallest id, also
+    if that row is repeated. A null id comes after all others. Columns other than ``doc_id`` and
     ``text`` are ignored, and an empty table gives an empty result.
     """
     return _groups(docs, F.lit(True)).select(
@@ -103,7 +103,7 @@ def _groups(docs: DataFrame, carried: Column) -> DataFrame:
 
 
 def _keyed(docs: DataFrame, carried: Column) -> DataFrame:
-    """Add the normalised ``content``, the ``lead`` that equal texts share, and the range ``key``."""
+    """The normalised ``content``, the ``lead`` that equal texts share, and the range ``key``."""
     # Single spaces are the common case and need no replacing.
     content = F.regexp_replace(or_empty("text"), r"\s(?:\s+|(?<! ))", " ")
     opening = F.hex(F.substring(F.col("content").cast("binary"), 1, _OPENING_BYTES))

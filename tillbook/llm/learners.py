@@ -15,7 +15,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
-    """The intercept and then the weights of a logistic regression, all drawn towards 0 by ``ridge``."""
+    """The intercept and the weights of a logistic regression, drawn towards 0 by ``ridge``."""
     design = np.column_stack([np.ones(len(targets)), features])
     weights = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):

@@ -21,7 +21,8 @@ Permission is hereby granted, free of charge, to any person obtaining a copy of
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
 copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to
 the following conditions: The above copyright notice and this permission notice
-{_optional("(including the next paragraph)")} shall be included in all copies or substantial portions
+{_optional("(including the next paragraph)")}
+shall be included in all copies or substantial portions
 of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
 INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
 NONINFRINGEMENT. IN NO EVENT SHALL {_HOLDER} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
@@ -38,7 +39,8 @@ _BSD_CONDITIONS = f"""
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: {_BULLET} Redistributions of source code must retain
 the above copyright notice, this list of conditions and the following disclaimer. {_BULLET}
-Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
+Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and
 the following disclaimer in the documentation and/or other materials provided with the distribution.
 """
 _BSD_NO_ENDORSEMENT = f"""

@@ -60,8 +60,8 @@ def scan_licenses(
     licences; a template is tried if its first five such words occur.
 
     Texts are read whole. A null or empty one has no words, no labels and a score of 0. Rows are
-    scanned one by one, repeated ones alike and null ids too. Other columns are ignored, and an empty
-    table gives an empty result.
+    scanned one by one, repeated ones alike and null ids too. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     automata = [(label, TokenAutomaton(markup)) for label, markup in templates]
     phrases = [(fold_words(phrase.encode()), label) for phrase, label in mentions.items()]
@@ -86,7 +86,7 @@ def scan_licenses(
 
 
 def fold_words(text: bytes) -> list[bytes]:
-    """The runs of digits, letters and non-ASCII characters of UTF-8 text, with A-Z in lower case."""
+    """The runs of digits, letters and non-ASCII characters of UTF-8 text, with A-Z lowered."""
     return text.translate(_FOLDED).split()
 
 

@@ -39,8 +39,8 @@ _DECISIVE_EVIDENCE = 20.0
 class Similarity:
     """Documents are linked if their shingles of ``words`` words overlap by ``percent`` or more.
 
-    A link of similarity ``s`` shares no band with probability ``(1 - s ** rows) ** bands``. With the
-    defaults that is 3 in 10 million at the threshold, and 2 in 10 billion at 80%.
+    A link of similarity ``s`` shares no band with probability ``(1 - s ** rows) ** bands``. With
+    the defaults that is 3 in 10 million at the threshold, and 2 in 10 billion at 80%.
     """
 
     words: int = 5
@@ -59,8 +59,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     A component is named after the smallest id that links lead to, and that document is kept. A pair
     exactly at the threshold is linked. Texts count in full; a null or wordless one is linked with
-    nothing. Rows that share an id are one document and get one verdict. A row with a null id takes no
-    part and is kept. Other columns are ignored, and an empty table gives an empty result.
+    nothing. Repeated rows are one document and get one verdict; other rows need ids of their own. A
+    row with a null id takes no part and is kept. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     texts = docs.select(
         F.col("doc_id").cast("long").alias("id"), or_empty("text").cast("binary").alias("text")
@@ -128,7 +129,7 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFram
 
 
 def _shared_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of buckets of two or more, with the bucket's ``size`` and their ``centrality``."""
+    """The members of buckets of two or more: the bucket's ``size``, and their ``centrality``."""
     width = 2 * similarity.rows
     values = F.substring("registers", F.col("band") * width + 1, F.lit(width))
     banded = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
@@ -146,7 +147,7 @@ def _verified(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (
-                np.frombuffer(b"".join(batch[name].to_pylist()), "<u2").reshape(-1, sketch.registers)
+                np.frombuffer(b"".join(batch[name].to_pylist()), ("<u2", sketch.registers))
                 for name in ("a_registers", "b_registers")
             )
             joint = sketch.likelihood(a, b, batch["a_size"].to_numpy(), batch["b_size"].to_numpy())

@@ -37,10 +37,10 @@ def cut_into_pieces(
 ) -> DataFrame:
     """Tokenize whole texts, append ``end_id``, and cut what exceeds ``capacity``.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, as little-endian unsigned 32-bit
-    integers. Only a document's first piece can be shorter than ``capacity``. A null or empty text is
-    the end id alone, and invalid UTF-8 is read as U+FFFD. Every row gives its own pieces, also a
-    repeated one or one with a null id. Other columns are ignored.
+    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, as little-endian unsigned
+    32-bit integers. Only a document's first piece can be shorter than ``capacity``. A null or empty
+    text is the end id alone, and invalid UTF-8 is read as U+FFFD. Every row gives its own pieces,
+    also a repeated one or one with a null id. Other columns are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
@@ -64,10 +64,11 @@ def cut_into_pieces(
 def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset`` to rows with a ``length``, using few sequences.
 
-    Sequences are numbered from 0 and filled from offset 0 without gaps. Every row gets a place of its
-    own, also a repeated one, and which of equally long rows goes where depends on their values only.
-    Other columns are carried along, and those named like the new ones are replaced. An empty table
-    gives an empty result. A length that is null or not between 1 and ``capacity`` is an error.
+    Sequences are numbered from 0 and filled from offset 0 without gaps. Every row gets a place of
+    its own, also a repeated one, and which of equally long rows goes where depends on their values
+    only. Other columns are carried along, and those named like the new ones are replaced. An empty
+    table gives an empty result. A length that is null or not between 1 and ``capacity`` is an
+    error.
     """
     rows = stage(
         pieces.drop("sequence_id", "offset").select(
@@ -95,14 +96,14 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_LENGTH) -> DataFr
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its ``ids`` and its pieces' ``doc_ids`` and ``offsets``, in order."""
+    """Each ``sequence_id`` with its ``ids`` and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         placed.groupBy("sequence_id")
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -110,12 +111,13 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _slots(plan: Plan) -> Iterator[tuple]:
-    """For each configuration and length: which ranks go there, and to which sequences and offsets."""
+    """For each configuration and length: which ranks go to which sequences and offsets."""
     placed, first_sequence = Counter(), 0
     for configuration, count in sorted(plan.items()):
         offset = 0
         for length, each in Counter(configuration).items():
-            yield length, placed[length], placed[length] + each * count, each, first_sequence, offset
+            first_rank = placed[length]
+            yield length, first_rank, first_rank + each * count, each, first_sequence, offset
             placed[length] += each * count
             offset += each * length
         first_sequence += count

@@ -2,9 +2,10 @@
 
 A configuration is a list of lengths that fit into one sequence. The program (Gilmore and Gomory,
 1961) asks for as few uses of configurations as cover every length's count. It is solved by
-multiplicative weights: a length's price rises while it is covered too little, and a configuration is
-used more while its lengths are worth more than the one sequence that it costs. New configurations
-come from a knapsack over the prices. The work depends on the capacity, not on the number of pieces.
+multiplicative weights: a length's price rises while it is covered too little, and a configuration
+is used more while its lengths are worth more than the one sequence that it costs. New
+configurations come from a knapsack over the prices. The work depends on the capacity, not on the
+number of pieces.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[Config
 
 
 def best_fit(histogram: Mapping[int, int], capacity: int, begun: Plan | None = None) -> Plan:
-    """Add pieces to a plan, longest first, each to the sequence with the least room that takes it."""
+    """Add pieces to a plan, longest first, each to the fullest sequence that takes it."""
     groups = sorted((capacity - sum(one), one, count) for one, count in (begun or {}).items())
     for length in sorted(histogram, reverse=True):
         waiting = histogram[length]
@@ -79,8 +80,10 @@ def best_fit(histogram: Mapping[int, int], capacity: int, begun: Plan | None = N
     return plan
 
 
-def _most_valuable(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> Iterator[Configuration]:
-    """For each length, the configuration of the highest price that holds it: an unbounded knapsack."""
+def _most_valuable(
+    lengths: np.ndarray, prices: np.ndarray, capacity: int
+) -> Iterator[Configuration]:
+    """For each length, the dearest configuration that holds it, by an unbounded knapsack."""
     # Of fillings with equal prices, the one with the fewest pieces wins.
     gains = prices[lengths] - 1e-9
     worth, fillings = np.zeros(capacity + 1), [()] * (capacity + 1)

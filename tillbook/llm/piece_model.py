@@ -50,7 +50,7 @@ class PieceModel:
 
         algorithm, marks_word_ends = trainer.get(3, UNIGRAM), trainer.get(24, False)
         if algorithm not in (UNIGRAM, BPE) or marks_word_ends or not normalizer.get(5, True):
-            raise ValueError("Only unigram and BPE models that mark the start of words are supported")
+            raise ValueError("Only unigram and BPE models that mark word starts are supported")
         if any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces):
             raise ValueError("Models with user-defined or unused pieces are not supported")
         return cls(
@@ -92,7 +92,8 @@ class PieceModel:
             if piece.kind == BYTE:
                 return bytes([int(piece.text[1:-1], 16)]).replace(_MARKER_BYTE, _STRAY_BYTE)
             special = {UNKNOWN: self.unknown_surface, CONTROL: b""}
-            return special.get(piece.kind, piece.text.encode().replace(MARKER.encode(), _MARKER_BYTE))
+            spelled = piece.text.encode().replace(MARKER.encode(), _MARKER_BYTE)
+            return special.get(piece.kind, spelled)
 
         return list(map(surface, self.pieces))
 

@@ -94,14 +94,15 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     Overlapping spans become one mark, named after the first. A null text stays null.
     """
-    rows = _with_spans(docs.select(F.struct("*").alias("row"), or_empty("text").alias("text")), model)
+    packed = docs.select(F.struct("*").alias("row"), or_empty("text").alias("text"))
+    rows = _with_spans(packed, model)
     text = F.when(F.size("spans") > 0, _redacted(F.col("text"), F.col("spans")))
     redacted = F.col("row").withField("text", F.coalesce(text, "row.text"))
     return rows.select(F.inline(F.array(redacted)))
 
 
 def _threshold(margins: np.ndarray, truth: np.ndarray, miss_cost: float) -> float:
-    """Platt scaling. Without examples of both outcomes, margins are taken as log odds as they are."""
+    """Platt scaling. Without examples of both outcomes, the margins are taken as log odds."""
     hits, misses = truth.sum(), (~truth).sum()
     targets = np.where(truth, (hits + 1) / (hits + 2), 1 / (misses + 2))
     intercept, slope = fit_logistic(margins, targets, ridge=0.01)

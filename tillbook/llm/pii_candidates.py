@@ -28,7 +28,8 @@ CUES = {
 }
 KINDS = tuple(CUES)
 _HARMLESS_CUES = (
-    r"order|invoice|tracking|serial|isbn|sku|version|build|commit|checksum|sha\d|md5|page|total|part"
+    "order|invoice|tracking|serial|isbn|sku|version|build|commit|checksum"
+    r"|sha\d|md5|page|total|part"
 )
 _CONTEXT = 24
 _SHORTEST_GUESS = 6
@@ -44,7 +45,8 @@ def _is_card(value: Column) -> Column:
         return F.when(scaled > 9, scaled - 9).otherwise(scaled)
 
     digits = F.reverse(F.regexp_extract_all(value, F.lit("[0-9]"), 0))
-    return count_of("0-9", value).between(12, 19) & (total(F.transform(digits, luhn_term)) % 10 == 0)
+    passes_luhn = total(F.transform(digits, luhn_term)) % 10 == 0
+    return count_of("0-9", value).between(12, 19) & passes_luhn
 
 
 def _is_phone(value: Column) -> Column:
@@ -132,6 +134,10 @@ def _matches(text: Column, generator: Generator) -> Column:
 
 def _features(match: Column) -> Column:
     value, before = match["value"], match["before"]
+
+    def follows(cues: str) -> Column:
+        return before.rlike(f"(?i)(?<![a-z])(?:{cues})")
+
     format_features = [
         match["kind"],
         F.length(value),
@@ -144,8 +150,8 @@ def _features(match: Column) -> Column:
         value.rlike(r"^(?:AKIA|gh[pos]_|sk[_-]|xox[bp]-)"),
     ]
     context_features = [
-        F.array(*(before.rlike(rf"(?i)(?<![a-z])(?:{cue})") for cue in CUES.values()))[match["kind"]],
-        before.rlike(rf"(?i)(?<![a-z])(?:{_HARMLESS_CUES})"),
+        F.array(*map(follows, CUES.values()))[match["kind"]],
+        follows(_HARMLESS_CUES),
         before.rlike(r"""[:=] ?["']?\z"""),
         before.rlike(r"[\w./+-]\z"),
         match["after"].rlike(r"^(?:[\w@]|[./-]\z)"),

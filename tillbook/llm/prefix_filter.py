@@ -18,7 +18,8 @@ from tillbook.workspace import stage
 def candidates_between_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of ids ``a`` and ``b`` from rows of ``id``, ``group`` and distinct ``elements``.
 
-    They include every two sets of different groups whose Jaccard similarity is at least ``percent``.
+    They include every two sets of different groups whose Jaccard similarity is at least
+    ``percent``.
     """
     held = sets.select(
         "id", "group", F.size("elements").alias("size"), F.explode("elements").alias("element")

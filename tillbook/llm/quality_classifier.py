@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +57,9 @@ def classify_quality(
     document's posteriors leave the document itself out, so that it is not counted twice.
 
     Texts count in full. A null or wordless one has probability 0, and a null host or path is the
-    empty one. Null labels are ignored and conflicting ones averaged; without any, texts get one half.
-    Repeated rows count as often as they come, and a null id has no label. Other columns are ignored,
-    and an empty table gives an empty result.
+    empty one. Null labels are ignored and conflicting ones averaged; without any, texts get one
+    half. Repeated rows count as often as they come, and a null id has no label. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     measured = docs.select(
@@ -91,7 +90,7 @@ def classify_quality(
 
 
 def _measures(text: Column) -> Column:
-    """Length, word length, variety, repeated lines, symbols, shouting, digits and sentence marks."""
+    """Length, word length, variety, repeated lines, symbols, shouting, digits and full stops."""
 
     def of_words(words: Column) -> Column:
         count = F.size(words)
@@ -112,7 +111,7 @@ def _probability(log_odds: Column) -> Column:
 
 def _fit_text_model(measured: DataFrame, max_labelled: int) -> _TextModel:
     labelled = measured.where("label IS NOT NULL AND measures IS NOT NULL")
-    sample = bounded_sample(labelled, max_labelled).select(F.array_prepend("measures", F.col("label")))
+    sample = bounded_sample(labelled, max_labelled).selectExpr("array_prepend(measures, label)")
     rows = sample.toArrow()[0].combine_chunks()
     if not len(rows):
         return _TextModel(0.0, 0.0, ())
@@ -126,7 +125,7 @@ def _fit_text_model(measured: DataFrame, max_labelled: int) -> _TextModel:
 
 
 def _with_posteriors(scored: DataFrame) -> DataFrame:
-    """Add the posterior share of good documents among the others of a row's host and of its path."""
+    """Add the posterior share of good documents among the others of a row's host and path."""
     paths = scored.groupBy("host", "path")
     paths = stage(paths.agg(F.count("*").alias("n"), F.sum("good").alias("sum")), "paths")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("sum").alias("host_sum"))

@@ -100,10 +100,10 @@ def judge_quality(
 ) -> DataFrame:
     """For each row: ``doc_id``, five counts, ``base_failed``, ``kept`` and the ``score``.
 
-    The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that
-    equal an earlier line) and ``n_repeat_words`` (words in a window of three that occurs again). A
-    text fails with under 50 words or with more than half of them repeated. Any other is kept if it
-    scores at least ``min_score``, so a tie stays.
+    The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
+    that equal an earlier line) and ``n_repeat_words`` (words in a window of three that occurs
+    again). A text fails with under 50 words or with more than half of them repeated. Any other is
+    kept if it scores at least ``min_score``, so a tie stays.
 
     Texts count in full however long they are. A null or empty one has zero counts and fails. Rows
     are judged one by one, repeated ones alike and null ids too. Other columns are ignored, and an

@@ -51,7 +51,7 @@ def archive_round_trip(
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's certain finds, counted and as a digest, and all its spans of personal data."""
+    """Each document's certain personal data, counted and as a digest, and all its spans."""
 
     def listed(spans: Column) -> Column:
         return F.concat_ws(
@@ -96,7 +96,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document mentions (``base_labels``), and with them those it carries."""
+    """The licences that each document mentions (``base_labels``), and also those it carries."""
 
     def listed(labels: Column) -> Column:
         return F.concat_ws(",", F.sort_array(F.array_distinct(labels)))

@@ -57,8 +57,8 @@ def encode_pieces(
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """For each row of ``doc_id`` and ``ids``: ``doc_id`` and the ``text``.
 
-    A null or empty list gives the empty text. Control ids give nothing, an id that is null or not in
-    the vocabulary reads as unknown, and a stray byte becomes U+FFFD. Other columns are ignored.
+    A null or empty list gives the empty text. Control ids give nothing, an id that is null or not
+    in the vocabulary reads as unknown, and a stray byte becomes U+FFFD. Other columns are ignored.
     """
     shipped = _ship(encoded, model_path)
 
@@ -117,7 +117,8 @@ class PieceCodec:
         known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._surfaces)))
         surfaces = self._surfaces.take(pc.if_else(known, flat, None))
         lists = pa.ListArray.from_arrays(
-            pc.subtract(ids.offsets, ids.offsets[0]), surfaces.fill_null(self._model.unknown_surface)
+            pc.subtract(ids.offsets, ids.offsets[0]),
+            surfaces.fill_null(self._model.unknown_surface),
         )
         joined = pc.binary_join(lists, b"").to_pylist()
         return pa.array(map(self._model.as_text, joined), pa.string())

@@ -34,7 +34,7 @@ _LAYOUTS = [
 
 
 def invented_addresses(spark: SparkSession) -> DataFrame:
-    """Rows of a ``url`` and whether it is ``blocked``; only the topic tells the two classes apart."""
+    """Rows of a ``url`` and whether it is ``blocked``; only the topic tells the classes apart."""
     rows = [
         (layout.format(topic=topic, filler=filler), topic in _UNWANTED)
         for topic in _UNWANTED + _WANTED

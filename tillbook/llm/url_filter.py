@@ -54,13 +54,15 @@ class UrlModel:
 
 
 def host_and_path(url: Column | str) -> list[Column]:
-    """The columns ``host``, with A-Z in lower case, and ``path``; both are empty without ``://``."""
+    """The columns ``host``, with A-Z lowered, and ``path``; both are empty without ``://``."""
     host, path = (F.regexp_extract(or_empty(url), "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     return [lowered.alias("host"), path.alias("path")]
 
 
-def fit_url_model(examples: DataFrame, texts: DataFrame, *, max_examples: int = 200_000) -> UrlModel:
+def fit_url_model(
+    examples: DataFrame, texts: DataFrame, *, max_examples: int = 200_000
+) -> UrlModel:
     """Learn words from all ``texts`` and examples, and weights from at most ``max_examples``.
 
     ``texts`` has one column, and ``examples`` are rows of a ``url`` and whether it is ``blocked``.
@@ -85,13 +87,13 @@ def fit_url_model(examples: DataFrame, texts: DataFrame, *, max_examples: int =
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), *, block_from: float = 0.75
 ) -> DataFrame:
-    """For each row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``host_words``, ``score``.
+    """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``host_words``, ``score``.
 
-    The longest fitting rule decides, and of equally long ones a block. Without one, a page is blocked
-    if its ``score``, the model's probability for that, is at least ``block_from``. Tokens that the
-    model has never seen count nothing, so a null or malformed url gets the prior. Rows are judged one
-    by one, repeated ones alike and null ids too. Other columns are ignored, and an empty table gives
-    an empty result.
+    The longest fitting rule decides, and of equally long ones a block. Without one, a page is
+    blocked if its ``score``, the model's probability for that, is at least ``block_from``. Tokens
+    that the model has never seen count nothing, so a null or malformed url gets the prior. Rows are
+    judged one by one, repeated ones alike and null ids too. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     prior, weights = model.prior, pages.sparkSession.sparkContext.broadcast(model.weights)
 

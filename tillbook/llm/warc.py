@@ -59,8 +59,8 @@ def write_warc(
 ) -> DataFrame:
     """Write a record per row of ``page_id``, ``url`` and ``html`` into a new ``folder``.
 
-    Of pages with equal payloads of at least ``revisit_from_bytes``, the one with the largest id is a
-    response and the others are revisits of it; a null id is the smallest. Repeated rows give
+    Of pages with equal payloads of at least ``revisit_from_bytes``, the one with the largest id is
+    a response and the others are revisits of it; a null id is the smallest. Repeated rows give
     repeated records. Null html is an empty payload, long html is stored whole, and a null url or id
     leaves its header out. Other columns are ignored, and an empty table gives an empty folder.
 
@@ -105,12 +105,12 @@ def write_warc(
 def read_warc(spark: SparkSession, path: str, *, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Every record of a ``.warc.gz`` file, or of all such files under a folder, at any split size.
 
-    The columns are ``path``, ``offset``, ``record_type``, ``record_id``, ``url``, all ``headers`` by
-    their lower-case names, the ``payload``, its recomputed ``payload_digest``, and ``intact``. A
-    record that is cut short, fails its checksum or has another length than it declares is not intact
-    and has no payload; reading goes on behind it. Bytes that are no record are skipped. An archive
-    stored uncompressed inside a payload cannot be told from the outer one by a split that starts
-    within it.
+    The columns are ``path``, ``offset``, ``record_type``, ``record_id``, ``url``, all ``headers``
+    by their lower-case names, the ``payload``, its recomputed ``payload_digest``, and ``intact``. A
+    record that is cut short, fails its checksum or has another length than it declares is not
+    intact and has no payload; reading goes on behind it. Bytes that are no record are skipped. An
+    archive stored uncompressed inside a payload cannot be told from the outer one by a split that
+    starts within it.
     """
     listed = spark.read.load(
         path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
