@@ -2,8 +2,8 @@
 
 A stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the corpus
 folder. All but the last return the columns that they were given, whatever those are. Null and empty
-texts go in the first stage and repeated rows in the second, but every stage accepts them, as well as
-null ids, very long texts and empty tables; its operator says with what result.
+texts go in the first stage and repeated rows in the second, but every stage accepts them, as well
+as null ids, very long texts and empty tables; its operator says with what result.
 """
 
 from __future__ import annotations
