@@ -14,8 +14,8 @@ import pytest
 
 from tests.support import assert_same_rows, records, rows_of, sample_dir, sql_records, write_tables
 from tillbook.models import recommendations
-from tillbook.models.clusters import MEASURES, customer_clusters
-from tillbook.models.complaints import review_complaint_topics
+from tillbook.models.clusters import MEASURES, customer_clusters, summarize_points
+from tillbook.models.complaints import complaint_terms, review_complaint_topics
 from tillbook.models.demand import category_demand_forecast, project_totals
 from tillbook.models.freight import freight_model
 from tillbook.models.late_delivery import late_delivery_model
@@ -173,6 +173,32 @@ def test_freight_quotes_beat_the_median(spark, large_dir):
     assert np.abs(charged - quoted).mean() <= 0.7 * np.abs(charged - usual).mean()
 
 
+def test_a_linear_tariff_holds_at_every_weight_despite_entry_errors(spark, tmp_path):
+    def unit(kg, year, charge):
+        due = f"{year}-08-01 00:00"
+        return {"product_id": str(kg), "shipping_limit_date": due, "freight_value": str(charge)}
+
+    weights = [*range(1, 61), 999, 1001]
+    data_dir = write_tables(
+        tmp_path,
+        products=[
+            {"product_id": str(kg), "product_weight_gr": f"{kg}e3"} for kg in [*weights, 1e9]
+        ],
+        order_items=[
+            *(unit(kg, 2023, 5 + 2 * kg) for kg in weights),
+            *(unit(1e9, 2023, 9), unit(3, 2023, 1e6), unit(999, 2024, 0), unit(1001, 2024, 0)),
+        ],
+    )
+    quotes = sorted(row[-1] for row in rows_of(freight_model(spark, data_dir)))
+    assert quotes == pytest.approx([2003, 2007], rel=0.06)
+
+
+def test_far_points_keep_cells_of_their_own(spark):
+    points = small_table(spark, [([0.0],), ([5.0],), ([50.0],)], "features array<double>")
+    means = summarize_points(points, 1).select("mean").distinct().collect()
+    assert {mean[0] for (mean,) in means} == {0, 5, 50}
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
 def test_clusters_are_tight(spark, size):
     buyers = customer_clusters(spark, sample_dir(size)).toPandas()
@@ -222,6 +248,18 @@ def test_a_bulk_order_is_not_expected_again(spark, tmp_path):
     assert forecasts == pytest.approx([10] * 28, rel=0.15)
 
 
+def test_a_long_idle_category_keeps_a_small_forecast(spark, tmp_path):
+    days = [str(date(2024, 9, 30) - timedelta(days=back)) for back in range(700)]
+    data_dir = write_tables(
+        tmp_path,
+        shop_orders=[{"order_id": day, "order_purchase_timestamp": f"{day} 12:00"} for day in days],
+        order_items=[{"order_id": day, "product_id": str(day in days[500:])} for day in days],
+        products=[{"product_id": "True", "product_category_name": "idle"}],
+    )
+    forecast = category_demand_forecast(spark, data_dir).where("product_category_name = 'idle'")
+    assert [0 < row[-1] < 0.05 for row in rows_of(forecast)] == [True] * 28
+
+
 @pytest.mark.parametrize("length", [30, 500])
 def test_a_steady_weekly_rhythm_is_continued(length):
     series = np.resize([900.0, 800, 700, 700, 600, 0, 500], length + 10)
@@ -305,13 +343,20 @@ def test_planted_complaints_become_topics(spark, tmp_path):
     data_dir = write_tables(tmp_path, order_reviews=records(columns, *reviews, ("mute", "1", None)))
     found = review_complaint_topics(spark, data_dir, topics=3)
     assert dict(Counter(rows_of(found.select("review_id", "topic_terms")))) == {
-        ("late", "late"): 30,
-        ("torn", "soaked, torn"): 30,
-        ("rude", "rude"): 30,
+        ("late", "came late"): 30,
+        ("torn", "box torn, soaked"): 30,
+        ("rude", "support rude"): 30,
         ("vague", "other"): 30,
     }
 
 
+def test_a_rare_complaint_keeps_its_term_among_a_mass_of_others(spark):
+    comments = spark.range(1_000_000).selectExpr(
+        "1 AS review_score", "array(if(id < 3, 'mould', 'late')) AS terms"
+    )
+    assert {row.term for row in complaint_terms(comments).collect()} == {"mould", "late"}
+
+
 def test_every_low_scored_comment_gets_one_topic(spark, data_dir):
     expected = [
         (r["review_id"], r["order_id"], r["review_score"])

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.models.learning import SEED, as_features, log_size
+from tillbook.models.learning import as_features, log_size, tightest_clustering
 from tillbook.plans.customers import with_habits
 from tillbook.plans.entities import buyers
 from tillbook.sources.marketplace import Marketplace
-from tillbook.workspace import pin, side_by_side, stage
+from tillbook.workspace import pin, stage
 
 MEASURES = ("total_orders", "avg_order_value", "avg_days_between_orders")
-# The grid covers this many standard deviations each way; its outer cells hold everything beyond.
-GRID_REACH = 4.0
-GRID_STEPS = 48
+# The grid has no edge; on logarithms, few of its cells are ever filled.
+CELLS_PER_DEVIATION = 6
 # No row of the summary weighs more than one part in this many.
 SUMMARY_PARTS = 10_000
 
@@ -28,8 +26,7 @@ def summarize_points(points: DataFrame, dimensions: int) -> DataFrame:
     seeds k-means without regard to weights, so crowded cells are repeated in lighter parts.
     """
     axes = [F.col("features")[axis] for axis in range(dimensions)]
-    reach = F.lit(GRID_REACH)
-    cell = (F.width_bucket(axis, -reach, reach, GRID_STEPS) for axis in axes)
+    cell = (F.floor(axis * CELLS_PER_DEVIATION) for axis in axes)
     cells = points.groupBy(*cell).agg(
         F.count("*").alias("rows"), array_to_vector(F.array(*map(F.avg, axes))).alias("mean")
     )
@@ -41,8 +38,7 @@ def summarize_points(points: DataFrame, dimensions: int) -> DataFrame:
 def cluster_buyers(buyer_totals: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
     """Assign each buyer a ``cluster`` by k-means over the standardised logarithms of ``MEASURES``.
 
-    The iterations run on a summary of all buyers, so their cost does not grow with the data. A
-    single start can settle badly, so the tightest of several ``starts`` is kept.
+    The iterations run on a summary of all buyers, so their cost does not grow with the data.
     """
     habits = stage(with_habits(buyer_totals).select("subscriber_id", *MEASURES), "habits")
     logs = [log_size(measure) for measure in MEASURES]
@@ -55,13 +51,8 @@ def cluster_buyers(buyer_totals: DataFrame, clusters: int = 5, starts: int = 3)
     varying = [(log - mean) / spread for log, mean, spread in zip(logs, means, spreads) if spread]
     points = habits.select("*", as_features(varying))
     summary = pin(summarize_points(points, len(varying)).orderBy("mean"))
-
-    def fit(seed: int) -> KMeansModel:
-        columns = {"featuresCol": "mean", "weightCol": "weight", "predictionCol": "cluster"}
-        return KMeans(k=clusters, seed=seed, tol=0.01, **columns).fit(summary)
-
-    fits = side_by_side(habits.sparkSession, fit, range(SEED, SEED + starts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
+    columns = {"featuresCol": "mean", "weightCol": "weight", "predictionCol": "cluster"}
+    best = tightest_clustering(summary, starts, k=clusters, tol=0.01, **columns)
     assigned = best.transform(points.withColumn("mean", array_to_vector("features")))
     return assigned.select(*habits.columns, "cluster")
 

@@ -1,108 +1,132 @@
 """Recurring complaints, found by clustering the comments of low-scored reviews.
 
 Comments are short and full of phrases that happy customers use just as much. Only *complaint
-terms*, the words that are clearly more common in low-scored reviews, are therefore clustered.
+terms*, the words and word pairs that are clearly more common in low-scored reviews, are therefore
+clustered. They stay in a table, however many there are, and are hashed into a fixed number of
+features.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, NGram, Normalizer, StopWordsRemover
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import total
 from tillbook.functions.scores import has_low_score, has_valid_score
 from tillbook.functions.text import comment_words
-from tillbook.models.learning import SEED
+from tillbook.models.learning import tightest_clustering
+from tillbook.operators.joins import spread_join
 from tillbook.sources.marketplace import Marketplace
 from tillbook.workspace import stage
 
 # A complaint term is in at least this many complaints, and this many times as common there.
 MIN_COMPLAINTS = 3
 MIN_LIFT = 3
-# A term recurs if it is one in this many words of the complaints, which bounds the vocabulary.
-RECURRING_ONE_IN = 100_000
-LABEL_TERMS = 4
+FEATURES = 1 << 14
+LABEL_TERMS = 3
+# In a label, a pair says more than a word.
+PAIR_PREFERENCE = 2
 
+_REVIEW = ["review_id", "order_id", "review_score"]
 
-def complaint_terms(comments: DataFrame) -> dict[str, float]:
-    """The vocabulary of complaints, each term weighted by the log of its lift."""
+
+def with_terms(reviews: DataFrame) -> DataFrame:
+    """Add each comment's distinct ``terms``: its words without fillers, and pairs of those."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    fillers = {part for word in stop_words for part in word.split("'")} - {"not", "no"}
+    remover = StopWordsRemover(inputCol="all_words", outputCol="words", stopWords=sorted(fillers))
+    worded = remover.transform(reviews.withColumn("all_words", comment_words()))
+    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(worded)
+    return paired.select(*reviews.columns, F.array_union("words", "pairs").alias("terms"))
+
+
+def complaint_terms(comments: DataFrame) -> DataFrame:
+    """Each complaint ``term`` with its ``complaints``, and its log lift as ``weight``."""
     is_low = has_low_score()
-    complaints, others, words = comments.agg(
-        F.count_if(is_low), F.count_if(~is_low), total(F.when(is_low, F.size("words")))
-    ).first()
-    needed = max(MIN_COMPLAINTS, words / RECURRING_ONE_IN)
+    complaints, others = comments.agg(F.count_if(is_low), F.count_if(~is_low)).first()
     # How many complaints would use a term if they used it like the other reviews, plus one.
     expected = F.col("others") * (complaints / max(others, 1)) + 1
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    fillers = {part for word in stop_words for part in word.split("'")} - {"not", "no"}
-    terms = (
-        comments.select("review_score", F.explode("words").alias("term"))
+    lift = F.col("complaints") / expected
+    return (
+        comments.select("review_score", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count_if(is_low).alias("complaints"), F.count_if(~is_low).alias("others"))
-        .withColumn("lift", F.col("complaints") / expected)
-        .where((F.col("complaints") >= needed) & (F.col("lift") >= MIN_LIFT))
+        .where((F.col("complaints") >= MIN_COMPLAINTS) & (lift >= MIN_LIFT))
+        .select("term", "complaints", F.ln(lift).alias("weight"))
     )
-    weights = sorted(terms.select("term", F.ln("lift")).collect())
-    return {term: weight for term, weight in weights if term not in fillers}
 
 
-def find_topics(reviews: DataFrame, topics: int = 20) -> DataFrame:
+def find_topics(reviews: DataFrame, topics: int = 20, starts: int = 3) -> DataFrame:
     """Assign each low-scored review with a comment to one of at most ``topics`` topics.
 
     Topics are numbered from 1 by size and named by their leading terms. Comments without any
     complaint term go to topic 0, ``other``.
     """
-    review = ["review_id", "order_id", "review_score"]
     has_comment = F.coalesce("review_comment_title_en", "review_comment_message_en").isNotNull()
+    comments = with_terms(reviews.where(has_valid_score() & has_comment))
     comments = stage(
-        reviews.where(has_valid_score() & has_comment).select(
-            *review, F.array_distinct(comment_words()).alias("words")
-        ),
-        "comments",
+        comments.select(F.monotonically_increasing_id().alias("row"), *_REVIEW, "terms"), "comments"
+    )
+    terms = stage(complaint_terms(comments), "complaint_terms")
+    used = comments.where(has_low_score()).withColumn("term", F.explode_outer("terms"))
+    complaints = stage(
+        spread_join(used.drop("terms"), terms, "term", "left")
+        .groupBy("row", *_REVIEW)
+        .agg(F.collect_list(F.when(F.isnotnull("weight"), F.col("term"))).alias("terms")),
+        "complaints",
+    )
+    others = complaints.where(F.size("terms") == 0).select(
+        *_REVIEW, F.lit(0).alias("topic"), F.lit("other").alias("topic_terms")
     )
-    weights = complaint_terms(comments)
-    vocabulary = list(weights)
-    complaints = comments.where(has_low_score())
-    if not vocabulary:
-        return _as_other(complaints.select(*review))
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present")
+    # A feature takes the name and the weight of its commonest term.
+    hasher = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="present")
+    leading = dict(
+        hasher.transform(terms.withColumn("terms", F.array("term")))
+        .groupBy(F.unwrap_udt("present")["indices"][0])
+        .agg(F.max(F.struct("complaints", "term", "weight")))
+        .collect()
+    )
+    if not leading:
+        return others
+    weights = np.zeros(FEATURES)
+    weights[list(leading)] = [term.weight for term in leading.values()]
     weigher = ElementwiseProduct(
-        scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="features"
+        scalingVec=Vectors.dense(weights), inputCol="present", outputCol="weighted"
     )
-    counted = counter.transform(complaints)
-    has_term = F.size(F.unwrap_udt("present")["values"]) > 0
-    points = weigher.transform(counted.where(has_term))
-    model = KMeans(k=topics, seed=SEED, distanceMeasure="cosine").fit(points)
+    weighted = weigher.transform(hasher.transform(complaints.where(F.size("terms") > 0)))
+    points = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
+    model = tightest_clustering(points, starts, k=topics, tol=0.01, distanceMeasure="cosine")
 
     numbers = np.argsort(np.argsort(np.negative(model.summary.clusterSizes), kind="stable")) + 1
-    labels = [_label(centre, vocabulary) for centre in model.clusterCenters()]
+    names = {feature: term.term for feature, term in leading.items()}
+    labels = [_label(centre, names) for centre in model.clusterCenters()]
     assigned = model.transform(points).select(
-        *review,
+        *_REVIEW,
         F.get(F.lit(numbers.tolist()), "prediction").alias("topic"),
         F.get(F.lit(labels), "prediction").alias("topic_terms"),
     )
-    return assigned.unionByName(_as_other(counted.where(~has_term).select(*review)))
-
-
-def _as_other(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumns({"topic": F.lit(0), "topic_terms": F.lit("other")})
+    return assigned.unionByName(others)
 
 
-def _label(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
-    leading = np.argsort(-centre, kind="stable")[:LABEL_TERMS]
-    return ", ".join(vocabulary[term] for term in leading if centre[term] >= centre.max() / 3)
+def _label(centre: np.ndarray, names: Mapping[int, str]) -> str:
+    """A topic's strongest terms, without those that repeat a word of a stronger one."""
+    strength = {name: centre[at] * PAIR_PREFERENCE ** name.count(" ") for at, name in names.items()}
+    needed, chosen, said = max(strength.values()) / 3, [], set()
+    for name in sorted(strength, key=lambda name: (-strength[name], name)):
+        if strength[name] >= needed and said.isdisjoint(name.split()):
+            chosen.append(name)
+            said.update(name.split())
+    return ", ".join(chosen[:LABEL_TERMS])
 
 
 def review_complaint_topics(spark: SparkSession, data_dir: str, *, topics: int = 20) -> DataFrame:
     """Discover what low-scored reviews complain about and assign each comment to a topic.
 
-    One row per commented review scored 1 or 2, with its ``topic`` and that topic's leading words.
+    One row per commented review scored 1 or 2, with its ``topic`` and that topic's leading terms.
     """
     return find_topics(Marketplace.in_folder(spark, data_dir).reviews, topics)

@@ -21,32 +21,40 @@ from tillbook.workspace import pin
 FORECAST_START = date(2024, 10, 1)
 WEEK = 7
 YEAR = 52 * WEEK
-# The days that set the current level of sales, and those that set a category's share of them.
-LEVEL_DAYS = 8 * WEEK
-SHARE_DAYS = 26 * WEEK
-# One year is a single observation of the season, so only this much of its swing is expected again.
-SEASON_TRUST = 0.5
-# What a day sold beyond this many of its category's busy days is a bulk order, not expected again.
+# A day's weight in the level of sales, and in a category's share, halves after so many days.
+LEVEL_HALF_LIFE = 3 * WEEK
+SHARE_HALF_LIFE = 13 * WEEK
+# Last year's season weighs as much as having none; each year before weighs this part of the next.
+SEASON_DECAY = 0.5
+# A day with this many times the sales of a busy one is as likely a bulk order as real demand.
 BULK_FACTOR = 3
 
 
+def current_level(history: np.ndarray) -> float:
+    """The mean of a daily series of whole weeks, in which later weeks weigh more."""
+    weeks = history.reshape(-1, WEEK).mean(axis=1)
+    return np.average(weeks[::-1], weights=0.5 ** (np.arange(len(weeks)) * WEEK / LEVEL_HALF_LIFE))
+
+
 def project_totals(history: np.ndarray, days: int) -> np.ndarray:
-    """Continue a daily series that ends yesterday: recent level, weekday and last year's season."""
+    """Continue a daily series that ends yesterday: its level, weekdays and earlier seasons."""
     history = np.trim_zeros(history, "f")
     if len(history) < WEEK:
         return np.full(days, history.mean() if len(history) else 0.0)
 
-    weeks = history[len(history) % WEEK :].reshape(-1, WEEK)
-    weekday = (weeks.sum(axis=0) + 1) / (weeks.sum() / WEEK + 1)
-    level = weeks[-(LEVEL_DAYS // WEEK) :].mean()
+    history = history[len(history) % WEEK :]
+    weekday = (history.reshape(-1, WEEK).sum(axis=0) + 1) / (history.sum() / WEEK + 1)
     ahead = np.arange(days)
 
-    season = np.ones(days)
-    level_last_year = history[-YEAR - LEVEL_DAYS : -YEAR]
-    if len(level_last_year) == LEVEL_DAYS and level_last_year.any():
-        weekly = history[-YEAR:].reshape(-1, WEEK).mean(axis=1)
-        season += SEASON_TRUST * (weekly[ahead % YEAR // WEEK] / level_last_year.mean() - 1)
-    return level * weekday[ahead % WEEK] * season
+    seasons, weights = [np.ones(days)], [1.0]
+    for years_back, then in enumerate(range(len(history) - YEAR, LEVEL_HALF_LIFE, -YEAR)):
+        # A level is known only for a time at which the marketplace was selling.
+        if history[then - LEVEL_HALF_LIFE : then].any():
+            weekly = history[then : then + YEAR].reshape(-1, WEEK).mean(axis=1)
+            seasons.append(weekly[ahead % YEAR // WEEK] / current_level(history[:then]))
+            weights.append(SEASON_DECAY**years_back)
+    season = np.average(seasons, axis=0, weights=weights)
+    return current_level(history) * weekday[ahead % WEEK] * season
 
 
 def forecast_demand(
@@ -66,18 +74,21 @@ def forecast_demand(
     )
 
     # The window sees one row per calendar day.
-    busy_day = F.percentile(units, 0.9).over(Window.partitionBy(category))
-    learned = daily.where(offset < 0).withColumn("units", F.least(units, BULK_FACTOR * busy_day))
-
-    history = np.zeros(YEAR + 2 * LEVEL_DAYS)
-    totals = learned.where(offset >= -len(history)).groupBy(offset).agg(F.sum(units))
-    for days_back, sold in totals.collect():
-        history[days_back] = sold
-    per_recent_unit = project_totals(history, days) / max(history[-SHARE_DAYS:].sum(), 1)
+    of_category = Window.partitionBy(category)
+    usual, busy = (F.percentile(units, rank).over(of_category) for rank in (0.5, 0.9))
+    credence = 1 / (1 + (units / (BULK_FACTOR * busy)) ** 4)
+    learned = daily.where(offset < 0).withColumn("units", usual + credence * (units - usual))
+
+    totals = dict(learned.groupBy(offset).agg(F.sum(units)).collect())
+    history = np.zeros(-min(totals, default=0))
+    history[list(totals)] = list(totals.values())
+    latest = max(totals, default=0)
+    recent_units = sum(n * 2 ** ((day - latest) / SHARE_HALF_LIFE) for day, n in totals.items())
+    per_recent_unit = project_totals(history, days) / (recent_units or 1)
 
     return (
         learned.groupBy(category)
-        .agg(total(F.when(offset >= -SHARE_DAYS, units)).alias("recent_units"))
+        .agg(total(units * 2 ** ((offset - latest) / SHARE_HALF_LIFE)).alias("recent_units"))
         .select("*", F.posexplode(F.lit(per_recent_unit.tolist())).alias("offset", "factor"))
         .join(daily, [category, "offset"], "left")
         .select(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, ratio
@@ -19,12 +21,28 @@ from tillbook.workspace import stage
 
 # Carriers charge a bulky parcel as if this many cubic centimetres weighed one kilogram.
 CM3_PER_KG = 6000
-# Anything heavier is taken for an entry error, like a missing weight.
-HEAVIEST_KG = 1000
 # Every country starts with this many imaginary units at the common tariff.
 PRIOR_UNITS = 10
 
 
+def fit_tariff(parcels: DataFrame) -> tuple[float, float, float]:
+    """The base fee, the rate per ``kg`` and the median charge, by Tukey's resistant line.
+
+    The rate joins the medians of the lightest and the heaviest third of the parcels.
+    """
+    kg, charge = F.col("kg"), F.col("freight_value")
+    light, heavy, usual = parcels.agg(
+        F.percentile_approx(kg, 1 / 3), F.percentile_approx(kg, 2 / 3), _median(charge)
+    ).first()
+
+    def rise(value: Column) -> Column:
+        return _median(F.when(kg >= heavy, value)) - _median(F.when(kg <= light, value))
+
+    (per_kg,) = parcels.agg(or_zero(ratio(rise(charge), rise(kg)))).first()
+    (base_fee,) = parcels.agg(_median(charge - per_kg * kg)).first()
+    return base_fee if per_kg else usual, per_kg, usual
+
+
 def quote_freight(
     items: DataFrame,
     products: DataFrame,
@@ -35,12 +53,12 @@ def quote_freight(
     """``predicted_freight`` for each unit due from ``cut_off`` on, learned from those due before.
 
     The quote has the shape of a carrier's price list: a base fee plus a rate per chargeable
-    kilogram, fitted by least squares, times a factor for the destination. A product without usable
-    measures is quoted the median charge.
+    kilogram, times a factor for the destination. All three come from medians, so every unit counts
+    but none can distort them. A product without measures is quoted the median charge.
     """
     chargeable = F.greatest("weight_kg", F.col("volume_cm3") / CM3_PER_KG)
     weights = catalogue(products).select(
-        "product_id", F.when((chargeable > 0) & (chargeable <= HEAVIEST_KG), chargeable).alias("kg")
+        "product_id", F.when((chargeable > 0) & (chargeable < math.inf), chargeable).alias("kg")
     )
     charged = non_null(items, "shipping_limit_date").where(F.col("freight_value") >= 0)
     weighed = lookup(charged, weights, "product_id", source=items)
@@ -58,22 +76,21 @@ def quote_freight(
     )
 
     training = parcels.where("is_training")
-    base_fee, per_kg, median = training.agg(
-        F.regr_intercept("freight_value", "kg"),
-        F.regr_slope("freight_value", "kg"),
-        or_zero(F.percentile_approx("freight_value", 0.5)),
-    ).first()
-    by_weight = F.lit(base_fee) + F.lit(per_kg) * F.col("kg")
-    tariff = F.greatest(F.coalesce(by_weight, F.lit(median)), F.lit(0.0))
-    prior = PRIOR_UNITS * median
+    base_fee, per_kg, usual = fit_tariff(training)
+    tariff = F.greatest(F.coalesce(base_fee + per_kg * F.col("kg"), F.lit(usual)), F.lit(0.0))
+    surcharge, units = ratio("freight_value", tariff) - 1, F.count("*")
     factors = training.groupBy("country").agg(
-        ratio(F.sum("freight_value") + prior, F.sum(tariff) + prior).alias("factor")
+        (1 + _median(surcharge) * units / (units + PRIOR_UNITS)).alias("factor")
     )
-    quote = tariff * F.coalesce("factor", F.lit(1.0))
+    quote = F.least(tariff * F.coalesce("factor", F.lit(1.0)), F.lit(sys.float_info.max))
     scored = lookup(parcels.where(~F.col("is_training")), stage(factors, "factors"), "country")
     return scored.select(*unit, "freight_value", quote.alias("predicted_freight"))
 
 
+def _median(value: Column) -> Column:
+    return or_zero(F.percentile_approx(value, 0.5))
+
+
 def freight_model(spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF) -> DataFrame:
     """Learn to quote a unit's freight from product weight, size and destination.
 

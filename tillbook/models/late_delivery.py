@@ -19,8 +19,8 @@ from tillbook.workspace import stage
 
 # Every record starts with this many imaginary average orders, so a short one says little.
 PRIOR_ORDERS = 5
-# Slips are clipped to this many days either way, so that mistyped dates cannot ruin a record.
-LONGEST_SLIP = 30
+# Beyond about this many days a slip counts by its logarithm, so a mistyped date ruins no record.
+ORDINARY_SLIP = 20
 
 
 def known_deliveries(orders: DataFrame, customers: DataFrame, cut_off: date) -> DataFrame:
@@ -31,7 +31,7 @@ def known_deliveries(orders: DataFrame, customers: DataFrame, cut_off: date) ->
     start = midnight(cut_off)
     slip = days_between("promised_at", "delivered_at")
     is_training = (F.col("purchased_at") < start) & (F.col("delivered_at") < start)
-    clipped = F.least(F.greatest(slip, F.lit(-LONGEST_SLIP)), F.lit(LONGEST_SLIP))
+    softened = ORDINARY_SLIP * F.asinh(slip / ORDINARY_SLIP)
     return (
         non_null(customer_orders(orders, customers), "purchased_at", "delivered_at", "promised_at")
         .where(is_training | (F.col("purchased_at") >= start))
@@ -41,7 +41,7 @@ def known_deliveries(orders: DataFrame, customers: DataFrame, cut_off: date) ->
             F.weekofyear("purchased_at").alias("week"),
             days_between("purchased_at", "promised_at").alias("promised_days"),
             (slip > 0).alias("is_late"),
-            F.when(is_training, clipped).alias("known_slip"),
+            F.when(is_training, softened).alias("known_slip"),
         )
     )
 

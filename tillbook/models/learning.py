@@ -6,10 +6,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.workspace import side_by_side
+
 CUT_OFF = date(2024, 7, 1)
 SEED = 7
 
@@ -24,6 +27,16 @@ def log_size(value: Column | str) -> Column:
     return F.log1p(F.greatest(value, F.lit(0)))
 
 
+def tightest_clustering(points: DataFrame, starts: int, **options) -> KMeansModel:
+    """The best of several ``starts`` of k-means, since a single one can settle badly."""
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(seed=seed, **options).fit(points)
+
+    fits = side_by_side(points.sparkSession, fit, range(SEED, SEED + starts))
+    return min(fits, key=lambda model: model.summary.trainingCost)
+
+
 def one_sided_rate(training: DataFrame, outcome: str) -> float | None:
     """The smoothed rate of a boolean ``outcome`` that never varies; none if it can be learned."""
     rows, positives = training.agg(F.count("*"), F.count_if(outcome)).first()

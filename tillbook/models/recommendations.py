@@ -59,7 +59,12 @@ def rank_by_popularity(chains: DataFrame) -> DataFrame:
     )
 
 
-def learn_rules(chains: DataFrame, ranking: DataFrame) -> DataFrame:
+def learn_rules(
+    chains: DataFrame,
+    ranking: DataFrame,
+    min_buyers: int = MIN_BUYERS,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
     """The rules from an ``owned`` product to a ``product_id``, each with its ``confidence``."""
     before = chains.selectExpr("subscriber_id", "step + 1 AS step", "product_id AS owned")
     neighbours = chains.join(before, ["subscriber_id", "step"]).select("owned", "product_id")
@@ -67,25 +72,26 @@ def learn_rules(chains: DataFrame, ranking: DataFrame) -> DataFrame:
         both_ways(neighbours, "owned", "product_id")
         .groupBy("owned", "product_id")
         .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= MIN_BUYERS)
+        .where(F.col("together") >= min_buyers)
     )
     confidence = F.col("together") / (F.col("buyers") + PRIOR_BUYERS)
     return (
         spread_join(counted, ranking.selectExpr("product_id AS owned", "buyers"), "owned")
         .select("owned", "product_id", confidence.alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .where(F.col("confidence") >= min_confidence)
     )
 
 
-def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
+def recommend(purchases: DataFrame, count: int = 10, **thresholds: float) -> DataFrame:
     """The ``count`` highest-scoring products that each buyer lacks, as if all had been scored.
 
     A product that no rule leads to scores its popularity alone. For a buyer who owns ``n``
-    products, the best of those lie within the first ``n + count`` places of the ranking.
+    products, the best of those lie within the first ``n + count`` places of the ranking. The
+    ``thresholds`` are those of :func:`learn_rules`.
     """
     chains = stage(chain_purchases(purchases), "chains")
     ranking = stage(rank_by_popularity(chains), "popularity")
-    rules = spread_join(learn_rules(chains, ranking), ranking, "product_id")
+    rules = spread_join(learn_rules(chains, ranking, **thresholds), ranking, "product_id")
     by_rule = spread_join(chains.withColumnRenamed("product_id", "owned"), rules, "owned")
 
     step = F.col("step")
@@ -110,19 +116,31 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
 
 
 def recommend_products(
-    orders: DataFrame, customers: DataFrame, items: DataFrame, cut_off: date = CUT_OFF
+    orders: DataFrame,
+    customers: DataFrame,
+    items: DataFrame,
+    cut_off: date = CUT_OFF,
+    **thresholds: float,
 ) -> DataFrame:
     """Ten new products for everyone who bought before ``cut_off``, learned from those orders."""
     earlier = buyer_orders(orders, customers).where(F.col("purchased_at") < midnight(cut_off))
-    return recommend(salted_join(items, earlier, "order_id"))
+    return recommend(salted_join(items, earlier, "order_id"), **thresholds)
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, *, cut_off: date = CUT_OFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cut_off: date = CUT_OFF,
+    min_buyers: int = MIN_BUYERS,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Recommend to every buyer ten products that they have not bought yet.
 
-    Only orders before ``cut_off`` are learned from, so later ones can measure the hit rate.
+    Only orders before ``cut_off`` are learned from, so later ones can measure the hit rate. One
+    product leads to another if ``min_buyers``, and ``min_confidence`` of its buyers, bought them in
+    turn.
     """
     shop = Marketplace.in_folder(spark, data_dir)
-    return recommend_products(shop.orders, shop.customers, shop.items, cut_off)
+    thresholds = {"min_buyers": min_buyers, "min_confidence": min_confidence}
+    return recommend_products(shop.orders, shop.customers, shop.items, cut_off, **thresholds)
