@@ -86,3 +86,22 @@ def test_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
         stored = rows_of(report.select("month", "total_orders", "total_revenue"))
         assert_same_rows(stored, [(1, 1, 0), (3, 1, 2.5), (4, 1, 8)])
     assert {path.parent.name for path in first_files if path.exists()} == {"month=1"}
+
+
+def test_a_stored_report_follows_an_order_that_moves_and_moves_back(spark, tmp_path):
+    def refreshed(*months, rebuild):
+        now = datetime(2024, 12, 20)
+        changes = [(n, now, "o1", f"2024-{month}-05 10:00") for n, month in enumerate(months)]
+        data_dir = write_tables(
+            tmp_path / str(len(months)),
+            shop_orders=records("order_id order_purchase_timestamp", ("o1", "2024-02-05 10:00")),
+            order_updates=records(
+                "update_id changed_at order_id order_purchase_timestamp", *changes
+            ),
+        )
+        folder = str(tmp_path / "report")
+        report = warehouse.monthly_revenue_refresh(spark, data_dir, folder, rebuild=rebuild)
+        return sorted(rows_of(report.select("month", "orders_before", "orders_after")))
+
+    assert refreshed("04", rebuild=True) == [(2, 1, 0), (4, 0, 1)]
+    assert refreshed("04", "02", rebuild=False) == [(2, 0, 1), (4, 1, 0)]

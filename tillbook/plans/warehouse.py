@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import TOTAL_TYPE, or_zero, total
 from tillbook.functions.text import or_unknown
 from tillbook.functions.times import month_of, year_and_month
-from tillbook.operators.frames import as_doubles, non_null
+from tillbook.operators.frames import as_doubles, non_null, union_all
 from tillbook.operators.joins import lookup, salted_join
 from tillbook.operators.ordered import number_runs
 from tillbook.plans.entities import (
@@ -20,13 +20,12 @@ from tillbook.plans.entities import (
     latest_updates,
     priced,
     with_category,
-    with_revenue,
 )
 from tillbook.plans.revenue import sum_by_month
 from tillbook.sources.marketplace import Marketplace
 from tillbook.sources.stored import MergedTable, replace_partitions, replace_table
 from tillbook.tables import ORDERS
-from tillbook.workspace import output_folder, pin
+from tillbook.workspace import output_folder, pin, stage
 
 _MONTH = ("year", "month")
 _MONTHLY_REVENUE = f"total_orders bigint, total_revenue {TOTAL_TYPE}, year int, month int"
@@ -122,15 +121,23 @@ def build_status_history(updates: DataFrame) -> DataFrame:
 
 
 def redate_orders(dated: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each order with its purchase time after the updates and the one ``previously`` held.
+    """Each order with its purchase time after the updates, and all ``months`` that it has been in.
 
-    An update decides even where it blanks the time. Either time is null for an undated order.
+    An update decides even where it blanks the time. Having no time counts as a null month.
     """
-    purchases = updates.select("order_id", "changed_at", "update_id", "order_purchase_timestamp")
-    is_updated = F.isnotnull("update_id")
-    now = F.when(is_updated, F.col("order_purchase_timestamp")).otherwise(F.col("purchased_at"))
-    return dated.join(latest_updates(purchases), "order_id", "full").select(
-        "order_id", F.col("purchased_at").alias("previously"), now.alias("purchased_at")
+    time = "order_purchase_timestamp"
+    changes = (
+        non_null(updates, "order_id")
+        .groupBy("order_id")
+        .agg(
+            F.max_by(time, F.struct("changed_at", "update_id")).alias(time),
+            F.collect_set(F.struct(month_of(time).alias("month")))["month"].alias("months"),
+        )
+    )
+    now = F.when(F.isnotnull("months"), F.col(time)).otherwise(F.col("purchased_at"))
+    months = F.array_union(F.coalesce("months", F.array()), F.array(month_of("purchased_at")))
+    return dated.join(changes, "order_id", "full").select(
+        "order_id", now.alias("purchased_at"), months.alias("months")
     )
 
 
@@ -152,21 +159,17 @@ def refresh_monthly_revenue(redated: DataFrame, items: DataFrame, folder: str) -
     Months are recomputed rather than adjusted, so a refresh can be repeated. A month that lost
     all its orders is cleared to zero in the same write.
     """
-    left, entered = F.col("left"), F.col("month_start")
-    # One pass over orders and items leaves at most one row per pair of calendar months.
-    flows = pin(
-        with_revenue(redated, items)
-        .withColumns({"left": month_of("previously"), "month_start": month_of("purchased_at")})
-        .groupBy(left, entered)
-        .agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
-    )
-    moves = flows.where(~left.eqNullSafe(entered))
-    affected = moves.select(F.explode(F.array(left, entered)).alias("month_start")).distinct()
+    redated = stage(redated, "redated_orders")
+    moves = redated.where(F.size("months") > 1).select(F.explode("months").alias("month_start"))
+    affected = stage(non_null(moves, "month_start").distinct(), "affected_months")
+    # The calendar bounds the number of months.
+    months = [month for (month,) in affected.collect()]
+    their_orders = stage(redated.where(month_of("purchased_at").isin(months)), "affected_orders")
+    their_items = salted_join(items, their_orders, "order_id", "left_semi")
     recomputed = (
-        non_null(affected, "month_start")
-        .join(flows, "month_start", "left")
+        union_all([affected, sum_by_month(their_orders, their_items)])
         .groupBy(*year_and_month("month_start"))
-        .agg(total("orders").alias("total_orders"), total("revenue").alias("total_revenue"))
+        .agg(*(total(name).alias(name) for name in ("total_orders", "total_revenue")))
     )
     replace_partitions(recomputed, folder, _MONTH)
 
@@ -214,16 +217,18 @@ def order_status_history(
 
 
 def monthly_revenue_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rebuild: bool = True
 ) -> DataFrame:
     """Store monthly revenue, refresh the months that the feed affects, and compare the two.
 
     One row per month, with its orders and revenue before and after the new and redated orders.
+    Without ``rebuild``, the report that ``output_dir`` already holds is the one that is refreshed.
     """
     shop = Marketplace.in_folder(spark, data_dir)
     folder = output_folder(spark, output_dir, "monthly_revenue")
     dated = dated_orders(shop.orders)
-    store_monthly_revenue(dated, shop.items, folder)
+    if rebuild:
+        store_monthly_revenue(dated, shop.items, folder)
     before = pin(read_monthly_revenue(spark, folder)).alias("before")
     refresh_monthly_revenue(redate_orders(dated, shop.updates), shop.items, folder)
     after = read_monthly_revenue(spark, folder).alias("after")
