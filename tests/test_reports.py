@@ -1,5 +1,7 @@
 """The standard run and the typing jobs, on exports small enough to work out by hand."""
 
+import shutil
+
 import pytest
 
 from tests.support import assert_same_rows, rows_of, sample_dir, saved_csv, write_tables
@@ -194,3 +196,15 @@ def test_exporting_twice_equals_exporting_once(spark, messy_dir, tmp_path):
     twice = conform.export_reviews(spark, messy_dir, str(tmp_path), single_file=True)
     assert_same_rows(rows_of(twice), once)
     assert len(saved_csv(tmp_path)) == len(once)
+
+
+def test_a_run_saves_summaries_of_exports_that_lack_unused_columns(spark, exports, tmp_path):
+    lean = shutil.copytree(exports, tmp_path / "in")
+    (lean / "Customer_List.csv").write_text(
+        "Customer_Country;Customer_Country_Code;Customer_Trx_ID\nGermany;DE;c1\n"
+    )
+    saved = dict(rows_of(run_reports(spark, str(lean), str(tmp_path), summaries=True)))
+    assert (saved["orders_by_country"], saved["dataset_schema"], saved["top_product"]) == (1, 38, 1)
+    assert saved_csv(tmp_path / "review_summary") == [
+        {"valid_reviews": "4", "overall_avg_score": "3.7500", "invalid_reviews": "4"}
+    ]

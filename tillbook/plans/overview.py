@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tillbook.functions.money import item_revenue, ratio, total
 from tillbook.operators.frames import labelled, small_table
@@ -33,6 +34,23 @@ def profile_tables(shop: Marketplace, copies: Mapping[Table, DataFrame] | None =
     return labelled("dataset", {table.dataset: profile(table) for table in CORE_TABLES})
 
 
+def delivered_type(field: StructField) -> str:
+    """The name of the type in which results carry a column."""
+    held_as = field.dataType.typeName()
+    return _DELIVERED_AS.get(held_as, held_as)
+
+
+def describe_columns(spark: SparkSession, shop: Marketplace) -> DataFrame:
+    """The position, name, type and nullability of every column of the five typed tables."""
+    columns = [
+        (table.dataset, position, field.name, delivered_type(field), field.nullable)
+        for table in CORE_TABLES
+        for position, field in enumerate(shop.typed(table).schema, start=1)
+    ]
+    schema = "dataset string, position int, column_name string, data_type string, nullable boolean"
+    return small_table(spark, columns, schema)
+
+
 def headline_ids(orders: DataFrame, customers: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
     """The label of each headline count, with the column that it counts under the name ``id``."""
     return {
@@ -72,15 +90,7 @@ def dataset_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Amounts are held as exact decimals and described as the doubles that results carry.
     """
-    shop = Marketplace.in_folder(spark, data_dir)
-    columns = []
-    for table in CORE_TABLES:
-        for position, field in enumerate(shop.typed(table).schema, start=1):
-            held_as = field.dataType.typeName()
-            data_type = _DELIVERED_AS.get(held_as, held_as)
-            columns.append((table.dataset, position, field.name, data_type, field.nullable))
-    schema = "dataset string, position int, column_name string, data_type string, nullable boolean"
-    return small_table(spark, columns, schema)
+    return describe_columns(spark, Marketplace.in_folder(spark, data_dir))
 
 
 def overview_counts(

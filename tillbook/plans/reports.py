@@ -10,12 +10,12 @@ from tillbook.functions.times import in_year
 from tillbook.operators.frames import small_table
 from tillbook.plans.entities import COUNTRY
 from tillbook.plans.orders import count_by_country, count_by_month
-from tillbook.plans.overview import count_headlines, profile_tables
-from tillbook.plans.products import build_scorecard
+from tillbook.plans.overview import count_headlines, describe_columns, profile_tables
+from tillbook.plans.products import build_scorecard, pick_top_product
 from tillbook.plans.revenue import REPORT_YEAR, sum_by_category
-from tillbook.plans.reviews import count_by_score
+from tillbook.plans.reviews import count_by_score, summarize_scores
 from tillbook.plans.sellers import rank_sellers, sum_by_seller
-from tillbook.sources.delimited import publish
+from tillbook.sources.delimited import write_and_count
 from tillbook.sources.marketplace import Marketplace
 from tillbook.tables import CORE_TABLES, CUSTOMERS, ITEMS, ORDERS, PRODUCTS, REVIEWS, Table
 from tillbook.workspace import side_by_side, stage, tidying_up
@@ -31,9 +31,9 @@ REPORTED_COLUMNS = {
 
 
 def standard_reports(
-    spark: SparkSession, shop: Marketplace, year: int = REPORT_YEAR
+    spark: SparkSession, shop: Marketplace, year: int = REPORT_YEAR, *, summaries: bool = False
 ) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each of the eight reports, by the name it is saved under.
+    """How to build each of the eight reports and three ``summaries``, by the name it is saved as.
 
     The tables are parsed and typed once, into Parquet in the shared folder that all reports read.
     """
@@ -44,7 +44,7 @@ def standard_reports(
     copies = side_by_side(spark, copy, CORE_TABLES)
     orders, customers, items, products, reviews = copies
     orders_in_year = orders.where(in_year("order_purchase_timestamp", year))
-    return {
+    reports = {
         "dataset_profile": lambda: profile_tables(shop, dict(zip(CORE_TABLES, copies))),
         "overview_counts": lambda: count_headlines(orders, customers, items),
         "orders_by_country": lambda: count_by_country(orders, customers),
@@ -54,6 +54,13 @@ def standard_reports(
         "product_scorecard": lambda: build_scorecard(items, products, reviews),
         "seller_ranking": lambda: rank_sellers(sum_by_seller(items)),
     }
+    if summaries:
+        reports |= {
+            "dataset_schema": lambda: describe_columns(spark, shop),
+            "review_summary": lambda: summarize_scores(reviews),
+            "top_product": lambda: pick_top_product(items, products, reviews),
+        }
+    return reports
 
 
 def run_reports(
@@ -64,20 +71,24 @@ def run_reports(
     year: int = REPORT_YEAR,
     single_file: bool = False,
     multi_line: bool = True,
+    summaries: bool = False,
 ) -> DataFrame:
     """Load the five delimited exports and save the eight standard reports as CSV.
 
     Every report replaces its own folder under ``output_dir``, so a stopped run is repaired by
     running it again. With ``single_file`` each folder holds one file. Without ``multi_line``,
-    every line break ends a record, even inside quotes. Returns the ``rows`` of each ``report``.
+    every line break ends a record, even inside quotes. With ``summaries``, the schema, the review
+    summary and the top product are saved too. Exports may lack the columns that no report uses.
+    Returns the ``rows`` of each ``report``.
     """
     exports = Marketplace.from_delimited(spark, input_dir, multi_line=multi_line)
+    exports = exports.needing_only(REPORTED_COLUMNS)
     with tidying_up(spark):
-        reports = standard_reports(spark, exports, year)
+        reports = standard_reports(spark, exports, year, summaries=summaries)
 
         def save(name: str) -> tuple[str, int]:
-            saved = publish(reports[name](), name, f"{output_dir}/{name}", single_file=single_file)
-            return name, saved.count()
+            folder = f"{output_dir}/{name}"
+            return name, write_and_count(reports[name](), folder, single_file=single_file)
 
         saved_rows = side_by_side(spark, save, list(reports))
     return small_table(spark, saved_rows, "report string, rows bigint")
