@@ -1,5 +1,7 @@
 """Delivered files against Python's CSV reader."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from tests.plain_python import (
     typed_record,
     typed_value,
 )
-from tests.support import assert_same_rows, records, rows_of, sample_dir, write_tables
-from tillbook.plans import extracts, intake
+from tests.support import assert_same_rows, records, rows_of, sample_dir, saved_csv, write_tables
+from tillbook.plans import extracts, intake, products, reviews, shops, untyped
 from tillbook.session import session_settings
 from tillbook.tables import CORE_TABLES, ITEMS, PRODUCTS, REVIEWS, Kind
 
@@ -129,3 +131,83 @@ def test_real_files_in_many_splits_equal_their_lines_table(spark, tmp_path, job)
         found = job(spark, str(tmp_path))
         found = rows_of(found.withColumn("file_name", F.substring_index("file_name", "/", -2)))
     assert_same_rows(found, rows_of(job(spark, data_dir)))
+
+
+def test_extra_columns_are_stored_and_absent_ones_are_null(spark, tmp_path):
+    data_dir = product_files(
+        tmp_path / "in",
+        wide=";".join(["Shop", *PRODUCTS.columns, "shop"]) + "\nx;p1;Toys;1;2;3;4;y",
+        narrow="Product_ID;Product_Weight_Gr\np2;500",
+    )
+    intake.load_deliveries(spark, data_dir, str(tmp_path / "out"))
+    stored = spark.read.parquet(PRODUCTS.parquet_path(str(tmp_path / "out")))
+    assert stored.columns[-2:] == ["Shop", "shop_8"]
+    wide = ("wide", "p1", "Toys", "1", "2", "3", "4", "x", "y")
+    assert_same_rows(rows_of(stored), [wide, ("narrow", "p2", None, "500", *[None] * 5)])
+
+
+def test_files_are_stored_with_their_inferred_types(spark, data_dir):
+    slots = ["long", "double", "date", "timestamp", "string"]
+    readers = [int, float, lambda text: typed_value(text, Kind.DATE), datetime.fromisoformat, str]
+    expected = []
+    for file_name, lines in delivered_files(data_dir).items():
+        rows = multi_line_records(lines)
+        for place in range(len(lines[1].split(";")) if 1 in lines else 0):
+            texts = ["".join(row[place : place + 1]) for row in rows]
+            kind = narrowest_type([text for text in texts if text])
+            slot = slots.index(kind.replace("integer", "long"))
+            for text in texts:
+                values = (readers[at](text) if text and at == slot else None for at in range(5))
+                expected.append((file_name, place + 1, kind, *values))
+    stored = untyped.load_inferred_types(spark, data_dir).drop("line_no", "column_name")
+    assert_same_rows(rows_of(stored), expected)
+
+
+def test_inferred_tables_replace_earlier_ones(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    untyped.load_inferred_types(spark, product_files(tmp_path / "1", f="a\n1", g="b\nx"), folder)
+    later = product_files(tmp_path / "2", h='Line No.;n\n"x\ny";7\n;8')
+    cells = untyped.load_inferred_types(spark, later, folder)
+    assert sorted(rows_of(cells.select("line_no", "position"))) == [(2, 1), (2, 2), (4, 1), (4, 2)]
+    stored = spark.read.parquet(f"{folder}/table-1")
+    assert stored.dtypes[2:] == [("Line No.", "string"), ("n", "int")]
+    assert spark.read.parquet(f"{folder}/table-2").isEmpty()
+
+
+def test_shops_are_summarized_apart_whatever_their_files_lack(spark, tmp_path):
+    exports = {
+        "a/Order_Items": "Price;Order_ID;Product_ID;Freight_Value\n"
+        "1;o1;p1;0.5\n2;o2;p1;0\n9;o1;p2;0",
+        "a/Order_Reviews": '\ufeff order_id ;Note;Review_Score\no1;"two\nlines";5\no2;;2\no2;;six',
+        "a/Products": "Product_Category_Name;Product_ID\nToys;p1",
+        "a/b/Order_Reviews": "Order_ID;Review_Score\no1;1",
+        "c/Orders": "Order_ID",
+        "Order_Items": "Order_ID\no1",
+    }
+    lines = [
+        (f"{name}.csv", name.split("/")[-1], number, line)
+        for name, text in exports.items()
+        for number, line in enumerate(text.split("\n"), start=1)
+    ]
+    delivered = records("file_name dataset line_no line_text", *lines)
+    data_dir = write_tables(tmp_path / "in", export_lines=delivered)
+    expected = [
+        ("a", 7, 2, 3.5, 1, "p1", "Toys", 2, 3.5, 3.5, 2),
+        ("a/b", 1, 1, 1.0, 0, *[None] * 6),
+        ("c", 0, 0, None, 0, *[None] * 6),
+        (None, 1, 0, None, 0, None, "Unknown", 1, None, None, None),
+    ]
+    assert_same_rows(rows_of(shops.run_summaries(spark, data_dir, str(tmp_path))), expected)
+    saved = {name: len(saved_csv(tmp_path / name)) for name in ("dataset_schema", "top_product")}
+    assert saved == {"dataset_schema": 4 * 38, "top_product": 2}
+
+
+def test_a_shops_summary_equals_the_reports_on_its_own_files(spark, tmp_path):
+    data_dir = sample_dir("sf0.001")
+    folder, _, *figures = rows_of(shops.run_summaries(spark, data_dir).orderBy("folder"))[-1]
+    for file_name, lines in delivered_files(data_dir).items():
+        (tmp_path / file_name).parent.mkdir(exist_ok=True)
+        (tmp_path / file_name).write_bytes("\n".join(lines.values()).encode())
+    jobs = (reviews.review_summary, products.top_product)
+    own_files = str(tmp_path / folder)
+    assert figures == [value for job in jobs for value in job(spark, own_files).first()]

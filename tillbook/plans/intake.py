@@ -24,7 +24,7 @@ from tillbook.sources.lines import (
 )
 from tillbook.sources.marketplace import Marketplace, apply_kinds
 from tillbook.sources.stored import replace_table
-from tillbook.tables import CORE_TABLES, EXPORT_LINES, ITEMS, REVIEWS, Kind, Table
+from tillbook.tables import CORE_TABLES, EXPORT_LINES, ITEMS, REVIEWS, Table
 from tillbook.workspace import output_folder, side_by_side, stage
 
 HEADER_LINE = 1

@@ -111,7 +111,8 @@ def _describe_winners(
     """Add category and rating to the ``best`` sales, given only their own items and products."""
     winner = [*group, "product_id"]
     orders = stage(items.groupBy(*winner, "order_id").count(), "winning_orders")
-    ratings = salted_join(reviews.where(has_valid_score()), orders, [*group, "order_id"]).selectExpr(
+    valid = reviews.where(has_valid_score())
+    ratings = salted_join(valid, orders, [*group, "order_id"]).selectExpr(
         *winner, "count AS review_count", "count * review_score AS score_sum"
     )
     entries = products.select(*winner, or_unknown("product_category_name").alias("category"))

@@ -9,11 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import ratio, total
+from tillbook.functions.money import ratio, times, total
 from tillbook.functions.times import in_year
 from tillbook.operators.frames import as_doubles, non_null
 from tillbook.operators.joins import lookup, salted_join
-from tillbook.plans.entities import categorized_units, latest_updates, order_times, priced
+from tillbook.plans.entities import (
+    categorized_totals,
+    categorized_units,
+    dated_orders,
+    latest_updates,
+    order_times,
+    priced,
+)
 from tillbook.plans.orders import CALLED_OFF
 from tillbook.plans.revenue import REPORT_YEAR
 from tillbook.sources.marketplace import Marketplace
@@ -49,13 +56,45 @@ def bridge_revenue(
             F.lit(position).alias("position"),
             F.lit(name).alias("step"),
             total(weights[name]).alias("units"),
-            total(F.col("revenue") * weights[name]).alias("revenue"),
+            total(times(F.col("revenue"), weights[name])).alias("revenue"),
         )
 
     steps = F.array(*(step(position, name) for position, name in enumerate(weights, start=1)))
     return placed.agg(steps.alias("steps")).select(F.inline("steps"))
 
 
+def explain_change(
+    items: DataFrame, orders: DataFrame, products: DataFrame, year: int
+) -> DataFrame:
+    """Each category's revenue in ``year`` and the one before, and the change as four effects."""
+    is_after = in_year("purchased_at", year)
+    compared = dated_orders(orders).where(is_after | in_year("purchased_at", year - 1))
+    earlier, later = (F.when(period, F.col("revenue")) for period in (~is_after, is_after))
+    per_product = (
+        salted_join(non_null(priced(items), "revenue"), compared, "order_id", source=items)
+        .groupBy("product_id")
+        .agg(
+            F.sum(earlier).alias("before"),
+            F.sum(later).alias("after"),
+            ratio(F.count(later), F.count(earlier)).alias("unit_growth"),
+        )
+    )
+    before, after = F.col("before"), F.col("after")
+    at_old_prices = F.when(after.isNotNull(), before * F.col("unit_growth"))
+    return (
+        categorized_totals(per_product, products)
+        .groupBy("product_category_name")
+        .agg(
+            total(before).alias("revenue_before"),
+            total(after).alias("revenue_after"),
+            total(at_old_prices - before).alias("volume_effect"),
+            total(after - at_old_prices).alias("price_effect"),
+            total(F.when(before.isNull(), after)).alias("new_effect"),
+            total(F.when(after.isNull(), -before)).alias("dropped_effect"),
+        )
+    )
+
+
 def order_outcomes(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Each order as it stands now: ``purchased_at``, and whether ``called_off`` or ``returned``.
 
@@ -117,3 +156,15 @@ def net_revenue_by_category(
     shop = Marketplace.in_folder(spark, data_dir)
     outcomes = order_outcomes(shop.orders, shop.updates).where(in_year("purchased_at", year))
     return as_doubles(net_by_category(outcomes, shop.items, shop.products))
+
+
+def revenue_change_bridge(
+    spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Explain each category's change in revenue on the year before.
+
+    Products sold in both years add a volume effect, at their earlier revenue per unit, and a price
+    effect. The others are new or dropped. The four effects add up to the change.
+    """
+    shop = Marketplace.in_folder(spark, data_dir)
+    return as_doubles(explain_change(shop.items, shop.orders, shop.products, year))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,11 +59,15 @@ def count_by_score(
 
 
 def summarize_scores(
-    reviews: DataFrame, lowest: int = LOWEST_SCORE, highest: int = HIGHEST_SCORE
+    reviews: DataFrame,
+    lowest: int = LOWEST_SCORE,
+    highest: int = HIGHEST_SCORE,
+    *,
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """One row, from one pass: the valid reviews, their mean score, and the rejected ones."""
+    """The valid reviews, their mean score and the rejected ones: overall, or ``per`` group."""
     score = F.when(has_valid_score(lowest, highest), F.col("review_score"))
-    return reviews.select(score.alias("score")).agg(
+    return reviews.select(*per, score.alias("score")).groupBy(*per).agg(
         F.count("score").alias("valid_reviews"),
         rounded_mean(F.sum("score"), F.count("score"), SCORE_PLACES).alias("overall_avg_score"),
         F.count_if(F.isnull("score")).alias("invalid_reviews"),
