@@ -30,7 +30,8 @@ READABLE = {
     Kind.INTEGER: {" 4 ": 4, "+5": 5, "-007": -7, "\t3\n": 3, "2147483647": 2**31 - 1},
     Kind.NUMBER: {" 1.5 ": 1.5, "-.5": -0.5, "5.": 5.0, "1E-2": 0.01, "1e300": 1e300},
     Kind.AMOUNT: {
-        **{text: Decimal(text) for text in (" 1.005\t", "-0.00", "+1e2", ".1", "1e18", "0.0049996")},
+        **{text: Decimal(text) for text in (" 1.005\t", "-0.00", "+1e2", ".1", "0.0049996")},
+        "1e18": 10**18,
         "1e-99999999": 0,
     },
 }

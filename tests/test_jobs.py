@@ -1,14 +1,20 @@
 """Every job against its plain SQL, on sample, messy and empty tables."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
-from tests.support import SPREAD_OUT, assert_matches_sql, sample_dir
+from tests.support import (
+    SPREAD_OUT,
+    assert_matches_sql,
+    logged_events,
+    sample_dir,
+    unscalable_steps,
+)
 from tillbook.jobs import all_jobs
 from tillbook.plain_sql import plain_sql
+from tillbook.plans import revenue
 from tillbook.session import session_settings
 
 JOBS = all_jobs()
@@ -30,13 +36,12 @@ SORTED = {
     "review_score_distribution",
     "seller_ranking",
 }
-ROWS_WITHOUT_INPUT = {"dataset_schema": 38, "approx_overview_counts": 3}
+ROWS_WITHOUT_INPUT = {"dataset_schema": 38, "column_statistics": 38, "approx_overview_counts": 3}
 
 
 def check(spark, name, data_dir):
     result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, data_dir, STATEMENTS[name], ordered=name in SORTED)
-    return result
 
 
 @pytest.fixture(scope="module")
@@ -47,22 +52,35 @@ def spread_session(spark):
 
 
 @pytest.fixture(scope="module", params=STATEMENTS)
-def checks(request, spark, spread_session, messy_dir, empty_dir):
-    """One job's checks, started together since each leaves most cores idle."""
-    with ThreadPoolExecutor() as pool:
-        yield {
+def checks(request, spark, spread_session, messy_dir, empty_dir, tmp_path_factory):
+    """One job's checks, run together since each leaves most cores idle, and all their plans."""
+    log_dir = tmp_path_factory.mktemp("log")
+    with logged_events(spark, log_dir) as events, ThreadPoolExecutor() as pool:
+        outcomes = {
             "sample": pool.submit(check, spark, request.param, sample_dir("sf0.001")),
             "messy": pool.submit(check, spread_session, request.param, messy_dir),
             "empty": pool.submit(check, spark, request.param, empty_dir),
         }
+    return outcomes, unscalable_steps(events)
 
 
 @pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
-def test_job_equals_its_sql(checks, tables, capsys):
-    checks[tables].result().explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
+def test_job_equals_its_sql(checks, tables):
+    outcomes, unscalable = checks
+    outcomes[tables].result()
+    assert not unscalable
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
-def test_other_jobs_run_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_other_jobs_run_on_empty_tables(spark, empty_dir, tmp_path, name):
+    with logged_events(spark, tmp_path) as events:
+        assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+    assert not unscalable_steps(events)
+
+
+def test_a_cross_join_is_noticed_behind_a_checkpoint(spark, messy_dir, tmp_path, monkeypatch):
+    plain = revenue.priced
+    monkeypatch.setattr(revenue, "priced", lambda items: plain(items).crossJoin(spark.range(2)))
+    with logged_events(spark, tmp_path) as events:
+        revenue.revenue_by_category(spark, messy_dir)
+    assert unscalable_steps(events)

@@ -18,7 +18,9 @@ from tests.support import (
     rows_of,
     stop_before_commit,
 )
+from tillbook.jobs import all_jobs
 from tillbook.plain_sql import plain_sql
+from tillbook.plans.conform import conform_dataset
 from tillbook.sources.marketplace import Marketplace
 from tillbook.streaming.changes import HourlyChanges, OverdueOrders
 from tillbook.streaming.ingest import OrderIngest
@@ -142,3 +144,29 @@ def test_alerts_follow_the_feed_as_files_arrive(spark, tmp_path):
 
     arrive((20, "idle", "canceled"), (9, "slow", "approved"))
     assert alerted() == {"slow"}
+
+
+@pytest.mark.parametrize(
+    ("name", "statement"),
+    [
+        ("stream_orders_by_year_month", plain_sql("orders_by_year_month")),
+        ("stream_seller_ranking", plain_sql("seller_ranking")),
+        ("stream_revenue_by_category", plain_sql("revenue_by_category")),
+        ("stream_order_review_match", plain_sql("stream_order_review_match", "streaming")),
+    ],
+    ids=lambda value: value.split()[0],
+)
+def test_streams_read_typed_tables(spark, messy_dir, tmp_path, name, statement):
+    conform_dataset(spark, messy_dir, str(tmp_path))
+    assert_matches_sql(all_jobs()[name](spark, str(tmp_path)), messy_dir, statement)
+
+
+def test_a_delimited_stream_follows_its_header_and_stops_at_another(spark, tmp_path):
+    exports = tmp_path / "Orders.csv"
+    exports.mkdir()
+    (exports / "1.csv").write_text(" Order_Purchase_Timestamp ;Order_ID\n2024-01-05 10:00;o1\n")
+    stream = stream_tables(spark, str(tmp_path)).raw(ORDERS)
+    assert stream.columns == ["order_purchase_timestamp", "order_id"]
+    (exports / "2.csv").write_text("Order_ID;Order_Purchase_Timestamp\no2;2024-01-05 10:00\n")
+    with pytest.raises(StreamingQueryException, match="2.csv"):
+        stream.writeStream.format("noop").trigger(availableNow=True).start().awaitTermination()
