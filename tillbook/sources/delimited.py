@@ -52,9 +52,10 @@ def read_delimited(
 ) -> DataFrame:
     """Read a UTF-8 file with a header, or a folder of such files, as text under clean names.
 
-    Files of any size are read in splits. Each is read by its own header, its first line with content,
-    and has nulls for the columns that only others name. Lines of only white space are skipped. Lines
-    end in LF or CRLF, or in all files in CR. With ``multi_line``, quoted fields may hold line breaks.
+    Files of any size are read in splits. Each is read by its own header, its first line with
+    content, and has nulls for the columns that only others name. Lines of only white space are
+    skipped. Lines end in LF or CRLF, or in all files in CR. With ``multi_line``, quoted fields may
+    hold line breaks.
     """
     blocks = read_blocks(spark, path, _line_end(spark, path))
     lines, text = single_line_records(blocks), F.col("record_text")
@@ -106,7 +107,7 @@ def write_and_count(rows: DataFrame, folder: str, *, single_file: bool = False)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read a folder written by :func:`write_csv`. One task reads each part, as one task wrote it."""
+    """Read a folder written by :func:`write_csv`; each part in one task, as it was written."""
     return spark.read.schema(schema).options(multiLine=True, **_SAVED_FORMAT).csv(folder)
 
 

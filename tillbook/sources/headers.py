@@ -44,12 +44,13 @@ def by_header(
 ) -> DataFrame:
     """What to ``keep`` of each record, and then the named ``columns`` of its ``record_text``.
 
-    ``headers`` gives each ``file_name`` its ``names``, which match whatever their case. A column that
-    a header lacks is null. Only a file without a header is read by position.
+    ``headers`` gives each ``file_name`` its ``names``, which match whatever their case. A column
+    that a header lacks is null. Only a file without a header is read by position.
     """
     lowered = F.transform("names", lower_case)
     places = F.transform(
-        F.lit(list(columns)), lambda name: F.array_position(lowered, lower_case(name)).cast("int") - 1
+        F.lit(list(columns)),
+        lambda name: F.array_position(lowered, lower_case(name)).cast("int") - 1,
     )
     placed = lookup(records, headers.select("file_name", places.alias("places")), "file_name")
     return placed.withColumn("fields", all_fields(F.col("record_text"), separator)).select(

@@ -75,7 +75,9 @@ def number_lines(blocks: DataFrame) -> DataFrame:
     blocks = stage(blocks, "lines")
     earlier = _in_file().rowsBetween(Window.unboundedPreceding, -1)
     shift = 1 + or_zero(F.sum("lines").over(earlier)) - F.col("first")
-    sizes = blocks.groupBy(*_BLOCK).agg(F.count("*").alias("lines"), F.min("line_no").alias("first"))
+    sizes = blocks.groupBy(*_BLOCK).agg(
+        F.count("*").alias("lines"), F.min("line_no").alias("first")
+    )
     shifts = stage(sizes.select(*_BLOCK, shift.alias("shift")), "blocks")
     return blocks.join(shifts, _BLOCK, "left").select(
         "file_name", (F.col("line_no") + F.col("shift")).alias("line_no"), "line_text"
@@ -94,10 +96,11 @@ def assemble_records(
 ) -> DataFrame:
     """Join the lines of records whose quoted fields hold line breaks.
 
-    ``lines`` has ``file_name``, ``line_no`` and ``line_text``, and may have more columns that describe
-    the file. In the result, ``record_text`` replaces the line and ``line_no`` is where it starts.
-    Blank lines between records are left out. A field spans lines only if its closing quote stands
-    before a separator or at a line's end; after any other open quote, lines are records of their own.
+    ``lines`` has ``file_name``, ``line_no`` and ``line_text``, and may have more columns that
+    describe the file. In the result, ``record_text`` replaces the line and ``line_no`` is where it
+    starts. Blank lines between records are left out. A field spans lines only if its closing quote
+    stands before a separator or at a line's end; after any other open quote, lines are records of
+    their own.
     """
     spans = _spans(_quote_marks(lines, separator, lines_per_block))
     parts = spans.withColumn("line_no", F.explode(F.sequence("first", "line_no")))

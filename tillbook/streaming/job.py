@@ -46,8 +46,8 @@ def stream_tables(
 ) -> Marketplace:
     """The tables in ``folder``, delimited or Parquet, as exported or already typed, as streams.
 
-    A table that is a folder is watched for new files. It has the layout of the files already there, or
-    else the declared one, and a file with another header stops the stream. A backlog is cut into
+    A table that is a folder is watched for new files. It has the layout of the files already there,
+    or else the declared one, and a file with another header stops the stream. A backlog is cut into
     batches by size, or by ``files_per_batch`` if given.
     """
     limit = {"maxBytesPerTrigger": BYTES_PER_BATCH}
