@@ -67,5 +67,8 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 
 def constant(value: object, data_type: str) -> Column:
-    """A large literal, made in one JVM call rather than one per element as by ``lit``."""
+    """A large literal, made in one JVM call rather than one per element as by ``lit``.
+
+    On in-memory rows Spark evaluates it before folding it, so bind it outside any long loop.
+    """
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)

@@ -60,13 +60,16 @@ class LikelihoodRatio:
 
     def score(self, text: Column) -> Column:
         """The mean log ratio over all n-grams of a text; 0 if it has none."""
-        ratios = constant(self.log_ratios, "array<int>")
 
-        def mean(buckets: Column) -> Column:
+        def mean(buckets: Column, ratios: Column) -> Column:
             units = F.aggregate(buckets, F.lit(0).cast("long"), lambda sum_, at: sum_ + ratios[at])
             return units / F.greatest(F.size(buckets), F.lit(1)) / _UNITS_PER_NAT
 
-        return let(_hashed_ngrams(text, len(self.log_ratios)), mean)
+        ngrams = _hashed_ngrams(text, len(self.log_ratios))
+        return let(
+            constant(self.log_ratios, "array<int>"),
+            lambda ratios: let(ngrams, lambda buckets: mean(buckets, ratios)),
+        )
 
 
 def fit_likelihood_ratio(
