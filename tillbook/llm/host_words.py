@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import map_rows
 from tillbook.operators.joins import spread_join
+from tillbook.workspace import stage
 
 LONGEST_WORD = 24
 # Longer names cannot be resolved; they are split at punctuation only.
@@ -31,9 +32,9 @@ def letter_runs(text: Column | str) -> Column:
 def unigram_costs(texts: DataFrame) -> DataFrame:
     """Each ``word`` of a table's only column with its ``cost``, the negative log of its share."""
     words = texts.toDF("text").select(F.explode(letter_runs("text")).alias("word"))
-    counts = words.groupBy("word").count()
-    overall = counts.agg(F.sum("count")).scalar()
-    return counts.select("word", F.log(overall / F.col("count")).alias("cost"))
+    counts = stage(words.groupBy("word").count(), "words")
+    (overall,) = counts.agg(F.sum("count")).first()
+    return counts.select("word", F.log(F.lit(overall) / F.col("count")).alias("cost"))
 
 
 def segment_hosts(hosts: DataFrame, costs: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def fit_url_model(
     ``texts`` has one column, and ``examples`` are rows of a ``url`` and whether it is ``blocked``.
     Those without a label are ignored; without any, everything is allowed.
     """
-    costs = stage(unigram_costs(texts).union(unigram_costs(examples.select("url"))), "words")
+    costs = unigram_costs(texts).union(unigram_costs(examples.select("url")))
     labelled = examples.where(F.col("blocked").isNotNull()).select("blocked", *host_and_path("url"))
     labelled = bounded_sample(labelled, max_examples)
     by_class = F.count_if("blocked"), F.count_if(~F.col("blocked"))
