@@ -126,6 +126,20 @@ def quality_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_quality(docs, labels, host="source", path="lang")
 
 
+REPORTS = (
+    near_duplicates,
+    archive_round_trip,
+    personal_data,
+    quality_verdicts,
+    exact_duplicates,
+    url_verdicts,
+    packed_pieces,
+    license_labels,
+    sentence_piece_ids,
+    quality_posteriors,
+)
+
+
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of the documents labelled as good."""
     return read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
