@@ -11,7 +11,8 @@ WITH by_product AS (
 SELECT product_category_name,
        coalesce(sum(earlier), 0)::DOUBLE AS revenue_before,
        coalesce(sum(later), 0)::DOUBLE AS revenue_after,
-       coalesce(sum((units_after - units_before) * earlier / units_before), 0) AS volume_effect,
+       coalesce(sum((units_after - units_before) * earlier / units_before) FILTER (units_after > 0), 0)
+           AS volume_effect,
        coalesce(sum((later / units_after - earlier / units_before) * units_after), 0) AS price_effect,
        coalesce(sum(later) FILTER (units_before = 0), 0)::DOUBLE AS new_effect,
        coalesce(-sum(earlier) FILTER (units_after = 0), 0)::DOUBLE AS dropped_effect
