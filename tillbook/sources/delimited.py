@@ -27,7 +27,7 @@ from tillbook.sources.lines import (
 from tillbook.workspace import output_folder, pin, stage
 
 # A first line of plain text that a carriage return ends alone.
-_ENDS_IN_RETURN = re.compile(r"\s*[^\x00-\x08\n\r�]+\r+(?![\r\n])")
+_ENDS_IN_RETURN = re.compile(r"\s*[^\x00-\x08\n\r\ufffd]+\r+(?![\r\n])")
 _FIRST_LINE_BYTES = 1 << 16
 
 _SAVED_FORMAT = {
