@@ -9,30 +9,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Batches = Iterator[pa.RecordBatch]
+
 BATCH_BYTES = 4 << 20
 _BYTES_PER_ROW = 256
 
 
+def map_batches(
+    rows: DataFrame, step: Callable[[Batches], Batches], schema: str, max_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """``mapInArrow`` on batches of at most ``max_bytes``, or of a single row."""
+
+    def run(batches: Batches) -> Batches:
+        yield from step(in_slices(batches, max_bytes))
+        # A worker outlives its task, and Arrow would keep the task's peak memory reserved.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_rows(rows: DataFrame, step: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``step`` with each row's values; the tuples that it yields are the result's rows."""
     as_batches = row_batcher(schema)
 
-    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in in_slices(batches, BATCH_BYTES):
+    def results(batches: Batches) -> Iterator[tuple]:
+        for batch in batches:
             for values in zip(*(column.to_pylist() for column in batch.columns)):
                 yield from step(*values)
 
-    return rows.mapInArrow(lambda batches: as_batches(results(batches)), schema)
+    return map_batches(rows, lambda batches: as_batches(results(batches)), schema)
 
 
-def row_batcher(schema: str) -> Callable[[Iterable[tuple]], Iterator[pa.RecordBatch]]:
+def row_batcher(schema: str) -> Callable[[Iterable[tuple]], Batches]:
     """A function for tasks that gathers tuples into Arrow batches of about ``BATCH_BYTES``."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([list(column) for column in zip(*rows)], schema=fields)
 
-    def as_batches(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    def as_batches(rows: Iterable[tuple]) -> Batches:
         held, size = [], 0
         for row in rows:
             held.append(row)
@@ -46,7 +61,7 @@ def row_batcher(schema: str) -> Callable[[Iterable[tuple]], Iterator[pa.RecordBa
     return as_batches
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Batches:
     """Halve batches until each is at most ``max_bytes`` or a single row."""
     for batch in batches:
         if batch.nbytes <= max_bytes or batch.num_rows <= 1:

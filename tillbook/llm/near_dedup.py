@@ -16,12 +16,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillbook.llm.batches import map_rows
+from tillbook.llm.batches import Batches, map_batches, map_rows
 from tillbook.llm.columns import or_empty
 from tillbook.llm.corpus import broadcast_if_few
 from tillbook.llm.prefix_filter import candidates_between_groups
@@ -144,7 +143,7 @@ def _verified(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     """Those pairs of ids ``a`` and ``b`` that are linked. Either id may be in very many pairs."""
     sketch, words, percent = similarity.sketch, similarity.words, similarity.percent
 
-    def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def plausible(batches: Batches) -> Batches:
         for batch in batches:
             a, b = (
                 np.frombuffer(b"".join(batch[name].to_pylist()), ("<u2", sketch.registers))
@@ -160,7 +159,8 @@ def _verified(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
         if shared and 100 * shared >= percent * (len(ours) + len(theirs) - shared):
             yield a, b
 
-    likely = _attach(pairs, suspects, "size", "registers").mapInArrow(plausible, "a long, b long")
+    sketched = _attach(pairs, suspects, "size", "registers")
+    likely = map_batches(sketched, plausible, "a long, b long")
     return map_rows(_attach(likely, suspects, "text"), linked, "a long, b long")
 
 

@@ -11,11 +11,10 @@ from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import in_slices, row_batcher
+from tillbook.llm.batches import Batches, map_batches, row_batcher
 from tillbook.llm.byte_bpe import TextEncoder
 from tillbook.llm.columns import or_empty
 from tillbook.llm.packing_plan import Plan, plan_packing
@@ -46,9 +45,9 @@ def cut_into_pieces(
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
     as_batches = row_batcher(_PIECES)
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def pieces(batches: Batches) -> Iterator[tuple]:
         encoder = TextEncoder(shipped.value)
-        for batch in in_slices(batches, TEXT_BATCH_BYTES):
+        for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 data = ids.values.to_numpy().astype("<u4").tobytes() + end_id.to_bytes(4, "little")
                 ends = range(len(ids) % capacity + 1, len(ids) + 2, capacity)
@@ -56,9 +55,10 @@ def cut_into_pieces(
                     start = max(end - capacity, 0)
                     yield doc_id, piece, start, end - start, data[4 * start : 4 * end]
 
-    return docs.select(
+    texts = docs.select(
         F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text")
-    ).mapInArrow(lambda batches: as_batches(pieces(batches)), _PIECES)
+    )
+    return map_batches(texts, lambda given: as_batches(pieces(given)), _PIECES, TEXT_BATCH_BYTES)
 
 
 def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -6,7 +6,6 @@ The model file is read once and broadcast, so executors need no copy of it.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillbook.llm.batches import BATCH_BYTES, in_slices
+from tillbook.llm.batches import BATCH_BYTES, Batches, in_slices, map_batches
 from tillbook.llm.columns import or_empty
 from tillbook.llm.piece_model import PieceModel
 from tillbook.llm.words import TEXT_BATCH_BYTES, WordIndex
@@ -40,18 +39,19 @@ def encode_pieces(
     """
     shipped = _ship(docs, model_path)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         os.environ.update(TOKENIZERS_PARALLELISM=str(threads > 1), RAYON_NUM_THREADS=str(threads))
         codec = PieceCodec(shipped.value)
-        for batch in in_slices(batches, TEXT_BATCH_BYTES):
+        for batch in batches:
             columns = codec.encode(batch["text"], verify=verify)
             result = pa.record_batch({"doc_id": batch["doc_id"], **columns})
             yield from in_slices([result], BATCH_BYTES)
 
     checks = ", matches_library boolean, round_trips boolean" if verify else ""
-    return docs.select(
+    texts = docs.select(
         F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text")
-    ).mapInArrow(encode, f"doc_id long, ids array<int>{checks}")
+    )
+    return map_batches(texts, encode, f"doc_id long, ids array<int>{checks}", TEXT_BATCH_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -62,14 +62,13 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """
     shipped = _ship(encoded, model_path)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Batches:
         codec = PieceCodec(shipped.value)
-        for batch in in_slices(batches, BATCH_BYTES):
+        for batch in batches:
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.decode(batch["ids"])})
 
-    return encoded.select(
-        F.col("doc_id").cast("long"), F.coalesce("ids", F.array()).alias("ids")
-    ).mapInArrow(decode, "doc_id long, text string")
+    lists = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.array()).alias("ids"))
+    return map_batches(lists, decode, "doc_id long, text string")
 
 
 def _ship(rows: DataFrame, model_path: str) -> Broadcast[bytes]:
