@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,30 +36,44 @@ def standard_reports(
 ) -> dict[str, Callable[[], DataFrame]]:
     """How to build each of the eight reports and three ``summaries``, by the name it is saved as.
 
-    The tables are parsed and typed once, into Parquet in the shared folder that all reports read.
+    Each table is parsed and typed once, into Parquet in the shared folder. Reports may be built
+    side by side, and each waits only for its own tables.
     """
+    locks = {table: Lock() for table in CORE_TABLES}
+    staged: dict[Table, DataFrame] = {}
 
     def copy(table: Table) -> DataFrame:
-        return stage(shop.typed(table).select(*REPORTED_COLUMNS[table]), table.name)
+        with locks[table]:
+            if table not in staged:
+                reported = shop.typed(table).select(*REPORTED_COLUMNS[table])
+                staged[table] = stage(reported, table.name)
+        return staged[table]
+
+    def copies(*tables: Table) -> list[DataFrame]:
+        return side_by_side(spark, copy, tables)
+
+    def profile() -> DataFrame:
+        return profile_tables(shop, dict(zip(CORE_TABLES, copies(*CORE_TABLES))))
+
+    def revenue() -> DataFrame:
+        orders, *others = copies(ORDERS, ITEMS, PRODUCTS)
+        return sum_by_category(orders.where(in_year("order_purchase_timestamp", year)), *others)
 
-    copies = side_by_side(spark, copy, CORE_TABLES)
-    orders, customers, items, products, reviews = copies
-    orders_in_year = orders.where(in_year("order_purchase_timestamp", year))
     reports = {
-        "dataset_profile": lambda: profile_tables(shop, dict(zip(CORE_TABLES, copies))),
-        "overview_counts": lambda: count_headlines(orders, customers, items),
-        "orders_by_country": lambda: count_by_country(orders, customers),
-        "orders_by_year_month": lambda: count_by_month(orders),
-        "review_score_distribution": lambda: count_by_score(reviews),
-        "revenue_by_category": lambda: sum_by_category(orders_in_year, items, products),
-        "product_scorecard": lambda: build_scorecard(items, products, reviews),
-        "seller_ranking": lambda: rank_sellers(sum_by_seller(items)),
+        "dataset_profile": profile,
+        "overview_counts": lambda: count_headlines(*copies(ORDERS, CUSTOMERS, ITEMS)),
+        "orders_by_country": lambda: count_by_country(*copies(ORDERS, CUSTOMERS)),
+        "orders_by_year_month": lambda: count_by_month(copy(ORDERS)),
+        "review_score_distribution": lambda: count_by_score(copy(REVIEWS)),
+        "revenue_by_category": revenue,
+        "product_scorecard": lambda: build_scorecard(*copies(ITEMS, PRODUCTS, REVIEWS)),
+        "seller_ranking": lambda: rank_sellers(sum_by_seller(copy(ITEMS))),
     }
     if summaries:
         reports |= {
             "dataset_schema": lambda: describe_columns(spark, shop),
-            "review_summary": lambda: summarize_scores(reviews),
-            "top_product": lambda: pick_top_product(items, products, reviews),
+            "review_summary": lambda: summarize_scores(copy(REVIEWS)),
+            "top_product": lambda: pick_top_product(*copies(ITEMS, PRODUCTS, REVIEWS)),
         }
     return reports
 
