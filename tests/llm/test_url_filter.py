@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import assert_equals_sql, table
 from tests.support import assert_same_rows, rows_of
-from tillbook.llm.host_words import viterbi
+from tillbook.llm.host_words import segment_hosts, viterbi
 from tillbook.llm.queries import CRAWL_RULES
 from tillbook.llm.url_examples import invented_addresses
 from tillbook.llm.url_filter import ALLOW, BLOCK, URL_RULES_SQL, Rule, fit_url_model, judge_urls
@@ -25,11 +25,28 @@ def model(spark):
 
 def test_viterbi_finds_the_cheapest_of_all_splits():
     costs = {"a": 3.0, "b": 3.1, "ab": 4.0, "ba": 3.5, "aba": 7.2, "bb": 9.0}
-    for letters in map("".join, itertools.product("ab", repeat=6)):
+
+    def cost(words):
+        return sum(costs.get(word, 12 + 2 * len(word)) for word in words)
+
+    for letters in map("".join, itertools.product("abx", repeat=6)):
         cuts = (c for n in range(6) for c in itertools.combinations(range(1, 6), n))
         splits = ([letters[a:b] for a, b in zip((0, *cut), (*cut, 6))] for cut in cuts)
-        cheapest = min(sum(costs.get(word, 99) for word in split) for split in splits)
-        assert sum(map(costs.get, viterbi(letters, costs))) == pytest.approx(cheapest)
+        found = viterbi(letters, costs)
+        assert "".join(found) == letters
+        assert cost(found) == pytest.approx(min(map(cost, splits)))
+
+
+def test_hosts_of_any_length_are_split(spark):
+    expected = {
+        "cheappills" * 2000: ["cheap", "pills"] * 2000,
+        "q" * 300 + "pillscheap.net": ["q" * 300, "pills", "cheap", "net"],
+        "10.0.0.1": [],
+    }
+    words = [("cheap", 4.0), ("pills", 5.0), ("pills", 99.0)]
+    costs = small_table(spark, words, "word string, cost double")
+    hosts = table(spark, [(host,) for host in expected] * 2, "host string")
+    assert dict(segment_hosts(hosts, costs).collect()) == expected
 
 
 @pytest.mark.usefixtures("spread_out")

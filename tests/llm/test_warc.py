@@ -14,9 +14,19 @@ from tillbook.llm.warc_format import GZIP_MAGIC, gzip_member, records_in_range
 PAGES = "page_id long, url string, html string"
 
 
+class RemoteFile(io.BytesIO):
+    """Refuses to seek past its end, as files on HDFS and S3 do."""
+
+    def seek(self, *place):
+        size = super().seek(0, io.SEEK_END)
+        if super().seek(*place) > size:
+            raise OSError("Cannot seek past the end of the file")
+        return self.tell()
+
+
 def in_splits(data, size):
     starts = range(0, len(data), size)
-    return [one for at in starts for one in records_in_range(io.BytesIO(data), at, at + size)]
+    return [one for at in starts for one in records_in_range(RemoteFile(data), at, at + size)]
 
 
 def round_trip(spark, folder, rows, **options):
@@ -63,6 +73,18 @@ def test_each_record_is_read_once_despite_false_magic(size):
     assert gzip.decompress(data).count(b"WARC/1.1\r\n") == len(blocks)
 
 
+@pytest.mark.parametrize("size", [1500, 20_000, 70_000, 10**7])
+@pytest.mark.parametrize("inner_records", [3, 200])
+def test_an_archive_inside_a_payload_stays_a_payload(size, inner_records):
+    def archive(blocks):
+        return b"".join(gzip_member({"WARC-Type": "resource"}, block, level=0) for block in blocks)
+
+    noise = [random.Random(seed).randbytes(1000) for seed in range(200)]
+    inner = archive(noise[:inner_records])
+    blocks = [*noise, inner, *noise[:80], inner]
+    assert [record.payload for record in in_splits(archive(blocks), size)] == blocks
+
+
 @pytest.mark.parametrize("size", [50, 10**6])
 def test_damage_costs_only_its_own_record(size):
     block = prose(1, 300).encode()

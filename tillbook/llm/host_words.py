@@ -6,19 +6,19 @@ the few words that a host contains reach the Viterbi search.
 
 from __future__ import annotations
 
-import re
+import math
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import map_rows
+from tillbook.llm.columns import let
 from tillbook.operators.joins import spread_join
 from tillbook.workspace import stage
 
+# A longer run of letters is taken as several words, or as an unknown one.
 LONGEST_WORD = 24
-# Longer names cannot be resolved; they are split at punctuation only.
-LONGEST_HOST = 253
 # In nats. An unknown word costs more than a rare one, but less than a string of rare fragments.
 _UNKNOWN_WORD, _UNKNOWN_LETTER = 12.0, 2.0
 _LETTERS = "[a-z]+"
@@ -38,41 +38,61 @@ def unigram_costs(texts: DataFrame) -> DataFrame:
 
 
 def segment_hosts(hosts: DataFrame, costs: DataFrame) -> DataFrame:
-    """Each distinct ``host`` with its most likely ``host_words``; a word's lowest cost counts."""
-    host = F.col("host")
-    names = letter_runs(F.when(F.length(host) <= LONGEST_HOST, host))
-    substrings = F.array_distinct(F.flatten(F.transform(names, _substrings)))
-    offered = hosts.select(host).distinct().withColumn("word", F.explode_outer(substrings))
-    known = F.collect_list(F.when(F.col("cost").isNotNull(), F.struct("cost", "word")))
-    lattices = spread_join(offered, costs, "word", "left").groupBy(host)
+    """Each distinct ``host``, of any length, with its most likely ``host_words``.
 
-    def segment(name: str, entries: list[dict]) -> Iterator[tuple]:
-        cost_of = {entry["word"]: entry["cost"] for entry in entries}
-        runs = re.findall(_LETTERS, name)
-        yield name, [word for run in runs for word in viterbi(run, cost_of)] if entries else runs
+    Of a word that is listed several times, the lowest cost counts.
+    """
+    # Substrings carry a hash of their host. A collision only offers a host words that it lacks.
+    names = hosts.select("host").distinct().withColumn("key", F.xxhash64("host"))
+    runs = letter_runs("host")
+    substrings = F.array_distinct(F.flatten(F.transform(runs, _substrings)))
+    offered = names.select("key", F.explode(substrings).alias("word"))
+    dearest_first = F.sort_array(F.collect_list(F.struct("cost", "word")), asc=False)
+    lattices = spread_join(offered, costs, "word").groupBy("key").agg(dearest_first.alias("known"))
 
-    dearest_first = lattices.agg(F.sort_array(known, asc=False))
-    return map_rows(dearest_first, segment, "host string, host_words array<string>")
+    def segment(host: str, letters: list[str], known: list[dict] | None) -> Iterator[tuple]:
+        cost_of = {entry["word"]: entry["cost"] for entry in known or ()}
+        yield host, [word for run in letters for word in viterbi(run, cost_of)]
+
+    searches = names.join(lattices, "key", "left").select("host", runs, "known")
+    return map_rows(searches, segment, "host string, host_words array<string>")
 
 
 def viterbi(letters: str, costs: Mapping[str, float]) -> list[str]:
-    """The split of ``letters`` whose words cost least in all."""
-    best: list[tuple[float, list[str]]] = [(0.0, [])]
+    """The split of ``letters`` whose words cost least in all, found in linear time.
+
+    Any stretch may be taken as an unknown word. All its letters cost the same, so only the best
+    place to have begun one needs remembering.
+    """
+    cheapest, starts, unknown_from = [0.0], [0], 0
     for end in range(1, len(letters) + 1):
-        cost, start = min(
-            (best[start][0] + _cost(letters[start:end], costs), start) for start in range(end)
+        spelled_out = cheapest[unknown_from] + _UNKNOWN_LETTER * (end - unknown_from)
+        known = (
+            (cheapest[start] + costs.get(letters[start:end], math.inf), start)
+            for start in range(max(end - LONGEST_WORD, 0), end)
         )
-        best.append((cost, [*best[start][1], letters[start:end]]))
-    return best[-1][1]
+        cost, start = min((spelled_out + _UNKNOWN_WORD, unknown_from), *known)
+        cheapest.append(cost)
+        starts.append(start)
+        if cost < spelled_out:
+            unknown_from = end
+
+    words, end = [], len(letters)
+    while end:
+        words.append(letters[starts[end] : end])
+        end = starts[end]
+    return words[::-1]
 
 
-def _cost(word: str, costs: Mapping[str, float]) -> float:
-    return costs.get(word, _UNKNOWN_WORD + _UNKNOWN_LETTER * len(word))
+def _substrings(run: Column) -> Column:
+    """Every stretch that could be a word. Bytes, unlike text, are cut without a scan."""
 
+    def of_bytes(letters: Column) -> Column:
+        def from_position(start: Column) -> Column:
+            longest = F.least(F.lit(LONGEST_WORD), F.length(letters) - start + 1)
+            lengths = F.sequence(F.lit(1), longest)
+            return F.transform(lengths, lambda n: F.substring(letters, start, n).cast("string"))
 
-def _substrings(name: Column) -> Column:
-    def from_position(start: Column) -> Column:
-        longest = F.least(F.lit(LONGEST_WORD), F.length(name) - start + 1)
-        return F.transform(F.sequence(F.lit(1), longest), lambda n: F.substring(name, start, n))
+        return F.flatten(F.transform(F.sequence(F.lit(1), F.length(letters)), from_position))
 
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(name)), from_position))
+    return let(run.cast("binary"), of_bytes)

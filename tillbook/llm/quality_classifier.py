@@ -20,7 +20,7 @@ from tillbook.llm.columns import count_of, let, or_empty, words_of
 from tillbook.llm.corpus import bounded_sample
 from tillbook.llm.learners import fit_logistic
 from tillbook.llm.quality_rules import duplicate_lines
-from tillbook.operators.joins import salted_join, spread_join
+from tillbook.operators.joins import lookup, salted_join, spread_join
 from tillbook.workspace import stage
 
 # A prior is worth between so few and so many documents.
@@ -61,14 +61,15 @@ def classify_quality(
     half. Repeated rows count as often as they come, and a null id has no label. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
+    doc_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id")
+    known = labels.where("quality IN (0, 1)").groupBy(doc_id).agg(F.avg("quality").alias("label"))
     measured = docs.select(
         "doc_id",
         or_empty(host).alias("host"),
         or_empty(path).alias("path"),
         _measures(or_empty("text")).alias("measures"),
-    ).join(known.agg(F.avg("quality").alias("label")), "doc_id", "left")
-    measured = stage(measured, "measures")
+    )
+    measured = stage(lookup(measured, known, "doc_id"), "measures")
 
     model = _fit_text_model(measured, max_labelled)
     log_odds = model.log_odds(F.col("measures"))

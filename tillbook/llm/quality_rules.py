@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import constant, count_of, let, or_empty, total, words_of
 from tillbook.llm.corpus import broadcast_if_few
+from tillbook.operators.joins import spread_join
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -81,8 +82,9 @@ def fit_likelihood_ratio(
     say little. Without trusted text all ratios are 0 and only the counting rules reject anything.
     Null texts count nothing, and null or repeated ids in ``trusted_ids`` have no effect.
     """
-    trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    texts = docs.select("doc_id", "text").join(broadcast_if_few(trusted), "doc_id", "left")
+    doc_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
+    trusted = trusted_ids.select(doc_id, F.lit(True).alias("trusted")).distinct()
+    texts = spread_join(docs.select("doc_id", "text"), broadcast_if_few(trusted), "doc_id", "left")
     counts = (
         _without_mass_copies(texts, int(MASS_COPY_SHARE * docs.count()))
         .select("trusted", F.explode(_hashed_ngrams(or_empty("text"), buckets)).alias("bucket"))

@@ -108,9 +108,8 @@ def read_warc(spark: SparkSession, path: str, *, split_bytes: int = SPLIT_BYTES)
     The columns are ``path``, ``offset``, ``record_type``, ``record_id``, ``url``, all ``headers``
     by their lower-case names, the ``payload``, its recomputed ``payload_digest``, and ``intact``. A
     record that is cut short, fails its checksum or has another length than it declares is not
-    intact and has no payload; reading goes on behind it. Bytes that are no record are skipped. An
-    archive stored uncompressed inside a payload cannot be told from the outer one by a split that
-    starts within it.
+    intact and has no payload; reading goes on behind it. Bytes that are no record are skipped, and
+    an archive inside a payload stays a payload.
     """
     listed = spark.read.load(
         path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -14,6 +15,8 @@ _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION = b"WARC/"
 _STEP = 1 << 12
+# Deflate copies at most so many bytes unchanged before it puts in a block header (RFC 1951).
+_LONGEST_STORED_BLOCK = 0xFFFF
 
 
 class Record(NamedTuple):
@@ -46,7 +49,33 @@ def gzip_member(headers: Mapping[str, object], block: bytes, level: int = 1) ->
 
 
 def records_in_range(stream: BinaryIO, start: int, end: int) -> Iterator[Record]:
-    """The records whose first byte lies in ``[start, end)``, each read to its own end."""
+    """The records whose first byte lies in ``[start, end)``, each read to its own end.
+
+    A payload may itself be an archive, whose members gzip stores unchanged. If the range might
+    start inside one, the scan begins further back, so that it passes over the enclosing record.
+    """
+    end = min(end, stream.seek(0, io.SEEK_END))
+    origin, stride = start, _LONGEST_STORED_BLOCK
+    while origin > 0 and _may_be_nested(stream, origin, end):
+        origin, stride = max(origin - stride, 0), 2 * stride
+    return (record for record in _scan(stream, origin, end) if record.offset >= start)
+
+
+def _may_be_nested(stream: BinaryIO, start: int, end: int) -> bool:
+    """Whether the members from a range's first record on break off within one stored block."""
+    first = next(_scan(stream, start, end), None)
+    if first is None:
+        return False
+    position = first.offset
+    while position - first.offset <= _LONGEST_STORED_BLOCK:
+        _, length = _inflate(stream, position)
+        if length is None:
+            return position < stream.seek(0, io.SEEK_END)
+        position += length
+    return False
+
+
+def _scan(stream: BinaryIO, start: int, end: int) -> Iterator[Record]:
     position = start
     while (position := _next_magic(stream, position, end)) < end:
         content, length = _inflate(stream, position)
