@@ -2,14 +2,16 @@
 
 import random
 import struct
+import unicodedata
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.support import ODD_TEXTS, documents, table
 from tests.support import assert_same_rows, rows_of
+from tillbook.llm.character_map import CharacterMap
 from tillbook.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel
 from tillbook.llm.queries import PIECE_MODEL
 from tillbook.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
@@ -35,8 +37,16 @@ def invented_model(algorithm, byte_fallback, adds_prefix, trims_spaces):
     return b"".join(entries) + trainer + section(3, bytes([0x18, adds_prefix, 0x20, trims_spaces]))
 
 
-def assert_parity(serialized):
+def normalizer(rules, marks_words=True):
+    """One of SentencePiece's own normalisers, with or without its handling of spaces."""
+    compiled = SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    flags = bytes([0x1A, 6, 0x18, marks_words, 0x20, marks_words, 0x28, marks_words])
+    return SentencePieceNormalizer(model_proto=compiled + flags)
+
+
+def assert_parity(serialized, more_parts=()):
     parts = [*"aab1.é東📦\n\t\u00a0▁    ", "the", "<s>", "<unk>", "<0x41>", " " * 13, "...."]
+    parts += more_parts
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(2000)]
     library, codec = SentencePieceProcessor(model_proto=serialized), PieceCodec(serialized)
@@ -58,6 +68,23 @@ def test_parity_with_other_kinds_of_model(algorithm, options):
     assert_parity(invented_model(algorithm, *options))
 
 
+@pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+def test_parity_with_a_character_map(algorithm, rules):
+    decomposed = ["e\u0301", "\uff21\u0301", "\uff76\uff9e", "\u1100\u1161", "\u2122\ufe0f"]
+    serialized = invented_model(algorithm, 1, 1, 1) + normalizer(rules).serialized_model_proto()
+    assert_parity(serialized, [*"A\ufb01\u2460\x00\x01\u200b\ufeff", "\r\n", *decomposed])
+
+
+def test_every_character_is_mapped_as_by_sentencepiece():
+    library = normalizer("nmt_nfkc_cf", marks_words=False)
+    model = PieceModel.parse(normalizer("nmt_nfkc_cf").serialized_model_proto())
+    rules = CharacterMap(model.character_map)
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x30000)]))
+    for text in (characters, unicodedata.normalize("NFD", characters)):
+        assert rules.apply(text) == library.normalize(text)
+
+
 def test_other_algorithms_are_refused():
     with pytest.raises(ValueError, match="unigram and BPE"):
         PieceModel.parse(invented_model(3, 0, 1, 1))

@@ -70,8 +70,11 @@ class PieceModel:
         return self.adds_prefix and not any(spans_words(piece.text) for piece in self.pieces)
 
     def tokenizer(self) -> Tokenizer:
-        """A tokenizer with the same ids. Like SentencePiece, it reads ``<s>`` as plain text."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+        """A tokenizer with the same ids, for text to which the ``character_map`` has been applied.
+
+        Like SentencePiece, it reads ``<s>`` as plain text.
+        """
+        steps = []
         if self.trims_spaces:
             steps.append(normalizers.Replace(Regex(rf"\A +|(?<= ) +|[ {MARKER}]+\z"), ""))
         if self.adds_prefix:

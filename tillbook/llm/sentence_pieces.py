@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillbook.llm.batches import BATCH_BYTES, Batches, in_slices, map_batches
+from tillbook.llm.character_map import CharacterMap
 from tillbook.llm.columns import or_empty
 from tillbook.llm.piece_model import PieceModel
 from tillbook.llm.words import TEXT_BATCH_BYTES, WordIndex
@@ -83,6 +84,8 @@ class PieceCodec:
     def __init__(self, serialized: bytes) -> None:
         self._model = PieceModel.parse(serialized)
         self._by_word = self._model.keeps_words_apart
+        rules = self._model.character_map
+        self._mapped = CharacterMap(rules).apply if rules else str
         self._tokenizer = self._model.tokenizer()
         self._library = SentencePieceProcessor(model_proto=serialized)
         self._surfaces = pa.array(self._model.surfaces())
@@ -95,7 +98,8 @@ class PieceCodec:
         ours, disputes = [pa.array([], _IDS)], []
         for start in range(0, len(index.distinct), _WORDS_PER_CALL):
             words = [word[1:] for word in index.distinct.slice(start, _WORDS_PER_CALL).to_pylist()]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words)]
+            encodings = self._tokenizer.encode_batch_fast(list(map(self._mapped, words)))
+            ids = [encoding.ids for encoding in encodings]
             ours.append(pa.array(ids, _IDS))
             if verify:
                 theirs = self._library.encode(words, num_threads=1)
