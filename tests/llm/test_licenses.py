@@ -12,13 +12,21 @@ from tillbook.llm.licenses import LICENSE_MENTIONS_SQL, TokenAutomaton, scan_lic
 from tillbook.llm.queries import license_labels
 
 
-def test_an_automaton_accepts_what_its_regular_expression_does():
+@pytest.mark.parametrize(
+    ("region", "pattern"),
+    [
+        ('<<var;name="x";words=2>>', ".{0,2}"),
+        ('<<var;name="x";original="<year>";match=".{0,5}">>', ".{0,3}"),
+        ('<<var;name="x";match=".+">>', ".*"),
+    ],
+)
+def test_an_automaton_accepts_what_its_regular_expression_does(region, pattern):
     automaton = TokenAutomaton(
-        'A <<beginOptional>>b, <<beginOptional>>c<<endOptional>> b<<endOptional>> a '
-        '<<var;name="x";words=2>> c c'
+        'A <<beginOptional;name="y">>b, <<beginOptional>>c<<endOptional>> b<<endOptional>> a '
+        f"{region} c c"
     )
     for words in itertools.product("abc", repeat=8):
-        expected = bool(re.search("a(bc?b)?a.{0,2}cc", "".join(words)))
+        expected = bool(re.search(f"a(bc?b)?a{pattern}cc", "".join(words)))
         assert (automaton.progress([word.encode() for word in words]) == 1) == expected
 
 
@@ -47,10 +55,11 @@ def test_only_exact_mandatory_wording_is_a_licence(spark):
         *[(None, "It is licensed under the GNU General Public License, version 3.")] * 2,
         (4, "I dislike the MIT license."),
         (5, None),
+        (6, "// SPDX-License-Identifier: LGPL-2.1-or-later"),
     ]
     found = rows_of(scan_licenses(documents(spark, rows)).select("doc_id", "licenses", "score"))
     licensed = [(1, ["mit"]), (3, ["all-rights-reserved", "cc-by-nc-4.0"])]
-    licensed += [(None, ["gpl-3.0"])] * 2
+    licensed += [(None, ["gpl-3.0"])] * 2 + [(6, ["lgpl-2.1"])]
     # The altered text still shares its first word with the 48 of another template.
     unlicensed = [(2, [], 1 / 48), (4, [], 0.0), (5, [], 0.0)]
     assert_same_rows(found, [*((*row, 1.0) for row in licensed), *unlicensed])

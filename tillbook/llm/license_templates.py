@@ -66,7 +66,7 @@ _CREATIVE_COMMONS = {
 }
 _PUBLISHER = _optional("as published by the Free Software Foundation", "either")
 
-TEMPLATES: tuple[tuple[str, str], ...] = (
+_WORDINGS = (
     ("mit", _MIT),
     ("mit", f"{_UNDER} MIT License"),
     ("isc", _ISC),
@@ -92,3 +92,9 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         for version in ("3.0", "4.0")
     ),
 )
+_SPDX_IDS = sorted({label for label, _ in _WORDINGS} - {"all-rights-reserved"})
+
+TEMPLATES: tuple[tuple[str, str], ...] = (
+    *_WORDINGS,
+    *((label, f"SPDX-License-Identifier: {label}") for label in _SPDX_IDS),
+)

@@ -17,7 +17,6 @@ from tillbook.llm.license_templates import TEMPLATES
 
 # Mere mentions of a licence, with their labels.
 MENTIONS = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-REPLACEABLE_WORDS = 20
 _OPENING_WORDS = 5
 _FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 _SCANS = (
@@ -90,27 +89,39 @@ def fold_words(text: bytes) -> list[bytes]:
     return text.translate(_FOLDED).split()
 
 
+def _most_words(region: str) -> int | None:
+    """A replaceable region's bound: ``words=N``, or the words that fit SPDX's ``.{0,N}``."""
+    if words := re.search(r";words=(\d+)", region):
+        return int(words[1])
+    if characters := re.search(r';match="\.\{\d+,(\d+)\}"', region):
+        return (int(characters[1]) + 1) // 2
+    return None
+
+
 class TokenAutomaton:
     """A template as a nondeterministic automaton whose states are the bits of an integer.
 
     State ``i`` waits for the template's ``i``-th word. A replaceable region is a row of states that
-    take any word, ``words=N`` of them or else ``REPLACEABLE_WORDS``. Jumps lead from each of those,
-    and from the start of an optional region, to the region's end. Optional regions may be nested.
+    take any word, as many as the markup allows, or else one state that loops. Jumps lead from each
+    of those, and from the start of an optional region, to the region's end. Optional regions may be
+    nested.
     """
 
     def __init__(self, markup: str) -> None:
         self._takes: dict[bytes, int] = {}
-        self._takes_any = self._mandatory = 0
+        self._takes_any = self._loops = self._mandatory = 0
         self._jumps: list[tuple[int, int]] = []
         state, open_regions, wording = 1, [], []
         for part in re.split(r"(<<.*?>>)", markup, flags=re.DOTALL):
-            if part == "<<beginOptional>>":
+            if part.startswith("<<beginOptional"):
                 open_regions.append(state)
             elif part == "<<endOptional>>" and open_regions:
                 self._jumps.append((open_regions.pop(), state))
             elif part.startswith("<<var"):
-                limit = re.search(r";words=(\d+)", part)
-                end = state << (int(limit[1]) if limit else REPLACEABLE_WORDS)
+                words = _most_words(part)
+                if words is None:
+                    words, self._loops = 1, self._loops | state
+                end = state << words
                 self._takes_any |= end - state
                 self._jumps.append((end - state, end))
                 state = end
@@ -134,7 +145,7 @@ class TokenAutomaton:
         for word in words:
             taken = (active | start) & (self._takes.get(word, 0) | self._takes_any)
             passed |= taken
-            active = taken and self._after_jumps(taken << 1)
+            active = taken and self._after_jumps((taken << 1) | (taken & self._loops))
         return (passed & self._mandatory).bit_count() / self._mandatory.bit_count()
 
     def _after_jumps(self, states: int) -> int:
