@@ -225,3 +225,26 @@ def test_statistics_are_of_typed_values(expect):
     ]
     expected = [("Order_Items", *column) for column in expected]
     expect("column_statistics", expected, "distinct_values > 0", order_items=items)
+
+
+def test_the_usual_spelling_is_the_commonest_and_then_the_smallest(expect):
+    categories = ["toys", "toys", "toys", "Toys ", "Toys ", "art", "ART", "Tools", "", None]
+    expect(
+        "label_spelling_audit",
+        [("product_category_name", "Toys ", 2, "toys"), ("product_category_name", "art", 1, "ART")],
+        products=records("product_category_name", *zip(categories)),
+        shop_orders=records("order_status", ("TOYS",)),
+    )
+
+
+def test_a_near_miss_matches_nothing_as_it_stands(expect):
+    expect(
+        "near_miss_id_audit",
+        [
+            ("Order_Items", "order_id", " ab", 2, "Ab"),
+            ("Order_Reviews", "order_id", "CD", 1, "cd"),
+        ],
+        shop_orders=records("order_id", *zip(["ab", "Ab", "cd", "cd", None])),
+        order_items=records("order_id", *zip([" ab", " ab", "Ab", "a b", "ef", None])),
+        order_reviews=records("order_id", ("CD",), ("cd",)),
+    )
