@@ -58,3 +58,12 @@ def test_without_trusted_text_only_the_counts_reject(spark, rows):
     model = fit_likelihood_ratio(docs, documents(spark, [(None, "")]), buckets=8)
     assert model.log_ratios == (0,) * 8
     assert drop_low_quality(docs, model).count() == len(rows) // 2
+
+
+def test_windows_that_share_only_a_hash_are_no_repeats(spark):
+    words = 300_000
+    hashes = spark.range(words - 2).selectExpr("hash(string(id), string(id + 1), string(id + 2))")
+    assert hashes.distinct().count() < words - 2
+    docs = documents(spark, [(1, " ".join(map(str, range(words))) + " 7 8 9")])
+    verdicts = judge_quality(docs, NEUTRAL)
+    assert rows_of(verdicts.select("n_repeat_words")) == [(6,)]

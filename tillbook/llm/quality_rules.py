@@ -26,6 +26,7 @@ MIN_SCORE = -0.3
 # A text that fills more than this share of the rows is counted once, or it would be the corpus.
 MASS_COPY_SHARE = 1e-4
 _UNITS_PER_NAT = 1000
+_POSITIONS = 1 << 31
 
 TEXT_COUNTS_SQL = r"""
 WITH texts AS (
@@ -189,11 +190,30 @@ def _hashed_ngrams(text: Column, buckets: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(r"[^\s\p{Punct}]+|\p{Punct}+"), 0), of_tokens)
 
 
+def _suspect_windows(words: Column) -> Column:
+    """Where the windows of three words start that may occur again, judging by their hashes."""
+    keys = F.transform(
+        F.slice(words, 3, F.size(words)),
+        lambda third, at: F.hash(words[at], words[at + 1], third) * _POSITIONS + at,
+    )
+
+    def of_sorted(ordered: Column) -> Column:
+        after_a_twin = F.filter(
+            F.sequence(F.lit(0), F.size(ordered)),
+            lambda at: F.get(ordered, at) - F.get(ordered, at - 1) < _POSITIONS,
+        )
+        twins = F.transform(after_a_twin, lambda at: F.array(ordered[at - 1], ordered[at]))
+        return F.array_distinct(F.flatten(twins))
+
+    suspects = let(F.sort_array(keys), of_sorted)
+    return F.transform(suspects, lambda key: F.pmod(key, F.lit(_POSITIONS)).cast("int"))
+
+
 def _repeated_words(words: Column) -> Column:
-    """Sorts the windows, each written with its position, so that equal ones become neighbours."""
+    """Sorts the suspects, each written out with its position, so that equal ones are neighbours."""
     windows = F.transform(
-        F.slice(words, 3, F.size(words)),
-        lambda third, at: F.concat_ws(" ", words[at], words[at + 1], third, at.cast("string")),
+        _suspect_windows(words),
+        lambda at: F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at.cast("string")),
     )
 
     def with_a_twin(ordered: Column) -> Column:
