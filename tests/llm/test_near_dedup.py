@@ -101,7 +101,7 @@ def test_the_prefix_filter_loses_no_link_and_skips_a_common_passage(spark):
 def test_repeated_rows_share_a_verdict_and_null_ids_stay(spark):
     text, copy = prose(1, 100), edited(prose(1, 100), 1, 1)
     kept = [(1, text), (1, text), (None, text), (3, None), (4, None)]
-    result = drop_near_duplicates(documents(spark, [*kept, (2, copy), (2, copy)]))
+    result = drop_near_duplicates(documents(spark, [*kept, (2, copy), (2, copy), (2, "other")]))
     assert_same_rows(rows_of(result), rows_of(documents(spark, kept)))
 
 

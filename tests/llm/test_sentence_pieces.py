@@ -108,4 +108,6 @@ def test_any_ids_can_be_decoded(spark):
 
 
 def test_empty_table(spark):
-    assert encode_pieces(documents(spark, []), tokenizer_file(PIECE_MODEL)).count() == 0
+    path = tokenizer_file(PIECE_MODEL)
+    encoded = encode_pieces(documents(spark, []), path)
+    assert (encoded.count(), decode_pieces(encoded, path).count()) == (0, 0)

@@ -88,7 +88,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that :func:`find_near_duplicates` keeps, unchanged and with all their columns."""
+    """The rows that :func:`find_near_duplicates` keeps, unchanged and with all their columns.
+
+    Rows that share an id stay or go together, even if their texts differ.
+    """
     verdicts = find_near_duplicates(docs, similarity)
     dropped = stage(verdicts.where("NOT kept").select("doc_id"), "dropped")
     return docs.join(broadcast_if_few(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")

@@ -59,7 +59,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """For each row of ``doc_id`` and ``ids``: ``doc_id`` and the ``text``.
 
     A null or empty list gives the empty text. Control ids give nothing, an id that is null or not
-    in the vocabulary reads as unknown, and a stray byte becomes U+FFFD. Other columns are ignored.
+    in the vocabulary reads as unknown, and a stray byte becomes U+FFFD. Rows are decoded one by
+    one, repeated ones alike. Other columns are ignored, and an empty table gives an empty result.
     """
     shipped = _ship(encoded, model_path)
 
