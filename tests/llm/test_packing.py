@@ -1,9 +1,11 @@
 """Plans against bounds and known optima, and packed sequences against the tokenizer itself."""
 
+import json
 import math
 import random
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +49,60 @@ def test_encoding_by_word_equals_encoding_whole_texts(vocabulary):
     assert found.to_pylist() == [encoding.ids for encoding in expected]
 
 
+def packing_definition() -> str:
+    return Path(tokenizer_file(PACKING_VOCABULARY)).read_text("utf-8")
+
+
+def assert_encodes_as_whole_texts(definition: str, texts: list[str]) -> None:
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    found = TextEncoder(definition).encode(pa.array(texts, pa.string()))
+    assert found.to_pylist() == [encoding.ids for encoding in expected]
+
+
+def test_a_word_is_not_encoded_again_for_each_mark_beside_it():
+    encoder, words = TextEncoder(packing_definition()), prose(0, 40).split()
+    spies = {k: Mock(wraps=v) for k, v in vars(encoder).items() if isinstance(v, Tokenizer)}
+    vars(encoder).update(spies)
+    texts = [f"so {a}{mark}{b}." for a in words for b in words for mark in (".\n", "-", "/7/")]
+    encoder.encode(pa.array(texts))
+    read = {
+        name: "".join(text for call in spy.method_calls for text in call.args[0])
+        for name, spy in spies.items()
+    }
+    assert {"".join(read.values()).count(word) for word in words} == {2}
+    assert not any(word in read["_tokenizer"] for word in words)
+
+
+def test_runs_of_letters_are_cut_where_the_tokenizer_cuts():
+    characters = "asdtl1'.(-éßяλא×́東\r\n\n\t\x00\x0b\x1c    "
+    parts = [*characters, "'ll", "re", "<|endoftext|>"]
+    chance = random.Random(1)
+    texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(20_000)]
+    texts += [f"{c}s the{c}'s {c}.\n\n{c}{c}e 1{c}2" for c in map(chr, range(0x900))]
+    assert_encodes_as_whole_texts(packing_definition(), texts)
+
+
+@pytest.mark.parametrize("texts", [[], [""], ["a"], ["."], ["one\n\n", "two"], ["x" * 30_000]])
+def test_batches_with_few_words_or_none(texts):
+    assert_encodes_as_whole_texts(packing_definition(), texts)
+
+
+@pytest.mark.parametrize("change", ["no added token", "added word", "merged zero", "whole words"])
+def test_other_byte_level_vocabularies_keep_their_ids(change):
+    definition = json.loads(packing_definition())
+    model, added = definition["model"], definition["added_tokens"].pop()
+    if change == "added word":
+        definition["added_tokens"] = [added | {"content": "kilo", "single_word": True}]
+    elif change == "merged zero":
+        model["vocab"]["oĀ"] = len(model["vocab"])
+        model["merges"][0] = "o Ā" if isinstance(model["merges"][0], str) else ["o", "Ā"]
+    elif change == "whole words":
+        model["vocab"]["bakilo"] = len(model["vocab"])
+        model["ignore_merges"] = True
+    texts = ["bakilo, kilo_1 kilo\nkilo-so\x00 <|endoftext|>", prose(0, 300)]
+    assert_encodes_as_whole_texts(json.dumps(definition), texts)
+
+
 @pytest.mark.usefixtures("spread_out")
 def test_documents_can_be_read_back_from_their_sequences(spark):
     path, capacity = tokenizer_file(PACKING_VOCABULARY), 64

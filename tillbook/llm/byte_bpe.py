@@ -1,17 +1,35 @@
-"""Whole texts to ids with a ``tokenizers`` vocabulary, fastest where it is a byte-level BPE."""
+"""Whole texts to ids with a ``tokenizers`` vocabulary, fastest where it is a byte-level BPE.
+
+Such a tokenizer splits a text by a pattern and merges bytes within each match. A run of letters is
+therefore encoded once for a batch, whatever punctuation stands around it, and without the pattern,
+which costs as much as the merges.
+"""
 
 from __future__ import annotations
 
 import json
+import re
+from unicodedata import ucd_3_2_0
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillbook.llm.words import WordIndex
 
 _WORDS_PER_CALL = 256
+# A byte that keeps runs of letters apart, and how a byte-level vocabulary spells it.
+_DIVIDER, _DIVIDER_TOKEN = "\x00", "Ā"
+# Letters of one or two bytes, old enough to be letters in any tokenizer's version of Unicode.
+_LETTERS = "".join(
+    one for one in map(chr, range(0x800)) if one.isalpha() and ucd_3_2_0.category(one)[0] == "L"
+)
+_IS_LETTER = np.isin(np.arange(1 << 16), [int.from_bytes(one.encode(), "big") for one in _LETTERS])
+_IS_BLANK = np.isin(np.arange(256), list(b" \t\n\r"))
+# A space belongs to the letters after it, and an apostrophe may.
+_STANDS_APART = np.isin(np.arange(256), [*b"\t\n\r", *range(0x21, 0x27), *range(0x28, 0x7F)])
 
 
 class TextEncoder:
@@ -21,34 +39,117 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _is_plain_byte_level(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        settings, vocabulary = json.loads(definition), self._tokenizer.get_vocab()
+        self._by_word = _is_plain_byte_level(settings)
+        self._divider_id = _divider_id(settings["model"])
+        self._added = "|".join(re.escape(token["content"]) for token in settings["added_tokens"])
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of ``texts``, none of which is null."""
         if not self._by_word:
-            return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
+            ids = (_ids(self._tokenizer, text) for text in texts.to_pylist())
+            return pa.array(ids, pa.list_(pa.int32()))
+        # Indexing needs the most memory, and Arrow still reserves what the last batch needed.
+        pa.default_memory_pool().release_unused()
         index = WordIndex(texts)
-        return index.per_text(self._encode_words(index.distinct))
+        if self._divider_id is None:
+            return index.per_text(self._encode_words(index.distinct))
+        return index.per_text(self._encode_in_parts(index.distinct))
+
+    def _encode_in_parts(self, words: pa.Array) -> pa.ListArray:
+        """Each distinct run of letters in ``words`` is encoded once, as is what lies between."""
+        parts = _split_at_letters(words, whole=self._holds_added_token(words))
+        coded = parts.values.dictionary_encode()
+        distinct = coded.dictionary
+        is_run = _matches(distinct, f"^ ?[{_LETTERS}]+$") & ~self._holds_added_token(distinct)
+        runs = self._encode_runs(distinct.filter(is_run))
+        others = self._encode_words(distinct.filter(~is_run))
+        places = np.where(is_run, is_run.cumsum(), len(runs) + (~is_run).cumsum()) - 1
+        ids = pa.concat_arrays([runs, others]).take(places[coded.indices.to_numpy()])
+        return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
+
+    def _encode_runs(self, runs: pa.Array) -> pa.ListArray:
+        """Runs of letters are merged many at a time, with a divider after each."""
+        closed = pc.binary_join_element_wise(runs, _scalar(""), _scalar(_DIVIDER))
+        ids = _passage_ids(self._merger, closed, np.arange(0, len(runs), _WORDS_PER_CALL))
+        dividers = np.flatnonzero(ids == self._divider_id)
+        ends = dividers - np.arange(len(dividers))
+        return pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), np.delete(ids, dividers))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Words are encoded as running text, and told apart again by the bytes of their tokens."""
-        runs_on = pc.match_substring_regex(words, r"^ [!-~\pL]").to_numpy(zero_copy_only=False)
-        closed = pc.match_substring_regex(words, r"[!-~\pL]$").to_numpy(zero_copy_only=False)
+        runs_on, closed = _matches(words, r"^ [!-~\pL]"), _matches(words, r"[!-~\pL]$")
         starts = ~(runs_on & np.roll(closed, 1))
         starts[::_WORDS_PER_CALL] = True
-        cuts = [*np.flatnonzero(starts), len(words)]
-        passages = ("".join(words[a:b].to_pylist()) for a, b in zip(cuts, cuts[1:]))
-        ids = np.concatenate([self._ids(""), *map(self._ids, passages)])
+        ids = _passage_ids(self._tokenizer, words, np.flatnonzero(starts))
         word_ends = pc.binary_length(words).to_numpy().cumsum()
         ends = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, side="right")
         return pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), ids)
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, np.int32)
+    def _holds_added_token(self, words: pa.Array) -> np.ndarray:
+        return _matches(words, self._added) if self._added else np.zeros(len(words), bool)
+
+
+def _split_at_letters(words: pa.Array, *, whole: np.ndarray) -> pa.LargeListArray:
+    """The parts of each word, cut around runs of letters where the pattern is sure to cut too."""
+    lengths = pc.binary_length(words).to_numpy()
+    bounds = np.r_[0, lengths.cumsum()]
+    data = np.frombuffer(_joined(words, np.zeros(1, int))[0].as_buffer(), np.uint8)
+    starts_part = np.zeros(len(data) + 1, bool)
+    starts_part[bounds] = True
+
+    in_letter = _IS_LETTER[data]
+    two_bytes = _IS_LETTER[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    in_letter[:-1] |= two_bytes
+    in_letter[1:] |= two_bytes
+    in_letter &= np.repeat(~whole, lengths)
+    edges = np.flatnonzero((in_letter[:-1] != in_letter[1:]) & ~starts_part[1:-1]) + 1
+    firsts, ends = edges[in_letter[edges]], edges[~in_letter[edges]]
+    starts_part[ends[data[ends] < 0x80]] = True
+    starts_part[firsts[_STANDS_APART[data[firsts - 1]]]] = True
+    # The pattern parts the last blank before a letter from the blanks before it.
+    starts_part[firsts[_IS_BLANK[data[firsts - 1]]] - 1] = True
+
+    starts = np.flatnonzero(starts_part)
+    buffers = pa.py_buffer(starts), pa.py_buffer(data)
+    parts = pa.LargeStringArray.from_buffers(len(starts) - 1, *buffers)
+    return pa.LargeListArray.from_arrays(np.searchsorted(starts, bounds), parts)
+
+
+def _passage_ids(tokenizer: Tokenizer, words: pa.Array, starts: np.ndarray) -> np.ndarray:
+    """The ids of all ``words`` end to end, with a call of ``tokenizer`` at each of ``starts``."""
+    passages = ["", *_joined(words, starts).to_pylist()]
+    return np.concatenate([_ids(tokenizer, passage) for passage in passages])
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, np.int32)
+
+
+def _joined(words: pa.Array, starts: np.ndarray) -> pa.Array:
+    passages = pa.LargeListArray.from_arrays(np.r_[starts, len(words)], words)
+    return pc.binary_join(passages, _scalar(""))
+
+
+def _matches(words: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+
+
+def _scalar(text: str) -> pa.Scalar:
+    return pa.scalar(text, pa.large_string())
+
+
+def _divider_id(model: dict) -> int | None:
+    """The divider's id, if ``model`` does nothing but merge bytes and never merges that one."""
+    if model.get("type") != "BPE" or model.get("ignore_merges"):
+        return None
+    holders = [token for token in model["vocab"] if _DIVIDER_TOKEN in token]
+    return model["vocab"][_DIVIDER_TOKEN] if holders == [_DIVIDER_TOKEN] else None
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
